@@ -84,19 +84,23 @@ def default_partner(lines: DataFrame) -> DataFrame:
     return lines.withColumn("partner", F.coalesce(named_partner(), F.lit(chart.THIRD_PARTIES)))
 
 
-def mapped_journals(lines: DataFrame, account_map: Lookup, scopes: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Typed lines with their group account, flow, partner, posting layer and unit attributes."""
+def classify_journals(lines: DataFrame, account_map: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed lines with their group account, flow, partner and posting layer."""
     return (
         lines.transform(map_accounts, account_map)
         .transform(classify_flow, rules)
         .transform(apply_opening_rules)
-        .transform(attach_unit_attributes, scopes, rules)
-        .transform(attach_partner_method, scopes)
         .transform(default_partner)
         .withColumn("audit_id", F.lit(rules.journal_audit_id))
     )
 
 
+def mapped_journals(lines: DataFrame, account_map: Lookup, scopes: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed lines, classified, with the attributes of their unit and the consolidation method of their partner."""
+    classified = classify_journals(lines, account_map, rules)
+    return attach_partner_method(attach_unit_attributes(classified, scopes, rules), scopes)
+
+
 def _inspect(raw: DataFrame, path: Column | str) -> DataFrame:
     is_opening = is_opening_file(path)
     return compute_once(

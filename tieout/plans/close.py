@@ -10,10 +10,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 from threading import Lock
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,38 +25,72 @@ from tieout.operators.lookup import Lookup
 from tieout.operators.periods import through_month, year_cutoffs
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.runtime import checkpoint, together
+from tieout.schemas import LEDGER_KEY
 from tieout.sources.sinks import Output
 from tieout.sources.tables import read_input, read_inputs
 
+# Results that are cheaper forms of a table. Where that table is published, it serves in their place.
+_SERVED_BY = {
+    "export_amounts": "normalize_exports",
+    "classified_journals": "mapped_journals",
+    "scoped_journals": "mapped_journals",
+}
 
-class _result(cached_property):
-    """A cached property that is worked out once even if several threads ask for it at the same time."""
 
-    def __get__(self, close, owner=None):
-        if close is None:
-            return self
-        with close._locks[self.attrname]:
-            return super().__get__(close, owner)
+class CloseOptions(TypedDict, total=False):
+    """The keyword arguments that jobs pass on to ``Close``."""
+
+    rules: Rules
+    last_month: date | None
+    stages_dir: str | None
+
+
+def _result(build: Callable) -> property:
+    """A property that reads its published table or else is built once, however many threads ask for it."""
+    name = build.__name__
+
+    def get(close: Close):
+        table = close._published.get(_SERVED_BY.get(name, name))
+        if table is not None:
+            return table
+        with close._locks[name]:
+            if name not in close._built:
+                close._built[name] = build(close)
+            return close._built[name]
+
+    return property(get, doc=build.__doc__)
 
 
 class Close:
     """One close over an input folder. Each result is built when first asked for and reads only the inputs it needs.
 
     Lookups and the package differences are small beside the journals and feed many branches, so they are
-    checkpointed. Journal lines stay lazy: each branch scans just the columns it uses. Once a table is published,
-    whatever is built afterwards reads that table.
+    checkpointed. Journal lines stay lazy: each branch scans just the columns it uses.
 
-    With ``last_month``, all three views stop at that month.
+    With ``last_month``, all three views stop at that month. With ``stages_dir``, the output folder of an earlier
+    job, the tables found there are read instead of being worked out again.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, last_month: date | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        *,
+        rules: Rules = DEFAULT_RULES,
+        last_month: date | None = None,
+        stages_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.rules = rules
         self.last_month = last_month
+        self._published: dict[str, DataFrame] = {}
+        self._built: dict[str, object] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
+        if stages_dir:
+            earlier = Output(spark, stages_dir)
+            for name in earlier.complete_tables():
+                self.adopt(name, earlier)
 
     def input(self, name: str) -> DataFrame:
         """An input table."""
@@ -70,13 +105,20 @@ class Close:
         return together(self.spark, *(partial(getattr, self, name) for name in names))
 
     def publish(self, name: str, out: Output) -> DataFrame:
-        """Write a result as a table, which takes its place from now on."""
-        setattr(self, name, out.publish(name, getattr(self, name)))
-        return getattr(self, name)
+        """Work a table out and write it. Whatever is built afterwards reads the written table."""
+        self._published.pop(name, None)
+        self._published[name] = out.publish(name, getattr(self, name))
+        return self._published[name]
 
     def adopt(self, name: str, out: Output) -> None:
-        """Take a result from the table that an earlier job published."""
-        setattr(self, name, out.read(name))
+        """Take a table from the folder to which an earlier job published it."""
+        self._published[name] = self._due(out.read(name))
+
+    def is_published(self, name: str) -> bool:
+        """Whether a table is read from files rather than worked out."""
+        return name in self._published
+
+    # Lookups
 
     @_result
     def scopes(self) -> Lookup:
@@ -91,20 +133,20 @@ class Close:
     def rates(self) -> Lookup:
         return Lookup.of(currency.prepare_rates(self.input("fx_rates"), self.rules))
 
+    # Consolidation exports
+
     @_result
     def export_lines(self) -> DataFrame:
-        return exports.parse_export_lines(self.input("export_lines"))
+        return self._due(exports.parse_export_lines(self.input("export_lines")))
 
     @_result
     def normalize_exports(self) -> DataFrame:
-        return exports.normalize_exports(self._due(self.export_lines), self.rules)
+        return exports.normalize_exports(self.export_lines, self.rules)
 
     @_result
     def export_amounts(self) -> DataFrame:
-        """Normalised export amounts for summing: the table if there is one, else legs that need no shuffle."""
-        if "normalize_exports" in vars(self):
-            return self.normalize_exports
-        return exports.normalized_legs(self._due(self.export_lines), self.rules)
+        """Rows that sum to the normalised exports per key."""
+        return exports.normalized_legs(self.export_lines, self.rules)
 
     @_result
     def monthly_group_figures(self) -> DataFrame:
@@ -116,8 +158,9 @@ class Close:
 
     @_result
     def group_figures_local(self) -> DataFrame:
-        rated = currency.attach_unit_rates(*self.build("monthly_group_figures", "scopes", "rates"))
-        return currency.localize_by_flow(rated)
+        return currency.localize_by_flow(currency.attach_rates(*self.build("group_figures_with_currency", "rates")))
+
+    # Unit packages
 
     @_result
     def clean_packages(self) -> DataFrame:
@@ -127,30 +170,48 @@ class Close:
     def monthly_packages(self) -> DataFrame:
         return packages.monthly_packages(*self.build("clean_packages", "scopes"), self.rules)
 
+    # Journals
+
     @_result
     def journal_lines(self) -> DataFrame:
         return self._due(journals.conform_journals(self.input("journal_lines")))
 
+    @_result
+    def classified_journals(self) -> DataFrame:
+        """The mapped journals without anything from the unit dimension."""
+        return journals.classify_journals(*self.build("journal_lines", "account_map"), self.rules)
+
+    @_result
+    def scoped_journals(self) -> DataFrame:
+        """The mapped journals without the partner's method, which costs a join and which no ledger shows."""
+        return scopes.attach_unit_attributes(*self.build("classified_journals", "scopes"), self.rules)
+
     @_result
     def mapped_journals(self) -> DataFrame:
-        return journals.mapped_journals(*self.build("journal_lines", "account_map", "scopes"), self.rules)
+        return scopes.attach_partner_method(self.scoped_journals, self.scopes)
+
+    # Ledgers
 
     @_result
     def package_differences(self) -> DataFrame:
-        return checkpoint(reconcile.package_differences(*self.build("monthly_packages", "mapped_journals")))
+        """The unit ledger's difference rows: one for every key of the ledger, with its currency."""
+        if self.is_published("unit_ledger"):
+            gaps = self.unit_ledger.where(F.col("source") == chart.PACKAGE_GAP_SOURCE)
+            return gaps.select(*LEDGER_KEY, "amount_lc", "currency")
+        gaps = reconcile.package_differences(*self.build("monthly_packages", "scoped_journals"))
+        return checkpoint(scopes.attach_currency(gaps, self.scopes))
 
     @_result
-    def unit_ledger(self) -> DataFrame:
-        return ledger.unit_ledger(*self.build("mapped_journals", "package_differences"), self.rules)
+    def ledger_cutoffs(self) -> DataFrame:
+        return year_cutoffs(self.package_differences)
 
     @_result
-    def ledger_cutoffs(self) -> DataFrame:
-        """Every ledger key has a difference row, so those rows tell the cut-offs without a scan of the journals."""
-        return year_cutoffs(self.unit_ledger.where(F.col("source") == chart.PACKAGE_GAP_SOURCE))
+    def unit_ledger(self) -> DataFrame:
+        return ledger.unit_ledger(*self.build("scoped_journals", "package_differences"), self.rules)
 
     @_result
     def rated_ledger(self) -> DataFrame:
-        return currency.attach_unit_rates(*self.build("unit_ledger", "scopes", "rates"))
+        return currency.attach_rates(*self.build("unit_ledger", "rates"))
 
     @_result
     def translated_ledger(self) -> DataFrame:
@@ -162,7 +223,7 @@ class Close:
 
     def revalue(self, months: Sequence[int]) -> DataFrame:
         """The revaluations that fall in the given months of each year."""
-        return revaluation.fx_revaluation(self.translated_ledger, self.rates, self.ledger_cutoffs, months)
+        return revaluation.fx_revaluation(*self.build("unit_ledger", "rates", "ledger_cutoffs"), months)
 
     @_result
     def consolidation_differences(self) -> DataFrame:

@@ -1,22 +1,20 @@
 """The stages of the close as jobs of their own.
 
 Each writes to ``out_dir``, by default a new folder on shared storage, and returns the main columns of what it wrote.
-Jobs that start from other stages' tables read them from ``stages_dir``, or first publish them if none is given.
+Chain them by giving one job's ``out_dir`` to the next as ``stages_dir``; a job works out whatever it does not find.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
-from typing import Literal
+from typing import Literal, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.quality import SCOPE_LOOKUPS
 from tieout.plans import stages
-from tieout.plans.close import Close
-from tieout.rules import DEFAULT_RULES, Rules
+from tieout.plans.close import Close, CloseOptions
 from tieout.runtime import together
 from tieout.schemas import FLOW_LEDGER_COLUMNS, MAPPED_JOURNAL_COLUMNS, REVALUED_LEDGER_COLUMNS, UNIT_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
@@ -42,10 +40,10 @@ LEDGER_CSV_HEADERS = {
 
 
 def normalize_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Turn raw consolidation exports into signed year-to-date figures with a recomputed third-party row."""
-    close = Close(spark, data_dir, rules)
+    close = Close(spark, data_dir, **options)
     stages.write_normalized_exports(close, Output(spark, out_dir))
     return close.normalize_exports
 
@@ -55,15 +53,14 @@ def monthly_group_figures(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    rules: Rules = DEFAULT_RULES,
-    last_month: date | None = None,
     strict: bool = False,
+    **options: Unpack[CloseOptions],
 ) -> DataFrame:
     """Turn year-to-date exports into monthly EUR movements per sub-group, with the bridge to the whole group.
 
     A scope without a file in some month is reported. With ``strict`` it stops the job before any figure is written.
     """
-    close, out = Close(spark, data_dir, rules, last_month), Output(spark, out_dir)
+    close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
     check_files = partial(stages.report_missing_files, close, out, "missing_exports", ["export_lines"], strict=strict)
     write_figures = partial(stages.write_group_figures, close, out)
     if strict:
@@ -75,24 +72,22 @@ def monthly_group_figures(
 
 
 def monthly_packages(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    rules: Rules = DEFAULT_RULES,
-    last_month: date | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
-    """Turn the units' year-to-date packages into monthly local-currency movements with their scope."""
-    close = Close(spark, data_dir, rules, last_month)
+    """Turn the units' year-to-date packages into monthly local-currency movements with their scope.
+
+    Runs through ``last_month``, by default each year's latest package, and reports months without a package.
+    """
+    close = Close(spark, data_dir, **options)
     _run_packages(close, Output(spark, out_dir))
     return close.monthly_packages
 
 
 def mapped_journals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Map ERP journal lines to group account, flow, partner, scope and unit attributes."""
-    close = Close(spark, data_dir, rules)
+    close = Close(spark, data_dir, **options)
     _run_journals(close, Output(spark, out_dir))
     return close.mapped_journals.select(*MAPPED_JOURNAL_COLUMNS)
 
@@ -102,15 +97,14 @@ def unit_ledger(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    rules: Rules = DEFAULT_RULES,
-    last_month: date | None = None,
     mode: Literal["both", "packages", "journals"] = "both",
+    **options: Unpack[CloseOptions],
 ) -> DataFrame:
     """Top the journals up to the reported packages, so that every gap between them is a ledger row.
 
     The modes ``packages`` and ``journals`` prepare only that side, and return it instead of the ledger.
     """
-    close, out = Close(spark, data_dir, rules, last_month), Output(spark, out_dir)
+    close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
     if mode == "packages":
         _run_packages(close, out)
         return close.monthly_packages
@@ -125,83 +119,60 @@ def unit_ledger(
 
 
 def revalued_ledger(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    rules: Rules = DEFAULT_RULES,
-    stages_dir: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Build the EUR ledger of journals, both kinds of difference and revaluations that adds up to the group figures."""
-    close, out = Close(spark, data_dir, rules), Output(spark, out_dir)
-    _start_from(close, out, stages_dir, "unit_ledger", "monthly_group_figures")
+    close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
+    _require(close, out, "unit_ledger", "monthly_group_figures")
     stages.write_revalued_ledger(close, out)
     return close.revalued_ledger.select(*REVALUED_LEDGER_COLUMNS)
 
 
 def flow_translated_ledger(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    rules: Rules = DEFAULT_RULES,
-    stages_dir: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Build the variant ledger that translates by flow, reconciles in both currencies and does not revalue."""
-    close, out = Close(spark, data_dir, rules), Output(spark, out_dir)
-    _start_from(close, out, stages_dir, "unit_ledger", "monthly_group_figures")
+    close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
+    _require(close, out, "unit_ledger", "monthly_group_figures")
     stages.write_flow_translated_ledger(close, out)
     return close.flow_translated_ledger.select(*FLOW_LEDGER_COLUMNS)
 
 
 def lite_ledger(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    rules: Rules = DEFAULT_RULES,
-    stages_dir: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Publish the revalued ledger without document detail, the table that reports and checks read.
 
-    Without ``stages_dir`` it is summed straight from the inputs, and the far larger full ledger is never written.
+    The far larger full ledger is not written on the way.
     """
-    close = Close(spark, data_dir, rules)
-    if stages_dir:
-        close.adopt("revalued_ledger", Output(spark, stages_dir))
+    close = Close(spark, data_dir, **options)
     stages.write_lite_ledger(close, Output(spark, out_dir))
     return close.lite_ledger
 
 
 def run_checks(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    rules: Rules = DEFAULT_RULES,
-    stages_dir: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Run the accounting checks on the lite ledger, publish their tables and return the monthly totals."""
-    close, out = Close(spark, data_dir, rules), Output(spark, out_dir)
-    _start_from(close, out, stages_dir, "lite_ledger")
+    close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
+    _require(close, out, "lite_ledger")
     return stages.write_check_tables(close, out)
 
 
 def profit_center_list(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """List the profit centres that each unit uses in the final ledger, and write the list as CSV."""
-    return stages.write_profit_centers(Close(spark, data_dir, rules).revalued_ledger, Output(spark, out_dir))
+    return stages.write_profit_centers(Close(spark, data_dir, **options).lite_ledger, Output(spark, out_dir))
 
 
 def ledger_csv_handover(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Hand the unit ledger over as CSV files, a folder per year, and return what a reader of those files gets."""
-    ledger = Close(spark, data_dir, rules).unit_ledger.withColumn("fiscal_year", F.year("period"))
-    return Output(spark, out_dir).write_csv("unit_ledger_csv", ledger, LEDGER_CSV_HEADERS, ["fiscal_year"]).drop(
-        "fiscal_year"
-    )
+    ledger = Close(spark, data_dir, **options).unit_ledger.withColumn("fiscal_year", F.year("period"))
+    read_back = Output(spark, out_dir).write_csv("unit_ledger_csv", ledger, LEDGER_CSV_HEADERS, ["fiscal_year"])
+    return read_back.drop("fiscal_year")
 
 
 def _run_packages(close: Close, out: Output) -> None:
@@ -220,9 +191,6 @@ def _run_journals(close: Close, out: Output) -> None:
     )
 
 
-def _start_from(close: Close, out: Output, stages_dir: str | None, *tables: str) -> None:
-    if stages_dir:
-        for name in tables:
-            close.adopt(name, Output(close.spark, stages_dir))
-    else:
-        together(close.spark, *(partial(close.publish, name, out) for name in tables))
+def _require(close: Close, out: Output, *tables: str) -> None:
+    """Publish those of the tables that no earlier job has."""
+    together(close.spark, *(partial(close.publish, name, out) for name in tables if not close.is_published(name)))

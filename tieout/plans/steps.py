@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 from tieout.operators import currency, exports, revaluation
 from tieout.operators.quality import SCOPE_LOOKUPS
 from tieout.plans import stages
-from tieout.plans.close import Close
-from tieout.rules import DEFAULT_RULES, Rules
+from tieout.plans.close import Close, CloseOptions
 from tieout.runtime import together
 from tieout.schemas import EUR_TOTAL, UNIT_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
@@ -31,16 +31,16 @@ def conform_journals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return close.journal_lines
 
 
-def clean_packages(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def clean_packages(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Reduce the package lines to signed year-to-date amounts with third parties recomputed."""
-    return Close(spark, data_dir, rules).clean_packages
+    return Close(spark, data_dir, **options).clean_packages
 
 
 def complete_scopes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Build the unit-by-month dimension from the scope files and the fallback units, and report rejected keys."""
-    return _validated(Close(spark, data_dir, rules), "scopes", SCOPE_LOOKUPS, out_dir)
+    return _validated(Close(spark, data_dir, **options), "scopes", SCOPE_LOOKUPS, out_dir)
 
 
 def current_account_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,52 +49,53 @@ def current_account_map(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def prepare_rates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """Build the monthly table of closing, average and opening rates, and report rejected keys."""
-    return _validated(Close(spark, data_dir, rules), "rates", ["fx_rates"], out_dir)
+    return _validated(Close(spark, data_dir, **options), "rates", ["fx_rates"], out_dir)
 
 
-def consolidation_bridge(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def consolidation_bridge(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Show, year to date, where the whole group's export differs from the sum of its sub-groups."""
-    figures = exports.reported_group_rows(Close(spark, data_dir, rules).export_amounts, rules)
-    bridge = exports.consolidation_bridge(figures, rules).where(F.col("scope") == rules.bridge_scope)
+    close = Close(spark, data_dir, **options)
+    figures = exports.reported_group_rows(close.export_amounts, close.rules)
+    bridge = exports.consolidation_bridge(figures, close.rules).where(F.col("scope") == close.rules.bridge_scope)
     return bridge.where("amount != 0").drop("scope").withColumnRenamed("amount", "bridge_eur")
 
 
-def translate_ledger(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def translate_ledger(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Translate each unit ledger row to EUR at its own month's rate: average for results, closing for the rest."""
-    return Close(spark, data_dir, rules).translated_ledger.select(
+    return Close(spark, data_dir, **options).translated_ledger.select(
         *UNIT_LEDGER_COLUMNS, "currency", "fx_rate", "amount_eur"
     )
 
 
-def fx_revaluation(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fx_revaluation(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Revalue every ledger row in each later month of its year."""
-    return Close(spark, data_dir, rules).revaluations
+    return Close(spark, data_dir, **options).revaluations
 
 
-def consolidation_differences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def consolidation_differences(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Find the EUR gap between the group figures and the translated, revalued unit ledger."""
-    return Close(spark, data_dir, rules).consolidation_differences
+    return Close(spark, data_dir, **options).consolidation_differences
 
 
-def cumulative_snapshots(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cumulative_snapshots(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Show each unit's year-to-date balances at every reporting month, translated at that month's rates."""
-    close = Close(spark, data_dir, rules)
-    return revaluation.cumulative_snapshots(close.rated_ledger, close.rates, close.ledger_cutoffs)
+    close = Close(spark, data_dir, **options)
+    return revaluation.cumulative_snapshots(*close.build("unit_ledger", "rates", "ledger_cutoffs"))
 
 
-def group_figures_local(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def group_figures_local(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Express the monthly group figures in each unit's own currency, by flow rate and at the closing rate."""
-    return Close(spark, data_dir, rules).group_figures_local.select(
+    return Close(spark, data_dir, **options).group_figures_local.select(
         *exports.FIGURE_KEY, "amount_eur", "currency", "fx_rate", "amount_lc", "closing_lc"
     )
 
 
-def closing_rate_values(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def closing_rate_values(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Value the unit ledger at closing rates, and show how far translation by flow falls from that."""
-    translated = currency.translate_by_flow(Close(spark, data_dir, rules).rated_ledger)
+    translated = currency.translate_by_flow(Close(spark, data_dir, **options).rated_ledger)
     values = translated.groupBy("unit", "account", "flow", "period", "currency").agg(
         F.sum("amount_lc").alias("amount_lc"),
         F.sum("amount_eur").alias("flow_eur"),

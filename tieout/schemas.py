@@ -217,7 +217,7 @@ PUBLISHED_TABLES = {
     "mapped_journals": schema_of(
         *dict.fromkeys((*MAPPED_JOURNAL_COLUMNS, "received_at", *JOURNAL_TYPED_FIELDS, *JOURNAL_TEXT_FIELDS))
     ),
-    "unit_ledger": schema_of(*UNIT_LEDGER_COLUMNS, *LEDGER_DETAILS),
+    "unit_ledger": schema_of(*UNIT_LEDGER_COLUMNS, "currency", *LEDGER_DETAILS),
     "revalued_ledger": schema_of(*REVALUED_LEDGER_COLUMNS, *LEDGER_DETAILS),
     "flow_translated_ledger": schema_of(*dict.fromkeys((*FLOW_LEDGER_COLUMNS, *POSTING_ATTRIBUTES, *LEDGER_DETAILS))),
     "lite_ledger": schema_of(*LITE_KEY, "amount_lc", "amount_eur"),

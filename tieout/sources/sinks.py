@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from tieout.operators.frames import conform_output
 from tieout.runtime import new_run_folder
 from tieout.schemas import PUBLISHED_TABLES
+from tieout.sources.folders import Folder
 
 # Standard CSV quoting. Naming the line separator stops the reader from rewriting line breaks inside a field.
 _CSV_DIALECT = {
@@ -46,6 +47,13 @@ class Output:
         schema = PUBLISHED_TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
+    def complete_tables(self) -> list[str]:
+        """The tables of the close that were written to their end here."""
+        folder = Folder(self.spark, self.folder)
+        if not folder.exists():
+            raise FileNotFoundError(self.folder)
+        return [name for name in PUBLISHED_TABLES if folder.has(f"{name}/_SUCCESS")]
+
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Write any other result as a plain table, also if it is empty, and return it as read back."""
         _replacing(df).parquet(self.path(name))
