@@ -44,6 +44,7 @@ def month_index(period: Column | str) -> Column:
     return F.year(period) * 12 + F.month(period)
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The instant at which a day begins in UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
+def open_period(moment: Column | str, closing_day: int) -> Column:
+    """The earliest period still open at a moment, if each closes at 00:00 UTC on ``closing_day`` of the next month."""
+    utc_day = F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int")
+    return to_period(F.date_from_unix_date(utc_day - (closing_day - 1)))

@@ -1,0 +1,37 @@
+"""Incremental jobs run the way a scheduler's retry would run them, to try on real inputs before going live."""
+
+from __future__ import annotations
+
+from datetime import date
+from typing import Unpack
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tieout.incremental.next_month import ClosedMonths
+from tieout.incremental.scope_history import ScopeHistory
+from tieout.plans.close import Close, CloseOptions
+
+
+def update_scope_history_twice(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
+) -> DataFrame:
+    """Store the units' history, merge the latest month into it twice, and return it."""
+    history, scopes = ScopeHistory(spark, out_dir), Close(spark, data_dir, **options).scopes.rows
+    history.catch_up(scopes)
+    history.catch_up(scopes)
+    return history.read()
+
+
+def close_next_month_twice(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    month: date | None = None,
+    **options: Unpack[CloseOptions],
+) -> DataFrame:
+    """Store the lite ledger of the earlier months, close the next month twice, and return the ledger."""
+    months, close = ClosedMonths(spark, out_dir), Close(spark, data_dir, **options)
+    months.close_month(close, month)
+    months.close_month(close, month)
+    return months.read()

@@ -77,14 +77,14 @@ def consolidation_bridge(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return sum_by(_bridge_legs(figures, rules), FIGURE_KEY, amount=MONEY)
 
 
-def monthly_group_figures(ytd: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def monthly_group_figures(ytd: DataFrame, rules: Rules = DEFAULT_RULES, cutoffs: DataFrame | None = None) -> DataFrame:
     """Monthly EUR movements of the sub-groups and the bridge, from normalised year-to-date figures.
 
     Both the bridge and the monthly difference are sums, so one shuffle does them together. Rounding to cents comes
     last.
     """
     legs = _bridge_legs(reported_group_rows(ytd, rules), rules)
-    movements = ytd_to_monthly(legs, ["scope", *EXPORT_KEY], "amount")
+    movements = ytd_to_monthly(legs, ["scope", *EXPORT_KEY], "amount", cutoffs)
     return drop_immaterial(movements, "amount", scale=2).select(
         *FIGURE_KEY,
         F.col("amount").alias("amount_eur"),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
@@ -58,6 +58,11 @@ def conform_output(df: DataFrame, schema: StructType) -> DataFrame:
     return df.selectExpr(*(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return conform_output(spark.range(0), schema).limit(0)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match; the keys appear once in the result."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout import chart
 from tieout.functions.amounts import parse_grouped_number
 from tieout.functions.codes import is_flow_code, is_result, matches_code, named_partner
-from tieout.functions.dates import parse_journal_date, to_period
+from tieout.functions.dates import open_period, parse_journal_date, to_period
 from tieout.functions.paths import is_opening_file, opening_date
 from tieout.operators.accounts import map_accounts
 from tieout.operators.frames import compute_once
@@ -59,6 +59,11 @@ def document_lines(lines: DataFrame) -> DataFrame:
     return identified.withColumn("fiscal_year", F.year("period"))
 
 
+def is_late(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a line was received after the close of the month in which it is posted."""
+    return F.col("period") < open_period("received_at", rules.closing_day)
+
+
 def classify_flow(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the group ``flow``. The account decides before the ERP's own flow type does."""
     flow_type = F.coalesce("flow_type", F.lit(""))

@@ -58,11 +58,13 @@ def fill_months(monthly: DataFrame, keys: Sequence[str], cutoffs: DataFrame) ->
     )
 
 
-def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str, cutoffs: DataFrame | None = None) -> DataFrame:
     """Turn year-to-date amounts into monthly movements: one row per key and period, up to each year's cut-off.
 
     Every amount counts in its own month and is taken out again in the next. Unlike ``lag``, that also reverses a key
     that vanishes, and it needs one partially aggregated shuffle and no sort. Rows may repeat a key.
+
+    The cut-offs are the latest months in ``ytd``, unless it is only an extract and the true ones are given.
     """
     legs = (
         ytd.where("period IS NOT NULL")
@@ -73,10 +75,9 @@ def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str) -> DataFram
         F.expr(f"sum(if(ahead = 0, {amount}, NULL)) AS this_month"),
         F.expr(f"sum(if(ahead = 1, {amount}, NULL)) AS last_month"),
     )
-    # Reading the reported months off both sums lets Spark reuse the shuffle above instead of scanning again.
-    reported = months.selectExpr(
-        "CASE WHEN this_month IS NOT NULL THEN period WHEN last_month IS NOT NULL THEN add_months(period, -1) END"
-        " AS period"
-    )
+    if cutoffs is None:
+        # Reading the reported months off both sums lets Spark reuse the shuffle above instead of scanning again.
+        reported = "nvl2(this_month, period, nvl2(last_month, add_months(period, -1), NULL))"
+        cutoffs = year_cutoffs(months.selectExpr(f"{reported} AS period"))
     movement = (or_zero("this_month") - or_zero("last_month")).cast(MONEY)
-    return up_to_cutoff(months, year_cutoffs(reported)).select(*keys, "period", movement.alias(amount))
+    return up_to_cutoff(months, cutoffs).select(*keys, "period", movement.alias(amount))

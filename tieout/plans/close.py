@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -219,11 +219,7 @@ class Close:
 
     @_result
     def revaluations(self) -> DataFrame:
-        return self.revalue(range(2, 13))
-
-    def revalue(self, months: Sequence[int]) -> DataFrame:
-        """The revaluations that fall in the given months of each year."""
-        return revaluation.fx_revaluation(*self.build("unit_ledger", "rates", "ledger_cutoffs"), months)
+        return revaluation.fx_revaluation(*self.build("unit_ledger", "rates", "ledger_cutoffs"))
 
     @_result
     def consolidation_differences(self) -> DataFrame:

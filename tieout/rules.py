@@ -37,6 +37,9 @@ class Rules:
     gl_ceiling: int = 8_800_000_000
     excluded_gl_accounts: tuple[int, ...] = (2_629_900_999,)
 
+    # A month closes at 00:00 UTC on this day of the next; journal lines received from then on are late.
+    closing_day: int = 10
+
     # Exchange rates that the close does not use.
     first_rate_year: int = 2024
     ignored_rate_scenario: str = "Budget"

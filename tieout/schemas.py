@@ -30,10 +30,11 @@ _COLUMN_TYPES: dict[str, DataType] = {
     **dict.fromkeys(("fx_rate", "rate_final", "rate_avg", *PERCENTAGES), RATE),
     **dict.fromkeys(("period", "origin_period", "map_period", "rate_period"), DateType()),
     **dict.fromkeys(("posting_date", "document_date", "entry_date"), DateType()),
-    **dict.fromkeys(("received_at", "modified_at"), TimestampType()),
+    **dict.fromkeys(("valid_from", "valid_to", "last_period"), DateType()),
+    **dict.fromkeys(("received_at", "modified_at", "first_received", "last_received"), TimestampType()),
     **dict.fromkeys(("line_id", "n_lines", "n_files"), LongType()),
+    **dict.fromkeys(("fiscal_year", "version_no"), IntegerType()),
     "amount_eur": EUR,
-    "fiscal_year": IntegerType(),
     "is_opening": BooleanType(),
     "file_bytes": BinaryType(),
 }

@@ -17,9 +17,9 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
-    def absolute_path(self) -> str:
-        """The folder's path within its file system, without scheme and host."""
-        return self._fs.makeQualified(self._root).toUri().getPath()
+    def full_path(self) -> str:
+        """The path with its scheme and host, as Spark reports it for the files below."""
+        return self._fs.makeQualified(self._root).toString()
 
     def exists(self) -> bool:
         """Whether anything lies at the path."""
@@ -29,6 +29,10 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root)) if self.exists() else []
+
     def read_text(self, name: str) -> str | None:
         """The content of a file, or None if there is no such file."""
         if not self.has(name):
