@@ -29,7 +29,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     db = connect(data_dir)
     db.register("actual", result.toArrow())
     db.execute(f"CREATE TABLE expected AS {sql}")
-    actual_types, expected_types = ([row[:2] for row in db.sql(f"DESCRIBE {t}").fetchall()] for t in ("actual", "expected"))
+    actual_types = [row[:2] for row in db.sql("DESCRIBE actual").fetchall()]
+    expected_types = [row[:2] for row in db.sql("DESCRIBE expected").fetchall()]
     assert actual_types == expected_types, f"{actual_types} != {expected_types}"
 
     doubles = [name for name, dtype in expected_types if dtype == "DOUBLE"]
@@ -41,6 +42,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
     same_row = " AND ".join(f"a.{name} IS NOT DISTINCT FROM e.{name}" for name in exact)
     for name in doubles:
-        near = f"a.{name} IS NOT DISTINCT FROM e.{name} OR abs(a.{name} - e.{name}) <= greatest(0.005, abs(e.{name}) / 1e6)"
+        slack = f"greatest(0.005, abs(e.{name}) / 1e6)"
+        near = f"a.{name} IS NOT DISTINCT FROM e.{name} OR abs(a.{name} - e.{name}) <= {slack}"
         assert not db.sql(f"FROM actual AS a JOIN expected AS e ON {same_row} WHERE ({near}) IS NOT TRUE").fetchall()
     return db.sql("SELECT count(*) FROM expected").fetchall()[0][0]

@@ -65,7 +65,8 @@ def export_translation_check(spark: SparkSession, data_dir: str, **options: Unpa
     )
     return (
         attach_unit_rates(both_bases, scopes, rates)
-        .select("scope", "period", "unit", "account", "currency", "ytd_lc", "ytd_eur", rate_by_account().alias("fx_rate"))
+        .withColumn("fx_rate", rate_by_account())
+        .select("scope", "period", "unit", "account", "currency", "ytd_lc", "ytd_eur", "fx_rate")
         .withColumn("expected_eur", to_eur("ytd_lc", "fx_rate"))
         .withColumn("gap_eur", F.expr("ytd_eur - expected_eur").cast(EUR))
         .withColumn("breach", F.isnull("gap_eur") | (F.abs("gap_eur") >= close.rules.breach_threshold))

@@ -80,7 +80,9 @@ def opening_continuity(spark: SparkSession, data_dir: str, **options: Unpack[Clo
         )
     )
     # One row per calendar year.
-    years = balances.groupBy("fiscal_year").agg(F.expr("count(opening_lc) > 0 AND count(prior_closing_lc) > 0 AS tested"))
+    years = balances.groupBy("fiscal_year").agg(
+        F.expr("count(opening_lc) > 0 AND count(prior_closing_lc) > 0 AS tested")
+    )
     tested = balances.join(F.broadcast(years.where("tested")), "fiscal_year", "left_semi")
     gaps = tested.fillna(0, ["opening_lc", "prior_closing_lc"]).withColumn(
         "gap_lc", F.expr("opening_lc - prior_closing_lc").cast(MONEY_TOTAL)

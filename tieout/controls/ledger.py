@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tieout import chart
 from tieout.functions.amounts import total
+from tieout.functions.codes import matches_code
 from tieout.operators import checks, currency
 from tieout.operators.frames import union_ledgers
+from tieout.operators.ledger import lite_ledger
 from tieout.plans import stages
 from tieout.plans.close import Close, CloseOptions
 from tieout.schemas import EUR_TOTAL
@@ -18,7 +20,8 @@ from tieout.schemas import EUR_TOTAL
 
 def check_fixed_asset_signs(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """List the fixed-asset movements of the lite ledger that have the wrong sign for their flow."""
-    return checks.check_fixed_asset_signs(Close(spark, data_dir, **options).lite_ledger)
+    watched = matches_code("account", prefixes=[prefix for prefix, _, _ in checks.SIGN_RULES.values()])
+    return checks.check_fixed_asset_signs(lite_ledger(Close(spark, data_dir, **options).eur_rows(watched)))
 
 
 def null_profile(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
@@ -36,7 +39,8 @@ def three_way_reconciliation(spark: SparkSession, data_dir: str, **options: Unpa
 
     Up to a year's last ledger month, ``residual_eur`` is only what the ledger dropped as immaterial.
     """
-    ledger, figures = Close(spark, data_dir, **options).build("revalued_ledger", "monthly_group_figures")
+    close = Close(spark, data_dir, **options)
+    ledger, figures = close.eur_rows(), close.monthly_group_figures
     keys = ["scope", "unit", "account", "period"]
     rows = union_ledgers(
         ledger.select(*keys, "source", "entry_type", "amount_eur"),

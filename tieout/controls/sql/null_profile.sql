@@ -6,7 +6,7 @@ WITH filled AS (
     UNION ALL BY NAME
     SELECT 'group_figures' AS input_name, count(*) AS n_rows,
         count(COLUMNS('^(unit|account|flow|audit_id|partner|scope|period|currency|amount_eur)$'))
-    FROM (SELECT figures.*, currency FROM monthly_group_figures AS figures LEFT JOIN complete_scopes USING (unit, period))
+    FROM (SELECT f.*, currency FROM monthly_group_figures AS f LEFT JOIN complete_scopes USING (unit, period))
 )
 SELECT input_name, column_name, n_rows, n_rows - n_filled AS n_null
 FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (input_name, n_rows)) INTO NAME column_name VALUE n_filled)

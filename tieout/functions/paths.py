@@ -17,6 +17,11 @@ def below(folder: str, path: Column | str = "file_path") -> Column:
     return F.substr(path, F.lit(len(folder) + 2))
 
 
+def without_extension(path: Column | str = "file_path") -> Column:
+    """A path up to its last point."""
+    return F.regexp_replace(path, r"\.[^.]*\z", "")
+
+
 def folder_period(path: Column | str, name_pattern: str = "") -> Column:
     """The month of ``YYYY/MM/...``, provided that the rest starts with a match of ``name_pattern``; else null."""
     path = as_column(path)

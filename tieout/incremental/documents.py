@@ -14,7 +14,9 @@ from tieout.runtime import checkpoint
 from tieout.schemas import DOCUMENT_KEY, schema_of
 from tieout.sources.store import Change, Store, Table
 
-_LINES = schema_of("line_id", "file_path", "received_at", "unit", "period", "document_number", "gl_account", "amount_lc")
+_LINES = schema_of(
+    "line_id", "file_path", "received_at", "unit", "period", "document_number", "gl_account", "amount_lc"
+)
 
 
 class DocumentTable:

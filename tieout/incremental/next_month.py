@@ -8,9 +8,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators import ledger
-from tieout.operators.reconcile import consolidation_differences
-from tieout.operators.revaluation import fx_revaluation
+from tieout.operators.ledger import lite_ledger
 from tieout.plans.close import Close, CloseOptions
 from tieout.schemas import PUBLISHED_TABLES
 from tieout.sources.store import Change, Store, Table
@@ -34,7 +32,8 @@ class ClosedMonths:
             return
         if self.store.version == 0:
             self.store.commit(lite_ledger=Change(close.lite_ledger.where(F.col("period") < month)))
-        self.store.commit(lite_ledger=Change(lite_ledger_of_month(close, month), replacing=[str(month)]))
+        rows = close.eur_rows(months=[month.month]).where(F.col("period") == month)
+        self.store.commit(lite_ledger=Change(lite_ledger(rows), replacing=[str(month)]))
 
 
 def close_next_month(
@@ -49,14 +48,3 @@ def close_next_month(
     months = ClosedMonths(spark, out_dir)
     months.close_month(Close(spark, data_dir, **options), month)
     return months.read()
-
-
-def lite_ledger_of_month(close: Close, month: date) -> DataFrame:
-    """One month of the lite ledger. The year's earlier rows are valued at two months' rates only, not at twelve."""
-    period = F.col("period")
-    posted = close.translated_ledger.where(period == month)
-    earlier = close.unit_ledger.where((period >= month.replace(month=1)) & (period < month))
-    revaluations = fx_revaluation(earlier, close.rates, close.ledger_cutoffs, [month.month])
-    figures = close.group_figures_with_currency.where(period == month)
-    gaps = consolidation_differences(figures, posted, revaluations, close.ledger_cutoffs)
-    return ledger.lite_ledger(ledger.revalued_ledger(posted, revaluations, gaps, close.rules))

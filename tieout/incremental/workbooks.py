@@ -41,9 +41,11 @@ class WorkbookLoader:
         if pending.rows.isEmpty():
             self.store.commit()
             return
-        new = pending.attach(workbooks, {"file_path": "file_path"}, "first_run").where("first_run IS NOT NULL")
+        new = pending.attach(workbooks, ["file_path"], "first_run").where("first_run IS NOT NULL")
         rows = checkpoint(scan_journal_sheets(new))
-        outcomes = rows.groupBy("file_path").agg(F.count("row_no").alias("n_lines"), F.count("problem").alias("problems"))
+        outcomes = rows.groupBy("file_path").agg(
+            F.count("row_no").alias("n_lines"), F.count("problem").alias("problems")
+        )
         handled = pending.rows.join(outcomes, "file_path", "left").fillna(0)
         self.store.commit(
             lines=Change(journal_fields(rows)),

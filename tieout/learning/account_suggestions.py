@@ -22,6 +22,8 @@ from tieout.sources.sinks import Output
 _TELLING_FIELDS = ("erp_account", "cost_center", "asset_no", "order_no", "wbs_element", "material", "assignment_no")
 # Every rule is charged this many imagined misses, so that one seen on a single line does not look certain.
 _DOUBT = 2
+# A rule that narrows a text down needs this many lines behind it, and a majority, to overrule the text's own rule.
+_MIN_SUPPORT = 4
 # One mapped line in this many is held out of training to measure accuracy.
 _HOLD_OUT_EVERY = 5
 
@@ -34,8 +36,9 @@ def suggest_group_accounts(
     Writes the model as ``account_rules`` for later closes, and its accuracy on the held-out lines beside it.
     """
     out = Output(spark, out_dir)
-    role = f"CASE WHEN account IS NULL THEN 'unmapped' WHEN line_id % {_HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
-    lines = describe_lines(Close(spark, data_dir, **options).classified_journals).withColumn("line_role", F.expr(role))
+    held_out = F.col("line_id") % _HOLD_OUT_EVERY == 0
+    role = F.when(F.isnull("account"), "unmapped").when(held_out, "test").otherwise("train")
+    lines = describe_lines(Close(spark, data_dir, **options).classified_journals).withColumn("line_role", role)
     # Postings repeat, so training, scoring and testing all work on the counts of lines that look alike.
     examples = checkpoint(lines.groupBy("wording", "posting_kind", "line_role", "account").count())
     rules = out.report("account_rules", learn_rules(examples.where("line_role = 'train'")))
@@ -47,7 +50,8 @@ def suggest_group_accounts(
             "sum(count) AS n_test_lines", "sum(if(suggested_account = account, count, 0)) / sum(count) AS accuracy"
         ),
     )
-    return attach_suggestions(lines, verdicts).select("line_id", "line_role", "account", "suggested_account", "confidence")
+    suggested = attach_suggestions(lines, verdicts)
+    return suggested.select("line_id", "line_role", "account", "suggested_account", "confidence")
 
 
 def apply_account_rules(journal_lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def describe_lines(lines: DataFrame) -> DataFrame:
 
 def learn_rules(examples: DataFrame) -> DataFrame:
     """One rule per clue, from described lines with their ``account`` and ``count``. Ties take the lowest account."""
-    votes = examples.select("account", "count", _clues()).groupBy("clue_type", "clue", "account").agg(F.sum("count").alias("n"))
+    clues = examples.select("account", "count", _clues())
+    votes = clues.groupBy("clue_type", "clue", "account").agg(F.sum("count").alias("n"))
     return (
         votes.groupBy("clue_type", "clue")
         .agg(
@@ -80,6 +85,7 @@ def learn_rules(examples: DataFrame) -> DataFrame:
             F.max("n").alias("n_right"),
             F.sum("n").alias("n_lines"),
         )
+        .where(f"clue_type NOT LIKE 'text_and%' OR n_right >= {_MIN_SUPPORT} AND 2 * n_right > n_lines")
         .withColumn("confidence", F.col("n_right") / (F.col("n_lines") + _DOUBT))
     )
 
@@ -88,7 +94,7 @@ def best_rules(lines: DataFrame, rules: DataFrame) -> Lookup:
     """The rule that decides each distinct description. Rules on the whole text come before those on parts of it."""
     description = ["wording", "posting_kind"]
     clues = lines.select(*description).distinct().select("*", _clues())
-    met = Lookup.of(rules).attach(clues, {"clue_type": "clue_type", "clue": "clue"}, "suggested_account", "confidence")
+    met = Lookup.of(rules).attach(clues, ["clue_type", "clue"], "suggested_account", "confidence")
     merit = F.struct(F.col("clue_type").startswith("text"), "confidence", "suggested_account")
     best = met.where("confidence IS NOT NULL").groupBy(*description).agg(F.max(merit).alias("best"))
     return Lookup.of(best.select(*description, "best.suggested_account", "best.confidence"))
@@ -96,7 +102,7 @@ def best_rules(lines: DataFrame, rules: DataFrame) -> Lookup:
 
 def attach_suggestions(lines: DataFrame, verdicts: Lookup) -> DataFrame:
     """Give described lines the verdicts of ``best_rules``."""
-    return verdicts.attach(lines, {"wording": "wording", "posting_kind": "posting_kind"}, "suggested_account", "confidence")
+    return verdicts.attach(lines, ["wording", "posting_kind"], "suggested_account", "confidence")
 
 
 def _clues() -> Column:

@@ -53,16 +53,17 @@ def score_documents(lines: DataFrame, habits: DataFrame) -> DataFrame:
 
     Zero is a thoroughly ordinary document. Scores compare across units, so sort by ``anomaly_score`` to pick a sample.
     """
-    on = {name: name for name in ("unit", "trait", "value")}
+    on = ("unit", "trait", "value")
     rated = Lookup.of(habits).attach(_observations(lines), on, "mean", "variance", "surprise")
     # The same measure for a normal distribution: half the squared deviation, less its average of one half.
     outlying = f"greatest(pow(size - mean, 2) / (variance + {_MIN_VARIANCE}D) - 1, 0) / 2"
+    measures = dict.fromkeys(_TRAITS, "surprise") | {"amount": outlying}
     documents = rated.groupBy(*DOCUMENT_KEY).agg(
         F.min("posting_date").alias("posting_date"),
         F.expr("count_if(trait = 0) AS n_lines"),
         *(
-            F.expr(f"round(max({outlying if name == 'amount' else 'surprise'}) FILTER (WHERE trait = {i}), 4) AS {name}_score")
-            for i, name in enumerate(_TRAITS)
+            F.expr(f"round(max({measure}) FILTER (WHERE trait = {i}), 4) AS {name}_score")
+            for i, (name, measure) in enumerate(measures.items())
         ),
     )
     scores = [f"{name}_score" for name in _TRAITS]

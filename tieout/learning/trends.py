@@ -19,7 +19,7 @@ _MIN_HISTORY_MONTHS = 6
 
 def expected_movements(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Fit a straight line to each unit's result accounts, and set the latest month beside its forecast."""
-    return forecast_closing_month(Close(spark, data_dir, **options).monthly_packages)
+    return forecast_closing_month(Close(spark, data_dir, **options).package_movements)
 
 
 def forecast_closing_month(packages: DataFrame) -> DataFrame:

@@ -29,15 +29,15 @@ def unit_ledger(journals: DataFrame, differences: DataFrame, rules: Rules = DEFA
 
 
 def fill_defaults(ledger: DataFrame) -> DataFrame:
-    """Show placeholders for missing codes and, on journal rows, for a missing document number or text."""
+    """Show a placeholder for missing codes."""
+    return ledger.fillna(chart.NO_CODE, ["unit", "account", "flow", "audit_id", "currency", "dim_le", "dim_nu"])
+
+
+def fill_document_defaults(ledger: DataFrame) -> DataFrame:
+    """Show placeholders where a journal row lacks its G/L account, document number or text."""
     is_journal = F.col("source") == chart.JOURNAL_SOURCE
-    described = ledger.withColumns(
-        {
-            "document_number": F.coalesce("document_number", F.when(is_journal, chart.NO_CODE)),
-            "line_text": F.coalesce("line_text", F.when(is_journal, chart.NO_TEXT)),
-        }
-    )
-    return described.fillna(chart.NO_CODE, ["unit", "account", "flow", "audit_id", "currency", "dim_le", "dim_nu"])
+    blanks = {"gl_account": chart.NO_CODE, "document_number": chart.NO_CODE, "line_text": chart.NO_TEXT}
+    return ledger.withColumns({name: F.coalesce(name, F.when(is_journal, blank)) for name, blank in blanks.items()})
 
 
 def backfill_profit_center(ledger: DataFrame) -> DataFrame:
@@ -58,13 +58,27 @@ def revalued_ledger(
     translated: DataFrame, revaluations: DataFrame, consolidation_gaps: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The EUR ledger that adds up to the group figures, but for the immaterial rows that it drops."""
+    parts = (translated, revaluations, consolidation_gaps)
+    return assemble_entries(*(material_rows(part, rules) for part in parts))
+
+
+def material_rows(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The entries whose EUR amount is above the tolerance."""
+    return drop_immaterial(entries, "amount_eur", tolerance=rules.tolerance)
+
+
+def assemble_entries(translated: DataFrame, revaluations: DataFrame, consolidation_gaps: DataFrame) -> DataFrame:
+    """The three kinds of entry as one table, typed and with placeholders for what they lack.
+
+    A consolidation difference counts as an original entry even where it offsets a revaluation.
+    """
     rows = union_ledgers(
         _label(translated, entry_type=chart.ORIGINAL).withColumn("origin_period", F.col("period")),
         _label(revaluations, entry_type=chart.REVALUATION),
         _label(consolidation_gaps, entry_type=chart.ORIGINAL, source=chart.CONSOLIDATION_GAP_SOURCE),
     )
     return (
-        drop_immaterial(rows, "amount_eur", tolerance=rules.tolerance)
+        rows.transform(fill_document_defaults)
         .transform(fill_defaults)
         .transform(backfill_profit_center)
         .transform(backfill_gl_account)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions import as_column
-from tieout.runtime import checkpoint
+from tieout.runtime import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.tieout.lookup.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -51,20 +51,23 @@ class Lookup:
         """Checkpoint ``table`` and measure it in the same pass."""
         texts = [f"coalesce(octet_length(`{name}`), 0)" for name, dtype in table.dtypes if dtype == "string"]
         row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(table.columns) + 1)}L", *texts])
-        size = Observation()
-        rows = checkpoint(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+        rows, size = measured_checkpoint(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        return cls(rows, size.get["bytes"] <= limit)
+        return cls(rows, size <= limit)
 
     def reshape(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The same data filtered or regrouped. ``change`` must not add rows, as the result is not measured again."""
         return Lookup(change(self.rows), self.fits_broadcast)
 
-    def attach(self, facts: DataFrame, on: Mapping[str, Column | str], *columns: str, **renamed: str) -> DataFrame:
+    def attach(
+        self, facts: DataFrame, on: Sequence[str] | Mapping[str, Column | str], *columns: str, **renamed: str
+    ) -> DataFrame:
         """Add columns of the lookup to ``facts``, null where it has no row, replacing columns of the same name.
 
-        ``on`` maps each key of the lookup to the facts' value for it. ``renamed`` maps new names to lookup columns.
+        ``on`` names the keys of the lookup, or maps each to the facts' value for it. ``renamed`` maps new names to
+        columns of the lookup.
         """
+        on = on if isinstance(on, Mapping) else {name: name for name in on}
         wanted = {name: name for name in columns} | renamed
         keys = {f"_key_{name}": as_column(value) for name, value in on.items()}
         table = self.rows.selectExpr(

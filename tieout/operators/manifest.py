@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.paths import without_extension
 from tieout.operators.lookup import Lookup
 
 
@@ -22,4 +23,4 @@ def unconverted(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
 
 
 def _stem() -> Column:
-    return F.regexp_replace("file_path", r"\.[^.]*\z", "").alias("stem")
+    return without_extension().alias("stem")

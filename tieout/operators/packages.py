@@ -53,6 +53,6 @@ def monthly_movements(packages: DataFrame) -> DataFrame:
     return drop_immaterial(ytd_to_monthly(packages, PACKAGE_KEY, "amount_lc"), "amount_lc", scale=2)
 
 
-def monthly_packages(packages: DataFrame, scopes: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def monthly_packages(movements: DataFrame, scopes: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly movements with their scope. It is added last, so a unit that changes scope moves no history."""
-    return attach_scope(monthly_movements(packages), scopes, rules).select(*PACKAGE_KEY, "period", "scope", "amount_lc")
+    return attach_scope(movements, scopes, rules).select(*PACKAGE_KEY, "period", "scope", "amount_lc")

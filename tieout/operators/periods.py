@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import or_zero
+from tieout.functions.amounts import total
+from tieout.runtime import measured_checkpoint
 from tieout.schemas import MONEY
 
 
-def year_cutoffs(df: DataFrame) -> DataFrame:
-    """The latest period of each year: columns ``cutoff_year`` and ``cutoff``."""
-    return df.groupBy(F.year("period").alias("cutoff_year")).agg(F.max("period").alias("cutoff"))
+class Cutoffs:
+    """The last month of each year. The calendar bounds them, so they enter plans as constants, not as a join."""
 
+    def __init__(self, periods: Iterable[date | str]) -> None:
+        self.by_year = {int(period[:4]): period for period in sorted(map(str, periods))}
 
-def up_to_cutoff(df: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add each row's ``cutoff`` and leave out the rows after it, and those of years that have none."""
-    # One row per calendar year, however large the data.
-    joined = df.join(F.broadcast(cutoffs), F.expr("year(period) = cutoff_year AND period <= cutoff"))
-    return joined.drop("cutoff_year")
+    @classmethod
+    def of(cls, df: DataFrame) -> Cutoffs:
+        """The latest ``period`` of each year in ``df``."""
+        return cls(df.agg(_distinct_periods(F.col("period"))).first()[0])
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``cutoff`` and leave out the rows after it, and those of years that have none."""
+        cases = "".join(f"WHEN {year} THEN DATE '{period}' " for year, period in self.by_year.items())
+        cutoff = f"CASE year(period) {cases}END" if cases else "date(NULL)"
+        return df.withColumn("cutoff", F.expr(cutoff)).where("period <= cutoff")
+
+
+def checkpoint_with_cutoffs(df: DataFrame, period: Column | None = None) -> tuple[DataFrame, Cutoffs]:
+    """Checkpoint ``df`` and learn its cut-offs in the same pass, from ``period`` if that is not the plain column."""
+    rows, periods = measured_checkpoint(df, _distinct_periods(F.col("period") if period is None else period))
+    return rows, Cutoffs(periods)
 
 
 def through_month(df: DataFrame, last_month: date | None) -> DataFrame:
@@ -40,25 +53,21 @@ def repeat_until(df: DataFrame, last_period: Column | str, name: str) -> DataFra
     return ahead.withColumn(name, F.add_months("period", "_ahead")).drop("_ahead")
 
 
-def fill_months(monthly: DataFrame, keys: Sequence[str], cutoffs: DataFrame) -> DataFrame:
+def fill_months(monthly: DataFrame, keys: Sequence[str], cutoffs: Cutoffs) -> DataFrame:
     """Give each key a row for every month from its first of the year to the cut-off.
 
     ``monthly`` has one row per key and period; its other columns are movements, which are zero in the added rows.
-    The result also has ``fiscal_year`` and ``cutoff``, and is already partitioned for ``within_year(*keys)``.
+    The result also has ``fiscal_year``, and is already partitioned for ``within_year(*keys)``.
     """
     movements = [name for name in monthly.columns if name not in (*keys, "period")]
-    rows = up_to_cutoff(monthly, cutoffs).withColumn("fiscal_year", F.year("period"))
+    rows = cutoffs.apply(monthly).withColumn("fiscal_year", F.year("period"))
     until = F.coalesce(F.add_months(F.lead("period").over(within_year(*keys)), -1), "cutoff")
     return repeat_until(rows.withColumn("until", until), "until", "month").selectExpr(
-        *keys,
-        "fiscal_year",
-        "cutoff",
-        *(f"if(month = period, {name}, 0) AS {name}" for name in movements),
-        "month AS period",
+        *keys, "fiscal_year", *(f"if(month = period, {name}, 0) AS {name}" for name in movements), "month AS period"
     )
 
 
-def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str, cutoffs: DataFrame | None = None) -> DataFrame:
+def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str, cutoffs: Cutoffs | None = None) -> DataFrame:
     """Turn year-to-date amounts into monthly movements: one row per key and period, up to each year's cut-off.
 
     Every amount counts in its own month and is taken out again in the next. Unlike ``lag``, that also reverses a key
@@ -66,18 +75,14 @@ def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str, cutoffs: Da
 
     The cut-offs are the latest months in ``ytd``, unless it is only an extract and the true ones are given.
     """
-    legs = (
-        ytd.where("period IS NOT NULL")
-        .selectExpr(*keys, "period", amount, "explode(if(month(period) = 12, array(0), array(0, 1))) AS ahead")
-        .withColumn("period", F.add_months("period", "ahead"))
-    )
-    months = legs.groupBy(*keys, "period").agg(
-        F.expr(f"sum(if(ahead = 0, {amount}, NULL)) AS this_month"),
-        F.expr(f"sum(if(ahead = 1, {amount}, NULL)) AS last_month"),
+    legs = ytd.selectExpr(*keys, "period", amount, "explode(if(month(period) = 12, array(0), array(0, 1))) AS ahead")
+    months = legs.groupBy(*keys, F.add_months("period", "ahead").alias("period")).agg(
+        total(F.expr(f"if(ahead = 0, {amount}, -{amount})")).cast(MONEY).alias(amount), F.min("ahead").alias("ahead")
     )
     if cutoffs is None:
-        # Reading the reported months off both sums lets Spark reuse the shuffle above instead of scanning again.
-        reported = "nvl2(this_month, period, nvl2(last_month, add_months(period, -1), NULL))"
-        cutoffs = year_cutoffs(months.selectExpr(f"{reported} AS period"))
-    movement = (or_zero("this_month") - or_zero("last_month")).cast(MONEY)
-    return up_to_cutoff(months, cutoffs).select(*keys, "period", movement.alias(amount))
+        months, cutoffs = checkpoint_with_cutoffs(months, F.expr("if(ahead = 0, period, NULL)"))
+    return cutoffs.apply(months).select(*keys, "period", amount)
+
+
+def _distinct_periods(period: Column) -> Column:
+    return F.collect_set(period).cast("array<string>")

@@ -33,7 +33,16 @@ def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def balance_totals(df: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
     """Row count, debits, credits and balance per group; a complete set of accounts has a balance of zero."""
-    return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *debits_and_credits(amount), F.sum(amount).alias("balance"))
+    return df.groupBy(*by).agg(
+        F.count("*").alias("n_rows"), *debits_and_credits(amount), F.sum(amount).alias("balance")
+    )
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table with its name and its number of rows."""
+    return union_ledgers(
+        *(df.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, df in tables.items())
+    )
 
 
 def lookup_conflicts(tables: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout import chart
 from tieout.operators.frames import drop_immaterial, subtract
-from tieout.operators.periods import up_to_cutoff
+from tieout.operators.periods import Cutoffs
 from tieout.schemas import EUR, LEDGER_KEY, MONEY
 
 _EXTRA_DIMENSIONS = ("dim_le", "dim_nu")
@@ -18,22 +18,17 @@ def package_differences(packages: DataFrame, journals: DataFrame) -> DataFrame:
     return subtract(packages, journals, LEDGER_KEY, amount_lc=MONEY)
 
 
-def consolidation_differences(
-    group_figures: DataFrame, translated: DataFrame, revaluations: DataFrame, cutoffs: DataFrame
-) -> DataFrame:
-    """Group figures minus the translated ledger and its revaluations, in EUR, up to the ledger's cut-offs.
+def consolidation_differences(group_figures: DataFrame, booked: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """Group figures minus what the ledger books in EUR, originals and revaluations, up to the ledger's cut-offs.
 
     ``group_figures`` must have their currency. A revaluation is offset under the month in which its amount was first
     posted. The ledger does not know the two extra dimensions of the exports, so it meets the figures without them.
     """
-    keys = [*LEDGER_KEY, "origin_period", "currency"]
-    figures = up_to_cutoff(group_figures, cutoffs).withColumn("origin_period", F.col("period"))
-    originals = translated.withColumn("origin_period", F.col("period"))
-    booked = originals.select(*keys, "amount_eur").unionByName(revaluations.select(*keys, "amount_eur"))
+    figures = cutoffs.apply(group_figures).withColumn("origin_period", F.col("period"))
     gaps = subtract(
         figures.fillna(chart.NO_CODE, _EXTRA_DIMENSIONS),
         booked.withColumns(dict.fromkeys(_EXTRA_DIMENSIONS, F.lit(chart.NO_CODE))),
-        [*keys, *_EXTRA_DIMENSIONS],
+        [*LEDGER_KEY, "origin_period", "currency", *_EXTRA_DIMENSIONS],
         amount_eur=EUR,
     )
     return drop_immaterial(gaps, "amount_eur")

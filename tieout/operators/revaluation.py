@@ -1,78 +1,64 @@
-"""What posted amounts are worth in the later months of their year, as exchange rates move."""
+"""What posted amounts are worth in the later months of their year, as exchange rates move.
+
+A row's value in a month is its local amount at that month's rate, or zero if there is no rate. Values are rounded row
+by row before they are subtracted, so a row's original amount and its revaluations add up exactly to its latest value.
+
+The twelve months travel side by side, as columns, and become rows only after the last sum. A shuffle thus carries
+each key once instead of once per month. Every ``ledger`` here has local amounts and their currency.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout import chart
-from tieout.functions.amounts import to_eur, total
+from tieout.functions.amounts import total
 from tieout.operators.currency import attach_rates, rate_by_account, translate_by_account
+from tieout.operators.ledger import fill_document_defaults
 from tieout.operators.lookup import Lookup
-from tieout.operators.periods import repeat_until, up_to_cutoff
-from tieout.schemas import LEDGER_KEY, PACKAGE_KEY
+from tieout.operators.periods import Cutoffs, repeat_until
+from tieout.schemas import PACKAGE_KEY
+
+ALL_MONTHS = range(1, 13)
+
+_POSITION = (*PACKAGE_KEY, "scope", "currency")
+_DOCUMENT_POSITION = ("source", *_POSITION, "gl_account", "document_number", "line_text")
+
 
-# Journal rows are revalued document by document; these stand in for what such a row lacks.
-_DOCUMENT_PLACEHOLDERS = {"gl_account": chart.NO_CODE, "document_number": chart.NO_CODE, "line_text": chart.NO_TEXT}
+def fx_revaluation(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: Sequence[int] = ALL_MONTHS) -> DataFrame:
+    """For each of ``months`` up to the cut-off, the change in value of the year's earlier rows, by document."""
+    return _nonzero_rows(_document_changes(ledger, rates, cutoffs, months), _DOCUMENT_POSITION, months)
 
 
-def fx_revaluation(
-    ledger: DataFrame, rates: Lookup, cutoffs: DataFrame, months: Sequence[int] = range(2, 13)
+def material_revaluations(
+    ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, tolerance: Decimal, months: Sequence[int] = ALL_MONTHS
 ) -> DataFrame:
-    """For each of ``months`` up to the cut-off, the change in the EUR value of the year's earlier rows.
+    """The rows of ``fx_revaluation`` that are above the tolerance, summed over documents and origin months."""
+    keys = ["source", *_POSITION, "gl_account"]
+    sums = [
+        F.expr(f"sum(if({_exceeds(month, tolerance)}, {part}_{month}, NULL)) AS {part}_{month}")
+        for month in months
+        for part in ("hundreds", "rest")
+    ]
+    changes = _document_changes(ledger, rates, cutoffs, months)
+    return _as_rows(changes.groupBy(*keys, "fiscal_year").agg(*sums), keys, months, where="rest_now IS NOT NULL")
 
-    ``ledger`` has local amounts and their currency. Values are rounded row by row before they are subtracted, so a
-    row's original amount and its revaluations add up exactly to its latest value.
 
-    The monthly values travel side by side, as columns, and become rows only after they are summed. The shuffle thus
-    carries each document once instead of once per month, and skips currencies whose rate stands still.
+def booked_amounts(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: Sequence[int] = ALL_MONTHS) -> DataFrame:
+    """What the ledger books in EUR per key, origin month and month: first the originals, then their revaluations.
+
+    Documents play no part, so the lines combine before the shuffle.
     """
-    curves = rates.reshape(_yearly_curves)
-    rated = curves.attach(
-        up_to_cutoff(ledger, cutoffs).where("period < cutoff AND amount_lc != 0"),
-        {"currency": "currency", "fiscal_year": F.year("period")},
-        "closing_rate",
-        "average_rate",
-        "first_move",
-    )
-    is_journal = F.col("source") == chart.JOURNAL_SOURCE
-    exposed = rated.where("first_move <= month(cutoff)").select(
-        "source",
-        *LEDGER_KEY,
-        "currency",
-        *(F.coalesce(name, F.when(is_journal, blank)).alias(name) for name, blank in _DOCUMENT_PLACEHOLDERS.items()),
-        F.month("period").alias("first_month"),
-        F.month("cutoff").alias("last_month"),
-        rate_by_account().alias("curve"),
-        "amount_lc",
-    )
-    position_key = [name for name in exposed.columns if name not in ("curve", "amount_lc")]
-    valued = sorted({month - back for month in months for back in (0, 1)})
-    positions = exposed.groupBy(*position_key).agg(*(_value_in(month) for month in valued))
-    changes = ", ".join(
-        f"named_struct('month', {month}, 'amount_eur', value_{month} - value_{month - 1})" for month in months
-    )
-    return (
-        positions.selectExpr(*position_key, f"inline(array({changes}))")
-        .where("month > first_month AND month <= last_month AND amount_eur != 0")
-        .selectExpr(
-            "source",
-            *PACKAGE_KEY,
-            "scope",
-            "add_months(period, month - first_month) AS period",
-            "period AS origin_period",
-            "currency",
-            *_DOCUMENT_PLACEHOLDERS,
-            "CAST(amount_eur AS decimal(24,6)) AS amount_eur",
-        )
-    )
+    changes = _changes(_with_rate_curves(ledger, rates, cutoffs), _POSITION, months, from_month="first_month")
+    return _nonzero_rows(changes, _POSITION, months)
 
 
-def cumulative_snapshots(ledger: DataFrame, rates: Lookup, cutoffs: DataFrame) -> DataFrame:
+def cumulative_snapshots(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs) -> DataFrame:
     """Year-to-date balances per unit and account at every month end, each translated at that month's rates."""
-    on_the_books = repeat_until(up_to_cutoff(ledger, cutoffs), "cutoff", "reporting_period")
+    on_the_books = repeat_until(cutoffs.apply(ledger), "cutoff", "reporting_period")
     valued = translate_by_account(attach_rates(on_the_books, rates, "reporting_period"))
     return valued.groupBy("reporting_period", "unit", "account", "currency", "source").agg(
         F.count("*").alias("n_rows"),
@@ -82,20 +68,88 @@ def cumulative_snapshots(ledger: DataFrame, rates: Lookup, cutoffs: DataFrame) -
     )
 
 
+def _document_changes(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: Sequence[int]) -> DataFrame:
+    exposed = _with_rate_curves(ledger, rates, cutoffs).where("first_month < last_month AND first_move <= last_month")
+    return _changes(fill_document_defaults(exposed), _DOCUMENT_POSITION, months, from_month="first_month + 1")
+
+
+def _with_rate_curves(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs) -> DataFrame:
+    """Add the months in which a row is on the books, its twelve rates as ``curve``, and its amount as ``units``."""
+    on = {"currency": "currency", "fiscal_year": F.year("period")}
+    curves = rates.reshape(_yearly_curves)
+    rated = curves.attach(cutoffs.apply(ledger), on, "closing_rate", "average_rate", "first_move")
+    return rated.withColumn("curve", rate_by_account()).selectExpr(
+        "*", "month(period) AS first_month", "month(cutoff) AS last_month", "bigint(amount_lc * 10000) AS units"
+    )
+
+
 def _yearly_curves(rates: DataFrame) -> DataFrame:
-    """Each currency's year as arrays of twelve rates, and the first month in which either differs from January's."""
+    """Each currency's year as arrays of twelve rates in millionths, and the first month in which a rate moves."""
     years = rates.groupBy("currency", F.year("period").alias("fiscal_year")).agg(
         F.expr("map_from_entries(collect_list((month(period), (closing_rate, average_rate)))) AS by_month")
     )
     return years.selectExpr(
         "currency",
         "fiscal_year",
-        "transform(sequence(1, 12), m -> by_month[m].closing_rate) AS closing_rate",
-        "transform(sequence(1, 12), m -> by_month[m].average_rate) AS average_rate",
+        *(
+            f"transform(sequence(1, 12), m -> nullif(bigint(by_month[m].{rate} * 1000000), 0)) AS {rate}"
+            for rate in ("closing_rate", "average_rate")
+        ),
         "array_min(filter(sequence(2, 12), m -> by_month[m] IS DISTINCT FROM by_month[1])) AS first_move",
     )
 
 
-def _value_in(month: int) -> Column:
-    rate = F.expr(f"if({month} BETWEEN first_month AND last_month, get(curve, {month - 1}), NULL)")
-    return total(to_eur("amount_lc", rate)).alias(f"value_{month}")
+def _changes(rows: DataFrame, keys: Sequence[str], months: Sequence[int], from_month: str) -> DataFrame:
+    """Per key and origin month, each month's value less that of the month before; zero outside the months counted."""
+    valued = sorted({month - back for month in months for back in (0, 1)})
+    values = rows.groupBy(*keys, "period", "first_month", "last_month").agg(
+        *(part for month in valued for part in _value_in(month))
+    )
+    steps = [
+        f"if({m} >= {from_month} AND {m} <= last_month, {part}_{m} - {part}_{m - 1}, 0) AS {part}_{m}"
+        for m in months
+        for part in ("hundreds", "rest")
+    ]
+    return values.selectExpr(*keys, "period AS origin_period", "year(period) AS fiscal_year", *steps)
+
+
+def _value_in(month: int) -> tuple[Column, Column]:
+    """Aggregates for the sum of ``to_eur`` at a month's rate, as whole hundreds of EUR and the rest in millionths.
+
+    This is long division, in steps small enough that no amount or rate overflows a long. Its result equals the
+    decimal quotient, which takes several times as long to work out and to sum.
+    """
+    if month == 0:
+        return F.lit(0).alias("hundreds_0"), F.lit(0).alias("rest_0")
+    rate = f"if(first_month <= {month} AND last_month >= {month}, curve[{month - 1}], NULL)"
+    carried = f"units % {rate} * 10000"
+    half = f"if(units < 0, -1, 1) * abs({rate})"
+    rest = f"{carried} DIV {rate} * 10000 + ({carried} % {rate} * 20000 + {half}) DIV (2 * {rate})"
+    return (
+        F.expr(f"sum(coalesce(units DIV {rate}, 0)) AS hundreds_{month}"),
+        F.expr(f"sum(coalesce({rest}, 0)) AS rest_{month}"),
+    )
+
+
+def _exceeds(suffix: int | str, amount: Decimal) -> str:
+    """SQL: whether ``hundreds`` and ``rest`` together are above an amount in absolute value, or too large to tell."""
+    millionths = f"try_add(try_multiply(hundreds_{suffix}, 100000000), rest_{suffix})"
+    return f"coalesce(abs({millionths}) > {int(amount * 1_000_000)}, true)"
+
+
+def _nonzero_rows(changes: DataFrame, keys: Sequence[str], months: Sequence[int]) -> DataFrame:
+    return _as_rows(changes, [*keys, "origin_period"], months, where=_exceeds("now", Decimal(0)))
+
+
+def _as_rows(changes: DataFrame, keys: Sequence[str], months: Sequence[int], where: str) -> DataFrame:
+    """One row with ``period`` and ``amount_eur`` for each month whose change meets the condition."""
+    each = ", ".join(f"({m} AS month, hundreds_{m} AS hundreds_now, rest_{m} AS rest_now)" for m in months)
+    return (
+        changes.selectExpr(*keys, "fiscal_year", f"inline(array({each}))")
+        .where(where)
+        .selectExpr(
+            *keys,
+            "make_date(fiscal_year, month, 1) AS period",
+            "CAST(CAST(hundreds_now AS decimal(19,0)) * 100 + rest_now * 0.000001 AS decimal(24,6)) AS amount_eur",
+        )
+    )

@@ -11,7 +11,7 @@ from tieout.operators.lookup import Lookup, agreed_rows
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import UNIT_ATTRIBUTES
 
-_BY_UNIT_AND_MONTH = {"unit": "unit", "period": "period"}
+_BY_UNIT_AND_MONTH = ["unit", "period"]
 
 
 def listed_units(scope_lines: DataFrame) -> DataFrame:

@@ -10,21 +10,21 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 from threading import Lock
 from typing import TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout import chart
 from tieout.operators import accounts, currency, exports, journals, ledger, packages, reconcile, revaluation, scopes
 from tieout.operators.lookup import Lookup
-from tieout.operators.periods import through_month, year_cutoffs
+from tieout.operators.periods import Cutoffs, checkpoint_with_cutoffs, through_month
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.runtime import checkpoint, together
+from tieout.runtime import together
 from tieout.schemas import LEDGER_KEY
 from tieout.sources.sinks import Output
 from tieout.sources.tables import read_input, read_inputs
@@ -32,6 +32,7 @@ from tieout.sources.tables import read_input, read_inputs
 # Results that are cheaper forms of a table. Where that table is published, it serves in their place.
 _SERVED_BY = {
     "export_amounts": "normalize_exports",
+    "package_movements": "monthly_packages",
     "classified_journals": "mapped_journals",
     "scoped_journals": "mapped_journals",
 }
@@ -166,9 +167,13 @@ class Close:
     def clean_packages(self) -> DataFrame:
         return self._due(packages.clean_packages(self.input("package_lines"), self.rules))
 
+    @_result
+    def package_movements(self) -> DataFrame:
+        return packages.monthly_movements(self.clean_packages)
+
     @_result
     def monthly_packages(self) -> DataFrame:
-        return packages.monthly_packages(*self.build("clean_packages", "scopes"), self.rules)
+        return packages.monthly_packages(*self.build("package_movements", "scopes"), self.rules)
 
     # Journals
 
@@ -193,17 +198,22 @@ class Close:
     # Ledgers
 
     @_result
-    def package_differences(self) -> DataFrame:
-        """The unit ledger's difference rows: one for every key of the ledger, with its currency."""
+    def _differences_and_cutoffs(self) -> tuple[DataFrame, Cutoffs]:
         if self.is_published("unit_ledger"):
             gaps = self.unit_ledger.where(F.col("source") == chart.PACKAGE_GAP_SOURCE)
-            return gaps.select(*LEDGER_KEY, "amount_lc", "currency")
+            return gaps.select(*LEDGER_KEY, "amount_lc", "currency"), Cutoffs.of(gaps)
         gaps = reconcile.package_differences(*self.build("monthly_packages", "scoped_journals"))
-        return checkpoint(scopes.attach_currency(gaps, self.scopes))
+        return checkpoint_with_cutoffs(scopes.attach_currency(gaps, self.scopes))
 
-    @_result
-    def ledger_cutoffs(self) -> DataFrame:
-        return year_cutoffs(self.package_differences)
+    @property
+    def package_differences(self) -> DataFrame:
+        """The unit ledger's difference rows, with their currency."""
+        return self._differences_and_cutoffs[0]
+
+    @property
+    def ledger_cutoffs(self) -> Cutoffs:
+        """The unit ledger's last months. Every key has a difference row, so those rows tell them."""
+        return self._differences_and_cutoffs[1]
 
     @_result
     def unit_ledger(self) -> DataFrame:
@@ -223,8 +233,8 @@ class Close:
 
     @_result
     def consolidation_differences(self) -> DataFrame:
-        sides = self.build("group_figures_with_currency", "translated_ledger", "revaluations", "ledger_cutoffs")
-        return reconcile.consolidation_differences(*sides)
+        figures, *rated = self.build("group_figures_with_currency", "unit_ledger", "rates", "ledger_cutoffs")
+        return reconcile.consolidation_differences(figures, revaluation.booked_amounts(*rated), self.ledger_cutoffs)
 
     @_result
     def revalued_ledger(self) -> DataFrame:
@@ -238,7 +248,28 @@ class Close:
 
     @_result
     def lite_ledger(self) -> DataFrame:
-        return ledger.lite_ledger(self.revalued_ledger)
+        return ledger.lite_ledger(self.eur_rows())
+
+    def eur_rows(self, of_accounts: Column | None = None, months: Sequence[int] = revaluation.ALL_MONTHS) -> DataFrame:
+        """Rows that sum to the lite ledger, for those who sum them anyway.
+
+        They can be limited to mapped accounts that meet a condition and to some months of the year. The rest is then
+        not worked out at all.
+        """
+        wanted = F.lit(True) if of_accounts is None else of_accounts
+        in_months = F.lit(True) if months == revaluation.ALL_MONTHS else F.month("period").isin(*months)
+        for table in ("lite_ledger", "revalued_ledger"):
+            if self.is_published(table):
+                return self._published[table].where(wanted & in_months)
+        figures, translated = self.build("group_figures_with_currency", "translated_ledger")
+        rated = (self.unit_ledger.where(wanted), self.rates, self.ledger_cutoffs)
+        booked = revaluation.booked_amounts(*rated, months)
+        gaps = reconcile.consolidation_differences(figures.where(wanted & in_months), booked, self.ledger_cutoffs)
+        return ledger.assemble_entries(
+            ledger.material_rows(translated.where(wanted & in_months), self.rules),
+            revaluation.material_revaluations(*rated, self.rules.tolerance, months),
+            ledger.material_rows(gaps, self.rules),
+        )
 
     def _due(self, df: DataFrame) -> DataFrame:
         return through_month(df, self.last_month)

@@ -7,7 +7,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.paths import below, folder_period
+from tieout.functions.paths import below, folder_period, without_extension
 from tieout.operators import exports, journals, manifest
 from tieout.operators.frames import union_ledgers
 from tieout.plans.close import Close, CloseOptions
@@ -79,7 +79,7 @@ def convert_export_folder(
     path = below("exports")
     raw = checkpoint(layouts.raw_export_lines(opened))
     fresh = exports.normalize_exports(exports.parse_export_lines(raw, path), rules, per_file=True)
-    folders = {"month": folder_period(path), "basis": F.col("basis"), "source_file": F.url_encode("file_path")}
+    folders = {"month": folder_period(path), "basis": F.col("basis"), "source_file": F.url_encode(without_extension())}
     figures = fresh.unionByName(layouts.converted_export_lines(opened)).withColumns(folders).hint("rebalance", *folders)
     read_back, *_ = together(
         spark,
@@ -87,7 +87,7 @@ def convert_export_folder(
         lambda: out.report("skipped_export_files", file_problems(opened)),
         lambda: out.report("rejected_export_lines", exports.unreadable_export_lines(raw, path)),
     )
-    file_path = F.url_decode("source_file").alias("file_path")
+    file_path = F.concat(F.url_decode("source_file"), F.lit(".csv")).alias("file_path")
     return read_back.select(file_path, "basis", *exports.FIGURE_KEY, "scenario", "amount")
 
 

@@ -10,7 +10,6 @@ from functools import partial
 from typing import Literal, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.operators.quality import SCOPE_LOOKUPS
 from tieout.plans import stages
@@ -19,25 +18,6 @@ from tieout.runtime import together
 from tieout.schemas import FLOW_LEDGER_COLUMNS, MAPPED_JOURNAL_COLUMNS, REVALUED_LEDGER_COLUMNS, UNIT_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
 
-# The headers under which other systems expect the unit ledger.
-LEDGER_CSV_HEADERS = {
-    "source": "Source",
-    "line_id": "line_id",
-    "unit": "RU",
-    "account": "AC",
-    "flow": "FL",
-    "audit_id": "AU",
-    "partner": "T1",
-    "scope": "Scope",
-    "period": "PE",
-    "amount_lc": "P_AMOUNT",
-    "gl_account": "G/L Account",
-    "profit_center": "Profit Center",
-    "conso_pct": "Revised Conso. (Closing)",
-    "document_number": "Document Number",
-    "line_text": "Text",
-}
-
 
 def normalize_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
@@ -163,16 +143,7 @@ def profit_center_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
     """List the profit centres that each unit uses in the final ledger, and write the list as CSV."""
-    return stages.write_profit_centers(Close(spark, data_dir, **options).lite_ledger, Output(spark, out_dir))
-
-
-def ledger_csv_handover(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
-) -> DataFrame:
-    """Hand the unit ledger over as CSV files, a folder per year, and return what a reader of those files gets."""
-    ledger = Close(spark, data_dir, **options).unit_ledger.withColumn("fiscal_year", F.year("period"))
-    read_back = Output(spark, out_dir).write_csv("unit_ledger_csv", ledger, LEDGER_CSV_HEADERS, ["fiscal_year"])
-    return read_back.drop("fiscal_year")
+    return stages.write_profit_centers(Close(spark, data_dir, **options).eur_rows(), Output(spark, out_dir))
 
 
 def _run_packages(close: Close, out: Output) -> None:

@@ -71,7 +71,9 @@ def write_profit_centers(ledger: DataFrame, out: Output) -> DataFrame:
 
 def write_normalized_exports(close: Close, out: Output) -> None:
     """The normalised year-to-date figures and the quarantined export lines."""
-    together(close.spark, partial(close.publish, "normalize_exports", out), partial(quarantine_export_lines, close, out))
+    together(
+        close.spark, partial(close.publish, "normalize_exports", out), partial(quarantine_export_lines, close, out)
+    )
 
 
 def write_group_figures(close: Close, out: Output) -> None:

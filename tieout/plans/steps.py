@@ -13,7 +13,7 @@ from tieout.operators.quality import SCOPE_LOOKUPS
 from tieout.plans import stages
 from tieout.plans.close import Close, CloseOptions
 from tieout.runtime import together
-from tieout.schemas import EUR_TOTAL, UNIT_LEDGER_COLUMNS
+from tieout.schemas import EUR_TOTAL, LEDGER_KEY, UNIT_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
 
 
@@ -72,7 +72,9 @@ def translate_ledger(spark: SparkSession, data_dir: str, **options: Unpack[Close
 
 def fx_revaluation(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Revalue every ledger row in each later month of its year."""
-    return Close(spark, data_dir, **options).revaluations
+    return Close(spark, data_dir, **options).revaluations.select(
+        "source", *LEDGER_KEY, "origin_period", "currency", "gl_account", "document_number", "line_text", "amount_eur"
+    )
 
 
 def consolidation_differences(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:

@@ -53,7 +53,7 @@ def monetary_unit_sample(journal_lines: DataFrame, points: int, *, block_bits: i
 
     hit_days = _hit_parts(days, list(_UNIT_YEAR), "posting_date", points).select(*day, "start", "population_lc")
     hit_blocks = _hit_parts(blocks.join(hit_days, day), day, "block", points).select(*block, "start", "population_lc")
-    candidates = Lookup.of(hit_blocks).attach(lines, {name: name for name in block}, "start", "population_lc")
+    candidates = Lookup.of(hit_blocks).attach(lines, block, "start", "population_lc")
     return _hit_parts(candidates.where("start IS NOT NULL"), block, "line_id", points).select(
         "line_id", *day, "amount_lc", "cumulative_lc", "population_lc", "n_hits"
     )
@@ -69,7 +69,7 @@ def reversal_chains(spark: SparkSession, data_dir: str, **options: Unpack[CloseO
         *_UNIT_YEAR, "explode(array(document_number, reversed_with)) AS document_number"
     )
     # Few documents take part in a reversal; only their lines go any further.
-    linked = Lookup.of(ends.distinct()).attach(lines, {name: name for name in DOCUMENT_KEY}, node="document_number")
+    linked = Lookup.of(ends.distinct()).attach(lines, DOCUMENT_KEY, node="document_number")
     span = (F.min("first_posting").alias("first_posting"), F.max("last_posting").alias("last_posting"))
     postings = checkpoint(
         linked.where("node IS NOT NULL")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tieout.operators.currency import attach_rates, translate_by_account
 from tieout.operators.frames import drop_immaterial, sum_by
-from tieout.operators.periods import up_to_cutoff, within_year, year_cutoffs
+from tieout.operators.periods import Cutoffs, within_year
 from tieout.plans.close import Close, CloseOptions
+from tieout.runtime import together
 from tieout.schemas import MONEY, PACKAGE_KEY
 
 
@@ -37,11 +38,12 @@ def difference_ageing(spark: SparkSession, data_dir: str, **options: Unpack[Clos
     which that gap is material, up to the year's last package.
     """
     close = Close(spark, data_dir, **options)
-    changes = sum_by(close.package_differences.where("amount_lc != 0"), [*PACKAGE_KEY, "period"], amount_lc=MONEY)
+    differences, cutoffs = together(spark, lambda: close.package_differences, lambda: Cutoffs.of(close.clean_packages))
+    changes = sum_by(differences.where("amount_lc != 0"), [*PACKAGE_KEY, "period"], amount_lc=MONEY)
     months = within_year(*PACKAGE_KEY)
     # The open gap stands still between two changes, so each change stands for all months up to the next.
     stretches = (
-        up_to_cutoff(changes, year_cutoffs(close.clean_packages))
+        cutoffs.apply(changes)
         .withColumn("fiscal_year", F.year("period"))
         .withColumn("open_gap", F.sum("amount_lc").over(months))
         .withColumn("until", F.coalesce(F.add_months(F.lead("period").over(months), -1), "cutoff"))

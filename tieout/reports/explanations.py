@@ -35,7 +35,7 @@ def explain_differences(spark: SparkSession, data_dir: str, **options: Unpack[Cl
     """Propose, for each material package difference, the journal lines that account for it.
 
     One row per difference and line, with the line's ``cause`` and its ``effect_lc`` on the difference; the effects add
-    up to ``explained_lc``. ``status`` is ``explained``, ``partial`` or, in a single row without a line, ``unexplained``.
+    up to ``explained_lc``. ``status`` is ``explained``, ``partial`` or, in one row without a line, ``unexplained``.
     """
     close = Close(spark, data_dir, **options)
     rules = close.rules
@@ -85,7 +85,7 @@ def _gap_id() -> Column:
 
 def _with_suspicions(close: Close) -> DataFrame:
     """The mapped lines, each with the first ``suspicion`` that applies to it, if any."""
-    lines, packages = close.build("classified_journals", "monthly_packages")
+    lines, packages = close.build("classified_journals", "package_movements")
     deliveries = document_lines(lines).groupBy(*DOCUMENT_KEY)
     spans = deliveries.agg(F.min("received_at").alias("first_sent"), F.max("received_at").alias("last_sent"))
     resent, reporting = together(
@@ -95,7 +95,7 @@ def _with_suspicions(close: Close) -> DataFrame:
     )
     document = {"unit": "unit", "fiscal_year": F.year("period"), "document_number": "document_number"}
     lines = resent.attach(lines, document, "last_sent")
-    lines = reporting.attach(lines, {"unit": "unit", "period": "period"}, reporting_unit="unit")
+    lines = reporting.attach(lines, ["unit", "period"], reporting_unit="unit")
     suspicion = (
         F.when(F.isnull("reporting_unit"), "no_package")
         .when(F.isnull("account"), "unmapped:surplus")
@@ -112,14 +112,15 @@ def _effects(suspects: DataFrame, account_map: Lookup, rules: Rules) -> DataFram
     suspects = checkpoint(suspects.select(*needed, "suspicion"))
     family = F.expr("left(gl_account, length(gl_account) - 2)")
     families = account_map.reshape(
-        lambda rows: agreed_rows(rows.select("fiscal_year", family.alias("family"), "account"), ["fiscal_year", "family"])
+        lambda rows: agreed_rows(rows.withColumn("family", family).drop("gl_account"), ["fiscal_year", "family"])
     )
     remapped = families.attach(
         suspects.where("suspicion = 'unmapped:surplus'"), {"fiscal_year": F.year("period"), "family": family}, "account"
     )
+    late = suspects.where("suspicion = 'late:surplus'")
     lacking = union_ledgers(
         apply_opening_rules(classify_flow(remapped.where("account IS NOT NULL"), rules)),
-        suspects.where("suspicion = 'late:surplus'").withColumn("period", open_period("received_at", rules.closing_day)),
+        late.withColumn("period", open_period("received_at", rules.closing_day)),
     )
     return suspects.select(_gap_id(), "suspicion", "line_id", F.negative("amount_lc").alias("effect_lc")).union(
         lacking.select(_gap_id(), F.expr("replace(suspicion, 'surplus', 'lacking')"), "line_id", "amount_lc")
@@ -145,7 +146,7 @@ def _with_single_lines(combinations: DataFrame, ordinary_lines: DataFrame, rules
     combinations = checkpoint(combinations)
     is_open = F.abs("left_lc") > rules.tolerance
     wanted = Lookup.of(combinations.where(is_open).select("gap_id", "left_lc").distinct())
-    found = wanted.attach(ordinary_lines, {"gap_id": _gap_id(), "left_lc": F.negative("amount_lc")}, "gap_id", "left_lc")
+    found = wanted.attach(ordinary_lines, {"gap_id": _gap_id(), "left_lc": -F.col("amount_lc")}, "gap_id", "left_lc")
     surplus = checkpoint(
         found.where("gap_id IS NOT NULL")
         .groupBy("gap_id", "unit", F.year("period").alias("fiscal_year"), "left_lc")

@@ -12,11 +12,10 @@ from tieout.functions.amounts import debits_and_credits, to_eur, total
 from tieout.functions.codes import is_result, matches_code
 from tieout.operators.currency import attach_unit_rates
 from tieout.operators.frames import sum_by
-from tieout.operators.periods import fill_months, within_year, year_cutoffs
+from tieout.operators.periods import checkpoint_with_cutoffs, fill_months, within_year
 from tieout.operators.ranking import rank_within
 from tieout.operators.scopes import attach_unit_attributes
 from tieout.plans.close import Close, CloseOptions
-from tieout.runtime import checkpoint
 from tieout.schemas import EUR, EUR_TOTAL, MONEY, MONEY_TOTAL
 
 # The columns of the fixed-asset roll-forward, each with its flows.
@@ -33,11 +32,11 @@ def trial_balance(spark: SparkSession, data_dir: str, **options: Unpack[CloseOpt
     """Build each unit's monthly trial balance by G/L account, with no gaps between months. Balances restart yearly."""
     keys = ["unit", "gl_account"]
     lines = Close(spark, data_dir, **options).journal_lines
-    posted = checkpoint(
+    posted, cutoffs = checkpoint_with_cutoffs(
         lines.groupBy(*keys, "period").agg(F.count("*").alias("n_lines"), *debits_and_credits("amount_lc"))
     )
     movement = F.expr("debits + credits").cast(MONEY_TOTAL)
-    months = fill_months(posted, keys, year_cutoffs(posted)).withColumn(
+    months = fill_months(posted, keys, cutoffs).withColumn(
         "carried_forward", F.sum(movement).over(within_year(*keys)).cast(MONEY_TOTAL)
     )
     brought_forward = (F.col("carried_forward") - movement).cast(MONEY_TOTAL).alias("brought_forward")
@@ -50,7 +49,7 @@ def group_statement(spark: SparkSession, data_dir: str, **options: Unpack[CloseO
     A null account is the subtotal of its class, and a null scope is the whole group.
     """
     figures = Close(spark, data_dir, **options).monthly_group_figures
-    accounts = checkpoint(sum_by(figures, ["scope", "account", "period"], amount_eur=MONEY_TOTAL))
+    accounts, cutoffs = checkpoint_with_cutoffs(sum_by(figures, ["scope", "account", "period"], amount_eur=MONEY_TOTAL))
     keys = ["scope", "account_class", "account"]
     levels = [["scope", "account"], ["scope"], ["account"], []]
     lines = (
@@ -59,7 +58,7 @@ def group_statement(spark: SparkSession, data_dir: str, **options: Unpack[CloseO
         .agg(F.sum("amount_eur").cast(MONEY_TOTAL).alias("month_eur"))
     )
     ytd = F.sum("month_eur").over(within_year(*keys)).cast(MONEY_TOTAL)
-    return fill_months(lines, keys, year_cutoffs(accounts)).select(*keys, "period", "month_eur", ytd.alias("ytd_eur"))
+    return fill_months(lines, keys, cutoffs).select(*keys, "period", "month_eur", ytd.alias("ytd_eur"))
 
 
 def fixed_asset_rollforward(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
@@ -70,7 +69,7 @@ def fixed_asset_rollforward(spark: SparkSession, data_dir: str, **options: Unpac
     flow = F.col("flow")
     shown_flows = [code for codes in _ROLLFORWARD_FLOWS.values() for code in codes]
     return (
-        close.lite_ledger.where(matches_code("account", prefixes=prefixes))
+        close.eur_rows(matches_code("account", prefixes=prefixes))
         .groupBy("unit", asset_class.alias("asset_class"), F.year("period").alias("fiscal_year"))
         .agg(
             *(total("amount_eur", flow.isin(*codes)).alias(name) for name, codes in _ROLLFORWARD_FLOWS.items()),
@@ -83,7 +82,7 @@ def fixed_asset_rollforward(spark: SparkSession, data_dir: str, **options: Unpac
 
 def profit_center_results(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Report each profit centre's monthly and year-to-date result, income positive, and its rank within its unit."""
-    results = Close(spark, data_dir, **options).lite_ledger.where(is_result())
+    results = Close(spark, data_dir, **options).eur_rows(is_result())
     profits = results.groupBy("unit", "profit_center", "period").agg((-F.sum("amount_eur")).alias("profit_eur"))
     ranked = rank_within(profits, ["unit", "period"], [F.desc("profit_eur")], "center_rank")
     return ranked.withColumn("fiscal_year", F.year("period")).select(
@@ -98,7 +97,7 @@ def constant_currency_growth(spark: SparkSession, data_dir: str, **options: Unpa
 
     The business part is the change at last year's rate. Months compare only if both have the same currency and a rate.
     """
-    packages, scopes, rates = Close(spark, data_dir, **options).build("monthly_packages", "scopes", "rates")
+    packages, scopes, rates = Close(spark, data_dir, **options).build("package_movements", "scopes", "rates")
     results = sum_by(packages.where(is_result()), ["unit", "period"], amount_lc=MONEY)
     same_month = Window.partitionBy("unit", F.month("period")).orderBy("period")
     pairs = (

@@ -106,7 +106,7 @@ def infer_missing_partners(spark: SparkSession, data_dir: str, **options: Unpack
     )
     majorities = Lookup.of(leaders.where("2 * n_support > n_lines"))
     unnamed = lines.where("named IS NULL").select("line_id", "unit", "erp_account", "period", "amount_lc")
-    on = {"unit": "unit", "erp_account": "erp_account"}
+    on = ["unit", "erp_account"]
     return majorities.attach(unnamed, on, "suggested_partner", "n_support", "n_lines").where("n_lines IS NOT NULL")
 
 

@@ -6,16 +6,20 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only make the jobs faster.
+# No result depends on these settings; they make the jobs faster and keep stream state off the heap.
 _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_CONCURRENT_ACTIONS = 8
@@ -54,6 +58,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured_checkpoint(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint ``df`` and work out one aggregate over all its rows in the same pass."""
+    observation = Observation()
+    rows = checkpoint(df.observe(observation, aggregate.alias("value")))
+    return rows, observation.get["value"]
+
+
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that a small report never holds up a large table."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

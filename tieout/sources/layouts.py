@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +106,6 @@ def open_journal_files(files: DataFrame) -> DataFrame:
     return require_headers(open_files(journal_csv_files(files), ","), REQUIRED_JOURNAL_HEADERS.values())
 
 
-def journal_lines(opened: DataFrame) -> DataFrame:
-    """The lines of the journal files, with every journal field as text."""
-    return read_records(opened, JOURNAL_HEADERS)
+def journal_lines(opened: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """The lines of the journal files, with every journal field as text, and the files' columns in ``keep``."""
+    return read_records(opened, JOURNAL_HEADERS, keep)

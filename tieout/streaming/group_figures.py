@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tieout.operators import exports
 from tieout.operators.frames import sum_by
-from tieout.operators.periods import year_cutoffs
+from tieout.operators.periods import Cutoffs
 from tieout.plans.close import Close
 from tieout.runtime import checkpoint
 from tieout.schemas import INPUT_TABLES, MONEY, schema_of
@@ -51,14 +51,12 @@ class GroupFigureStream(StreamingJob):
         amounts = exports.normalized_legs(exports.parse_export_lines(lines), self._rules)
         arrived = checkpoint(sum_by(exports.reported_group_rows(amounts, self._rules), _YTD_KEY, amount=MONEY))
         before, touched = self.store.partitions("ytd"), self.store.partitions_of("ytd", arrived)
+        cutoffs = Cutoffs([*before, *touched])
         # A year's last month has no successor yet; once the cut-off moves on, its vanished keys are reversed there.
-        last_months = {period[:4]: period for period in before}.values()
-        overtaken = [last for last in last_months if any(last[:4] == new[:4] and last < new for new in touched)]
+        overtaken = set(Cutoffs(before).by_year.values()) - set(cutoffs.by_year.values())
         affected = {*touched, *_shifted([*touched, *overtaken], 1)}
-
         ytd = self.store.read("ytd", affected | _shifted(affected, -1)).unionByName(arrived)
-        reported = self.spark.range(1).select(F.explode(F.lit([*before, *touched]).cast("array<date>")).alias("period"))
-        figures = exports.monthly_group_figures(ytd, self._rules, year_cutoffs(reported))
+        figures = exports.monthly_group_figures(ytd, self._rules, cutoffs)
         return {
             "ytd": Change(arrived),
             "figures": Change(figures.where(F.col("period").isin(*map(date.fromisoformat, affected))), affected),

@@ -31,8 +31,9 @@ class MappedJournalStream(StreamingJob):
     def _sinks(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         account_map, scopes = self._close.build("account_map", "scopes")
         mapped = mapped_journals(conform_journals(lines), account_map, scopes, self._close.rules)
+        table = conform_output(mapped, PUBLISHED_TABLES["mapped_journals"])
         sinks = {
-            "mapped_journals": conform_output(mapped, PUBLISHED_TABLES["mapped_journals"]).writeStream.partitionBy("period"),
+            "mapped_journals": table.writeStream.partitionBy("period"),
             "rejected_journal_lines": unreadable_journal_lines(lines).writeStream,
         }
         return {name: sink.format("parquet").option("path", self._out.path(name)) for name, sink in sinks.items()}
