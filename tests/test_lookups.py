@@ -49,6 +49,12 @@ def test_the_first_year_opens_at_the_december_rate_before_it(spark):
     )
 
 
+def test_asking_for_the_key_itself_never_multiplies_the_facts(spark):
+    lookup = Lookup.of(frame(spark, "unit currency", [("1", "USD"), ("2", "GBP")]))
+    attached = lookup.attach(frame(spark, "unit currency", [("1", "old"), ("3", "old")]), ["unit"], "unit", "currency")
+    assert bag(attached) == Counter([("1", "USD"), (None, None)])
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_and_splits_a_hot_key(spark, configure):
     table = frame(spark, "unit currency", [("hot", "USD"), ("1", "GBP")])
     facts = spark.range(3000).selectExpr("id AS line_id", "if(id < 2000, 'hot', nullif(string(id % 3), '0')) AS unit")

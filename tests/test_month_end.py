@@ -90,7 +90,16 @@ def test_strict_mode_stops_on_a_missing_file_before_writing_figures(spark, tmp_p
     data_dir = write_inputs(tmp_path / "in", export_lines=[export_line(None, None, *file) for file in delivered])
     with pytest.raises(stages.MissingDeliveryError, match=r"No file for EUR:NORTH 2024-02\."):
         jobs.monthly_group_figures(spark, data_dir, f"{tmp_path}/out", strict=True, rules=Rules(sub_groups=("NORTH",)))
-    assert os.listdir(tmp_path / "out") == ["missing_exports"]
+    assert set(os.listdir(tmp_path / "out")) == {"missing_exports", "_results"}
+
+
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    theirs = tmp_path / "lite_ledger" / "notes.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        Output(spark, str(tmp_path)).publish("lite_ledger", spark.range(1))
+    assert theirs.read_text() == "keep"
 
 
 def test_packages_run_through_the_last_month_and_a_rerun_replaces_them(spark, tmp_path):

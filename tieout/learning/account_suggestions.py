@@ -61,13 +61,15 @@ def apply_account_rules(journal_lines: DataFrame, rules: DataFrame) -> DataFrame
 
 
 def describe_lines(lines: DataFrame) -> DataFrame:
-    """Add what the model knows of a line, which excludes its G/L account: ``wording`` and ``posting_kind``."""
+    """Add what the model knows of a line, which excludes its G/L account: ``wording`` and ``posting_kind``.
+
+    The kind goes from general to particular: side, counterparty and document type come first.
+    """
     kind = F.concat_ws(
         "|",
         F.expr("if(amount_lc < 0, 'credit', 'debit')"),
-        F.when(named_partner().isNotNull(), "intercompany"),
-        "document_type",
-        "flow_type",
+        F.when(named_partner().isNull(), "external").otherwise("intercompany"),
+        F.concat_ws(" ", "document_type", "flow_type"),
         F.lower("header_text"),
         *(F.expr(f"nvl2({name}, '{name}', NULL)") for name in _TELLING_FIELDS),
     )
@@ -110,7 +112,7 @@ def _clues() -> Column:
     words = F.array_distinct(F.regexp_extract_all("wording", F.lit(r"\p{L}+"), 0))
     whole = {
         "text_and_kind": F.concat_ws("|", "posting_kind", "wording"),
-        "text_and_side": F.concat_ws("|", F.substring_index("posting_kind", "|", 1), "wording"),
+        "text_and_type": F.concat_ws("|", F.substring_index("posting_kind", "|", 3), "wording"),
         "text": F.col("wording"),
         "kind": F.col("posting_kind"),
         "any": F.lit(""),

@@ -70,10 +70,10 @@ class Lookup:
         on = on if isinstance(on, Mapping) else {name: name for name in on}
         wanted = {name: name for name in columns} | renamed
         keys = {f"_key_{name}": as_column(value) for name, value in on.items()}
+        # Until the join is made, the lookup's columns go by other names, so that a key can only mean the facts' own.
         table = self.rows.selectExpr(
-            *(f"`{name}` AS `_key_{name}`" for name in on), *(f"`{old}` AS `{new}`" for new, old in wanted.items())
+            *(f"`{name}` AS `_key_{name}`" for name in on), *(f"`{old}` AS `_new_{new}`" for new, old in wanted.items())
         )
-        facts = facts.drop(*wanted)
         if self.fits_broadcast:
             table = F.broadcast(table)
         else:
@@ -81,4 +81,5 @@ class Lookup:
             varied = [name for name in facts.columns if name in _SALT_COLUMNS] or facts.columns
             keys["_salt"] = F.pmod(F.hash(*varied), F.lit(_SALTS))
             table = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt").hint("merge")
-        return facts.join(table, [value == F.col(name) for name, value in keys.items()], "left").drop(*keys)
+        joined = facts.join(table, [value == F.col(name) for name, value in keys.items()], "left").drop(*keys, *wanted)
+        return joined.withColumnsRenamed({f"_new_{name}": name for name in wanted})

@@ -15,8 +15,8 @@ from tieout.runtime import checkpoint
 from tieout.schemas import DOCUMENT_KEY, MONEY_TOTAL
 
 _UNIT_YEAR = ("unit", "fiscal_year")
-# Line ids are unique, so a block holds at most 2 ** _BLOCK_BITS lines.
-_BLOCK_BITS = 18
+# Line ids are unique, so a block holds at most 2 ** _BLOCK_BITS lines, and a range at most that many blocks.
+_BLOCK_BITS = 12
 # A quantile is off by at most 1 / _QUANTILE_ACCURACY in rank; a distinct count has a standard error of 0.8 %.
 _QUANTILE_ACCURACY = 2_000
 _SKETCH_BITS = 14
@@ -32,8 +32,8 @@ def audit_sample(
 def monetary_unit_sample(journal_lines: DataFrame, points: int, *, block_bits: int = _BLOCK_BITS) -> DataFrame:
     """Lay evenly spaced points over each unit's running total of absolute amounts, and return the lines they hit.
 
-    The lines of a year, in order of date and id, are never sorted as a whole. Running totals are taken over days and
-    over blocks of ids within a day, and only the lines of the few blocks that hold a point are put in order.
+    The lines of a year, in order of date and id, are never sorted as a whole. The points are traced from days to
+    ranges of ids to blocks of ids, using only totals, and just the lines of the blocks that hold one are put in order.
     """
     lines = journal_lines.where("NOT is_opening AND unit IS NOT NULL AND amount_lc != 0").selectExpr(
         "line_id",
@@ -42,19 +42,22 @@ def monetary_unit_sample(journal_lines: DataFrame, points: int, *, block_bits: i
         "posting_date",
         "amount_lc",
         "abs(amount_lc) AS size",
+        f"shiftright(line_id, {2 * block_bits}) AS id_range",
         f"shiftright(line_id, {block_bits}) AS block",
     )
     day = [*_UNIT_YEAR, "posting_date"]
-    block = [*day, "block"]
-    summed = F.sum("size").cast(MONEY_TOTAL).alias("size")
+    id_range = [*day, "id_range"]
+    block = [*id_range, "block"]
+    summed, position = F.sum("size").cast(MONEY_TOTAL).alias("size"), ["start", "population_lc"]
     blocks = checkpoint(lines.groupBy(*block).agg(summed))
     population = F.sum("size").over(Window.partitionBy(*_UNIT_YEAR)).cast(MONEY_TOTAL)
-    days = blocks.groupBy(*day).agg(summed).withColumns({"start": F.lit(0), "population_lc": population})
 
-    hit_days = _hit_parts(days, list(_UNIT_YEAR), "posting_date", points).select(*day, "start", "population_lc")
-    hit_blocks = _hit_parts(blocks.join(hit_days, day), day, "block", points).select(*block, "start", "population_lc")
-    candidates = Lookup.of(hit_blocks).attach(lines, block, "start", "population_lc")
-    return _hit_parts(candidates.where("start IS NOT NULL"), block, "line_id", points).select(
+    days = blocks.groupBy(*day).agg(summed).withColumns({"start": F.lit(0), "population_lc": population})
+    ranges = blocks.groupBy(*id_range).agg(summed).join(_hit_parts(days, day, points).select(*day, *position), day)
+    near = blocks.join(_hit_parts(ranges, id_range, points).select(*id_range, *position), id_range)
+    hit_blocks = Lookup.of(_hit_parts(near, block, points).select(*block, *position))
+    candidates = hit_blocks.attach(lines, block, *position).where("start IS NOT NULL")
+    return _hit_parts(candidates, [*block, "line_id"], points).select(
         "line_id", *day, "amount_lc", "cumulative_lc", "population_lc", "n_hits"
     )
 
@@ -124,8 +127,9 @@ def approx_close_activity(spark: SparkSession, data_dir: str, **options: Unpack[
     )
 
 
-def _hit_parts(parts: DataFrame, whole: list[str], order: str, points: int) -> DataFrame:
+def _hit_parts(parts: DataFrame, key: list[str], points: int) -> DataFrame:
     """The parts that hold a sample point. ``start``, the running total before the whole, becomes that of the part."""
+    *whole, order = key
     in_order = Window.partitionBy(*whole).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     through = F.col("start") + F.sum("size").over(in_order).cast(MONEY_TOTAL)
     # Point k lies at (k - 0.5) / points of the population; whole-number division counts those passed, exactly.

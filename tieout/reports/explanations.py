@@ -8,9 +8,9 @@ Lines that the packages are likely to treat differently come in a few sets per k
 - ``resent``: the document was delivered again, so either the earlier or the last delivery is surplus.
 - ``late``: the line arrived after its month's close. It is surplus there, and lacking in the month that was open then.
 
-Every combination of a key's sets is tried. What a combination leaves over may be one ``misassigned`` line: surplus on
-this key, or lacking here because it is surplus on another key of the unit. The simplest combination that closes the
-gap wins; failing that, the one that comes closest.
+Every combination of a key's sets is tried. What a combination leaves over may be a single line: surplus on this key,
+or lacking here because it is surplus on another key of the unit. Unless it is in a set, it is called ``misassigned``.
+The simplest combination that closes the gap wins; failing that, the one that comes closest, if it halves the gap.
 """
 
 from __future__ import annotations
@@ -44,36 +44,31 @@ def explain_differences(spark: SparkSession, data_dir: str, **options: Unpack[Cl
         _gap_id(), *LEDGER_KEY, F.col("amount_lc").alias("difference_lc")
     )
     effects = checkpoint(_effects(lines.where("suspicion IS NOT NULL"), close.account_map, rules))
-    attempts = _with_single_lines(_combinations(gaps, effects), lines.where("suspicion IS NULL"), rules)
+    attempts = _with_single_lines(_combinations(gaps, effects), lines, rules)
     merit = F.struct(F.expr(f"greatest(abs(residual_lc), {rules.tolerance})"), "n_parts", "sets")
-    choice = F.min_by(F.struct("sets", "single_line", "left_lc", "residual_lc"), merit)
-    best = checkpoint(attempts.groupBy("gap_id").agg(choice.alias("best")).select("gap_id", "best.*"))
-
-    chosen = best.select("gap_id", F.explode("sets").alias("suspicion"))
-    proposed = union_ledgers(
-        effects.join(chosen, ["gap_id", "suspicion"], "left_semi"),
-        best.where("single_line IS NOT NULL").selectExpr(
-            "gap_id", "'misassigned' AS suspicion", "single_line AS line_id", "left_lc AS effect_lc"
-        ),
+    choice = F.min_by(F.struct("sets", "single", "left_lc", "residual_lc"), merit)
+    best = attempts.groupBy("gap_id").agg(choice.alias("best")).select("gap_id", "best.*")
+    verdicts = Lookup.of(gaps.join(best, "gap_id"))
+
+    in_sets = verdicts.attach(effects, ["gap_id"], *verdicts.rows.columns).where("array_contains(sets, suspicion)")
+    single = verdicts.rows.where("single IS NOT NULL").selectExpr(
+        "*", "single.suspicion", "single.line_id", "left_lc AS effect_lc"
     )
+    without_lines = verdicts.rows.where("single IS NULL AND size(sets) = 0")
     status = (
         F.when(F.isnull("line_id"), "unexplained")
         .when(F.abs("residual_lc") <= rules.tolerance, "explained")
         .otherwise("partial")
     )
-    return (
-        gaps.join(best, "gap_id")
-        .join(proposed, "gap_id", "left")
-        .select(
-            *LEDGER_KEY,
-            "difference_lc",
-            F.expr("difference_lc - residual_lc").cast(MONEY).alias("explained_lc"),
-            "residual_lc",
-            status.alias("status"),
-            F.substring_index("suspicion", ":", 1).alias("cause"),
-            "line_id",
-            "effect_lc",
-        )
+    return union_ledgers(in_sets, single, without_lines).select(
+        *LEDGER_KEY,
+        "difference_lc",
+        F.expr("difference_lc - residual_lc").cast(MONEY).alias("explained_lc"),
+        "residual_lc",
+        status.alias("status"),
+        F.substring_index("suspicion", ":", 1).alias("cause"),
+        "line_id",
+        "effect_lc",
     )
 
 
@@ -137,34 +132,37 @@ def _combinations(gaps: DataFrame, effects: DataFrame) -> DataFrame:
         .withColumn("offered", F.expr("coalesce(offered, array())"))
         .withColumn("mask", F.expr("explode(sequence(0, shiftleft(1, size(offered)) - 1))"))
         .withColumn("taken", F.expr("filter(offered, (s, i) -> bit_get(mask, i) = 1)"))
-        .selectExpr("gap_id", "unit", "year(period) AS fiscal_year", "taken.suspicion AS sets", f"{left} AS left_lc")
+        .withColumns({"fiscal_year": F.year("period"), "sets": F.col("taken.suspicion"), "left_lc": F.expr(left)})
+        .select("gap_id", "unit", "fiscal_year", "difference_lc", "sets", "left_lc")
     )
 
 
-def _with_single_lines(combinations: DataFrame, ordinary_lines: DataFrame, rules: Rules) -> DataFrame:
-    """Add the ``single_line`` whose amount is just what a combination leaves over, and the final ``residual_lc``."""
+def _with_single_lines(combinations: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``single`` line whose amount is just what a combination leaves over, and the final ``residual_lc``."""
     combinations = checkpoint(combinations)
-    is_open = F.abs("left_lc") > rules.tolerance
-    wanted = Lookup.of(combinations.where(is_open).select("gap_id", "left_lc").distinct())
-    found = wanted.attach(ordinary_lines, {"gap_id": _gap_id(), "left_lc": -F.col("amount_lc")}, "gap_id", "left_lc")
+    wanted = Lookup.of(combinations.where(F.abs("left_lc") > rules.tolerance).select("gap_id", "left_lc").distinct())
+    found = wanted.attach(lines, {"gap_id": _gap_id(), "left_lc": -F.col("amount_lc")}, "gap_id", "left_lc")
     surplus = checkpoint(
-        found.where("gap_id IS NOT NULL")
+        found.where("gap_id IS NOT NULL AND suspicion IS DISTINCT FROM 'no_package'")
         .groupBy("gap_id", "unit", F.year("period").alias("fiscal_year"), "left_lc")
-        .agg(F.min("line_id").alias("surplus_line"))
+        .agg(F.expr("min((coalesce(suspicion, 'misassigned') AS suspicion, line_id, gap_id)) AS here"))
     )
     lacking = surplus.groupBy("unit", "fiscal_year", F.negative("left_lc").alias("left_lc")).agg(
-        F.min(F.struct("surplus_line", "gap_id")).alias("elsewhere")
+        F.min("here").alias("elsewhere")
     )
-    single_line = F.expr("coalesce(surplus_line, if(elsewhere.gap_id != gap_id, elsewhere.surplus_line, NULL))")
+    # A line must not count both by itself and within one of the combination's sets.
+    usable = "line -> line IS NOT NULL AND NOT exists(sets, s -> split(s, ':')[0] = split(line.suspicion, ':')[0])"
+    single = f"get(filter(array(here, if(elsewhere.gap_id != gap_id, elsewhere, NULL)), {usable}), 0)"
     return (
         combinations.join(surplus, ["gap_id", "unit", "fiscal_year", "left_lc"], "left")
         .join(lacking, ["unit", "fiscal_year", "left_lc"], "left")
-        .withColumn("single_line", single_line)
+        .withColumn("single", F.expr(single))
         .withColumns(
             {
-                "residual_lc": or_zero(F.when(F.isnull("single_line"), F.col("left_lc"))),
+                "residual_lc": or_zero(F.when(F.isnull("single"), F.col("left_lc"))),
                 # A set rests on evidence and a single line only on its amount, so the line weighs more.
-                "n_parts": F.expr("size(sets) + nvl2(single_line, 2.5, 0)"),
+                "n_parts": F.expr("size(sets) + nvl2(single, 2.5, 0)"),
             }
         )
+        .where("n_parts = 0 OR 2 * abs(residual_lc) <= abs(difference_lc)")
     )

@@ -59,11 +59,9 @@ def intercompany_clusters(spark: SparkSession, data_dir: str, **options: Unpack[
     )
     ends = links.selectExpr("fiscal_year", "explode(array(node, other)) AS node")
     partners = ends.groupBy("fiscal_year", "node").agg(F.count("*").alias("n_partners"))
-    return (
-        members.join(partners, ["fiscal_year", "node"])
-        .join(clusters, ["fiscal_year", "component"])
-        .selectExpr("fiscal_year", "node AS unit", "cluster_id", "cluster_size", "n_partners")
-    )
+    units = members.join(partners, ["fiscal_year", "node"])
+    named = Lookup.of(clusters).attach(units, ["fiscal_year", "component"], "cluster_id", "cluster_size")
+    return named.selectExpr("fiscal_year", "node AS unit", "cluster_id", "cluster_size", "n_partners")
 
 
 def intercompany_document_matching(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:

@@ -49,7 +49,8 @@ def open_export_files(files: DataFrame) -> DataFrame:
     """Vet the files under ``exports/``. A sound one is raw, with commas or semicolons, unless ``is_converted``."""
     has_commas = F.size(header_fields(F.lit(","))).isin(_RAW_EXPORT_WIDTH, len(CONVERTED_EXPORT_HEADERS))
     opened = open_files(files, F.when(has_commas, ",").otherwise(";"))
-    is_converted = (F.col("header") == F.lit(list(CONVERTED_EXPORT_HEADERS.values()))) & (F.col("encoding") == "UTF-8")
+    converted_header = F.col("header") == F.lit(list(CONVERTED_EXPORT_HEADERS.values()))
+    is_converted = converted_header & F.expr("encoding = 'UTF-8' AND delimiter = ','")
     placed = reject_files(opened, paths.export_period(paths.below("exports")).isNotNull(), "misfiled")
     known = reject_files(placed, (F.size("header") == _RAW_EXPORT_WIDTH) | is_converted, "unknown_layout")
     return known.withColumn("is_converted", is_converted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tieout.operators.frames import conform_output
@@ -39,7 +39,7 @@ class Output:
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write one of the close's tables, partitioned by period, and return it as read back."""
-        _replacing(conform_output(df, PUBLISHED_TABLES[name])).partitionBy("period").parquet(self.path(name))
+        self._writer(name, conform_output(df, PUBLISHED_TABLES[name])).partitionBy("period").parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -56,7 +56,7 @@ class Output:
 
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Write any other result as a plain table, also if it is empty, and return it as read back."""
-        _replacing(df).parquet(self.path(name))
+        self._writer(name, df).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_csv(
@@ -67,7 +67,7 @@ class Output:
         Every value survives, except that empty text comes back as null.
         """
         rows = df.select(*headers, *partition_by)
-        writer = _replacing(rows.toDF(*headers.values(), *partition_by)).partitionBy(*partition_by)
+        writer = self._writer(name, rows.toDF(*headers.values(), *partition_by)).partitionBy(*partition_by)
         writer.options(**_CSV_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_CSV).csv(self.path(name))
         return self.read_csv(name, rows.schema, headers)
 
@@ -77,6 +77,12 @@ class Output:
         reader = self.spark.read.schema(stored).options(**_CSV_DIALECT)
         return reader.csv(self.path(name), multiLine=True, enforceSchema=False, mode="FAILFAST").toDF(*schema.names)
 
-
-def _replacing(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        """A writer that replaces the same result of an earlier run, and refuses to touch anything else."""
+        folder, claim = Folder(self.spark, self.folder), f"_results/{name}"
+        if folder.has(claim):
+            return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if folder.has(name):
+            raise FileExistsError(f"{self.path(name)} was not written by one of these jobs and will not be replaced.")
+        folder.write_text(claim, "")
+        return df.write
