@@ -12,7 +12,7 @@ from tieout.controls import deliveries, exports, journals, ledger
 from tieout.incremental import documents, late_postings, next_month, rehearsals, scope_history, workbooks
 from tieout.learning import account_suggestions, anomalies, trends
 from tieout.plans import files, handover, jobs, loading, month_end, steps
-from tieout.reports import audit, differences, explanations, financials, intercompany
+from tieout.reports import audit, consolidation, differences, explanations, financials, intercompany
 from tieout.streaming.group_figures import GroupFigureStream
 from tieout.streaming.mapped_journals import MappedJournalStream
 from tieout.streaming.package_gaps import PackageGapStream
@@ -39,7 +39,7 @@ JOBS_BY_AREA = {
     "close": _jobs_in(month_end, jobs, steps, handover),
     "files": _jobs_in(loading, files),
     "controls": _jobs_in(deliveries, journals, exports, ledger),
-    "reports": _jobs_in(financials, differences, explanations, intercompany, audit),
+    "reports": _jobs_in(financials, consolidation, differences, explanations, intercompany, audit),
     "incremental": _jobs_in(workbooks, documents, scope_history, next_month, late_postings, rehearsals),
     "learning": _jobs_in(account_suggestions, trends, anomalies),
 }

@@ -15,17 +15,19 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import total
-from tieout.operators.currency import attach_rates, rate_by_account, translate_by_account
+from tieout.functions.amounts import or_zero, total
+from tieout.operators.currency import attach_rates, rate_by_account
 from tieout.operators.ledger import fill_document_defaults
 from tieout.operators.lookup import Lookup
 from tieout.operators.periods import Cutoffs, repeat_until
-from tieout.schemas import PACKAGE_KEY
+from tieout.schemas import EUR, EUR_TOTAL, MONEY_TOTAL, PACKAGE_KEY
 
 ALL_MONTHS = range(1, 13)
 
 _POSITION = (*PACKAGE_KEY, "scope", "currency")
 _DOCUMENT_POSITION = ("source", *_POSITION, "gl_account", "document_number", "line_text")
+# A EUR amount is carried as two longs: its whole hundreds, and the rest in millionths.
+_PARTS = ("hundreds", "rest")
 
 
 def fx_revaluation(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: Sequence[int] = ALL_MONTHS) -> DataFrame:
@@ -41,7 +43,7 @@ def material_revaluations(
     sums = [
         F.expr(f"sum(if({_exceeds(month, tolerance)}, {part}_{month}, NULL)) AS {part}_{month}")
         for month in months
-        for part in ("hundreds", "rest")
+        for part in _PARTS
     ]
     changes = _document_changes(ledger, rates, cutoffs, months)
     return _as_rows(changes.groupBy(*keys, "fiscal_year").agg(*sums), keys, months, where="rest_now IS NOT NULL")
@@ -58,13 +60,21 @@ def booked_amounts(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: S
 
 def cumulative_snapshots(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs) -> DataFrame:
     """Year-to-date balances per unit and account at every month end, each translated at that month's rates."""
-    on_the_books = repeat_until(cutoffs.apply(ledger), "cutoff", "reporting_period")
-    valued = translate_by_account(attach_rates(on_the_books, rates, "reporting_period"))
-    return valued.groupBy("reporting_period", "unit", "account", "currency", "source").agg(
+    keys = ["unit", "account", "currency", "source"]
+    values = _values(
+        _with_rate_curves(ledger, rates, cutoffs),
+        [*keys, "period", "cutoff"],
+        ALL_MONTHS,
         F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("amount_eur")).alias("n_unrated"),
-        total("amount_lc").alias("balance_lc"),
-        total("amount_eur").alias("balance_eur"),
+        total("amount_lc").alias("amount_lc"),
+    ).withColumns({part: F.array(*(f"{part}_{month}" for month in ALL_MONTHS)) for part in _PARTS})
+    on_the_books = attach_rates(repeat_until(values, "cutoff", "reporting_period"), rates, "reporting_period")
+    hundreds, rest = (f"sum(element_at({part}, month(reporting_period)))" for part in _PARTS)
+    return on_the_books.groupBy("reporting_period", *keys).agg(
+        F.sum("n_rows").alias("n_rows"),
+        total("n_rows", or_zero(rate_by_account()) == 0).alias("n_unrated"),
+        total("amount_lc").cast(MONEY_TOTAL).alias("balance_lc"),
+        _as_decimal(hundreds, rest).cast(EUR_TOTAL).alias("balance_eur"),
     )
 
 
@@ -102,33 +112,34 @@ def _yearly_curves(rates: DataFrame) -> DataFrame:
 def _changes(rows: DataFrame, keys: Sequence[str], months: Sequence[int], from_month: str) -> DataFrame:
     """Per key and origin month, each month's value less that of the month before; zero outside the months counted."""
     valued = sorted({month - back for month in months for back in (0, 1)})
-    values = rows.groupBy(*keys, "period", "first_month", "last_month").agg(
-        *(part for month in valued for part in _value_in(month))
-    )
+    values = _values(rows, [*keys, "period", "first_month", "last_month"], valued)
     steps = [
         f"if({m} >= {from_month} AND {m} <= last_month, {part}_{m} - {part}_{m - 1}, 0) AS {part}_{m}"
         for m in months
-        for part in ("hundreds", "rest")
+        for part in _PARTS
     ]
     return values.selectExpr(*keys, "period AS origin_period", "year(period) AS fiscal_year", *steps)
 
 
-def _value_in(month: int) -> tuple[Column, Column]:
-    """Aggregates for the sum of ``to_eur`` at a month's rate, as whole hundreds of EUR and the rest in millionths.
+def _values(rows: DataFrame, keys: Sequence[str], months: Sequence[int], *others: Column) -> DataFrame:
+    """Per key, the sum of ``to_eur`` at each month's rate, in its two parts. Month 0 lies before the year.
 
     This is long division, in steps small enough that no amount or rate overflows a long. Its result equals the
     decimal quotient, which takes several times as long to work out and to sum.
     """
-    if month == 0:
-        return F.lit(0).alias("hundreds_0"), F.lit(0).alias("rest_0")
-    rate = f"if(first_month <= {month} AND last_month >= {month}, curve[{month - 1}], NULL)"
-    carried = f"units % {rate} * 10000"
-    half = f"if(units < 0, -1, 1) * abs({rate})"
-    rest = f"{carried} DIV {rate} * 10000 + ({carried} % {rate} * 20000 + {half}) DIV (2 * {rate})"
-    return (
-        F.expr(f"sum(coalesce(units DIV {rate}, 0)) AS hundreds_{month}"),
-        F.expr(f"sum(coalesce({rest}, 0)) AS rest_{month}"),
-    )
+    rates = [f"if(first_month <= {m} AND last_month >= {m}, get(curve, {m - 1}), NULL) AS rate_{m}" for m in months]
+    sums = []
+    for month in months:
+        rate = f"rate_{month}"
+        carried = f"units % {rate} * 10000"
+        rest = f"{carried} DIV {rate} * 10000 + ({carried} % {rate} * 20000 + sign * abs({rate})) DIV (2 * {rate})"
+        sums.append(F.expr(f"sum(coalesce(units DIV {rate}, 0)) AS hundreds_{month}"))
+        sums.append(F.expr(f"sum(coalesce({rest}, 0)) AS rest_{month}"))
+    return rows.selectExpr("*", "if(units < 0, -1L, 1L) AS sign", *rates).groupBy(*keys).agg(*sums, *others)
+
+
+def _as_decimal(hundreds: str, rest: str) -> Column:
+    return F.expr(f"CAST({hundreds} AS decimal(19,0)) * 100 + {rest} * 0.000001")
 
 
 def _exceeds(suffix: int | str, amount: Decimal) -> str:
@@ -147,9 +158,9 @@ def _as_rows(changes: DataFrame, keys: Sequence[str], months: Sequence[int], whe
     return (
         changes.selectExpr(*keys, "fiscal_year", f"inline(array({each}))")
         .where(where)
-        .selectExpr(
+        .select(
             *keys,
-            "make_date(fiscal_year, month, 1) AS period",
-            "CAST(CAST(hundreds_now AS decimal(19,0)) * 100 + rest_now * 0.000001 AS decimal(24,6)) AS amount_eur",
+            F.expr("make_date(fiscal_year, month, 1) AS period"),
+            _as_decimal("hundreds_now", "rest_now").cast(EUR).alias("amount_eur"),
         )
     )

@@ -51,7 +51,7 @@ def complete_scopes(
 ) -> DataFrame:
     """One row per unit and month: from the scope files where they agree, else from the fallback units."""
     listed = agreed_rows(listed_units(scope_lines), ["unit", "period"])
-    periods = scope_lines.select("file_path").distinct().select(scope_period("file_path").alias("period"))
+    periods = scope_lines.select(scope_period("file_path").alias("period"))
     fallback = (
         expand_over_periods(extra_units_with_currency(extra_units, company_currencies), periods)
         .join(listed, ["unit", "period"], "left_anti")
