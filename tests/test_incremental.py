@@ -37,6 +37,15 @@ def test_a_commit_replaces_the_named_partitions_and_adds_to_the_others(spark, tm
     assert [Path(folder).name for folder in reopened.obsolete_folders()] == [f"part={JAN}", f"part={FEB}"]
 
 
+def test_compacting_keeps_the_rows_and_gathers_them_in_one_write(spark, tmp_path):
+    store = two_tables(spark, tmp_path)
+    for unit in "aab":
+        store.commit(first=Change(frame(spark, "unit period", [(unit, JAN)])))
+    store.compact("first")
+    assert bag(store.read("first"), "unit") == Counter(zip("aab"))
+    assert len({Path(file).parent for file in store.read("first").inputFiles()}) == 1
+
+
 def test_a_commit_that_fails_on_one_table_changes_neither(spark, tmp_path):
     store, rows = two_tables(spark, tmp_path), frame(spark, "unit period", [("old", JAN)])
     store.commit(first=Change(rows))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import bag, frame
+from tests.builders import bag, delivered, frame, input_frame
 from tests.compare import assert_matches_sql
 from tieout.catalog import JOBS
 from tieout.operators import components
@@ -18,6 +18,7 @@ from tieout.operators.ranking import rank_within
 from tieout.plans.close import Close
 from tieout.reports.audit import monetary_unit_sample
 from tieout.runtime import shared_folder
+from tieout.sources.delimited import open_files, read_records
 from tieout.statements import statement
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -90,6 +91,15 @@ def test_long_chains_hubs_and_cycles_are_joined_in_few_passes(spark, configure,
     assert 2 < len(checkpoints) <= 2 * 15
 
 
+def test_the_records_of_a_large_file_are_split_by_many_tasks(spark, configure):
+    configure(MANY_TASKS)
+    large = "A\n" + "".join(f'"{i}\n"\n' for i in range(500))
+    opened = open_files(input_frame(spark, "csv_files", [delivered("large", large), delivered("small", "A\nx")]), ",")
+    records = read_records(opened, {"a": "A"}, large_file_bytes=100).withColumn("task", F.spark_partition_id())
+    assert bag(records, "a") == Counter([("x",), *((f"{i}\n",) for i in range(500))])
+    assert max(bag(records, "task").values()) < 125
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -66,10 +66,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list() -> None:
+    lines = []
     for area, jobs in {**JOBS_BY_AREA, "streams": STREAMS}.items():
-        print(area)
-        for name, job in jobs.items():
-            print(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [area, *(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())]
+    print("\n".join(lines))
 
 
 def _run(name: str, data_dir: str, out_dir: str, show: int, **options) -> None:

@@ -91,7 +91,7 @@ def late_posting_restatement(
     A new store starts from the differences that the lines received on time leave.
     """
     close, stored = Close(spark, data_dir, **options), StoredDifferences(spark, out_dir)
-    packages, journals = close.build("monthly_packages", "scoped_journals")
-    stored.start_from(package_differences(packages, journals.where(~is_late(close.rules))))
-    stored.restate(journals.where(is_late(close.rules)))
+    packages, journals, scopes = close.build("package_movements", "classified_journals", "scopes")
+    stored.start_from(package_differences(packages, journals.where(~is_late(close.rules)), scopes, close.rules))
+    stored.restate(close.scoped_journals.where(is_late(close.rules)))
     return stored.audit_trail().drop("restatement_no")

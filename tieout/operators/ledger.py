@@ -59,7 +59,7 @@ def revalued_ledger(
 ) -> DataFrame:
     """The EUR ledger that adds up to the group figures, but for the immaterial rows that it drops."""
     parts = (translated, revaluations, consolidation_gaps)
-    return assemble_entries(*(material_rows(part, rules) for part in parts))
+    return fill_document_defaults(assemble_entries(*(material_rows(part, rules) for part in parts)))
 
 
 def material_rows(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -77,12 +77,7 @@ def assemble_entries(translated: DataFrame, revaluations: DataFrame, consolidati
         _label(revaluations, entry_type=chart.REVALUATION),
         _label(consolidation_gaps, entry_type=chart.ORIGINAL, source=chart.CONSOLIDATION_GAP_SOURCE),
     )
-    return (
-        rows.transform(fill_document_defaults)
-        .transform(fill_defaults)
-        .transform(backfill_profit_center)
-        .transform(backfill_gl_account)
-    )
+    return rows.transform(fill_defaults).transform(backfill_profit_center).transform(backfill_gl_account)
 
 
 def flow_translated_ledger(ledger: DataFrame, group_figures: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +81,9 @@ class Lookup:
         else:
             # The salt is a function of the row, so a task that is run again sends each row to the same place.
             varied = [name for name in facts.columns if name in _SALT_COLUMNS] or facts.columns
-            keys["_salt"] = F.pmod(F.hash(*varied), F.lit(_SALTS))
+            # Rows with a null key match nothing and can go to any task at all.
+            can_match = reduce(and_, map(F.isnotnull, keys.values()))
+            keys["_salt"] = F.when(can_match, F.pmod(F.hash(*varied), F.lit(_SALTS))).otherwise(F.hash(*varied))
             table = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt").hint("merge")
         joined = facts.join(table, [value == F.col(name) for name, value in keys.items()], "left").drop(*keys, *wanted)
         return joined.withColumnsRenamed({f"_new_{name}": name for name in wanted})

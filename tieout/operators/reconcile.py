@@ -6,16 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout import chart
-from tieout.operators.frames import drop_immaterial, subtract
+from tieout.operators.frames import drop_immaterial, subtract, sum_by
+from tieout.operators.lookup import Lookup
 from tieout.operators.periods import Cutoffs
-from tieout.schemas import EUR, LEDGER_KEY, MONEY
+from tieout.operators.scopes import attach_unit_attributes
+from tieout.rules import DEFAULT_RULES, Rules
+from tieout.schemas import EUR, LEDGER_KEY, MONEY, MONEY_TOTAL, PACKAGE_KEY
 
+_MONTHLY_KEY = (*PACKAGE_KEY, "period")
 _EXTRA_DIMENSIONS = ("dim_le", "dim_nu")
 
 
-def package_differences(packages: DataFrame, journals: DataFrame) -> DataFrame:
-    """Monthly packages minus mapped journals, in local currency, for every key on either side. Zeros stay."""
-    return subtract(packages, journals, LEDGER_KEY, amount_lc=MONEY)
+def journal_totals(journals: DataFrame) -> DataFrame:
+    """Classified journal lines summed to the keys and months that packages report."""
+    return sum_by(journals, _MONTHLY_KEY, amount_lc=MONEY_TOTAL)
+
+
+def package_differences(
+    packages: DataFrame, journals: DataFrame, scopes: Lookup, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Monthly packages minus journal lines or their totals, for every key on either side. Zeros stay.
+
+    Scope and currency follow from unit and month, so they are looked up for the differences, not for each line.
+    """
+    gaps = subtract(packages, journals, _MONTHLY_KEY, amount_lc=MONEY)
+    return attach_unit_attributes(gaps, scopes, rules).select(*LEDGER_KEY, "amount_lc", "currency")
 
 
 def consolidation_differences(group_figures: DataFrame, booked: DataFrame, cutoffs: Cutoffs) -> DataFrame:

@@ -24,7 +24,7 @@ from tieout.operators import accounts, currency, exports, journals, ledger, pack
 from tieout.operators.lookup import Lookup
 from tieout.operators.periods import Cutoffs, checkpoint_with_cutoffs, through_month
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.runtime import together
+from tieout.runtime import checkpoint, together
 from tieout.schemas import LEDGER_KEY
 from tieout.sources.sinks import Output
 from tieout.sources.tables import read_input, read_inputs
@@ -195,6 +195,10 @@ class Close:
     def mapped_journals(self) -> DataFrame:
         return scopes.attach_partner_method(self.scoped_journals, self.scopes)
 
+    @_result
+    def journal_totals(self) -> DataFrame:
+        return checkpoint(reconcile.journal_totals(self.classified_journals))
+
     # Ledgers
 
     @_result
@@ -202,8 +206,8 @@ class Close:
         if self.is_published("unit_ledger"):
             gaps = self.unit_ledger.where(F.col("source") == chart.PACKAGE_GAP_SOURCE)
             return gaps.select(*LEDGER_KEY, "amount_lc", "currency"), Cutoffs.of(gaps)
-        gaps = reconcile.package_differences(*self.build("monthly_packages", "scoped_journals"))
-        return checkpoint_with_cutoffs(scopes.attach_currency(gaps, self.scopes))
+        sides = self.build("package_movements", "journal_totals", "scopes")
+        return checkpoint_with_cutoffs(reconcile.package_differences(*sides, self.rules))
 
     @property
     def package_differences(self) -> DataFrame:

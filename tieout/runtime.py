@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -60,10 +61,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def measured_checkpoint(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``df`` and work out one aggregate over all its rows in the same pass."""
-    observation = Observation()
-    rows = checkpoint(df.observe(observation, aggregate.alias("value")))
-    return rows, observation.get["value"]
+    """Checkpoint ``df`` and work out one aggregate over all its rows in the same pass; it comes back as JSON would."""
+    observed = df.observe("measure", aggregate.alias("value"))
+    rows = checkpoint(observed)
+    # An Observation would wait for a listener event, and wait for ever if a busy cluster dropped that event.
+    measure = observed._jdf.queryExecution().observedMetrics().apply("measure")
+    return rows, json.loads(measure.json())["value"]
 
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

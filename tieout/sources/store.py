@@ -90,6 +90,13 @@ class Store:
             state["batches"].append(batch)
         self._versions.create_text(f"{version + 1}.json", json.dumps(state))
 
+    def compact(self, name: str) -> None:
+        """Rewrite the partitions of a table that many small batches have added to, so that they read quickly again."""
+        stored = self._state(self.version)["tables"].get(name, {})
+        scattered = [part for part, writes in stored.items() if len(writes) > 1]
+        if scattered:
+            self.commit(**{name: Change(self.read(name, scattered), replacing=scattered)})
+
     def obsolete_folders(self) -> list[str]:
         """Folders that the last version does not use. They can be removed while no job is running on the store."""
         tables = self._state(self.version)["tables"]
