@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, timedelta
 from random import Random
 
-from tests.builders import export_line, journal_line, package_line, scope_line
+from tests.builders import delivered, export_line, journal_line, package_line, scope_line
 
 PERIODS = [date(2024, month, 1) for month in (1, 2, 3, 4, 5, 6, 8, 9)] + [date(2025, 1, 1)]
 UNITS = ["3001", "3001", "3001", "3002", "3002", "3003", "3é", "4001", "-", None]
@@ -52,6 +52,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "scope_aliases": [("GRP-NORTH", "NORTH"), ("ISLES", "ISLES"), ("TOP-GRP", "GRP")],
         "account_map": _with_repeats(random, _account_map()),
         "fx_rates": _with_repeats(random, _rates(random)),
+        "csv_files": [delivered(f"journals/2024/{name}", b"") for name in ("a.csv", "B.csv", "c.txt")],
+        "workbook_files": [delivered(f"journals/2024/{name}", b"PK") for name in ("a.xlsx", "b.xlsx", "b.XLSX")],
     }
 
 

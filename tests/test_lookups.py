@@ -67,3 +67,13 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_and_splits_a_hot_ke
     assert bag(joined) == bag(small.attach(facts, ["unit"], "currency"))
     hot_rows_per_task = joined.where("unit = 'hot'").groupBy(F.spark_partition_id()).count()
     assert hot_rows_per_task.agg(F.max("count")).first()[0] <= 1000
+
+
+def test_adaptive_execution_splits_even_identical_facts_of_a_hot_key(spark, configure):
+    tiny = dict.fromkeys(("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"), "1k")
+    configure({BROADCAST_LIMIT_SETTING: "0", **{f"spark.sql.adaptive.{name}": size for name, size in tiny.items()}})
+    facts = spark.range(0, 300_000, numPartitions=8).selectExpr("if(id % 1000 > 0, 'hot', string(id)) AS unit")
+    joined = Lookup.of(frame(spark, "unit currency", [("hot", "USD")])).attach(facts, ["unit"], "currency")
+    counts = joined.groupBy("unit", "currency").count()
+    assert ("hot", "USD", 299_700) in counts.collect()
+    assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString()

@@ -107,6 +107,10 @@ def test_a_line_maps_the_same_from_either_format_and_a_csv_overrules_its_workboo
     assert bag(mapped, "file_path") == Counter([("journals/2024/new.xlsx",), ("journals/2024/both.csv",)])
     assert list(bag(mapped.drop("file_path")).values()) == [2]
     assert set(bag(mapped, "account posting_date amount_lc")) == {("A1000000", date(2024, 1, 15), 1200)}
+    converted = spark.read.csv(f"{tmp_path}/out/converted_workbooks", header=True)
+    assert [(row["file_path"], row["Posting Date"]) for row in converted.collect()] == [
+        ("journals/2024/new.xlsx", "2024-01-15")
+    ]
     unmatched = spark.read.parquet(f"{tmp_path}/out/unmatched_journal_files")
     assert bag(unmatched) == Counter([("journals/2024/damaged", "csv")])
     assert bag(spark.read.parquet(f"{tmp_path}/out/rejected_journal_lines"), "raw_value") == Counter([("45306",)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.journals import document_lines
 from tieout.operators.lookup import Lookup
+from tieout.operators.periods import checkpoint_with_cutoffs
 from tieout.plans.close import Close, CloseOptions
 from tieout.runtime import checkpoint
 from tieout.schemas import DOCUMENT_KEY, schema_of
@@ -36,27 +38,37 @@ class DocumentTable:
     def merge(self, journal_lines: DataFrame, batch: str | None = None) -> None:
         """Merge typed lines in. A named batch that was merged before is skipped, so a restart resumes where it stopped.
 
-        Only months that lose a line are rewritten; all others just gain files.
+        Only the batch's own documents are compared, and only months that lose a line are rewritten.
         """
         if batch is not None and self.store.has_applied(batch):
             return
-        incoming = checkpoint(journal_lines.select(*_LINES.names))
-        years = {period[:4] for period in self.store.partitions_of("lines", incoming)}
-        stored = self.store.read("lines", [period for period in self.store.partitions("lines") if period[:4] in years])
+        incoming, cutoffs = checkpoint_with_cutoffs(journal_lines.select(*_LINES.names))
+        related = self._related_to(incoming, cutoffs.by_year)
 
         # Few documents are ever sent twice, and only those need a decision.
         delivery = F.struct("received_at", "file_path")
-        documents = document_lines(stored.unionByName(incoming)).groupBy(*DOCUMENT_KEY)
+        documents = document_lines(related.unionByName(incoming)).groupBy(*DOCUMENT_KEY)
         resent = Lookup.of(
             documents.agg(F.min(delivery).alias("earliest"), F.max(delivery).alias("latest"))
             .where("earliest != latest")
             .selectExpr(*DOCUMENT_KEY, "latest.received_at AS latest_at", "latest.file_path AS latest_file")
         )
-        losing = self.store.partitions_of("lines", _mark_superseded(stored, resent).where("superseded"))
-        new = incoming.join(stored, "line_id", "left_anti")
+        losing = self.store.partitions_of("lines", _mark_superseded(related, resent).where("superseded"))
+        new = incoming.join(related, "line_id", "left_anti")
         kept = _mark_superseded(self.store.read("lines", losing).unionByName(new), resent).where("NOT superseded")
         self.store.commit(batch, lines=Change(kept, replacing=losing))
 
+    def _related_to(self, incoming: DataFrame, years: Collection[int]) -> DataFrame:
+        """The stored lines that a batch could repeat or replace, and perhaps a few more whose hash is the same."""
+        periods = [period for period in self.store.partitions("lines") if int(period[:4]) in years]
+        stored = self.store.read("lines", periods)
+        if not periods:
+            return stored
+        loose_line = "if(unit IS NULL OR document_number IS NULL, line_id, NULL)"
+        subject = F.expr(f"xxhash64(unit, year(period), document_number, {loose_line})")
+        subjects = Lookup.of(incoming.select(subject.alias("subject")).distinct())
+        return checkpoint(subjects.matching(stored, {"subject": subject}))
+
 
 def merge_journal_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]

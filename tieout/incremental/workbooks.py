@@ -41,7 +41,7 @@ class WorkbookLoader:
         if pending.rows.isEmpty():
             self.store.commit()
             return
-        new = pending.attach(workbooks, ["file_path"], "first_run").where("first_run IS NOT NULL")
+        new = pending.matching(workbooks, ["file_path"])
         rows = checkpoint(scan_journal_sheets(new))
         outcomes = rows.groupBy("file_path").agg(
             F.count("row_no").alias("n_lines"), F.count("problem").alias("problems")

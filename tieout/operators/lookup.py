@@ -16,6 +16,7 @@ from tieout.runtime import measured_checkpoint
 BROADCAST_LIMIT_SETTING = "spark.tieout.lookup.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 8
+_VARIABLE_WIDTH_TYPES = ("string", "binary", "array", "map", "struct")
 
 # Facts of one key are spread over this many tasks, by whichever of these columns they have.
 _SALTS = 8
@@ -51,7 +52,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
         """Checkpoint ``table`` and measure it in the same pass."""
-        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, dtype in table.dtypes if dtype == "string"]
+        unbounded = [name for name, dtype in table.dtypes if dtype.startswith(_VARIABLE_WIDTH_TYPES)]
+        texts = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in unbounded]
         row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(table.columns) + 1)}L", *texts])
         rows, size = measured_checkpoint(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
@@ -87,3 +89,7 @@ class Lookup:
             table = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt").hint("merge")
         joined = facts.join(table, [value == F.col(name) for name, value in keys.items()], "left").drop(*keys, *wanted)
         return joined.withColumnsRenamed({f"_new_{name}": name for name in wanted})
+
+    def matching(self, facts: DataFrame, on: Sequence[str] | Mapping[str, Column | str]) -> DataFrame:
+        """The facts whose key the lookup has."""
+        return self.attach(facts, on, _match=next(iter(on))).where("_match IS NOT NULL").drop("_match")

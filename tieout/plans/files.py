@@ -13,7 +13,7 @@ from tieout.operators.frames import union_ledgers
 from tieout.plans.close import Close, CloseOptions
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.runtime import checkpoint, together
-from tieout.schemas import LEDGER_KEY
+from tieout.schemas import JOURNAL_HEADERS, LEDGER_KEY
 from tieout.sources import layouts, workbooks
 from tieout.sources.delimited import file_problems
 from tieout.sources.sinks import Output
@@ -94,9 +94,10 @@ def convert_export_folder(
 def map_journal_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
 ) -> DataFrame:
-    """Read the journal CSV files and the workbooks that have none yet, and map their lines to group dimensions.
+    """Convert the workbooks that have no CSV file yet, and map the lines of all journal files to group dimensions.
 
-    Writes the mapped lines by period, the unreadable files and lines, and the names that still do not match.
+    Writes the converted lines as CSV, the mapped lines by period, the unreadable files and lines, and the names that
+    still do not match.
     """
     close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
     books, csv_files = journal_delivery(spark, data_dir)
@@ -108,13 +109,15 @@ def map_journal_folder(
         lambda: close.account_map,
         lambda: close.scopes,
     )
-    lines, path = union_ledgers(csv_lines, workbooks.journal_fields(sheet_rows)), below("journals")
+    sheet_lines = workbooks.journal_fields(sheet_rows)
+    lines, path = union_ledgers(csv_lines, sheet_lines), below("journals")
     mapped = journals.mapped_journals(journals.conform_journals(lines, path), account_map, scopes, close.rules)
     failed = file_problems(sheet_rows)
     converted = csv_files.select("file_path").union(books.select("file_path").join(failed, "file_path", "left_anti"))
     published, *_ = together(
         spark,
         lambda: out.publish("mapped_journals", mapped),
+        lambda: out.write_csv("converted_workbooks", sheet_lines, {"file_path": "file_path"} | JOURNAL_HEADERS),
         lambda: out.report("unmatched_journal_files", manifest.manifest_diff(books, converted)),
         lambda: out.report("skipped_journal_files", file_problems(opened).union(failed)),
         lambda: out.report("rejected_journal_lines", journals.unreadable_journal_lines(lines, path)),

@@ -72,12 +72,12 @@ def reversal_chains(spark: SparkSession, data_dir: str, **options: Unpack[CloseO
         *_UNIT_YEAR, "explode(array(document_number, reversed_with)) AS document_number"
     )
     # Few documents take part in a reversal; only their lines go any further.
-    linked = Lookup.of(ends.distinct()).attach(lines, DOCUMENT_KEY, node="document_number")
+    linked = Lookup.of(ends.distinct()).matching(lines, DOCUMENT_KEY)
     span = (F.min("first_posting").alias("first_posting"), F.max("last_posting").alias("last_posting"))
     postings = checkpoint(
-        linked.where("node IS NOT NULL")
+        linked.withColumnsRenamed({"document_number": "node", "reversed_with": "other"})
         .withColumns(dict.fromkeys(("first_posting", "last_posting"), F.col("posting_date")))
-        .groupBy(*_UNIT_YEAR, "node", F.col("reversed_with").alias("other"), "gl_account")
+        .groupBy(*_UNIT_YEAR, "node", "other", "gl_account")
         .agg(F.sum("amount_lc").alias("net"), *span)
     )
     present = postings.selectExpr(*_UNIT_YEAR, "node AS other")

@@ -2,7 +2,7 @@
 
 Lines that the packages are likely to treat differently come in a few sets per key:
 
-- ``no_package``: the unit sent no package for the month, so all its lines are surplus.
+- ``no_package``: the unit reported no movement at all for the month, so all its lines are surplus.
 - ``unmapped``: the G/L account has no group account. The line is surplus under the null account, and lacking under
   the account that its neighbouring G/L accounts are mapped to.
 - ``resent``: the document was delivered again, so either the earlier or the last delivery is surplus.

@@ -24,6 +24,9 @@ _CSV_DIALECT = {
 }
 # A file with line breaks inside fields is read by a single task, so no file may grow large.
 _MAX_ROWS_PER_CSV = 1_000_000
+# After a sum, every task holds a little of every month and would write as many small files. These tables are
+# regrouped by month first. Line-level tables come in files of about a month already, and are too large to move twice.
+_SUMMED_TABLES = ("normalize_exports", "monthly_group_figures", "monthly_packages", "lite_ledger")
 
 
 class Output:
@@ -39,7 +42,10 @@ class Output:
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write one of the close's tables, partitioned by period, and return it as read back."""
-        self._writer(name, conform_output(df, PUBLISHED_TABLES[name])).partitionBy("period").parquet(self.path(name))
+        rows = conform_output(df, PUBLISHED_TABLES[name])
+        if name in _SUMMED_TABLES:
+            rows = rows.hint("rebalance", "period")
+        self._writer(name, rows).partitionBy("period").parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:

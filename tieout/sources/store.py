@@ -114,6 +114,8 @@ class Store:
     def _write(self, name: str, write: str, rows: DataFrame) -> list[str]:
         schema, partition_by = self._tables[name]
         placed = conform_output(rows, schema).withColumn("part", F.col(partition_by) if partition_by else F.lit("all"))
+        if partition_by:
+            placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.folder}/{name}/{write}")
         return self._parts_in(name, write)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
 from tieout.operators.journals import conform_journals, document_lines
+from tieout.operators.lookup import Lookup
 from tieout.plans.close import Close
 from tieout.runtime import checkpoint
 from tieout.schemas import DOCUMENT_KEY, MONEY_TOTAL, schema_of
@@ -51,7 +52,8 @@ class ResentDocumentStream(StreamingJob):
         document = list(DOCUMENT_KEY)
         new = checkpoint(_per_file(sightings))
         years = self.store.partitions_of("sightings", new)
-        seen_before = self.store.read("sightings", years).join(new, document, "left_semi")
+        arrived = Lookup.of(new.select(*document).distinct())
+        seen_before = arrived.matching(self.store.read("sightings", years), document)
         raised = (
             _per_file(seen_before.unionByName(new))
             .groupBy(*document)
@@ -64,7 +66,7 @@ class ResentDocumentStream(StreamingJob):
             )
             .where("n_files > 1")
         )
-        standing = self.store.read("alerts", years).join(new, document, "left_anti")
+        standing = self.store.read("alerts", years).join(arrived.rows, document, "left_anti")
         return {"sightings": Change(new), "alerts": Change(standing.unionByName(raised), replacing=years)}
 
 
