@@ -25,7 +25,7 @@ from tieout.operators.lookup import Lookup
 from tieout.operators.periods import Cutoffs, checkpoint_with_cutoffs, through_month
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.runtime import checkpoint, together
-from tieout.schemas import LEDGER_KEY
+from tieout.schemas import LEDGER_KEY, UNIT_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
 from tieout.sources.tables import read_input, read_inputs
 
@@ -65,8 +65,8 @@ def _result(build: Callable) -> property:
 class Close:
     """One close over an input folder. Each result is built when first asked for and reads only the inputs it needs.
 
-    Lookups and the package differences are small beside the journals and feed many branches, so they are
-    checkpointed. Journal lines stay lazy: each branch scans just the columns it uses.
+    Lookups and monthly sums are small beside the lines and feed many branches, so asking for them runs Spark jobs
+    and checkpoints the result. Lines stay lazy: each branch scans just the columns it uses.
 
     With ``last_month``, all three views stop at that month. With ``stages_dir``, the output folder of an earlier
     job, the tables found there are read instead of being worked out again.
@@ -123,25 +123,30 @@ class Close:
 
     @_result
     def scopes(self) -> Lookup:
+        """Each unit's attributes by month."""
         tables = self.inputs(["scope_lines", "extra_units", "company_currencies", "scope_aliases"])
         return Lookup.of(scopes.complete_scopes(**tables, rules=self.rules))
 
     @_result
     def account_map(self) -> Lookup:
+        """The group account of each G/L account by year."""
         return Lookup.of(accounts.current_account_map(self.input("account_map")))
 
     @_result
     def rates(self) -> Lookup:
+        """Closing, average and opening rates by currency and month."""
         return Lookup.of(currency.prepare_rates(self.input("fx_rates"), self.rules))
 
     # Consolidation exports
 
     @_result
     def export_lines(self) -> DataFrame:
+        """The readable export lines, typed, with flows and signs as reported."""
         return self._due(exports.parse_export_lines(self.input("export_lines")))
 
     @_result
     def normalize_exports(self) -> DataFrame:
+        """Signed year-to-date figures with third parties recomputed."""
         return exports.normalize_exports(self.export_lines, self.rules)
 
     @_result
@@ -151,34 +156,41 @@ class Close:
 
     @_result
     def monthly_group_figures(self) -> DataFrame:
+        """Monthly EUR movements of the sub-groups and the bridge."""
         return exports.monthly_group_figures(self.export_amounts, self.rules)
 
     @_result
     def group_figures_with_currency(self) -> DataFrame:
+        """The monthly group figures with their unit's currency."""
         return scopes.attach_currency(*self.build("monthly_group_figures", "scopes"))
 
     @_result
     def group_figures_local(self) -> DataFrame:
+        """The monthly group figures, also in their unit's currency."""
         return currency.localize_by_flow(currency.attach_rates(*self.build("group_figures_with_currency", "rates")))
 
     # Unit packages
 
     @_result
     def clean_packages(self) -> DataFrame:
+        """Signed year-to-date package amounts with third parties recomputed."""
         return self._due(packages.clean_packages(self.input("package_lines"), self.rules))
 
     @_result
     def package_movements(self) -> DataFrame:
+        """The monthly packages without their scope."""
         return packages.monthly_movements(self.clean_packages)
 
     @_result
     def monthly_packages(self) -> DataFrame:
+        """Monthly local-currency movements of the packages."""
         return packages.monthly_packages(*self.build("package_movements", "scopes"), self.rules)
 
     # Journals
 
     @_result
     def journal_lines(self) -> DataFrame:
+        """The readable journal lines, typed."""
         return self._due(journals.conform_journals(self.input("journal_lines")))
 
     @_result
@@ -193,10 +205,12 @@ class Close:
 
     @_result
     def mapped_journals(self) -> DataFrame:
+        """The journal lines in the group's dimensions."""
         return scopes.attach_partner_method(self.scoped_journals, self.scopes)
 
     @_result
     def journal_totals(self) -> DataFrame:
+        """The journals summed to the keys of the packages."""
         return checkpoint(reconcile.journal_totals(self.classified_journals))
 
     # Ledgers
@@ -221,37 +235,45 @@ class Close:
 
     @_result
     def unit_ledger(self) -> DataFrame:
+        """Journal lines and package differences, in local currency."""
         return ledger.unit_ledger(*self.build("scoped_journals", "package_differences"), self.rules)
 
     @_result
     def rated_ledger(self) -> DataFrame:
+        """The unit ledger with the three rates of each row's month."""
         return currency.attach_rates(*self.build("unit_ledger", "rates"))
 
     @_result
     def translated_ledger(self) -> DataFrame:
+        """The unit ledger in EUR, at the rate that suits each account."""
         return currency.translate_by_account(self.rated_ledger)
 
     @_result
     def revaluations(self) -> DataFrame:
+        """The later changes in the unit ledger's EUR value, by document."""
         return revaluation.fx_revaluation(*self.build("unit_ledger", "rates", "ledger_cutoffs"))
 
     @_result
     def consolidation_differences(self) -> DataFrame:
+        """What the group figures hold beyond the translated and revalued unit ledger."""
         figures, *rated = self.build("group_figures_with_currency", "unit_ledger", "rates", "ledger_cutoffs")
         return reconcile.consolidation_differences(figures, revaluation.booked_amounts(*rated), self.ledger_cutoffs)
 
     @_result
     def revalued_ledger(self) -> DataFrame:
+        """The full EUR ledger that adds up to the group figures."""
         parts = self.build("translated_ledger", "revaluations", "consolidation_differences")
         return ledger.revalued_ledger(*parts, self.rules)
 
     @_result
     def flow_translated_ledger(self) -> DataFrame:
+        """The ledger that adds up to the group figures in both currencies, without revaluation."""
         rated, figures = self.build("rated_ledger", "group_figures_local")
         return ledger.flow_translated_ledger(currency.translate_by_flow(rated), figures)
 
     @_result
     def lite_ledger(self) -> DataFrame:
+        """The revalued ledger without document detail."""
         return ledger.lite_ledger(self.eur_rows())
 
     def eur_rows(self, of_accounts: Column | None = None, months: Sequence[int] = revaluation.ALL_MONTHS) -> DataFrame:
@@ -265,13 +287,18 @@ class Close:
         for table in ("lite_ledger", "revalued_ledger"):
             if self.is_published(table):
                 return self._published[table].where(wanted & in_months)
-        figures, translated = self.build("group_figures_with_currency", "translated_ledger")
-        rated = (self.unit_ledger.where(wanted), self.rates, self.ledger_cutoffs)
-        booked = revaluation.booked_amounts(*rated, months)
-        gaps = reconcile.consolidation_differences(figures.where(wanted & in_months), booked, self.ledger_cutoffs)
+
+        figures, posted, rates = self.build("group_figures_with_currency", "unit_ledger", "rates")
+        posted, cutoffs = posted.where(wanted), self.ledger_cutoffs
+        if not (self.scopes.fits_broadcast or self.is_published("unit_ledger")):
+            # The lines meet the unit dimension in a shuffle, which the three branches below should not each repeat.
+            posted = checkpoint(posted.select(*UNIT_LEDGER_COLUMNS, "currency"))
+        translated = currency.translate_by_account(currency.attach_rates(posted.where(in_months), rates))
+        booked = revaluation.booked_amounts(posted, rates, cutoffs, months)
+        gaps = reconcile.consolidation_differences(figures.where(wanted & in_months), booked, cutoffs)
         return ledger.assemble_entries(
-            ledger.material_rows(translated.where(wanted & in_months), self.rules),
-            revaluation.material_revaluations(*rated, self.rules.tolerance, months),
+            ledger.material_rows(translated, self.rules),
+            revaluation.material_revaluations(posted, rates, cutoffs, self.rules.tolerance, months),
             ledger.material_rows(gaps, self.rules),
         )
 
