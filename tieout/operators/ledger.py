@@ -72,9 +72,10 @@ def assemble_entries(translated: DataFrame, revaluations: DataFrame, consolidati
 
     A consolidation difference counts as an original entry even where it offsets a revaluation.
     """
+    # Tasks start in this order, and those of the revaluations run longest.
     rows = union_ledgers(
-        _label(translated, entry_type=chart.ORIGINAL).withColumn("origin_period", F.col("period")),
         _label(revaluations, entry_type=chart.REVALUATION),
+        _label(translated, entry_type=chart.ORIGINAL).withColumn("origin_period", F.col("period")),
         _label(consolidation_gaps, entry_type=chart.ORIGINAL, source=chart.CONSOLIDATION_GAP_SOURCE),
     )
     return rows.transform(fill_defaults).transform(backfill_profit_center).transform(backfill_gl_account)

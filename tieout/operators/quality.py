@@ -14,7 +14,7 @@ from tieout.functions.amounts import debits_and_credits
 from tieout.functions.dates import make_period
 from tieout.operators.accounts import map_entries
 from tieout.operators.currency import rate_quotes
-from tieout.operators.frames import union_ledgers
+from tieout.operators.frames import compute_once, union_ledgers
 from tieout.operators.lookup import repeated_keys
 from tieout.operators.periods import through_month
 from tieout.operators.scopes import listed_units
@@ -120,4 +120,4 @@ def _delivered_months(name: str, table: DataFrame) -> DataFrame:
         delivery, period = F.lit("packages"), paths.package_period(path)
     else:
         delivery, period = F.lit("scopes"), paths.scope_period(path)
-    return table.select(path).distinct().select(delivery.alias("delivery"), period.alias("period"))
+    return compute_once(table.select(path).distinct(), delivery=delivery, period=period).drop("file_path")

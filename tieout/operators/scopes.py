@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout import chart
 from tieout.functions.paths import scope_period
+from tieout.operators.frames import compute_once
 from tieout.operators.lookup import Lookup, agreed_rows
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import UNIT_ATTRIBUTES
@@ -16,7 +17,7 @@ _BY_UNIT_AND_MONTH = ["unit", "period"]
 
 def listed_units(scope_lines: DataFrame) -> DataFrame:
     """The rows of well-named scope files that have a unit, before repeats and conflicts are dealt with."""
-    rows = scope_lines.withColumns({"unit": F.col("unit_code"), "period": scope_period("file_path")})
+    rows = compute_once(scope_lines.withColumnRenamed("unit_code", "unit"), period=scope_period("file_path"))
     return rows.where("unit IS NOT NULL AND period IS NOT NULL").select(
         "unit", "period", *UNIT_ATTRIBUTES, "scope_code", "currency"
     )
