@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.builders import JAN, bag
+from tests.builders import JAN, bag, journal_line, write_table
 from tieout.catalog import JOBS
 from tieout.cli import main
+from tieout.sources.sinks import Output
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -26,3 +27,11 @@ def test_an_option_that_a_job_does_not_take_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["run", "trial_balance", "--input", str(tmp_path), "--output", str(tmp_path), "--top", "3"])
     assert "trial_balance has no use for: top" in capsys.readouterr().err
+
+
+def test_a_stream_can_work_through_what_has_landed_and_stop(spark, awkward_dir, tmp_path):
+    write_table(tmp_path / "landing" / "first.parquet", "journal_lines", [journal_line(7)])
+    folders = ["--input", awkward_dir, "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/out"]
+    main(["stream", "mapped_journals", *folders, "--once"])
+    assert set(bag(Output(spark, f"{tmp_path}/out").read("mapped_journals"), "unit amount_lc")) == {("3001", 7)}
+    assert not spark.streams.active

@@ -121,7 +121,14 @@ def test_closing_a_month_leaves_the_files_of_closed_months_alone(spark, awkward_
     assert_matches_sql(through_april, f"FROM ({statement('lite_ledger')}) WHERE period <= '{APR}'", awkward_dir)
 
 
+def test_a_skipped_month_is_closed_before_the_one_asked_for(spark, sample_dir, sample_close, tmp_path):
+    close_next_month(spark, sample_dir, str(tmp_path), month=JAN, stages_dir=sample_close)
+    closed = close_next_month(spark, sample_dir, str(tmp_path), month=APR, stages_dir=sample_close)
+    assert bag(closed) == bag(Output(spark, sample_close).read("lite_ledger").where(F.col("period") <= APR))
+
+
 def test_restated_differences_equal_the_unit_ledgers_and_stay_so(spark, sample_dir, sample_close, tmp_path):
+    late_posting_restatement(spark, sample_dir, str(tmp_path), stages_dir=sample_close, last_month=MAR)
     once = bag(late_posting_restatement(spark, sample_dir, str(tmp_path), stages_dir=sample_close))
     assert bag(late_posting_restatement(spark, sample_dir, str(tmp_path), stages_dir=sample_close)) == once
     restated = StoredDifferences(spark, str(tmp_path)).read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +54,10 @@ class StoredDifferences:
         """Every change, with the difference before and after and the number of the restatement that made it."""
         return self.store.read("audit_trail")
 
-    def start_from(self, differences: DataFrame) -> None:
-        """Store the differences as closed, unless there are some already."""
-        if self.store.version == 0:
-            self.store.commit(differences=Change(differences))
+    def add_months(self, differences: DataFrame) -> None:
+        """Store the differences, as closed, of the months that are not stored yet."""
+        stored = list(map(date.fromisoformat, self.store.partitions("differences")))
+        self.store.commit(differences=Change(differences.where(~F.col("period").isin(stored))))
 
     def restate(self, late_lines: DataFrame) -> None:
         """Take mapped lines off the differences of their keys. A line that was applied before is ignored."""
@@ -88,10 +89,11 @@ def late_posting_restatement(
 ) -> DataFrame:
     """Apply the journal lines that arrived after their month's close to the stored differences; return the changes.
 
-    A new store starts from the differences that the lines received on time leave.
+    A month enters the store with the differences that its on-time lines leave, and only late lines change it after
+    that. Use ``last_month`` to keep months out that are still open.
     """
     close, stored = Close(spark, data_dir, **options), StoredDifferences(spark, out_dir)
     packages, journals, scopes = close.build("package_movements", "classified_journals", "scopes")
-    stored.start_from(package_differences(packages, journals.where(~is_late(close.rules)), scopes, close.rules))
+    stored.add_months(package_differences(packages, journals.where(~is_late(close.rules)), scopes, close.rules))
     stored.restate(close.scoped_journals.where(is_late(close.rules)))
     return stored.audit_trail().drop("restatement_no")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.ledger import lite_ledger
+from tieout.operators.periods import month_before
 from tieout.plans.close import Close, CloseOptions
 from tieout.schemas import PUBLISHED_TABLES
 from tieout.sources.store import Change, Store, Table
@@ -25,14 +26,15 @@ class ClosedMonths:
         return self.store.read("lite_ledger")
 
     def close_month(self, close: Close, month: date | None = None) -> None:
-        """Add or replace one month, by default the latest with group figures. A new store first gets those before."""
+        """Add or replace one month, by default the latest with group figures, after any before it that are lacking."""
         figures, _ = close.build("group_figures_with_currency", "translated_ledger")
         month = month.replace(day=1) if month else figures.agg(F.max("period")).first()[0]
         if month is None:
             return
-        if self.store.version == 0:
-            self.store.commit(lite_ledger=Change(close.lite_ledger.where(F.col("period") < month)))
-        rows = close.eur_rows(months=[month.month]).where(F.col("period") == month)
+        period, closed = F.col("period"), list(map(date.fromisoformat, self.store.partitions("lite_ledger")))
+        if month_before(month) not in closed:
+            self.store.commit(lite_ledger=Change(close.lite_ledger.where((period < month) & ~period.isin(closed))))
+        rows = close.eur_rows(months=[month.month]).where(period == month)
         self.store.commit(lite_ledger=Change(lite_ledger(rows), replacing=[str(month)]))
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
+from tieout.operators.periods import month_before
 from tieout.plans.close import Close, CloseOptions
 from tieout.schemas import PERCENTAGES, schema_of
 from tieout.sources.store import Change, Store, Table
@@ -46,13 +47,12 @@ class ScopeHistory:
         latest = self.latest_period or last
         if last < latest:
             raise ValueError(f"The history runs to {latest}; a merge must reach at least that far, not end in {last}.")
-        month_before = (first - timedelta(days=1)).replace(day=1)
         stored = self.store.partitions("versions")
-        reopened = [period for period in stored if period >= str(min(month_before, latest))]
+        reopened = [period for period in stored if period >= str(min(month_before(first), latest))]
 
         span = ["unit", "valid_from", "last_period", *_TRACKED]
         before = self.store.read("versions", reopened).where(F.col("valid_from") < first)
-        cut_short = before.withColumn("last_period", F.least("last_period", F.lit(month_before)))
+        cut_short = before.withColumn("last_period", F.least("last_period", F.lit(month_before(first))))
         months = scopes.withColumns(dict.fromkeys(("valid_from", "last_period"), F.col("period")))
         settled = self.store.read("versions", set(stored) - set(reopened)).groupBy("unit").count()
         versions = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def checkpoint_with_cutoffs(df: DataFrame, period: Column | None = None) -> tupl
     return rows, Cutoffs(periods)
 
 
+def month_before(period: date) -> date:
+    """The period before this one."""
+    return (period - timedelta(days=1)).replace(day=1)
+
+
 def through_month(df: DataFrame, last_month: date | None) -> DataFrame:
     """The rows up to and including ``last_month``; all of them if it is not set."""
     return df if last_month is None else df.where(F.col("period") <= F.lit(last_month))

@@ -26,7 +26,7 @@ _CSV_DIALECT = {
 _MAX_ROWS_PER_CSV = 1_000_000
 # After a sum, every task holds a little of every month and would write as many small files. These tables are
 # regrouped by month first. Line-level tables come in files of about a month already, and are too large to move twice.
-_SUMMED_TABLES = ("normalize_exports", "monthly_group_figures", "monthly_packages", "lite_ledger")
+_SUMMED_TABLES = ("monthly_group_figures", "monthly_packages", "lite_ledger")
 
 
 class Output:
