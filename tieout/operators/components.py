@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.runtime import checkpoint
 
+# The task code travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LINKS_PER_CHUNK = 1_000_000
 
 
@@ -46,6 +51,16 @@ def connected_components(links: DataFrame, within: Sequence[str], *, chunk_size:
     return result
 
 
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ... of a graph held by one task, the lowest node that its links lead to."""
+    leader = np.arange(nodes)
+    while (leader[left] != leader[right]).any():
+        np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _chunk_joiner(within: Sequence[str], chunk_size: int, seed: int) -> Callable:
     """A task that replaces each chunk of links by one link from every node in it to the leader of its piece."""
     node = [*within, "node"]
@@ -56,13 +71,7 @@ def _chunk_joiner(within: Sequence[str], chunk_size: int, seed: int) -> Callable
         ends["lot"] = pd.util.hash_pandas_object(ends["node"].astype(str), index=False, hash_key=f"{seed:016d}")
         numbers = ends.groupby(["lot", *node]).ngroup().to_numpy()
         nodes = ends[node].iloc[np.unique(numbers, return_index=True)[1]]
-        left, right = np.split(numbers, 2)
-        leader = np.arange(len(nodes))
-        while (leader[left] != leader[right]).any():
-            np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-        return nodes.assign(other=nodes["node"].to_numpy()[leader])
+        return nodes.assign(other=nodes["node"].to_numpy()[lowest_connected(*np.split(numbers, 2), len(nodes))])
 
     def join_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []

@@ -1,30 +1,49 @@
-"""Ranking within groups that may be too large for one task."""
+"""Ranks and running totals within groups that may be too large for one task.
+
+The rows are cut into slices of equal size along group and order. A row's figure is that within its slice plus what the
+group has gathered in earlier slices.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
 from tieout.operators.frames import join_null_safe
 from tieout.runtime import checkpoint
 
+Order = Sequence[Column | str]
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add each row's rank within its group, as ``rank()`` over a window would."""
+    return _across_slices(df, group, order, name, F.rank().over, F.count("*"))
+
+
+def total_before(df: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows that come before each row in its group; 0 for the first."""
+    return _across_slices(
+        df, group, order, name, lambda rows: F.coalesce(F.sum(value).over(_earlier(rows)), F.lit(0)), F.sum(value)
+    )
+
+
+def _earlier(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's rank within its group, as ``rank()`` over a window would, without sorting a group in one task.
 
-    The rows are cut into slices of equal size along group and order. A row's rank is its rank within its slice plus
-    the number of the group's rows in earlier slices.
-    """
+def _across_slices(
+    df: DataFrame, group: Sequence[str], order: Order, name: str, within: Callable[[WindowSpec], Column], whole: Column
+) -> DataFrame:
     # The cuts come from a sample, so they are fixed by a checkpoint before two branches rely on them.
     sliced = checkpoint(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier).alias("_offset"))
+    offset = F.sum("_whole").over(_earlier(Window.partitionBy(*group).orderBy("_slice")))
+    offsets = sliced.groupBy(*piece).agg(whole.alias("_whole")).select(*piece, offset.alias("_offset"))
     # Only one group can run on into a slice from the one before, so there is at most one such row per partition.
     continued = F.broadcast(offsets.where("_offset IS NOT NULL"))
-    ranked = sliced.withColumn(name, F.rank().over(Window.partitionBy(*piece).orderBy(*order)))
-    shifted = join_null_safe(ranked, continued, piece, "left")
+    local = sliced.withColumn(name, within(Window.partitionBy(*piece).orderBy(*order)))
+    shifted = join_null_safe(local, continued, piece, "left")
     return shifted.withColumn(name, F.col(name) + or_zero("_offset")).drop("_slice", "_offset")
