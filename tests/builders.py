@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import itertools
+import os
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -18,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DecimalType, StructType
 
-from tieout.schemas import INPUT_TABLES, schema_of
+from tieout.schemas import INPUT_TABLES, REQUIRED_JOURNAL_HEADERS, schema_of
 
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in (1, 2, 3, 4))
 ON_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 
+HEADERS = [None, "Notes", "Remarks", *reversed(REQUIRED_JOURNAL_HEADERS.values())]
+POSTING = {"Company Code": 3001, "G/L Account": "0010", "Amount in local currency": "1,200.00", "Posting Date": 45306}
+
 _line_ids = itertools.count(1)
 
 
@@ -52,10 +57,11 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping | Sequence]) -> N
     pq.write_table(_arrow(INPUT_TABLES[table], rows), path)
 
 
-def write_inputs(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
-    """Write an input folder; tables that are not given are empty."""
+def write_inputs(folder: Path, **tables: Iterable[Mapping | Sequence] | None) -> str:
+    """Write an input folder; tables that are not given are empty, and those given as None are left out."""
     for name in INPUT_TABLES:
-        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+        if (rows := tables.get(name, [])) is not None:
+            write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
 
 
@@ -79,6 +85,11 @@ def journal_line(amount: object = "1", **fields: object) -> dict:
     } | fields
 
 
+def posting(amount: object, gl_account: str | None = "1", **fields: object) -> dict:
+    """A journal line on one of the short G/L accounts of the small group."""
+    return journal_line(amount, gl_account=gl_account, **fields)
+
+
 def package_line(amount: object, period: date = JAN, **fields: object) -> dict:
     """A package line that the close takes into account."""
     return {
@@ -109,6 +120,28 @@ def delivered(path: str, content: bytes | str, modified_at: datetime = ON_TIME)
     return {"file_path": path, "modified_at": modified_at, "file_bytes": content}
 
 
+def write_files(folder: Path, files: Iterable[Mapping]) -> str:
+    """Write delivered files as real ones, with their modification times."""
+    for file in files:
+        path = folder / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_bytes"])
+        os.utime(path, (file["modified_at"].timestamp(),) * 2)
+    return str(folder)
+
+
+def journal_rows(*lines: dict) -> list[list]:
+    """A journal sheet, from lines that give their fields by header."""
+    return [HEADERS, *([line.get(header) for header in HEADERS] for line in lines)]
+
+
+def journal_csv(*lines: dict) -> str:
+    """The same as a CSV file."""
+    text = io.StringIO()
+    csv.writer(text).writerows(journal_rows(*lines))
+    return text.getvalue()
+
+
 def workbook(sheets: Mapping[str, Sequence[Sequence] | str], *, shared: bool = True, properties: str = "") -> bytes:
     """An xlsx file. A sheet is rows of text, numbers and None for absent cells, or else its row XML as it stands."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.awkward import awkward_tables
-from tests.builders import write_inputs
+from tests.builders import FEB, JAN, scope_line, write_inputs
 from tieout.plans.month_end import month_end_close
 from tieout.runtime import build_session
 
@@ -58,6 +60,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic input folder of some fifty units."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -73,3 +77,20 @@ def sample_close(spark, sample_dir, tmp_path_factory) -> str:
     out_dir = str(tmp_path_factory.mktemp("close"))
     month_end_close(spark, sample_dir, out_dir)
     return out_dir
+
+
+@pytest.fixture
+def small_group(tmp_path):
+    """Write an input folder around unit 3001, which keeps USD in January and February, and G/L accounts 1 and 2."""
+    lookups = {
+        "scope_lines": [scope_line("3001", JAN), scope_line("3001", FEB)],
+        "scope_aliases": [("GRP-NORTH", "NORTH")],
+        "account_map": [(JAN, "1", "A1"), (JAN, "2", "R1")],
+        "fx_rates": [
+            ("Actual", date(2023, 12, 1), "USD", 1, 1),
+            ("Actual", JAN, "USD", 2, 4),
+            ("Actual", FEB, "USD", 5, 10),
+        ],
+    }
+    numbers = count()
+    return lambda **tables: write_inputs(tmp_path / f"inputs{next(numbers)}", **lookups | tables)

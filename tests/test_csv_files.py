@@ -7,7 +7,6 @@ import re
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import unquote, unquote_plus
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,7 +86,8 @@ def test_any_text_is_read_back_in_any_dialect_and_column_order(spark, records, d
         writer.writerows([record[i] for i in order] for record in [("A", "B", "C"), *records])
         written.append(delivered(str(number), f"﻿{text.getvalue()}{line_end}".encode(encoding)))
     opened = delimited.open_files(input_frame(spark, "csv_files", written), ";")
-    assert bag(delimited.read_records(opened, {"a": "A", "b": "B", "c": "C", "absent": "D"})) == Counter(
+    read = delimited.read_records(opened, {"a": "A", "b": "B", "c": "C", "absent": "D"})
+    assert bag(read, "file_path a b c absent") == Counter(
         (file["file_path"], *(field or None for field in record), None) for file in written for record in records
     )
 
@@ -115,7 +115,7 @@ def test_unreadable_export_files_are_reported_and_give_no_rows(spark, tmp_path):
 def test_a_real_folder_of_exports_is_converted_file_by_file_and_left_untouched(spark, tmp_path):
     contents = {
         "exports/2024/03/GRP 100% a+é.csv": ",,Amount,\n,,,\n0301/P1/F15////,,500,\nbroken,,1,\n",
-        "exports/2024/03/GRP b.csv": ",,Amount,\n0301/P1/F15/3002///,,200,\n",
+        "exports/2024/03/GRP Ενοποιημένα στοιχεία Ιανουαρίου.csv": ",,Amount,\n0301/P1/F15/3002///,,200,\n",
         "exports/2024/03/LC/GRP c.csv": "RU,AC,T1,AU,FL,VL,D_LE,D_NU,D_SP,SC,D_PE\n007,P1,,,F15,-1.5,,,OLD,Plan,soon\n",
     }
     for path, text in contents.items():
@@ -132,17 +132,13 @@ def test_a_real_folder_of_exports_is_converted_file_by_file_and_left_untouched(s
         ]
     )
     assert bag(spark.read.parquet(f"{tmp_path}/out/rejected_export_lines"), "raw_value") == Counter([("broken",)])
+    assert bag(files.convert_export_folder(spark, f"{tmp_path}/out")) == bag(converted)
     assert {path: (tmp_path / path).read_text(encoding="utf-8") for path in contents} == contents
 
 
 def test_converting_the_converted_files_changes_no_figure(spark, sample_dir, tmp_path):
     once = bag(files.convert_export_folder(spark, sample_dir, f"{tmp_path}/once"))
-    output = [
-        delivered(unquote_plus(unquote(file.parent.name.removeprefix("source_file="))) + ".csv", file.read_bytes())
-        for file in (tmp_path / "once" / "converted_exports").rglob("*.csv")
-    ]
-    twice = bag(files.convert_export_folder(spark, write_inputs(tmp_path / "again", csv_files=output)))
-    assert twice == once != Counter()
+    assert bag(files.convert_export_folder(spark, f"{tmp_path}/once")) == once != Counter()
 
 
 @given(st.lists(st.tuples(_TEXT, st.text(max_size=6)), min_size=50, max_size=100))

@@ -56,10 +56,11 @@ def test_group_figures_are_rounded_half_to_even_after_the_bridge(spark):
     assert bag(figures, "scope amount_eur") == Counter([("SOUTH", Decimal("0.02")), ("CH", Decimal("0.03"))])
 
 
-def test_converted_figures_survive_being_turned_back_into_raw_lines(spark, awkward_dir):
-    figures = exports.normalize_exports(Close(spark, awkward_dir).export_lines, per_file=True)
-    again = exports.normalize_exports(exports.parse_export_lines(exports.as_raw_lines(figures)), per_file=True)
-    assert bag(again) == bag(figures)
+def test_converted_figures_join_the_close_as_they_stand(spark, small_group):
+    figure = {"basis": "EUR", "scope": "GRP", "period": JAN, "account": "R1", "flow": "F10", "amount": -3}
+    close = Close(spark, small_group(converted_lines=[figure], export_lines=[export_line("/R1/F99////", 200)]))
+    assert bag(close.normalize_exports, "partner amount") == Counter([(None, -3), ("S9999", -2)])
+    assert bag(close.monthly_group_figures, "partner amount_eur") == Counter([(None, -3), ("S9999", -2)])
 
 
 def test_every_export_line_is_accepted_rejected_or_blank(spark, awkward_dir):

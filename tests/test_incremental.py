@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import APR, FEB, JAN, MAR, bag, frame
+from tests.builders import APR, FEB, JAN, MAR, bag, export_line, frame, posting
 from tests.compare import assert_matches_sql
 from tieout.incremental.documents import DocumentTable, merge_journal_documents
 from tieout.incremental.late_postings import StoredDifferences, late_posting_restatement
@@ -37,13 +37,15 @@ def test_a_commit_replaces_the_named_partitions_and_adds_to_the_others(spark, tm
     assert [Path(folder).name for folder in reopened.obsolete_folders()] == [f"part={JAN}", f"part={FEB}"]
 
 
-def test_compacting_keeps_the_rows_and_gathers_them_in_one_write(spark, tmp_path):
+def test_many_small_commits_are_merged_and_the_record_stays_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Store, "writes_per_merge", 3)
+    monkeypatch.setattr("tieout.sources.store._REMEMBERED_BATCHES", 2)
+    for number, unit in enumerate("aabcdefghi"):
+        two_tables(spark, tmp_path).commit(str(number), first=Change(frame(spark, "unit period", [(unit, JAN)])))
     store = two_tables(spark, tmp_path)
-    for unit in "aab":
-        store.commit(first=Change(frame(spark, "unit period", [(unit, JAN)])))
-    store.compact("first")
-    assert bag(store.read("first"), "unit") == Counter(zip("aab"))
-    assert len({Path(file).parent for file in store.read("first").inputFiles()}) == 1
+    assert store.version == 10 and bag(store.read("first"), "unit") == Counter(zip("aabcdefghi"))
+    assert len({Path(file).parent for file in store.read("first").inputFiles()}) == 2
+    assert [store.has_applied(batch) for batch in "789"] == [False, True, True]
 
 
 def test_a_commit_that_fails_on_one_table_changes_neither(spark, tmp_path):
@@ -121,6 +123,18 @@ def test_closing_a_month_leaves_the_files_of_closed_months_alone(spark, awkward_
     assert_matches_sql(through_april, f"FROM ({statement('lite_ledger')}) WHERE period <= '{APR}'", awkward_dir)
 
 
+def test_closing_the_next_month_works_out_no_other_year(spark, small_group, tmp_path):
+    lines = [posting(10), posting(20, posting_date="2024-02-01")]
+    figures = [export_line("3001/A1/F15////", 100, period=FEB)]
+    close_next_month(spark, small_group(journal_lines=lines), f"{tmp_path}/out", month=JAN)
+    # Summing these lines would overflow, and so stop the job.
+    earlier_year = [posting("999999999999", posting_date="2023-05-01") for _ in range(101)]
+    closed = close_next_month(
+        spark, small_group(journal_lines=lines + earlier_year, export_lines=figures), f"{tmp_path}/out"
+    )
+    assert bag(closed.where("source = 'SAP'"), "period amount_eur") == Counter([(JAN, 5), (FEB, -3), (FEB, 4)])
+
+
 def test_a_skipped_month_is_closed_before_the_one_asked_for(spark, sample_dir, sample_close, tmp_path):
     close_next_month(spark, sample_dir, str(tmp_path), month=JAN, stages_dir=sample_close)
     closed = close_next_month(spark, sample_dir, str(tmp_path), month=APR, stages_dir=sample_close)
@@ -128,7 +142,7 @@ def test_a_skipped_month_is_closed_before_the_one_asked_for(spark, sample_dir, s
 
 
 def test_restated_differences_equal_the_unit_ledgers_and_stay_so(spark, sample_dir, sample_close, tmp_path):
-    late_posting_restatement(spark, sample_dir, str(tmp_path), stages_dir=sample_close, last_month=MAR)
+    late_posting_restatement(spark, sample_dir, str(tmp_path), stages_dir=sample_close, month=MAR)
     once = bag(late_posting_restatement(spark, sample_dir, str(tmp_path), stages_dir=sample_close))
     assert bag(late_posting_restatement(spark, sample_dir, str(tmp_path), stages_dir=sample_close)) == once
     restated = StoredDifferences(spark, str(tmp_path)).read()

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import FEB, JAN, MAR, bag, export_line, package_line, write_inputs
+from tests.builders import FEB, JAN, MAR, bag, export_line, package_line, posting, scope_line, write_inputs, write_table
 from tests.compare import assert_matches_sql
 from tieout.plans import handover, jobs, stages
-from tieout.plans.month_end import close_in_two_sittings, month_end_close
+from tieout.plans.close import Close
+from tieout.plans.month_end import close_as_of_month, month_end_close
 from tieout.rules import Rules
 from tieout.schemas import JOURNAL_HEADERS, PUBLISHED_TABLES
 from tieout.sources.sinks import Output
@@ -63,7 +64,8 @@ def test_a_stage_that_fails_halfway_is_run_again_and_earlier_ones_are_not(spark,
     journals = files_below(tmp_path / "mapped_journals")
     assert not (tmp_path / "revalued_ledger").exists()
 
-    resumed = close_in_two_sittings(spark, awkward_dir, str(tmp_path))
+    month_end_close(spark, awkward_dir, str(tmp_path), stop_after="unit_ledger")
+    resumed = month_end_close(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(resumed, statement("month_end_close"), awkward_dir)
     assert files_below(tmp_path / "mapped_journals") == journals
 
@@ -110,5 +112,80 @@ def test_packages_run_through_the_last_month_and_a_rerun_replaces_them(spark, tm
     assert "mapped_journals" not in os.listdir(out_dir)
 
     through_february = jobs.monthly_packages(spark, data_dir, out_dir, last_month=date(2024, 2, 29))
-    assert bag(through_february, "period amount_lc") == Counter([(JAN, 10)])
+    assert bag(through_february, "period amount_lc") == Counter([(JAN, 10), (FEB, -10)])
     assert bag(spark.read.parquet(f"{out_dir}/missing_packages")) == Counter([("packages", FEB)])
+
+
+def test_a_part_file_rewritten_at_the_same_length_starts_the_close_over(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", export_lines=None)
+    part = Path(data_dir, "export_lines.parquet", "part-0.parquet")
+
+    def normalized(hundredths):
+        write_table(part, "export_lines", [export_line("3001/A1/F15////", hundredths)])
+        summary = month_end_close(spark, data_dir, f"{tmp_path}/out", stop_after="normalize_exports")
+        return part.stat().st_size, summary.first().total
+
+    (first_size, first), (second_size, second) = normalized(100), normalized(200)
+    assert first_size == second_size and (first, second) == (1, 2)
+
+
+def test_a_stage_is_reused_only_for_the_same_inputs_rules_and_last_month(spark, small_group, tmp_path):
+    data_dir, stages_dir = small_group(package_lines=[package_line(10, JAN), package_line(30, FEB)]), f"{tmp_path}/out"
+    jobs.monthly_packages(spark, data_dir, stages_dir, last_month=JAN)
+
+    def is_reused(**options):
+        return Close(spark, data_dir, stages_dir=stages_dir, **options).is_published("monthly_packages")
+
+    rebuilt = Close(spark, data_dir, stages_dir=stages_dir).monthly_packages
+    assert bag(rebuilt, "period amount_lc") == Counter([(JAN, 10), (FEB, 20)])
+    assert not is_reused(last_month=JAN, rules=Rules(package_unit_prefix="4"))
+    write_table(Path(data_dir, "fx_rates.parquet"), "fx_rates", [])
+    assert is_reused(last_month=JAN)
+    write_table(Path(data_dir, "scope_lines.parquet"), "scope_lines", [])
+    assert not is_reused(last_month=JAN)
+
+
+def test_a_close_as_of_a_month_runs_to_that_month_and_sees_nothing_later(spark, small_group):
+    # February has no file and no posting. It still revalues January, and reverses January's package and export.
+    due = {
+        "journal_lines": [posting(100)],
+        "package_lines": [package_line(100, d_ac="A1")],
+        "export_lines": [export_line("3001/A2/F15////", 700)],
+        "account_map": [(JAN, "1", "A1")],
+        "scope_lines": [],
+        "extra_units": [("3001",)],
+        "company_currencies": [("3001", "USD")],
+    }
+    later = {
+        "journal_lines": [posting(7, posting_date="2024-03-01")],
+        "package_lines": [package_line(9, MAR, d_ac="A1")],
+        "export_lines": [export_line("3001/A2/F15////", 900, period=MAR)],
+        "account_map": [(date(2024, 6, 1), "1", "A9")],
+        "scope_lines": [scope_line("3001", MAR)],
+    }
+    lite = close_as_of_month(
+        spark, small_group(**{name: rows + later.get(name, []) for name, rows in due.items()}), last_month=FEB
+    )
+    assert bag(lite) == bag(Close(spark, small_group(**due), last_month=FEB).lite_ledger)
+    gaps = [("A1", JAN, -50), ("A1", FEB, 50), ("A2", JAN, 7), ("A2", FEB, -7)]
+    assert bag(lite, "account period source amount_eur") == Counter(
+        [("A1", JAN, "SAP", 50), ("A1", FEB, "SAP", -30), ("A1", FEB, "Differences", -20)]
+        + [(*key, "Differences Consol", gap) for *key, gap in gaps]
+    )
+
+
+def test_the_final_ledgers_come_back_from_csv_column_for_column(spark, awkward_dir, tmp_path):
+    read_back = handover.revalued_ledger_csv_handover(spark, awkward_dir, str(tmp_path), with_flow_ledger=True)
+    close = Close(spark, awkward_dir, stages_dir=str(tmp_path))
+    dashed = {"document_currency", "user_name", "order_no", "material", "cost_center", "asset_no", "flow_type"}
+    dashed |= {"customer_no", "item_no", "unit_name"}
+    for label, table, width in [("full", "revalued_ledger", 43), ("lite", "lite_ledger", 18)]:
+        names = PUBLISHED_TABLES[table].names
+        blanks = ["-" if name in dashed else None for name in names]
+        expected = Counter(
+            tuple(blank if value in ("", None) else value for value, blank in zip(row, blanks))
+            for row in bag(getattr(close, table), " ".join(names)).elements()
+        )
+        assert len(names) == width and bag(read_back.where(f"ledger = '{label}'"), " ".join(names)) == expected
+    assert ",FLOW_LC," in next(tmp_path.glob("flow_translated_ledger_csv/*/*.csv")).read_text(encoding="utf-8")
+    assert next(tmp_path.glob("profit_centers/*.csv")).read_text(encoding="utf-8").startswith("D_RU,Profit Center\n")

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from contextlib import contextmanager
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -9,16 +11,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import bag, delivered, frame, input_frame
+from tests.builders import bag, frame
 from tests.compare import assert_matches_sql
 from tieout.catalog import JOBS
 from tieout.operators import components
 from tieout.operators.lookup import BROADCAST_LIMIT_SETTING
-from tieout.operators.ranking import rank_within
+from tieout.operators.ranking import rank_within, total_before
 from tieout.plans.close import Close
 from tieout.reports.audit import monetary_unit_sample
 from tieout.runtime import shared_folder
-from tieout.sources.delimited import open_files, read_records
+from tieout.schemas import MAPPED_JOURNAL_COLUMNS
+from tieout.sources.sinks import Output
 from tieout.statements import statement
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -29,6 +32,25 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def scans(spark):
+    """Gives a list that, after the block, holds the columns of every file scan that ran in it."""
+    history, scanned = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    first = last_execution()
+    yield scanned
+    for execution in range(first, last_execution()):
+        if history.execution(execution).isDefined():
+            nodes = history.planGraph(execution).allNodes()
+            described = (nodes.apply(number).desc() for number in range(nodes.size()))
+            scanned += [columns for text in described for columns in re.findall(r"^FileScan \w+ \[(.*?)\]", text)]
+
+
 @pytest.mark.parametrize(
     "name", ["mapped_journals", "lite_ledger", "reversal_chains", "intercompany_document_matching"]
 )
@@ -91,13 +113,44 @@ def test_long_chains_hubs_and_cycles_are_joined_in_few_passes(spark, configure,
     assert 2 < len(checkpoints) <= 2 * 15
 
 
-def test_the_records_of_a_large_file_are_split_by_many_tasks(spark, configure):
+@pytest.mark.parametrize(
+    "name", ["scan_raw_export_files", "scan_package_files", "scan_journal_files", "convert_export_folder"]
+)
+def test_file_bytes_are_scanned_once(spark, sample_dir, name):
+    with scans(spark) as scanned:
+        JOBS[name](spark, sample_dir).count()
+    assert sum("file_bytes" in columns for columns in scanned) == 1
+
+
+def test_the_lite_ledger_parses_the_raw_journals_once(spark, awkward_dir):
+    with scans(spark) as scanned:
+        JOBS["lite_ledger"](spark, awkward_dir)
+    assert sum("amount_local" in columns for columns in scanned) == 1
+
+
+def test_a_unit_dimension_beyond_the_limit_is_folded_and_still_spares_the_lines_a_shuffle(spark, configure, sample_dir):
+    size = sum(Close(spark, sample_dir).scopes.column_bytes.values())
+    configure(NOTHING_FITS | {BROADCAST_LIMIT_SETTING: str(size // 4)})
+    close = Close(spark, sample_dir)
+    assert not close.scopes.fits_broadcast and not re.search(r"(?<!Broadcast)Exchange", plan_of(close.mapped_journals))
+    assert_matches_sql(close.mapped_journals.select(*MAPPED_JOURNAL_COLUMNS), statement("mapped_journals"), sample_dir)
+
+
+@pytest.mark.parametrize("limits", [{}, NOTHING_FITS], ids=["small lookups", "large lookups"])
+def test_files_per_month_do_not_grow_with_shuffle_partitions(spark, configure, awkward_dir, tmp_path, limits):
+    configure(MANY_TASKS | limits | {"spark.sql.shuffle.partitions": "16"})
+    close = Close(spark, awkward_dir)
+    kinds_of_row = {"mapped_journals": 1, "unit_ledger": 2, "revalued_ledger": 4, "flow_translated_ledger": 3}
+    for table, branches in kinds_of_row.items():
+        written = close.publish(table, Output(spark, str(tmp_path))).inputFiles()
+        assert max(Counter(Path(file).parent for file in written).values()) <= branches
+
+
+def test_running_totals_across_many_tasks_equal_those_of_one_window(spark, configure):
     configure(MANY_TASKS)
-    large = "A\n" + "".join(f'"{i}\n"\n' for i in range(500))
-    opened = open_files(input_frame(spark, "csv_files", [delivered("large", large), delivered("small", "A\nx")]), ",")
-    records = read_records(opened, {"a": "A"}, large_file_bytes=100).withColumn("task", F.spark_partition_id())
-    assert bag(records, "a") == Counter([("x",), *((f"{i}\n",) for i in range(500))])
-    assert max(bag(records, "task").values()) < 125
+    rows = spark.range(2000).selectExpr("id", "if(id % 3 = 0, 'a', NULL) AS unit", "id % 7 AS size")
+    expected = rows.withColumn("before", F.sum("size").over(Window.partitionBy("unit").orderBy("id")) - F.col("size"))
+    assert bag(total_before(rows, ["unit"], ["id"], "size", "before")) == bag(expected)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

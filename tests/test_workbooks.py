@@ -1,37 +1,19 @@
-"""Workbooks, from single cells to a close that starts from files. The damaged ones are made up for the tests."""
+"""Workbooks, from single cells to their incremental load. The damaged ones are made up for the tests."""
 
-import csv
-import io
 from collections import Counter
 from datetime import date
 
 import pytest
 
-from tests.builders import JAN, bag, delivered, input_frame, workbook, write_inputs
+from tests.builders import JAN, POSTING, bag, delivered, input_frame, journal_csv, journal_rows, workbook, write_inputs
 from tests.compare import assert_matches_sql
 from tieout.incremental.workbooks import WorkbookLoader, load_new_workbooks
 from tieout.plans import files
-from tieout.plans.close import Close
 from tieout.plans.loading import load_deliveries
-from tieout.schemas import REQUIRED_JOURNAL_HEADERS
 from tieout.sources.folders import Folder
-from tieout.sources.layouts import SCOPE_HEADERS
 from tieout.sources.workbooks import scan_lookup_sheets
 from tieout.statements import statement
 
-HEADERS = [None, "Notes", "Remarks", *reversed(REQUIRED_JOURNAL_HEADERS.values())]
-POSTING = {"Company Code": 3001, "G/L Account": "0010", "Amount in local currency": "1,200.00", "Posting Date": 45306}
-
-
-def journal_rows(*lines: dict) -> list[list]:
-    return [HEADERS, *([line.get(header) for header in HEADERS] for line in lines)]
-
-
-def journal_csv(*lines: dict) -> str:
-    text = io.StringIO()
-    csv.writer(text).writerows(journal_rows(*lines))
-    return text.getvalue()
-
 
 @pytest.mark.parametrize("shared", [True, False], ids=["shared strings", "inline strings"])
 def test_journal_cells_are_found_by_header_on_the_first_tab(spark, tmp_path, shared):
@@ -147,31 +129,3 @@ def test_each_workbook_is_loaded_once_even_if_a_run_stops(spark, tmp_path, monke
     store = WorkbookLoader(spark, out_dir).store
     assert bag(store.read("lines"), "file_path") == Counter({("journals/a.xlsx",): 2, ("journals/b.xlsx",): 2})
     assert bag(store.read("quarantine"), "file_bytes problem") == Counter([(b"garbage", "damaged")])
-
-
-def test_a_close_can_start_from_a_folder_of_real_files(spark, tmp_path):
-    lookups = {
-        "SAP": [["Map"], ["Conta", "Conta"], ["0010", "A1000000"]],
-        "FX": [["Scenario", "PERIOD", "CURRENCY", "FX_RATE_FINAL", "FX_RATE_AVG"], ["Actual", 45292, "USD", 2, 3]],
-        "Units": [[SCOPE_HEADERS["unit_code"]], [3002]],
-        "COMPANY": [["SIM_CO", "CURRENCY"], [3002, "GBP"]],
-    }
-    contents = {
-        "lookups/2024/01/All.xlsx": workbook(lookups),
-        "journals/2024/JE 01.xlsx": workbook({"Lines": journal_rows(POSTING)}),
-        "packages/2024/01/Package 01M.csv": b"D_RU;D_AC;D_FL;D_AU;P_AMOUNT\n3001;A1000000;F15;0LIA01;1300\n",
-        "scopes/2024/01/Scope 1M.csv": "Reporting unit (code),Scope,D_CU\n3001,N,USD\n".encode("utf-16"),
-        "exports/2024/01/GRP YTD.csv": b",,Amount,\n,,,\n3001/A1000000/F15//0LIA01//,,70000,\n",
-        "exports/2024/01/NORTH YTD.csv": (
-            b"RU,AC,T1,AU,FL,VL,D_LE,D_NU,D_SP,SC,D_PE\n3001,A1000000,S9999,0LIA01,F15,660,,,NORTH,Actual,2024-01-01\n"
-        ),
-    }
-    for path, content in contents.items():
-        (tmp_path / "files" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "files" / path).write_bytes(content)
-    counts = load_deliveries(spark, f"{tmp_path}/files", f"{tmp_path}/tables", scope_aliases={"N": "NORTH"})
-    assert all(n_rows == (2 if name == "export_lines" else 1) for name, n_rows in bag(counts))
-    assert bag(Close(spark, f"{tmp_path}/tables").lite_ledger, "source scope amount_eur") == Counter(
-        [("SAP", "NORTH", 600), ("Differences", "NORTH", 50)]
-        + [("Differences Consol", "NORTH", 10), ("Differences Consol", "CH", 40)]
-    )

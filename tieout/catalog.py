@@ -9,7 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tieout.controls import deliveries, exports, journals, ledger
-from tieout.incremental import documents, late_postings, next_month, rehearsals, scope_history, workbooks
+from tieout.incremental import documents, late_postings, next_month, reclose, scope_history, workbooks
 from tieout.learning import account_suggestions, anomalies, trends
 from tieout.plans import files, handover, jobs, loading, month_end, steps
 from tieout.reports import audit, consolidation, differences, explanations, financials, intercompany
@@ -40,7 +40,7 @@ JOBS_BY_AREA = {
     "files": _jobs_in(loading, files),
     "controls": _jobs_in(deliveries, journals, exports, ledger),
     "reports": _jobs_in(financials, consolidation, differences, explanations, intercompany, audit),
-    "incremental": _jobs_in(workbooks, documents, scope_history, next_month, late_postings, rehearsals),
+    "incremental": _jobs_in(workbooks, documents, scope_history, next_month, late_postings, reclose),
     "learning": _jobs_in(account_suggestions, trends, anomalies),
 }
 JOBS = {name: job for area in JOBS_BY_AREA.values() for name, job in area.items()}

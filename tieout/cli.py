@@ -16,6 +16,7 @@ from tieout.plans.stages import MissingDeliveryError
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.runtime import build_session
 from tieout.sources.sinks import Output
+from tieout.sources.workbooks import LookupSheets
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--rules", type=_rules, metavar="FILE", help="JSON file that overrides accounting rules")
 
     run.add_argument("--stages", dest="stages_dir", help="output folder of an earlier job, whose tables are reused")
-    run.add_argument("--last-month", type=_month, metavar="YYYY-MM", help="leave out all later months")
+    run.add_argument("--last-month", type=_month, metavar="YYYY-MM", help="close as of this month")
     run.add_argument("--show", type=int, default=20, metavar="N", help="print this many rows of the result")
     own = run.add_argument_group("options of single jobs")
     own.add_argument("--scenario", help="label for the group figures")
@@ -59,6 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--top", type=int, help="number of differences per scope and month")
     own.add_argument("--points", type=int, help="sample size per unit and year")
     own.add_argument("--scope-aliases", type=json.loads, metavar="JSON", help="short name of each scope code")
+    own.add_argument("--sheets", type=_sheets, metavar="JSON", help="sheet name of each lookup table that has another")
+    own.add_argument("--table-prefix", help="what precedes csv_files and workbook_files in a packed delivery")
+    own.add_argument("--with-flow-ledger", action="store_true", help="also hand over the ledger translated by flow")
 
     stream.add_argument("--landing", dest="landing_dir", required=True, help="folder in which Parquet files land")
     stream.add_argument("--once", action="store_true", help="work through the files that are there, then stop")
@@ -108,5 +112,9 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _sheets(text: str) -> LookupSheets:
+    return LookupSheets(**json.loads(text))
+
+
 def _rules(path: str) -> Rules:
     return Rules.from_json(Path(path).read_text(encoding="utf-8"))

@@ -19,7 +19,7 @@ from tieout.sources.sinks import Output
 def period_coverage(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Report which months each delivery covers, its latest month and the months it still lacks."""
     close = Close(spark, data_dir, **options)
-    return quality.period_coverage(close.inputs(quality.MONTHLY_DELIVERIES), close.rules, close.last_month)
+    return quality.period_coverage(close.delivered_files(quality.MONTHLY_DELIVERIES), close.rules, close.last_month)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

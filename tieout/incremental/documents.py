@@ -13,7 +13,7 @@ from tieout.operators.lookup import Lookup
 from tieout.operators.periods import checkpoint_with_cutoffs
 from tieout.plans.close import Close, CloseOptions
 from tieout.runtime import checkpoint
-from tieout.schemas import DOCUMENT_KEY, schema_of
+from tieout.schemas import DOCUMENT_KEY, LINE_IDENTITY, schema_of
 from tieout.sources.store import Change, Store, Table
 
 _LINES = schema_of(
@@ -54,7 +54,7 @@ class DocumentTable:
             .selectExpr(*DOCUMENT_KEY, "latest.received_at AS latest_at", "latest.file_path AS latest_file")
         )
         losing = self.store.partitions_of("lines", _mark_superseded(related, resent).where("superseded"))
-        new = incoming.join(related, "line_id", "left_anti")
+        new = incoming.join(related, list(LINE_IDENTITY), "left_anti")
         kept = _mark_superseded(self.store.read("lines", losing).unionByName(new), resent).where("NOT superseded")
         self.store.commit(batch, lines=Change(kept, replacing=losing))
 

@@ -12,10 +12,11 @@ from pyspark.sql.types import IntegerType, LongType
 from tieout.functions.amounts import or_zero
 from tieout.operators.frames import union_ledgers
 from tieout.operators.journals import is_late
+from tieout.operators.periods import through_month
 from tieout.operators.reconcile import package_differences
 from tieout.plans.close import Close, CloseOptions
 from tieout.runtime import checkpoint
-from tieout.schemas import LEDGER_KEY, MONEY, schema_of
+from tieout.schemas import LEDGER_KEY, LINE_IDENTITY, MONEY, schema_of
 from tieout.sources.store import Change, Store, Table
 
 _AUDIT_TRAIL = schema_of(
@@ -42,7 +43,7 @@ class StoredDifferences:
             spark,
             folder,
             differences=Table(schema_of(*LEDGER_KEY, "amount_lc"), "period"),
-            applied_lines=Table(schema_of("line_id")),
+            applied_lines=Table(schema_of(*LINE_IDENTITY)),
             audit_trail=Table(_AUDIT_TRAIL),
         )
 
@@ -62,7 +63,8 @@ class StoredDifferences:
     def restate(self, late_lines: DataFrame) -> None:
         """Take mapped lines off the differences of their keys. A line that was applied before is ignored."""
         applied = self.store.read("applied_lines")
-        new = checkpoint(late_lines.select("line_id", *LEDGER_KEY, "amount_lc").join(applied, "line_id", "left_anti"))
+        offered = late_lines.select(*LINE_IDENTITY, *LEDGER_KEY, "amount_lc")
+        new = checkpoint(offered.join(applied, list(LINE_IDENTITY), "left_anti"))
         periods = self.store.partitions_of("differences", new)
         if not periods:
             return
@@ -85,15 +87,21 @@ class StoredDifferences:
 
 
 def late_posting_restatement(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[CloseOptions]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    month: date | None = None,
+    **options: Unpack[CloseOptions],
 ) -> DataFrame:
     """Apply the journal lines that arrived after their month's close to the stored differences; return the changes.
 
     A month enters the store with the differences that its on-time lines leave, and only late lines change it after
-    that. Use ``last_month`` to keep months out that are still open.
+    that. Give the last closed ``month`` to keep those out that are still open.
     """
     close, stored = Close(spark, data_dir, **options), StoredDifferences(spark, out_dir)
-    packages, journals, scopes = close.build("package_movements", "classified_journals", "scopes")
+    *sides, scopes = close.build("package_movements", "scoped_journals", "scopes")
+    packages, journals = (through_month(side, month) for side in sides)
     stored.add_months(package_differences(packages, journals.where(~is_late(close.rules)), scopes, close.rules))
-    stored.restate(close.scoped_journals.where(is_late(close.rules)))
+    stored.restate(journals.where(is_late(close.rules)))
     return stored.audit_trail().drop("restatement_no")

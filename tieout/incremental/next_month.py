@@ -8,8 +8,9 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.paths import export_period
 from tieout.operators.ledger import lite_ledger
-from tieout.operators.periods import month_before
+from tieout.operators.periods import Cutoffs, month_before
 from tieout.plans.close import Close, CloseOptions
 from tieout.schemas import PUBLISHED_TABLES
 from tieout.sources.store import Change, Store, Table
@@ -26,18 +27,30 @@ class ClosedMonths:
         return self.store.read("lite_ledger")
 
     def close_month(self, close: Close, month: date | None = None) -> None:
-        """Add or replace one month, by default the latest with group figures, after any before it that are lacking."""
-        figures, _ = close.build("group_figures_with_currency", "translated_ledger")
-        month = month.replace(day=1) if month else figures.agg(F.max("period")).first()[0]
+        """Add or replace one month, by default the latest with group figures, after any before it that are lacking.
+
+        Unless there is catching up to do, only the month's own year is worked out.
+        """
+        month, year = (month.replace(day=1), close.of_years([month.year])) if month else _latest_month(close)
         if month is None:
             return
         period, closed = F.col("period"), list(map(date.fromisoformat, self.store.partitions("lite_ledger")))
         if month_before(month) not in closed:
             self.store.commit(lite_ledger=Change(close.lite_ledger.where((period < month) & ~period.isin(closed))))
-        rows = close.eur_rows(months=[month.month]).where(period == month)
+        rows = year.eur_rows(months=[month.month]).where(period == month)
         self.store.commit(lite_ledger=Change(lite_ledger(rows), replacing=[str(month)]))
 
 
+def _latest_month(close: Close) -> tuple[date | None, Close]:
+    """The last month with group figures, and the close of its year."""
+    raw = close.input("export_lines").select("file_path").distinct().select(export_period("file_path").alias("period"))
+    for number in reversed(Cutoffs.of(raw.union(close.converted_lines.select("period"))).by_year):
+        year = close.of_years([number])
+        if month := year.monthly_group_figures.agg(F.max("period")).first()[0]:
+            return month, year
+    return None, close
+
+
 def close_next_month(
     spark: SparkSession,
     data_dir: str,

@@ -11,13 +11,14 @@ from tieout.operators.manifest import unconverted
 from tieout.plans.files import journal_delivery
 from tieout.runtime import checkpoint
 from tieout.schemas import JOURNAL_HEADERS, schema_of
+from tieout.sources.delivery import Delivery, among
 from tieout.sources.store import Change, Store, Table
 from tieout.sources.workbooks import journal_fields, scan_journal_sheets
 
 _LINES = schema_of(
     "file_path", "row_no", *JOURNAL_HEADERS, row_no=IntegerType(), **dict.fromkeys(JOURNAL_HEADERS, StringType())
 )
-_HANDLED = schema_of("file_path", "first_run", "n_lines", "status", first_run=IntegerType())
+_HANDLED = schema_of("file_path", "modified_at", "run_no", "n_lines", "status", run_no=IntegerType())
 _QUARANTINE = schema_of("file_path", "modified_at", "file_bytes", "problem")
 
 
@@ -31,31 +32,39 @@ class WorkbookLoader:
         self.store = Store(spark, folder, lines=Table(_LINES), handled=Table(_HANDLED), quarantine=Table(_QUARANTINE))
 
     def handled(self) -> DataFrame:
-        """One row per workbook seen: the run that saw it, its number of lines, and ``loaded`` or ``rejected``."""
-        return self.store.read("handled")
+        """One row per workbook seen: the first run that saw it, its number of lines, and ``loaded`` or ``rejected``."""
+        attempts = self.store.read("handled").groupBy("file_path")
+        latest = (F.max_by(name, "run_no").alias(name) for name in ("n_lines", "status"))
+        return attempts.agg(F.min("run_no").alias("first_run"), *latest)
 
     def run(self, workbooks: DataFrame, csv_files: DataFrame) -> None:
-        """Load the workbooks that have no CSV file and were not handled before. No other workbook is decoded."""
-        names = unconverted(workbooks.select("file_path"), csv_files).join(self.handled(), "file_path", "left_anti")
-        pending = Lookup.of(names.withColumn("first_run", F.lit(self.store.version + 1)))
+        """Load the workbooks that have no CSV file and are new, or were rejected and have changed since.
+
+        They are chosen by path and time alone. No other workbook is decoded, and no older one is even read.
+        """
+        attempts = self.store.read("handled").selectExpr("file_path AS tried", "modified_at AS tried_at", "status")
+        settled = F.expr("file_path = tried AND (status = 'loaded' OR modified_at = tried_at)")
+        names = unconverted(workbooks.select("file_path", "modified_at"), csv_files)
+        pending = Lookup.of(names.join(attempts, settled, "left_anti"))
         if pending.rows.isEmpty():
             self.store.commit()
             return
-        new = pending.matching(workbooks, ["file_path"])
-        rows = checkpoint(scan_journal_sheets(new))
+        rows = checkpoint(scan_journal_sheets(among(pending)(workbooks)))
         outcomes = rows.groupBy("file_path").agg(
             F.count("row_no").alias("n_lines"), F.count("problem").alias("problems")
         )
         handled = pending.rows.join(outcomes, "file_path", "left").fillna(0)
+        outcome = {"run_no": F.lit(self.store.version + 1), "status": F.expr("if(problems > 0, 'rejected', 'loaded')")}
+        rejected = Lookup.of(rows.where("problem IS NOT NULL").select("file_path", "modified_at", "problem"))
         self.store.commit(
             lines=Change(journal_fields(rows)),
-            handled=Change(handled.withColumn("status", F.expr("if(problems > 0, 'rejected', 'loaded')"))),
-            quarantine=Change(new.join(rows.where("problem IS NOT NULL"), "file_path")),
+            handled=Change(handled.withColumns(outcome)),
+            quarantine=Change(rejected.attach(among(rejected)(workbooks), ["file_path"], "problem")),
         )
 
 
 def load_new_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the journal workbooks that have no output yet, and return the record of all that were ever handled."""
     loader = WorkbookLoader(spark, out_dir)
-    loader.run(*journal_delivery(spark, data_dir))
+    loader.run(*journal_delivery(Delivery(spark, data_dir)))
     return loader.handled()

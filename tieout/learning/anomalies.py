@@ -43,7 +43,7 @@ def learn_habits(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance"))
     )
     usual = seen.groupBy("unit", "trait").agg(F.expr("sum(n * ln(n)) / sum(n) AS usual"))
-    return seen.join(usual, ["unit", "trait"]).selectExpr(
+    return Lookup.of(usual).attach(seen, ["unit", "trait"], "usual").selectExpr(
         "unit", "trait", "value", "mean", "variance", "greatest(usual - ln(n), 0) AS surprise"
     )
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import to_period
 from tieout.operators.lookup import Lookup, agreed_rows
 
 
@@ -20,8 +23,13 @@ def map_versions(account_map: DataFrame) -> DataFrame:
     return agreed_rows(map_entries(account_map), ["map_period", "gl_account"])
 
 
-def current_account_map(account_map: DataFrame) -> DataFrame:
-    """The last version of each year, which applies to that whole year. Earlier versions never fill its gaps."""
+def current_account_map(account_map: DataFrame, last_month: date | None = None) -> DataFrame:
+    """The last version of each year, which applies to that whole year. Earlier versions never fill its gaps.
+
+    Versions issued after ``last_month`` are ignored, so a month that was signed off keeps its accounts.
+    """
+    if last_month is not None:
+        account_map = account_map.where(to_period("map_period") <= F.lit(last_month))
     # One row per calendar year.
     latest = account_map.groupBy(F.year("map_period").alias("fiscal_year")).agg(F.max("map_period").alias("map_period"))
     current = map_versions(account_map).join(F.broadcast(latest), "map_period")

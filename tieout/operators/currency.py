@@ -54,15 +54,15 @@ def rate_by_account() -> Column:
     return F.when(is_result(), F.col("average_rate")).otherwise(F.col("closing_rate"))
 
 
+def quoted_rate_by_flow() -> Column:
+    """The opening rate for opening balances, none for the currency effect, and else the average rate."""
+    is_opening, is_effect = (F.col("flow").eqNullSafe(flow) for flow in (chart.OPENING_FLOW, chart.CURRENCY_FLOW))
+    return F.when(is_opening, F.col("opening_rate")).when(~is_effect, F.col("average_rate"))
+
+
 def rate_by_flow() -> Column:
-    """The opening rate for opening balances, else the average. The currency effect has no local side: its rate is 0."""
-    flow = F.col("flow")
-    return (
-        F.when(flow == chart.OPENING_FLOW, F.col("opening_rate"))
-        .when(flow == chart.CURRENCY_FLOW, 0)
-        .otherwise(F.col("average_rate"))
-        .cast(RATE)
-    )
+    """The quoted rate of the row's flow. The currency effect has no local side: its rate is 0."""
+    return F.when(F.col("flow") == chart.CURRENCY_FLOW, 0).otherwise(quoted_rate_by_flow()).cast(RATE)
 
 
 def translate_by_account(rated: DataFrame) -> DataFrame:

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import chart
 from tieout.functions import paths
 from tieout.functions.amounts import parse_export_amount
-from tieout.functions.codes import is_result
 from tieout.operators.frames import compute_once, drop_immaterial, sum_by
 from tieout.operators.periods import Cutoffs, ytd_to_monthly
-from tieout.operators.reported import normalize_sign, third_party_legs, third_party_residual, to_ledger_convention
+from tieout.operators.reported import third_party_legs, third_party_residual, to_ledger_convention
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import EXPORT_KEY, MONEY
 
 FIGURE_KEY = ("scope", "period", *EXPORT_KEY)
 # The rows of all partners, their total and the third-party residual share this key.
 PARTNER_TOTAL_KEY = ("basis", *(name for name in FIGURE_KEY if name != "partner"))
-# A raw line holds amounts below this.
-_RAW_AMOUNT_LIMIT = 10**12
 
 
 def parse_export_lines(raw: DataFrame, path: Column | str = "file_path") -> DataFrame:
@@ -65,29 +64,6 @@ def normalize_exports(lines: DataFrame, rules: Rules = DEFAULT_RULES, *, per_fil
     return figures.select(*file, "basis", *FIGURE_KEY, F.lit(rules.scenario).alias("scenario"), "amount")
 
 
-def as_raw_lines(figures: DataFrame) -> DataFrame:
-    """Raw export lines that normalise to the given figures, so that files converted earlier can join a close.
-
-    Every figure adds to the all-partner total, and one that names a partner also stands for itself. A figure too
-    large for the raw format is spread over several lines.
-    """
-    named = F.col("partner") != chart.THIRD_PARTIES
-    partners = F.when(named, F.expr("array(NULL, partner)")).otherwise(F.expr("array(string(NULL))"))
-    excess = f"coalesce(int(abs(amount) DIV {_RAW_AMOUNT_LIMIT}), 0)"
-    halves = f"array_repeat(CAST(sign(amount) * {_RAW_AMOUNT_LIMIT // 2} AS bigint), 2 * {excess})"
-    reported = (
-        normalize_sign(figures, "amount")
-        .withColumn("flow", F.when(is_result(), chart.CLOSING_FLOW).otherwise(F.col("flow")))
-        .withColumn("partner", F.explode(partners))
-        .withColumn("amount", F.expr(f"explode(concat({halves}, array(amount % {_RAW_AMOUNT_LIMIT})))"))
-    )
-    return reported.select(
-        "file_path",
-        F.array_join(F.array(*EXPORT_KEY), "/", "").alias("line_key"),
-        F.expr("string(CAST(amount * 100 AS decimal(18,2))) AS amount_text"),
-    )
-
-
 def normalized_legs(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows with the same sum per key as ``normalize_exports``, made without a shuffle, for callers that sum anyway."""
     return third_party_legs(to_ledger_convention(lines, "amount", rules), "amount")
@@ -103,14 +79,16 @@ def consolidation_bridge(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return sum_by(_bridge_legs(figures, rules), FIGURE_KEY, amount=MONEY)
 
 
-def monthly_group_figures(ytd: DataFrame, rules: Rules = DEFAULT_RULES, cutoffs: Cutoffs | None = None) -> DataFrame:
+def monthly_group_figures(
+    ytd: DataFrame, rules: Rules = DEFAULT_RULES, cutoffs: Cutoffs | None = None, last_month: date | None = None
+) -> DataFrame:
     """Monthly EUR movements of the sub-groups and the bridge, from normalised year-to-date figures.
 
     Both the bridge and the monthly difference are sums, so one shuffle does them together. Rounding to cents comes
     last.
     """
     legs = _bridge_legs(reported_group_rows(ytd, rules), rules)
-    movements = ytd_to_monthly(legs, ["scope", *EXPORT_KEY], "amount", cutoffs)
+    movements = ytd_to_monthly(legs, ["scope", *EXPORT_KEY], "amount", cutoffs, last_month)
     return drop_immaterial(movements, "amount", scale=2).select(
         *FIGURE_KEY,
         F.col("amount").alias("amount_eur"),

@@ -51,6 +51,14 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def grouped_by_month(df: DataFrame) -> DataFrame:
+    """Bring each month's rows together, in as many tasks as they need.
+
+    After a shuffle every task holds a little of every month, and would write as many small files.
+    """
+    return df.hint("rebalance", "period")
+
+
 def conform_output(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; those that ``df`` lacks are null."""
     present = set(df.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout import chart
 from tieout.functions.codes import is_excluded_gl
-from tieout.operators.frames import drop_immaterial, sum_by, union_ledgers
+from tieout.operators.frames import drop_immaterial, grouped_by_month, sum_by, union_ledgers
 from tieout.operators.reconcile import dual_currency_differences
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import EUR, LITE_KEY, MONEY, PUBLISHED_TABLES
@@ -25,7 +25,8 @@ def unit_ledger(journals: DataFrame, differences: DataFrame, rules: Rules = DEFA
     """
     lines = _label(exclude_gl_accounts(journals, rules), source=chart.JOURNAL_SOURCE)
     gaps = _label(differences, source=chart.PACKAGE_GAP_SOURCE, gl_account=chart.NO_GL_ACCOUNT)
-    return union_ledgers(lines.select(*PUBLISHED_TABLES["unit_ledger"].names), gaps)
+    shown = [name for name in PUBLISHED_TABLES["unit_ledger"].names if name in lines.columns]
+    return union_ledgers(lines.select(*shown), gaps)
 
 
 def fill_defaults(ledger: DataFrame) -> DataFrame:
@@ -58,8 +59,8 @@ def revalued_ledger(
     translated: DataFrame, revaluations: DataFrame, consolidation_gaps: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The EUR ledger that adds up to the group figures, but for the immaterial rows that it drops."""
-    parts = (translated, revaluations, consolidation_gaps)
-    return fill_document_defaults(assemble_entries(*(material_rows(part, rules) for part in parts)))
+    sums = (grouped_by_month(material_rows(part, rules)) for part in (revaluations, consolidation_gaps))
+    return fill_document_defaults(assemble_entries(material_rows(translated, rules), *sums))
 
 
 def material_rows(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -83,7 +84,7 @@ def assemble_entries(translated: DataFrame, revaluations: DataFrame, consolidati
 
 def flow_translated_ledger(ledger: DataFrame, group_figures: DataFrame) -> DataFrame:
     """A ledger translated by flow, and the rows that take both of its amounts to the group figures."""
-    gaps = dual_currency_differences(group_figures, ledger)
+    gaps = grouped_by_month(dual_currency_differences(group_figures, ledger))
     return union_ledgers(ledger, _label(gaps, source=chart.CONSOLIDATION_GAP_SOURCE))
 
 
@@ -92,6 +93,21 @@ def lite_ledger(revalued: DataFrame) -> DataFrame:
     return sum_by(revalued, LITE_KEY, amount_lc=MONEY, amount_eur=EUR)
 
 
+def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per key of two lite ledgers whose row appeared, vanished or changed, with its amounts in both."""
+    amounts = F.struct("amount_lc", "amount_eur")
+    both = union_ledgers(before.select(*LITE_KEY, amounts.alias("old")), after.select(*LITE_KEY, amounts.alias("new")))
+    pairs = both.groupBy(*LITE_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return pairs.where("old IS DISTINCT FROM new").selectExpr(
+        *LITE_KEY,
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_type",
+        "old.amount_lc AS before_lc",
+        "new.amount_lc AS after_lc",
+        "old.amount_eur AS before_eur",
+        "new.amount_eur AS after_eur",
+    )
+
+
 def profit_center_list(ledger: DataFrame) -> DataFrame:
     """The profit centres that each unit uses in the revalued or lite ledger."""
     return ledger.select("unit", "profit_center").distinct()

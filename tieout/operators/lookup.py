@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,27 +42,39 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 class Lookup:
     """A table with one row per key, computed once and measured before any fact meets it.
 
-    Knowing the size up front spares the facts the shuffle that Spark would start while it waited to learn it. A
-    table within ``spark.tieout.lookup.maxBroadcastBytes`` is broadcast. A larger one is joined by shuffle on a salted
-    key, which splits a hot key and leaves adaptive execution free to split it further.
+    Knowing the size up front spares the facts the shuffle that Spark would start while it waited to learn it. If the
+    columns that a join needs are within ``spark.tieout.lookup.maxBroadcastBytes``, they are broadcast. Otherwise the
+    join is a shuffle on a salted key, which splits a hot key and leaves adaptive execution free to split it further.
     """
 
     rows: DataFrame
-    fits_broadcast: bool
+    column_bytes: Mapping[str, int]
+    limit: int
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        """Checkpoint ``table`` and measure it in the same pass."""
-        unbounded = [name for name, dtype in table.dtypes if dtype.startswith(_VARIABLE_WIDTH_TYPES)]
-        texts = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in unbounded]
-        row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(table.columns) + 1)}L", *texts])
-        rows, size = measured_checkpoint(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    def of(cls, table: DataFrame) -> Self:
+        """Checkpoint ``table`` and measure each of its columns in the same pass."""
+        sums = []
+        for name, dtype in table.dtypes:
+            content = f"coalesce(octet_length(string(`{name}`)), 0)" if dtype.startswith(_VARIABLE_WIDTH_TYPES) else "0"
+            sums.append(f"coalesce(sum({_BYTES_PER_FIELD}L + {content}), 0)")
+        rows, sizes = measured_checkpoint(table, F.expr(f"array({', '.join(sums)})"))
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        return cls(rows, size <= limit)
+        return cls(rows, dict(zip(table.columns, sizes)), limit)
+
+    def fits(self, columns: Iterable[str]) -> bool:
+        """Whether these columns may be broadcast. A row is reckoned at one more field than it has."""
+        return sum(self.column_bytes[name] for name in columns) + min(self.column_bytes.values()) <= self.limit
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the whole table may be broadcast."""
+        return self.fits(self.column_bytes)
 
     def reshape(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The same data filtered or regrouped. ``change`` must not add rows, as the result is not measured again."""
-        return Lookup(change(self.rows), self.fits_broadcast)
+        rows = change(self.rows)
+        return Lookup(rows, dict.fromkeys(rows.columns, 0), 0 if self.fits_broadcast else -1)
 
     def attach(
         self, facts: DataFrame, on: Sequence[str] | Mapping[str, Column | str], *columns: str, **renamed: str
@@ -78,7 +91,7 @@ class Lookup:
         table = self.rows.selectExpr(
             *(f"`{name}` AS `_key_{name}`" for name in on), *(f"`{old}` AS `_new_{new}`" for new, old in wanted.items())
         )
-        if self.fits_broadcast:
+        if self.fits({*on, *wanted.values()}):
             table = F.broadcast(table)
         else:
             # The salt is a function of the row, so a task that is run again sends each row to the same place.
@@ -93,3 +106,36 @@ class Lookup:
     def matching(self, facts: DataFrame, on: Sequence[str] | Mapping[str, Column | str]) -> DataFrame:
         """The facts whose key the lookup has."""
         return self.attach(facts, on, _match=next(iter(on))).where("_match IS NOT NULL").drop("_match")
+
+
+class MonthlyLookup(Lookup):
+    """A lookup by ``unit`` and ``period`` whose values seldom change from one month to the next.
+
+    Where its monthly rows are too large to broadcast, it is folded into one row per unit and year, holding each
+    version once with the months in which it applies. That is several times smaller, and often fits.
+    """
+
+    @property
+    def shuffles_facts(self) -> bool:
+        """Whether attaching all columns takes a shuffle."""
+        return not (self.fits_broadcast or self._yearly.fits_broadcast)
+
+    def attach(
+        self, facts: DataFrame, on: Sequence[str] | Mapping[str, Column | str], *columns: str, **renamed: str
+    ) -> DataFrame:
+        wanted = {name: name for name in columns} | renamed
+        if self.fits({*on, *wanted.values()}) or self.shuffles_facts:
+            return super().attach(facts, on, **wanted)
+        unit, period = (on[name] if isinstance(on, Mapping) else name for name in ("unit", "period"))
+        year = self._yearly.attach(facts, {"unit": unit, "year": F.year(period)}, _versions="versions", _picks="picks")
+        version = F.get("_versions", F.get("_picks", F.month(period) - 1).cast("int"))
+        return year.withColumns({new: version[old] for new, old in wanted.items()}).drop("_versions", "_picks")
+
+    @cached_property
+    def _yearly(self) -> Lookup:
+        values = F.struct(*(name for name in self.rows.columns if name not in ("unit", "period")))
+        by_month = F.map_from_entries(F.collect_list(F.struct(F.month("period"), values))).alias("by_month")
+        years = self.rows.groupBy("unit", F.year("period").alias("year")).agg(by_month)
+        picks = "transform(sequence(1, 12), m -> tinyint(array_position(versions, by_month[m]) - 1)) AS picks"
+        folded = years.withColumn("versions", F.array_distinct(F.map_values("by_month")))
+        return Lookup.of(folded.selectExpr("unit", "year", "versions", picks))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +50,10 @@ def clean_packages(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return drop_immaterial(sum_by(legs, ["period", *PACKAGE_KEY], amount_lc=MONEY), "amount_lc")
 
 
-def monthly_movements(packages: DataFrame) -> DataFrame:
+def monthly_movements(packages: DataFrame, last_month: date | None = None) -> DataFrame:
     """The monthly movements of clean packages, rounded to cents, without zeros."""
-    return drop_immaterial(ytd_to_monthly(packages, PACKAGE_KEY, "amount_lc"), "amount_lc", scale=2)
+    movements = ytd_to_monthly(packages, PACKAGE_KEY, "amount_lc", last_month=last_month)
+    return drop_immaterial(movements, "amount_lc", scale=2)
 
 
 def monthly_packages(movements: DataFrame, scopes: Lookup, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -24,6 +24,12 @@ class Cutoffs:
         """The latest ``period`` of each year in ``df``."""
         return cls(df.agg(_distinct_periods(F.col("period"))).first()[0])
 
+    def through(self, last_month: date | None) -> Cutoffs:
+        """The cut-offs of a close as of ``last_month``, which ends its year whichever months have data."""
+        if last_month is None:
+            return self
+        return Cutoffs([last_month, *(period for year, period in self.by_year.items() if year < last_month.year)])
+
     def apply(self, df: DataFrame) -> DataFrame:
         """Add each row's ``cutoff`` and leave out the rows after it, and those of years that have none."""
         cases = "".join(f"WHEN {year} THEN DATE '{period}' " for year, period in self.by_year.items())
@@ -47,6 +53,14 @@ def through_month(df: DataFrame, last_month: date | None) -> DataFrame:
     return df if last_month is None else df.where(F.col("period") <= F.lit(last_month))
 
 
+def ending_with(df: DataFrame, last_month: date | None) -> DataFrame:
+    """Like ``through_month``, with a row of nulls for ``last_month`` so that this month is there in any case."""
+    if last_month is None:
+        return df
+    due = df.sparkSession.range(1).select(F.lit(last_month).alias("period"))
+    return through_month(df, last_month).unionByName(due, allowMissingColumns=True)
+
+
 def within_year(*keys: str) -> WindowSpec:
     """The months of a key's year in order. Over monthly totals, a partition has at most twelve rows."""
     return Window.partitionBy(*keys, "fiscal_year").orderBy("period")
@@ -72,13 +86,16 @@ def fill_months(monthly: DataFrame, keys: Sequence[str], cutoffs: Cutoffs) -> Da
     )
 
 
-def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+def ytd_to_monthly(
+    ytd: DataFrame, keys: Sequence[str], amount: str, cutoffs: Cutoffs | None = None, last_month: date | None = None
+) -> DataFrame:
     """Turn year-to-date amounts into monthly movements: one row per key and period, up to each year's cut-off.
 
     Every amount counts in its own month and is taken out again in the next. Unlike ``lag``, that also reverses a key
     that vanishes, and it needs one partially aggregated shuffle and no sort. Rows may repeat a key.
 
     The cut-offs are the latest months in ``ytd``, unless it is only an extract and the true ones are given.
+    ``last_month`` is the cut-off of its own year in either case.
     """
     legs = ytd.selectExpr(*keys, "period", amount, "explode(if(month(period) = 12, array(0), array(0, 1))) AS ahead")
     months = legs.groupBy(*keys, F.add_months("period", "ahead").alias("period")).agg(
@@ -86,7 +103,7 @@ def ytd_to_monthly(ytd: DataFrame, keys: Sequence[str], amount: str, cutoffs: Cu
     )
     if cutoffs is None:
         months, cutoffs = checkpoint_with_cutoffs(months, F.expr("if(ahead = 0, period, NULL)"))
-    return cutoffs.apply(months).select(*keys, "period", amount)
+    return cutoffs.through(last_month).apply(months).select(*keys, "period", amount)
 
 
 def _distinct_periods(period: Column) -> Column:

@@ -16,7 +16,7 @@ from tieout.operators.accounts import map_entries
 from tieout.operators.currency import rate_quotes
 from tieout.operators.frames import compute_once, union_ledgers
 from tieout.operators.lookup import repeated_keys
-from tieout.operators.periods import through_month
+from tieout.operators.periods import ending_with
 from tieout.operators.scopes import listed_units
 from tieout.rules import DEFAULT_RULES, Rules
 
@@ -61,12 +61,8 @@ def period_coverage(
     """
     required = [delivery for name in tables for delivery in _required_deliveries(name, rules)]
     found = union_ledgers(*(_delivered_months(name, table) for name, table in tables.items()))
-    if last_month is not None:
-        due = found.sparkSession.range(1).select(F.lit(last_month).alias("period"))
-        found = union_ledgers(through_month(found, last_month), due)
-    months = found.where("period IS NOT NULL").selectExpr(
-        "delivery", "year(period) AS fiscal_year", "month(period) AS month"
-    )
+    dated = ending_with(found, last_month).where("period IS NOT NULL")
+    months = dated.selectExpr("delivery", "year(period) AS fiscal_year", "month(period) AS month")
     # One row per calendar year.
     years = months.groupBy("fiscal_year").agg(F.max("month").alias("cutoff_month"))
     expected = years.select("fiscal_year", F.explode(F.lit(required)).alias("delivery"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, total
-from tieout.operators.currency import attach_rates, rate_by_account
+from tieout.operators.currency import attach_rates, quoted_rate_by_flow, rate_by_account
 from tieout.operators.ledger import fill_document_defaults
 from tieout.operators.lookup import Lookup
 from tieout.operators.periods import Cutoffs, repeat_until
@@ -24,6 +24,7 @@ from tieout.schemas import EUR, EUR_TOTAL, MONEY_TOTAL, PACKAGE_KEY
 
 ALL_MONTHS = range(1, 13)
 
+_RATES = ("closing_rate", "average_rate", "opening_rate")
 _POSITION = (*PACKAGE_KEY, "scope", "currency")
 _DOCUMENT_POSITION = ("source", *_POSITION, "gl_account", "document_number", "line_text")
 # A EUR amount is carried as two longs: its whole hundreds, and the rest in millionths.
@@ -49,12 +50,15 @@ def material_revaluations(
     return _as_rows(changes.groupBy(*keys, "fiscal_year").agg(*sums), keys, months, where="rest_now IS NOT NULL")
 
 
-def booked_amounts(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: Sequence[int] = ALL_MONTHS) -> DataFrame:
+def booked_amounts(
+    ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: Sequence[int] = ALL_MONTHS, *, by_flow: bool = False
+) -> DataFrame:
     """What the ledger books in EUR per key, origin month and month: first the originals, then their revaluations.
 
-    Documents play no part, so the lines combine before the shuffle.
+    Documents play no part, so the lines combine before the shuffle. With ``by_flow``, it is what the ledger would
+    book if each row's flow, not its account, chose the rate.
     """
-    changes = _changes(_with_rate_curves(ledger, rates, cutoffs), _POSITION, months, from_month="first_month")
+    changes = _changes(_with_rate_curves(ledger, rates, cutoffs, by_flow), _POSITION, months, from_month="first_month")
     return _nonzero_rows(changes, _POSITION, months)
 
 
@@ -83,12 +87,12 @@ def _document_changes(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months
     return _changes(fill_document_defaults(exposed), _DOCUMENT_POSITION, months, from_month="first_month + 1")
 
 
-def _with_rate_curves(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs) -> DataFrame:
+def _with_rate_curves(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, by_flow: bool = False) -> DataFrame:
     """Add the months in which a row is on the books, its twelve rates as ``curve``, and its amount as ``units``."""
     on = {"currency": "currency", "fiscal_year": F.year("period")}
     curves = rates.reshape(_yearly_curves)
-    rated = curves.attach(cutoffs.apply(ledger), on, "closing_rate", "average_rate", "first_move")
-    return rated.withColumn("curve", rate_by_account()).selectExpr(
+    rated = curves.attach(cutoffs.apply(ledger), on, *_RATES, "first_move")
+    return rated.withColumn("curve", quoted_rate_by_flow() if by_flow else rate_by_account()).selectExpr(
         "*", "month(period) AS first_month", "month(cutoff) AS last_month", "bigint(amount_lc * 10000) AS units"
     )
 
@@ -96,14 +100,14 @@ def _with_rate_curves(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs) -> Dat
 def _yearly_curves(rates: DataFrame) -> DataFrame:
     """Each currency's year as arrays of twelve rates in millionths, and the first month in which a rate moves."""
     years = rates.groupBy("currency", F.year("period").alias("fiscal_year")).agg(
-        F.expr("map_from_entries(collect_list((month(period), (closing_rate, average_rate)))) AS by_month")
+        F.expr(f"map_from_entries(collect_list((month(period), ({', '.join(_RATES)})))) AS by_month")
     )
     return years.selectExpr(
         "currency",
         "fiscal_year",
         *(
             f"transform(sequence(1, 12), m -> nullif(bigint(by_month[m].{rate} * 1000000), 0)) AS {rate}"
-            for rate in ("closing_rate", "average_rate")
+            for rate in _RATES
         ),
         "array_min(filter(sequence(2, 12), m -> by_month[m] IS DISTINCT FROM by_month[1])) AS first_move",
     )

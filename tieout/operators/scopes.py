@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tieout import chart
 from tieout.functions.paths import scope_period
 from tieout.operators.frames import compute_once
 from tieout.operators.lookup import Lookup, agreed_rows
+from tieout.operators.periods import ending_with, through_month
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import UNIT_ATTRIBUTES
 
@@ -49,10 +52,14 @@ def complete_scopes(
     company_currencies: DataFrame,
     scope_aliases: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    last_month: date | None = None,
 ) -> DataFrame:
-    """One row per unit and month: from the scope files where they agree, else from the fallback units."""
-    listed = agreed_rows(listed_units(scope_lines), ["unit", "period"])
-    periods = scope_lines.select(scope_period("file_path").alias("period"))
+    """One row per unit and month: from the scope files where they agree, else from the fallback units.
+
+    Fallback units run to each year's last scope file, or to ``last_month`` in its year.
+    """
+    listed = agreed_rows(through_month(listed_units(scope_lines), last_month), ["unit", "period"])
+    periods = ending_with(scope_lines.select(scope_period("file_path").alias("period")), last_month)
     fallback = (
         expand_over_periods(extra_units_with_currency(extra_units, company_currencies), periods)
         .join(listed, ["unit", "period"], "left_anti")

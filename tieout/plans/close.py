@@ -9,8 +9,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -20,14 +22,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout import chart
+from tieout.functions.codes import matches_code
 from tieout.operators import accounts, currency, exports, journals, ledger, packages, reconcile, revaluation, scopes
-from tieout.operators.lookup import Lookup
+from tieout.operators.frames import grouped_by_month, union_ledgers
+from tieout.operators.lookup import Lookup, MonthlyLookup
 from tieout.operators.periods import Cutoffs, checkpoint_with_cutoffs, through_month
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.runtime import checkpoint, together
-from tieout.schemas import LEDGER_KEY, UNIT_LEDGER_COLUMNS
+from tieout.schemas import LEDGER_KEY, POSTING_ATTRIBUTES
 from tieout.sources.sinks import Output
-from tieout.sources.tables import read_input, read_inputs
+from tieout.sources.tables import input_signatures, read_input
+
+log = logging.getLogger(__name__)
+
+_EXPORT_INPUTS = ("export_lines", "converted_lines")
+_UNIT_INPUTS = ("scope_lines", "extra_units", "company_currencies", "scope_aliases")
+_JOURNAL_INPUTS = ("journal_lines", "account_map", *_UNIT_INPUTS)
+_ALL_INPUTS = (*_EXPORT_INPUTS, *_JOURNAL_INPUTS, "package_lines", "fx_rates")
+# The tables that follow from only some of the inputs.
+_INPUTS_OF = {
+    "normalize_exports": _EXPORT_INPUTS,
+    "monthly_group_figures": _EXPORT_INPUTS,
+    "monthly_packages": ("package_lines", *_UNIT_INPUTS),
+    "mapped_journals": _JOURNAL_INPUTS,
+    "unit_ledger": ("package_lines", *_JOURNAL_INPUTS),
+}
 
 # Results that are cheaper forms of a table. Where that table is published, it serves in their place.
 _SERVED_BY = {
@@ -35,6 +54,8 @@ _SERVED_BY = {
     "package_movements": "monthly_packages",
     "classified_journals": "mapped_journals",
     "scoped_journals": "mapped_journals",
+    "postings": "mapped_journals",
+    "posted_ledger": "unit_ledger",
 }
 
 
@@ -68,38 +89,62 @@ class Close:
     Lookups and monthly sums are small beside the lines and feed many branches, so asking for them runs Spark jobs
     and checkpoints the result. Lines stay lazy: each branch scans just the columns it uses.
 
-    With ``last_month``, all three views stop at that month. With ``stages_dir``, the output folder of an earlier
-    job, the tables found there are read instead of being worked out again.
+    With ``last_month``, it is the close as of that month: nothing dated later plays a part, account maps included,
+    and that month ends its year even if it lacks a file. With ``stages_dir``, the output folder of an earlier job,
+    the tables found there are read instead of being worked out again, provided that they were made from the same
+    input files, rules and last month. In place of a folder, ``source`` may give the input tables by name.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        source: str | Mapping[str, DataFrame],
         *,
         rules: Rules = DEFAULT_RULES,
         last_month: date | None = None,
         stages_dir: str | None = None,
     ) -> None:
         self.spark = spark
-        self.data_dir = data_dir
         self.rules = rules
-        self.last_month = last_month
+        self.last_month = last_month and last_month.replace(day=1)
+        self._source = source
+        self._years: Collection[int] | None = None
         self._published: dict[str, DataFrame] = {}
         self._built: dict[str, object] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
         if stages_dir:
             earlier = Output(spark, stages_dir)
             for name in earlier.complete_tables():
-                self.adopt(name, earlier)
+                if not self.adopt(name, earlier):
+                    log.warning("Not using %s: it was made from other inputs, rules or months", earlier.path(name))
+
+    def of_years(self, years: Collection[int]) -> Close:
+        """The part of this close that lies in some years. Years never mix, so the others need not be worked out."""
+        part = Close(self.spark, self._source, rules=self.rules, last_month=self.last_month)
+        part._years = sorted(years)
+        part._published = {name: part._due(table) for name, table in self._published.items()}
+        lookups = ("scopes", "account_map", "rates")
+        part._built = dict(zip(lookups, self.build(*lookups)))
+        return part
 
     def input(self, name: str) -> DataFrame:
         """An input table."""
-        return read_input(self.spark, self.data_dir, name)
+        table = read_input(self.spark, self._source, name) if isinstance(self._source, str) else self._source[name]
+        if self._years is not None and name in ("export_lines", "package_lines"):
+            # Their paths date these lines, so the scan itself can skip other years.
+            return table.where(matches_code("file_path", prefixes=[f"{year:04d}/" for year in self._years]))
+        return table
 
     def inputs(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several input tables by name."""
-        return read_inputs(self.spark, self.data_dir, names)
+        return {name: self.input(name) for name in names}
+
+    def delivered_files(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The ``file_path`` of each line of some input tables. The exports include those that came converted."""
+        paths = {name: self.input(name).select("file_path") for name in names}
+        if "export_lines" in paths:
+            paths["export_lines"] = paths["export_lines"].union(self.input("converted_lines").select("file_path"))
+        return paths
 
     def build(self, *names: str) -> list:
         """The named results, built side by side."""
@@ -108,12 +153,39 @@ class Close:
     def publish(self, name: str, out: Output) -> DataFrame:
         """Work a table out and write it. Whatever is built afterwards reads the written table."""
         self._published.pop(name, None)
-        self._published[name] = out.publish(name, getattr(self, name))
+        # The inputs are listed before they are read, so one that changes meanwhile makes the table count as stale.
+        is_traceable = self._input_listing is not None
+        self._published[name], provenance = together(
+            self.spark,
+            lambda: out.publish(name, getattr(self, name), shuffled=self._shuffles_lines(name)),
+            lambda: self.provenance(name),
+        )
+        if is_traceable:
+            out.record_provenance(name, provenance)
         return self._published[name]
 
-    def adopt(self, name: str, out: Output) -> None:
-        """Take a table from the folder to which an earlier job published it."""
-        self._published[name] = self._due(out.read(name))
+    def adopt(self, name: str, out: Output) -> bool:
+        """Take a table from an earlier job's folder if it is what this close would make, and say whether it is."""
+        found = out.provenance(name)
+        if is_current := found is not None and found == self.provenance(name):
+            self._published[name] = out.read(name)
+        return is_current
+
+    def provenance(self, name: str) -> str | None:
+        """A digest of the input files, rules and last month that a result follows from; None if files do not tell."""
+        if self._input_listing is None:
+            return None
+        inputs = [self._input_signatures[table] for table in _INPUTS_OF.get(name, _ALL_INPUTS)]
+        return hashlib.sha256(repr((inputs, self.rules, self.last_month)).encode()).hexdigest()
+
+    @_result
+    def _input_listing(self) -> DataFrame | None:
+        is_whole_folder = isinstance(self._source, str) and self._years is None
+        return input_signatures(self.spark, self._source, _ALL_INPUTS) if is_whole_folder else None
+
+    @_result
+    def _input_signatures(self) -> dict[str, int | None]:
+        return self._input_listing.collect()[0].asDict()
 
     def is_published(self, name: str) -> bool:
         """Whether a table is read from files rather than worked out."""
@@ -122,15 +194,15 @@ class Close:
     # Lookups
 
     @_result
-    def scopes(self) -> Lookup:
+    def scopes(self) -> MonthlyLookup:
         """Each unit's attributes by month."""
-        tables = self.inputs(["scope_lines", "extra_units", "company_currencies", "scope_aliases"])
-        return Lookup.of(scopes.complete_scopes(**tables, rules=self.rules))
+        tables = self.inputs(_UNIT_INPUTS)
+        return MonthlyLookup.of(scopes.complete_scopes(**tables, rules=self.rules, last_month=self.last_month))
 
     @_result
     def account_map(self) -> Lookup:
         """The group account of each G/L account by year."""
-        return Lookup.of(accounts.current_account_map(self.input("account_map")))
+        return Lookup.of(accounts.current_account_map(self.input("account_map"), self.last_month))
 
     @_result
     def rates(self) -> Lookup:
@@ -144,20 +216,26 @@ class Close:
         """The readable export lines, typed, with flows and signs as reported."""
         return self._due(exports.parse_export_lines(self.input("export_lines")))
 
+    @_result
+    def converted_lines(self) -> DataFrame:
+        """The figures of exports that were delivered in converted form, which are never normalised again."""
+        return self._due(self.input("converted_lines"))
+
     @_result
     def normalize_exports(self) -> DataFrame:
         """Signed year-to-date figures with third parties recomputed."""
-        return exports.normalize_exports(self.export_lines, self.rules)
+        figures = exports.normalize_exports(self.export_lines, self.rules)
+        return figures.unionByName(self.converted_lines.drop("file_path"))
 
     @_result
     def export_amounts(self) -> DataFrame:
         """Rows that sum to the normalised exports per key."""
-        return exports.normalized_legs(self.export_lines, self.rules)
+        return exports.normalized_legs(self.export_lines, self.rules).unionByName(self.converted_lines.drop("scenario"))
 
     @_result
     def monthly_group_figures(self) -> DataFrame:
         """Monthly EUR movements of the sub-groups and the bridge."""
-        return exports.monthly_group_figures(self.export_amounts, self.rules)
+        return exports.monthly_group_figures(self.export_amounts, self.rules, last_month=self.last_month)
 
     @_result
     def group_figures_with_currency(self) -> DataFrame:
@@ -179,7 +257,7 @@ class Close:
     @_result
     def package_movements(self) -> DataFrame:
         """The monthly packages without their scope."""
-        return packages.monthly_movements(self.clean_packages)
+        return packages.monthly_movements(self.clean_packages, self.last_month)
 
     @_result
     def monthly_packages(self) -> DataFrame:
@@ -209,8 +287,16 @@ class Close:
         return scopes.attach_partner_method(self.scoped_journals, self.scopes)
 
     @_result
-    def journal_totals(self) -> DataFrame:
-        """The journals summed to the keys of the packages."""
+    def postings(self) -> DataFrame:
+        """The mapped journals without their document detail, parsed once for results that read them several times."""
+        columns = ("line_id", *LEDGER_KEY, "amount_lc", "currency", *POSTING_ATTRIBUTES)
+        return checkpoint(self.scoped_journals.select(*columns))
+
+    @_result
+    def journal_amounts(self) -> DataFrame:
+        """Rows that sum to the journals per key of the packages."""
+        if "postings" in self._built:
+            return self.postings
         return checkpoint(reconcile.journal_totals(self.classified_journals))
 
     # Ledgers
@@ -220,8 +306,8 @@ class Close:
         if self.is_published("unit_ledger"):
             gaps = self.unit_ledger.where(F.col("source") == chart.PACKAGE_GAP_SOURCE)
             return gaps.select(*LEDGER_KEY, "amount_lc", "currency"), Cutoffs.of(gaps)
-        sides = self.build("package_movements", "journal_totals", "scopes")
-        return checkpoint_with_cutoffs(reconcile.package_differences(*sides, self.rules))
+        sides = self.build("package_movements", "journal_amounts", "scopes")
+        return checkpoint_with_cutoffs(grouped_by_month(reconcile.package_differences(*sides, self.rules)))
 
     @property
     def package_differences(self) -> DataFrame:
@@ -231,13 +317,19 @@ class Close:
     @property
     def ledger_cutoffs(self) -> Cutoffs:
         """The unit ledger's last months. Every key has a difference row, so those rows tell them."""
-        return self._differences_and_cutoffs[1]
+        return self._differences_and_cutoffs[1].through(self.last_month)
 
     @_result
     def unit_ledger(self) -> DataFrame:
         """Journal lines and package differences, in local currency."""
         return ledger.unit_ledger(*self.build("scoped_journals", "package_differences"), self.rules)
 
+    @_result
+    def posted_ledger(self) -> DataFrame:
+        """The unit ledger without its document detail, and cheap to read again."""
+        postings, _ = self.build("postings", "package_movements")
+        return ledger.unit_ledger(postings, self.package_differences, self.rules)
+
     @_result
     def rated_ledger(self) -> DataFrame:
         """The unit ledger with the three rates of each row's month."""
@@ -251,13 +343,14 @@ class Close:
     @_result
     def revaluations(self) -> DataFrame:
         """The later changes in the unit ledger's EUR value, by document."""
-        return revaluation.fx_revaluation(*self.build("unit_ledger", "rates", "ledger_cutoffs"))
+        return revaluation.fx_revaluation(*self.build("posted_ledger", "rates"), self.ledger_cutoffs)
 
     @_result
     def consolidation_differences(self) -> DataFrame:
         """What the group figures hold beyond the translated and revalued unit ledger."""
-        figures, *rated = self.build("group_figures_with_currency", "unit_ledger", "rates", "ledger_cutoffs")
-        return reconcile.consolidation_differences(figures, revaluation.booked_amounts(*rated), self.ledger_cutoffs)
+        figures, posted, rates = self.build("group_figures_with_currency", "posted_ledger", "rates")
+        booked = revaluation.booked_amounts(posted, rates, self.ledger_cutoffs)
+        return reconcile.consolidation_differences(figures, booked, self.ledger_cutoffs)
 
     @_result
     def revalued_ledger(self) -> DataFrame:
@@ -288,11 +381,8 @@ class Close:
             if self.is_published(table):
                 return self._published[table].where(wanted & in_months)
 
-        figures, posted, rates = self.build("group_figures_with_currency", "unit_ledger", "rates")
+        figures, posted, rates = self.build("group_figures_with_currency", "posted_ledger", "rates")
         posted, cutoffs = posted.where(wanted), self.ledger_cutoffs
-        if not (self.scopes.fits_broadcast or self.is_published("unit_ledger")):
-            # The lines meet the unit dimension in a shuffle, which the three branches below should not each repeat.
-            posted = checkpoint(posted.select(*UNIT_LEDGER_COLUMNS, "currency"))
         translated = currency.translate_by_account(currency.attach_rates(posted.where(in_months), rates))
         booked = revaluation.booked_amounts(posted, rates, cutoffs, months)
         gaps = reconcile.consolidation_differences(figures.where(wanted & in_months), booked, cutoffs)
@@ -302,5 +392,12 @@ class Close:
             ledger.material_rows(gaps, self.rules),
         )
 
+    def _shuffles_lines(self, table: str) -> bool:
+        """Whether journal lines meet a lookup that is too large to broadcast on their way into a table."""
+        if table in ("mapped_journals", "unit_ledger"):
+            return not self.is_published("mapped_journals") and self.scopes.shuffles_facts
+        return table in ("revalued_ledger", "flow_translated_ledger") and not self.rates.fits_broadcast
+
     def _due(self, df: DataFrame) -> DataFrame:
-        return through_month(df, self.last_month)
+        rows = through_month(df, self.last_month)
+        return rows if self._years is None else rows.where(F.year("period").isin(self._years))

@@ -7,63 +7,69 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.paths import below, folder_period, without_extension
+from tieout.functions.paths import below, folder_period
 from tieout.operators import exports, journals, manifest
 from tieout.operators.frames import union_ledgers
+from tieout.operators.lookup import Lookup
 from tieout.plans.close import Close, CloseOptions
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.runtime import checkpoint, together
 from tieout.schemas import JOURNAL_HEADERS, LEDGER_KEY
 from tieout.sources import layouts, workbooks
 from tieout.sources.delimited import file_problems
+from tieout.sources.delivery import CONVERTED_PATHS, CONVERTED_TREE, Delivery
 from tieout.sources.sinks import Output
-from tieout.sources.tables import read_delivery
 
 
 def scan_raw_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the raw export files, whose encoding and delimiter differ, skipping those that were converted already."""
-    opened = layouts.open_export_files(read_delivery(spark, data_dir, "csv_files", "exports"))
-    Output(spark, out_dir).report("skipped_export_files", file_problems(opened))
-    return layouts.raw_export_lines(opened)
+    records = layouts.read_export_files(Delivery(spark, data_dir).text_files("exports"))
+    Output(spark, out_dir).report("skipped_export_files", file_problems(records))
+    return layouts.raw_export_lines(records).drop("modified_at")
 
 
 def scan_package_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the package files of each month folder, and report those that are misfiled or unreadable."""
-    opened = layouts.open_package_files(read_delivery(spark, data_dir, "csv_files", "packages"))
-    Output(spark, out_dir).report("skipped_package_files", file_problems(opened))
-    return layouts.package_lines(opened)
+    records = layouts.read_package_files(Delivery(spark, data_dir).text_files("packages"))
+    return _lines_after_report(records, Output(spark, out_dir), "skipped_package_files")
 
 
-def scan_scope_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_scope_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the monthly scope files in either encoding, taking the month from the path."""
-    return layouts.scope_lines(layouts.open_scope_files(read_delivery(spark, data_dir, "csv_files", "scopes")))
+    records = layouts.read_scope_files(Delivery(spark, data_dir).text_files("scopes"))
+    return _lines_after_report(records, Output(spark, out_dir), "skipped_scope_files")
 
 
 def scan_journal_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the journal CSV files, whose columns drift in order and presence, into one schema."""
-    opened = layouts.open_journal_files(read_delivery(spark, data_dir, "csv_files", "journals"))
-    Output(spark, out_dir).report("skipped_journal_files", file_problems(opened))
-    return layouts.journal_lines(opened)
+    records = layouts.read_journal_files(Delivery(spark, data_dir).text_files("journals"))
+    return _lines_after_report(records, Output(spark, out_dir), "skipped_journal_files")
 
 
 def scan_journal_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the journal workbooks into one table, and report those that are damaged or lack a required column."""
-    books, _ = journal_delivery(spark, data_dir)
+    books, _ = journal_delivery(Delivery(spark, data_dir))
     rows = checkpoint(workbooks.scan_journal_sheets(books))
     Output(spark, out_dir).report("skipped_journal_workbooks", file_problems(rows))
-    return workbooks.journal_fields(rows)
+    return workbooks.journal_fields(rows).drop("modified_at")
 
 
-def scan_lookup_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_lookup_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sheets: workbooks.LookupSheets = workbooks.USUAL_SHEETS,
+) -> DataFrame:
     """Read the lookup workbooks cell by cell: account map, rates, extra units and company currencies."""
-    rows = checkpoint(workbooks.scan_lookup_sheets(read_delivery(spark, data_dir, "workbook_files", "lookups")))
+    rows = checkpoint(workbooks.scan_lookup_sheets(Delivery(spark, data_dir).workbooks("lookups"), sheets))
     Output(spark, out_dir).report("skipped_lookup_workbooks", file_problems(rows))
     return rows.select("file_path", "sheet_name", "row_no", F.explode("cells").alias("column_name", "cell_value"))
 
 
 def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the journal workbooks without a CSV file, and the CSV files without a workbook."""
-    return manifest.manifest_diff(*journal_delivery(spark, data_dir))
+    return manifest.manifest_diff(*journal_delivery(Delivery(spark, data_dir)))
 
 
 def convert_export_folder(
@@ -71,24 +77,27 @@ def convert_export_folder(
 ) -> DataFrame:
     """Convert each raw export file, and read the results back together with the files converted earlier.
 
-    The figures go to ``converted_exports/month=.../basis=.../source_file=...`` as CSV. The input is left as it is, and
-    a converted file passes through unchanged, so no figure is ever scaled or negated twice.
+    The figures go to ``converted_exports/month=.../basis=.../file_key=...`` as CSV, and the path behind each key to
+    ``converted_export_paths``. Together they make ``out_dir`` a delivery of exports in its own right. The input is left
+    as it is, and a converted file passes through unchanged, so no figure is ever scaled or negated twice.
     """
-    out = Output(spark, out_dir)
-    opened = layouts.open_export_files(read_delivery(spark, data_dir, "csv_files", "exports"))
-    path = below("exports")
-    raw = checkpoint(layouts.raw_export_lines(opened))
+    out, path = Output(spark, out_dir), below("exports")
+    records = layouts.read_export_files(Delivery(spark, data_dir).text_files("exports"))
+    raw = layouts.raw_export_lines(records)
     fresh = exports.normalize_exports(exports.parse_export_lines(raw, path), rules, per_file=True)
-    folders = {"month": folder_period(path), "basis": F.col("basis"), "source_file": F.url_encode(without_extension())}
-    figures = fresh.unionByName(layouts.converted_export_lines(opened)).withColumns(folders).hint("rebalance", *folders)
-    read_back, *_ = together(
+    folders = {"month": folder_period(path), "basis": F.col("basis"), "file_key": F.md5("file_path")}
+    figures = union_ledgers(fresh, layouts.converted_export_lines(records)).withColumns(folders)
+    headers = layouts.CONVERTED_EXPORT_HEADERS
+    keys = records.select("file_path").distinct().withColumn("file_key", folders["file_key"])
+    read_back, paths, *_ = together(
         spark,
-        lambda: out.write_csv("converted_exports", figures, layouts.CONVERTED_EXPORT_HEADERS, list(folders)),
-        lambda: out.report("skipped_export_files", file_problems(opened)),
+        lambda: out.write_csv(CONVERTED_TREE, figures.hint("rebalance", *folders), headers, list(folders)),
+        lambda: out.report(CONVERTED_PATHS, keys),
+        lambda: out.report("skipped_export_files", file_problems(records)),
         lambda: out.report("rejected_export_lines", exports.unreadable_export_lines(raw, path)),
     )
-    file_path = F.concat(F.url_decode("source_file"), F.lit(".csv")).alias("file_path")
-    return read_back.select(file_path, "basis", *exports.FIGURE_KEY, "scenario", "amount")
+    named = Lookup.of(paths).attach(read_back, ["file_key"], "file_path")
+    return named.select("file_path", "basis", *exports.FIGURE_KEY, "scenario", "amount")
 
 
 def map_journal_folder(
@@ -100,26 +109,25 @@ def map_journal_folder(
     still do not match.
     """
     close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
-    books, csv_files = journal_delivery(spark, data_dir)
-    opened = layouts.open_journal_files(csv_files)
-    sheet_rows, csv_lines, account_map, scopes = together(
+    books, csv_files = journal_delivery(Delivery(spark, data_dir))
+    sheet_rows, records, account_map, scopes = together(
         spark,
         lambda: checkpoint(workbooks.scan_journal_sheets(manifest.unconverted(books, csv_files))),
-        lambda: checkpoint(layouts.journal_lines(opened)),
+        lambda: layouts.read_journal_files(csv_files),
         lambda: close.account_map,
         lambda: close.scopes,
     )
     sheet_lines = workbooks.journal_fields(sheet_rows)
-    lines, path = union_ledgers(csv_lines, sheet_lines), below("journals")
+    lines, path = union_ledgers(layouts.sound(records), sheet_lines), below("journals")
     mapped = journals.mapped_journals(journals.conform_journals(lines, path), account_map, scopes, close.rules)
     failed = file_problems(sheet_rows)
     converted = csv_files.select("file_path").union(books.select("file_path").join(failed, "file_path", "left_anti"))
     published, *_ = together(
         spark,
-        lambda: out.publish("mapped_journals", mapped),
+        lambda: out.publish("mapped_journals", mapped, shuffled=scopes.shuffles_facts),
         lambda: out.write_csv("converted_workbooks", sheet_lines, {"file_path": "file_path"} | JOURNAL_HEADERS),
         lambda: out.report("unmatched_journal_files", manifest.manifest_diff(books, converted)),
-        lambda: out.report("skipped_journal_files", file_problems(opened).union(failed)),
+        lambda: out.report("skipped_journal_files", file_problems(records).union(failed)),
         lambda: out.report("rejected_journal_lines", journals.unreadable_journal_lines(lines, path)),
     )
     return published.select(
@@ -136,9 +144,12 @@ def map_journal_folder(
     )
 
 
-def journal_delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def journal_delivery(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
     """The delivered journal workbooks and journal CSV files."""
-    return (
-        workbooks.journal_workbooks(read_delivery(spark, data_dir, "workbook_files", "journals")),
-        layouts.journal_csv_files(read_delivery(spark, data_dir, "csv_files", "journals")),
-    )
+    books, texts = delivery.workbooks("journals"), delivery.text_files("journals")
+    return workbooks.journal_workbooks(books), layouts.journal_csv_files(texts)
+
+
+def _lines_after_report(records: DataFrame, out: Output, report: str) -> DataFrame:
+    out.report(report, file_problems(records))
+    return layouts.sound(records).drop("modified_at", "row_no")

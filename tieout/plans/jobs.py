@@ -103,7 +103,7 @@ def revalued_ledger(
 ) -> DataFrame:
     """Build the EUR ledger of journals, both kinds of difference and revaluations that adds up to the group figures."""
     close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
-    _require(close, out, "unit_ledger", "monthly_group_figures")
+    stages.require_tables(close, out, "unit_ledger", "monthly_group_figures")
     stages.write_revalued_ledger(close, out)
     return close.revalued_ledger.select(*REVALUED_LEDGER_COLUMNS)
 
@@ -113,7 +113,7 @@ def flow_translated_ledger(
 ) -> DataFrame:
     """Build the variant ledger that translates by flow, reconciles in both currencies and does not revalue."""
     close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
-    _require(close, out, "unit_ledger", "monthly_group_figures")
+    stages.require_tables(close, out, "unit_ledger", "monthly_group_figures")
     stages.write_flow_translated_ledger(close, out)
     return close.flow_translated_ledger.select(*FLOW_LEDGER_COLUMNS)
 
@@ -135,7 +135,7 @@ def run_checks(
 ) -> DataFrame:
     """Run the accounting checks on the lite ledger, publish their tables and return the monthly totals."""
     close, out = Close(spark, data_dir, **options), Output(spark, out_dir)
-    _require(close, out, "lite_ledger")
+    stages.require_tables(close, out, "lite_ledger")
     return stages.write_check_tables(close, out)
 
 
@@ -160,8 +160,3 @@ def _run_journals(close: Close, out: Output) -> None:
         partial(stages.write_mapped_journals, close, out),
         partial(stages.report_rejected_keys, close, out, [*SCOPE_LOOKUPS, "account_map"]),
     )
-
-
-def _require(close: Close, out: Output, *tables: str) -> None:
-    """Publish those of the tables that no earlier job has."""
-    together(close.spark, *(partial(close.publish, name, out) for name in tables if not close.is_published(name)))

@@ -1,108 +1,202 @@
-"""From a delivery of CSV files and workbooks to the input tables of a close."""
+"""From a delivery of CSV files and workbooks to the input tables of a close, and on to its checks."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import parse_journal_date
 from tieout.functions.paths import below, folder_period
-from tieout.operators.exports import as_raw_lines
-from tieout.operators.frames import conform_output, union_ledgers
+from tieout.operators.frames import conform_output, no_rows, union_ledgers
 from tieout.operators.lookup import Lookup
 from tieout.operators.manifest import unconverted
 from tieout.operators.quality import row_counts
 from tieout.plans.files import journal_delivery
-from tieout.runtime import checkpoint, together
-from tieout.schemas import INPUT_TABLES, PERCENTAGES, RATE
+from tieout.plans.month_end import month_end_close
+from tieout.rules import DEFAULT_RULES, Rules
+from tieout.runtime import checkpoint, measured_checkpoint, together
+from tieout.schemas import INPUT_TABLES, PERCENTAGES, RATE, schema_of
 from tieout.sources import layouts, workbooks
-from tieout.sources.delimited import file_problems
+from tieout.sources.delivery import FOLDERS, JOURNAL_WORKBOOK, Delivery
 from tieout.sources.sinks import Output
-from tieout.sources.tables import read_delivery, read_input
-
-# For each lookup table, its sheet and the header of each column. The account map has the same header twice.
-_LOOKUP_LAYOUTS = {
-    "account_map": ("SAP", {"gl_account": "Conta", "group_account": "Conta.1"}),
-    "fx_rates": (
-        "FX",
-        {
-            "scenario": "Scenario",
-            "rate_period": "PERIOD",
-            "currency": "CURRENCY",
-            "rate_final": "FX_RATE_FINAL",
-            "rate_avg": "FX_RATE_AVG",
-        },
-    ),
-    "extra_units": ("Units", {name: layouts.SCOPE_HEADERS[name] for name in INPUT_TABLES["extra_units"].names}),
-    "company_currencies": ("COMPANY", {"company_code": "SIM_CO", "currency": "CURRENCY"}),
+from tieout.sources.tables import read_input
+from tieout.sources.workbooks import USUAL_SHEETS, LookupSheets
+
+# For each lookup table, the header of each column on its sheet. The account map has the same header twice.
+_LOOKUP_HEADERS = {
+    "account_map": {"gl_account": "Conta", "group_account": "Conta.1"},
+    "fx_rates": {
+        "scenario": "Scenario",
+        "rate_period": "PERIOD",
+        "currency": "CURRENCY",
+        "rate_final": "FX_RATE_FINAL",
+        "rate_avg": "FX_RATE_AVG",
+    },
+    "extra_units": {name: layouts.SCOPE_HEADERS[name] for name in INPUT_TABLES["extra_units"].names},
+    "company_currencies": {"company_code": "SIM_CO", "currency": "CURRENCY"},
 }
+# A complete delivery lists its extra units on the sheet of ownership interests.
+COMPLETE_DELIVERY_SHEETS = LookupSheets(extra_units="Interests")
+COMPLETE_DELIVERY_PREFIX = "close_"
+
+OVERRULED = "overruled_by_csv"
+
+# A line id is the number of its file followed by its row number.
+_FILE_BITS, _ROW_BITS = 39, 24
 
 
 def load_deliveries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scope_aliases: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope_aliases: Mapping[str, str] | None = None,
+    sheets: LookupSheets = USUAL_SHEETS,
+    table_prefix: str = "",
 ) -> DataFrame:
     """Turn a delivery of files into the input tables of a close, and count the rows of each.
 
     Afterwards ``out_dir`` serves any job as its input folder. Files that give no rows are listed in ``skipped_files``.
     ``scope_aliases`` maps scope codes to short names; by default they are copied from the delivery's own table.
     """
-    out = Output(spark, out_dir)
-    books, journal_files = journal_delivery(spark, data_dir)
-    journal_sheets, lookup_sheets, arrivals = together(
+    out, delivery = Output(spark, out_dir), Delivery(spark, data_dir, table_prefix)
+    rows = read_delivery(delivery, number_files(delivery.listing()), sheets)
+    rows["scope_aliases"] = alias_table(spark, data_dir, scope_aliases)
+    tables = {name: conform_output(rows.pop(name), schema) for name, schema in INPUT_TABLES.items() if name in rows}
+    written = together(
         spark,
-        lambda: checkpoint(workbooks.scan_journal_sheets(unconverted(books, journal_files))),
-        lambda: checkpoint(workbooks.scan_lookup_sheets(read_delivery(spark, data_dir, "workbook_files", "lookups"))),
-        lambda: Lookup.of(books.select("file_path", "modified_at")),
+        *(partial(out.report, f"{name}.parquet", table) for name, table in tables.items()),
+        *(partial(out.report, name, report.drop("source_file", "modified_at")) for name, report in rows.items()),
+    )
+    return row_counts(dict(zip(tables, written)))
+
+
+def close_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope_aliases: Mapping[str, str] | None = None,
+    sheets: LookupSheets = COMPLETE_DELIVERY_SHEETS,
+    table_prefix: str = COMPLETE_DELIVERY_PREFIX,
+    rules: Rules = DEFAULT_RULES,
+    scenario: str | None = None,
+    last_month: date | None = None,
+) -> DataFrame:
+    """Run the close from a complete delivery of files through to the checks, and return its lite ledger.
+
+    The loaded tables and the list of skipped files go to ``out_dir/inputs``; all else is as in ``month_end_close``.
+    """
+    out = Output(spark, out_dir)
+    inputs = out.path("inputs")
+    load_deliveries(spark, data_dir, inputs, scope_aliases=scope_aliases, sheets=sheets, table_prefix=table_prefix)
+    month_end_close(spark, inputs, out.folder, rules=rules, scenario=scenario, last_month=last_month)
+    return out.read("lite_ledger")
+
+
+def number_files(files: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Give each (``file_path``, ``modified_at``) a ``file_no`` that no other has, here or among the files ``taken``.
+
+    The number is drawn from the path and the time, so a file keeps its line ids in every load, and one that is sent
+    again gets new ones. Where draws clash, the file that arrived first keeps the number and the others draw again.
+    """
+    key = ["modified_at", "file_path"]
+    taken = no_rows(files.sparkSession, schema_of("file_no")) if taken is None else taken.select("file_no")
+    waiting, numbered = files.select(*key).distinct(), []
+    for attempt in count():
+        drawn = waiting.withColumn("file_no", F.shiftrightunsigned(F.xxhash64(F.lit(attempt), *key), 64 - _FILE_BITS))
+        place = F.row_number().over(Window.partitionBy("file_no").orderBy(*map(F.asc_nulls_first, key)))
+        ranked = union_ledgers(drawn, taken).withColumn("place", place).where("file_path IS NOT NULL")
+        settled, clashes = measured_checkpoint(ranked, F.count_if(F.col("place") > 1))
+        numbered.append(settled.where("place = 1").drop("place"))
+        if not clashes:
+            return union_ledgers(*numbered)
+        waiting, taken = settled.where("place > 1").select(*key), taken.union(numbered[-1].select("file_no"))
+
+
+def read_delivery(delivery: Delivery, known_files: DataFrame, sheets: LookupSheets) -> dict[str, DataFrame]:
+    """The rows that a delivery gives to each input table, to ``skipped_files`` and to ``rejected_converted_lines``.
+
+    Every file is decoded once, and every row has its ``source_file`` and that file's ``modified_at``. ``known_files``
+    has the ``file_no`` of every path, earlier deliveries included: a CSV file among them overrules its workbook.
+    """
+    books, journal_files = journal_delivery(delivery)
+    csv_names = layouts.journal_csv_files(known_files)
+    exports, packages, scopes, journals, journal_sheets, lookup_sheets, numbers = together(
+        delivery.spark,
+        lambda: layouts.read_export_files(delivery.text_files("exports")),
+        lambda: layouts.read_package_files(delivery.text_files("packages")),
+        lambda: layouts.read_scope_files(delivery.text_files("scopes")),
+        lambda: layouts.read_journal_files(journal_files),
+        lambda: checkpoint(workbooks.scan_journal_sheets(unconverted(books, csv_names))),
+        lambda: checkpoint(workbooks.scan_lookup_sheets(delivery.workbooks("lookups"), sheets)),
+        lambda: Lookup.of(known_files.select("file_path", "file_no")),
     )
-    exports = layouts.open_export_files(read_delivery(spark, data_dir, "csv_files", "exports"))
-    packages = layouts.open_package_files(read_delivery(spark, data_dir, "csv_files", "packages"))
-    scopes = layouts.open_scope_files(read_delivery(spark, data_dir, "csv_files", "scopes"))
-    journals = layouts.open_journal_files(journal_files)
-
-    journal_lines = union_ledgers(
-        layouts.journal_lines(journals, keep=["modified_at"]),
-        arrivals.attach(workbooks.journal_fields(journal_sheets), ["file_path"], "modified_at"),
-    ).withColumns({"line_id": F.monotonically_increasing_id(), "received_at": F.col("modified_at")})
-    converted = as_raw_lines(layouts.converted_export_lines(exports))
-    export_lines = union_ledgers(layouts.raw_export_lines(exports), converted)
+    lookups = {
+        name: _lookup_table(lookup_sheets, getattr(sheets, name), _LOOKUP_HEADERS[name]) for name in sheets._fields
+    }
+    maps = lookups["account_map"].withColumn("map_period", folder_period(below("lookups")))
+    undated_maps = maps.where("map_period IS NULL").withColumn("problem", F.lit("misfiled"))
+    decoded = (exports, packages, scopes, journals, journal_sheets, lookup_sheets, undated_maps)
+    problems = (rows.select("file_path", "modified_at", "problem") for rows in (*decoded, _unread(delivery, csv_names)))
+
+    lines = union_ledgers(layouts.sound(journals), workbooks.journal_fields(journal_sheets))
+    converted, is_readable = layouts.converted_export_lines(exports), F.isnotnull("period") & F.isnotnull("amount")
     tables = {
-        "journal_lines": journal_lines.withColumn("file_path", below("journals")),
-        "export_lines": export_lines.withColumn("file_path", below("exports")),
-        "package_lines": layouts.package_lines(packages).withColumn("file_path", below("packages")),
-        "scope_lines": layouts.scope_lines(scopes).withColumn("file_path", below("scopes")),
-        "scope_aliases": _scope_aliases(spark, data_dir, scope_aliases),
-        **{name: _lookup_table(lookup_sheets, *layout) for name, layout in _LOOKUP_LAYOUTS.items()},
+        "journal_lines": _with_line_ids(numbers.attach(lines, ["file_path"], "file_no")),
+        "export_lines": layouts.raw_export_lines(exports),
+        "converted_lines": converted.where(is_readable),
+        "package_lines": layouts.sound(packages),
+        "scope_lines": layouts.sound(scopes),
+        **lookups | {"account_map": maps.where("map_period IS NOT NULL")},
     }
-    skipped = union_ledgers(*map(file_problems, (exports, packages, scopes, journals, journal_sheets, lookup_sheets)))
-    *written, _ = together(
-        spark,
-        *(partial(_write_input, out, name, df) for name, df in tables.items()),
-        partial(out.report, "skipped_files", skipped),
-    )
-    return row_counts(dict(zip(tables, written)))
+    reports = {
+        "skipped_files": union_ledgers(*problems).where("problem IS NOT NULL").distinct(),
+        "rejected_converted_lines": converted.where(~is_readable),
+    }
+    origin, within_folder = {"source_file": F.col("file_path")}, F.regexp_replace("file_path", r"\A[^/]*/", "")
+    return {name: rows.withColumns(origin | {"file_path": within_folder}) for name, rows in tables.items()} | {
+        name: rows.withColumns(origin) for name, rows in reports.items()
+    }
+
+
+def alias_table(spark: SparkSession, data_dir: str, given: Mapping[str, str] | None) -> DataFrame:
+    """The short names of the scope codes: those given, or else the table in the folder."""
+    if given is None:
+        return read_input(spark, data_dir, "scope_aliases")
+    return spark.createDataFrame(list(given.items()), INPUT_TABLES["scope_aliases"])
+
 
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    too_long = F.raise_error(F.concat("file_path", F.lit(f" has {2**_ROW_BITS} rows or more; deliver it in parts.")))
+    row_no = F.when(F.col("row_no") < 2**_ROW_BITS, F.col("row_no")).otherwise(too_long)
+    line_id = F.shiftleft("file_no", _ROW_BITS) + row_no
+    return lines.withColumns({"line_id": line_id, "received_at": F.col("modified_at")})
 
-def _write_input(out: Output, name: str, rows: DataFrame) -> DataFrame:
-    return out.report(f"{name}.parquet", conform_output(rows, INPUT_TABLES[name]))
+
+def _unread(delivery: Delivery, csv_names: DataFrame) -> DataFrame:
+    """Every file, with a ``problem`` if no reader takes it: it is a stray, or a workbook that a CSV file overrules."""
+    path, listing = F.col("file_path"), delivery.listing()
+    books = unconverted(workbooks.journal_workbooks(listing), csv_names).selectExpr("file_path", "true AS loaded")
+    problem = (
+        F.when(~path.rlike(rf"\A({'|'.join(FOLDERS)})/"), "stray")
+        .when(~path.startswith("journals/") | path.endswith(".csv") | F.col("loaded"), None)
+        .when(path.rlike(JOURNAL_WORKBOOK), OVERRULED)
+        .otherwise("stray")
+    )
+    return listing.join(books, "file_path", "left").withColumn("problem", problem)
 
 
 def _lookup_table(sheet_rows: DataFrame, sheet: str, headers: Mapping[str, str]) -> DataFrame:
-    """The rows of one kind of sheet, typed. An account map takes its month from the folder of its workbook."""
+    """The rows of one kind of sheet, typed."""
     columns = {name: F.col("cells")[header] for name, header in headers.items()}
     for name in columns.keys() & {"rate_final", "rate_avg", *PERCENTAGES}:
         columns[name] = columns[name].try_cast(RATE)
     if "rate_period" in columns:
         columns["rate_period"] = parse_journal_date(columns["rate_period"])
-    rows = sheet_rows.where(F.col("sheet_name") == sheet).withColumns(columns)
-    if "gl_account" in columns:
-        return rows.withColumn("map_period", folder_period(below("lookups"))).where("map_period IS NOT NULL")
-    return rows
-
-
-def _scope_aliases(spark: SparkSession, data_dir: str, given: Mapping[str, str] | None) -> DataFrame:
-    if given is None:
-        return read_input(spark, data_dir, "scope_aliases")
-    return spark.createDataFrame(list(given.items()), INPUT_TABLES["scope_aliases"])
+    return sheet_rows.where(F.col("sheet_name") == sheet).withColumns(columns)

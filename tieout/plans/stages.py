@@ -15,6 +15,7 @@ from tieout.operators.frames import union_ledgers
 from tieout.operators.journals import unreadable_journal_lines
 from tieout.operators.ledger import profit_center_list
 from tieout.plans.close import Close
+from tieout.rules import Rules
 from tieout.runtime import checkpoint, together
 from tieout.schemas import LEDGER_KEY
 from tieout.sources.sinks import Output
@@ -31,7 +32,7 @@ def report_missing_files(
     close: Close, out: Output, name: str, deliveries: Iterable[str], *, strict: bool = False
 ) -> None:
     """List the months for which a required file is missing. In strict mode, any such month stops the job."""
-    coverage = quality.period_coverage(close.inputs(deliveries), close.rules, close.last_month)
+    coverage = quality.period_coverage(close.delivered_files(deliveries), close.rules, close.last_month)
     missing = out.report(name, quality.missing_files(coverage))
     if strict and (first := missing.orderBy("period", "delivery").take(_MISSING_FILES_SHOWN)):
         listed = ", ".join(f"{row.delivery} {row.period:%Y-%m}" for row in first)
@@ -69,6 +70,11 @@ def write_profit_centers(ledger: DataFrame, out: Output) -> DataFrame:
     return centers
 
 
+def require_tables(close: Close, out: Output, *tables: str) -> None:
+    """Publish those of the tables that no earlier job has."""
+    together(close.spark, *(partial(close.publish, name, out) for name in tables if not close.is_published(name)))
+
+
 def write_normalized_exports(close: Close, out: Output) -> None:
     """The normalised year-to-date figures and the quarantined export lines."""
     together(
@@ -119,18 +125,22 @@ def write_lite_ledger(close: Close, out: Output) -> None:
 
 
 def write_check_tables(close: Close, out: Output) -> DataFrame:
+    """The check tables of the lite ledger. Returns the monthly totals of the zero checks."""
+    return write_checks_of(close.lite_ledger, close.rules, out)
+
+
+def write_checks_of(lite: DataFrame, rules: Rules, out: Output) -> DataFrame:
     """Seventeen tables under ``checks/``: all rows and the breaches of each zero check, and a list per sign rule."""
-    lite = close.lite_ledger
     totals, wrong_signs = together(
-        close.spark,
-        lambda: checkpoint(checks.run_zero_checks(lite, close.rules)),
+        out.spark,
+        lambda: checkpoint(checks.run_zero_checks(lite, rules)),
         lambda: checkpoint(checks.check_fixed_asset_signs(lite).hint("rebalance")),
     )
     tables = {name: wrong_signs.where(F.col("rule_name") == name) for name in checks.SIGN_RULES}
-    for check in checks.standard_checks(close.rules):
+    for check in checks.standard_checks(rules):
         tables[check.name] = totals.where(F.col("check_name") == check.name)
         tables[f"{check.name}_breaches"] = tables[check.name].where("breach")
-    together(close.spark, *(partial(out.report, f"checks/{name}", table) for name, table in tables.items()))
+    together(out.spark, *(partial(out.report, f"checks/{name}", table) for name, table in tables.items()))
     return totals
 
 

@@ -85,7 +85,7 @@ def consolidation_differences(spark: SparkSession, data_dir: str, **options: Unp
 def cumulative_snapshots(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Show each unit's year-to-date balances at every reporting month, translated at that month's rates."""
     close = Close(spark, data_dir, **options)
-    return revaluation.cumulative_snapshots(*close.build("unit_ledger", "rates", "ledger_cutoffs"))
+    return revaluation.cumulative_snapshots(*close.build("posted_ledger", "rates"), close.ledger_cutoffs)
 
 
 def group_figures_local(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:

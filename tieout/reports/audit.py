@@ -17,8 +17,9 @@ from tieout.schemas import DOCUMENT_KEY, MONEY_TOTAL
 _UNIT_YEAR = ("unit", "fiscal_year")
 # Line ids are unique, so a block holds at most 2 ** _BLOCK_BITS lines, and a range at most that many blocks.
 _BLOCK_BITS = 12
-# A quantile is off by at most 1 / _QUANTILE_ACCURACY in rank; a distinct count has a standard error of 0.8 %.
-_QUANTILE_ACCURACY = 2_000
+# A quantile is exact up to this many lines, and then off by about 0.04 % in rank. A distinct count is off by 0.8 %.
+_QUANTILE_SKETCH_SIZE = 8_192
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _SKETCH_BITS = 14
 
 
@@ -99,11 +100,13 @@ def reversal_chains(spark: SparkSession, data_dir: str, **options: Unpack[CloseO
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Estimate typical and large posting sizes per account and currency, for setting review thresholds."""
     postings = Close(spark, data_dir, **options).scoped_journals.where("NOT is_opening")
-    sizes = postings.groupBy("account", "currency").agg(
-        F.count("*").alias("n_lines"),
-        F.percentile_approx(F.abs("amount_lc"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("sizes"),
+    # The sketch keeps some of the values themselves, here as whole ten-thousandths, which a double could not hold.
+    units = F.expr("bigint(abs(amount_lc) * 10000)")
+    groups = postings.groupBy("account", "currency").agg(
+        F.count("*").alias("n_lines"), F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE).alias("sizes")
     )
-    return sizes.selectExpr("account", "currency", "n_lines", "sizes[0] AS p50", "sizes[1] AS p90", "sizes[2] AS p99")
+    estimate = "CAST(kll_sketch_get_quantile_bigint(sizes, {}D) * 0.0001 AS decimal(18,4))".format
+    return groups.withColumns({name: F.expr(estimate(rank)) for name, rank in _QUANTILES.items()}).drop("sizes")
 
 
 def approx_close_activity(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tieout import chart
 from tieout.functions.amounts import or_zero, to_eur, total
 from tieout.functions.codes import is_result, matches_code
+from tieout.functions.paths import scope_period
 from tieout.operators.currency import attach_unit_rates
+from tieout.operators.periods import through_month
 from tieout.plans.close import Close, CloseOptions
 from tieout.schemas import EUR, MONEY
 
@@ -51,14 +53,16 @@ def perimeter_changes(spark: SparkSession, data_dir: str, **options: Unpack[Clos
 
     Such a change shows in the group figures like a large posting. Months compare only if both have scope files.
     """
-    scopes, figures = Close(spark, data_dir, **options).build("scopes", "monthly_group_figures")
+    close = Close(spark, data_dir, **options)
+    scopes, figures = close.build("scopes", "monthly_group_figures")
+    files = close.input("scope_lines").select(scope_period("file_path").alias("period"))
     state = F.struct(*_PERIMETER)
     now = scopes.rows.select("unit", "period", state.alias("now"))
     before = scopes.rows.select("unit", F.add_months("period", 1).alias("period"), state.alias("before"))
     altered = ", ".join(f"if(now.{name} <=> before.{name}, NULL, '{name}')" for name in _PERIMETER)
     changes = (
         now.join(before, ["unit", "period"], "full")
-        .withColumn("covered", scopes.rows.agg(F.collect_set("period")).scalar())
+        .withColumn("covered", through_month(files, close.last_month).agg(F.collect_set("period")).scalar())
         .where("array_contains(covered, period) AND array_contains(covered, add_months(period, -1))")
         .where("now IS DISTINCT FROM before")
     )

@@ -1,4 +1,4 @@
-"""Which gaps between packages and journals deserve attention: the largest, and those that do not clear."""
+"""Which gaps between the views deserve attention: the largest, those that do not clear, and those without a cause."""
 
 from __future__ import annotations
 
@@ -7,12 +7,18 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout import chart
+from tieout.functions.amounts import total
+from tieout.functions.codes import is_excluded_gl
 from tieout.operators.currency import attach_rates, translate_by_account
-from tieout.operators.frames import drop_immaterial, sum_by
+from tieout.operators.frames import drop_immaterial, sum_by, union_ledgers
+from tieout.operators.lookup import Lookup
 from tieout.operators.periods import Cutoffs, within_year
+from tieout.operators.reconcile import consolidation_differences
+from tieout.operators.revaluation import booked_amounts
 from tieout.plans.close import Close, CloseOptions
-from tieout.runtime import together
-from tieout.schemas import MONEY, PACKAGE_KEY
+from tieout.runtime import checkpoint, together
+from tieout.schemas import EUR_TOTAL, MONEY, PACKAGE_KEY
 
 
 def largest_package_differences(
@@ -59,3 +65,45 @@ def difference_ageing(spark: SparkSession, data_dir: str, **options: Unpack[Clos
         F.max_by("open_gap", "period").alias("last_gap_lc"),
         F.expr("if(max(until) = max(cutoff), 'open', 'cleared') AS status"),
     ).drop("fiscal_year", "spell")
+
+
+def consolidation_difference_causes(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
+    """Split each account's monthly consolidation difference into four routine causes and a rest to be investigated.
+
+    The causes are entries made at group level, the exports' own currency effects, the ledger translating by account
+    where the group translates by flow, and the journal lines on excluded G/L accounts. ``has_package`` is false where
+    the unit reported nothing for the month, the usual reason for a large rest.
+    """
+    close = Close(spark, data_dir, **options)
+    (figures, posted, rates), reporting = together(
+        spark,
+        lambda: close.build("group_figures_with_currency", "posted_ledger", "rates"),
+        lambda: Lookup.of(close.clean_packages.select("unit", "period").distinct()),
+    )
+    cutoffs, in_bridge = close.ledger_cutoffs, F.col("scope") == close.rules.bridge_scope
+    booked = checkpoint(booked_amounts(posted, rates, cutoffs))
+    excluded = close.postings.where(is_excluded_gl("gl_account", close.rules))
+    causes = {
+        "bridge_eur": figures.where(in_bridge),
+        "currency_flow_eur": figures.where(~in_bridge & (F.col("flow") == chart.CURRENCY_FLOW)),
+        "rate_choice_eur": union_ledgers(
+            booked_amounts(posted, rates, cutoffs, by_flow=True),
+            booked.withColumn("amount_eur", F.negative("amount_eur")),
+        ),
+        "excluded_gl_eur": booked_amounts(excluded, rates, cutoffs, by_flow=True),
+    }
+    parts = {"gap_eur": consolidation_differences(figures, booked, cutoffs)} | causes
+    key = ["scope", "unit", "account", "period"]
+    amounts = union_ledgers(
+        *(rows.select(*key, F.lit(name).alias("part"), "amount_eur") for name, rows in parts.items())
+    )
+    sums = amounts.groupBy(*key).agg(
+        *(total("amount_eur", F.col("part") == name).cast(EUR_TOTAL).alias(name) for name in parts),
+        F.bool_or(F.col("part") == "gap_eur").alias("differs"),
+    )
+    return reporting.attach(sums.where("differs"), ["unit", "period"], reporter="unit").select(
+        *key,
+        *parts,
+        F.expr(" - ".join(parts)).cast(EUR_TOTAL).alias("residual_eur"),
+        F.isnotnull("reporter").alias("has_package"),
+    )

@@ -25,6 +25,7 @@ from tieout.functions.dates import open_period
 from tieout.operators.frames import drop_immaterial, union_ledgers
 from tieout.operators.journals import apply_opening_rules, classify_flow, document_lines, is_late
 from tieout.operators.lookup import Lookup, agreed_rows
+from tieout.operators.ranking import rank_within
 from tieout.plans.close import Close, CloseOptions
 from tieout.rules import Rules
 from tieout.runtime import checkpoint, together
@@ -133,7 +134,7 @@ def _combinations(gaps: DataFrame, effects: DataFrame) -> DataFrame:
         .withColumn("mask", F.expr("explode(sequence(0, shiftleft(1, size(offered)) - 1))"))
         .withColumn("taken", F.expr("filter(offered, (s, i) -> bit_get(mask, i) = 1)"))
         .withColumns({"fiscal_year": F.year("period"), "sets": F.col("taken.suspicion"), "left_lc": F.expr(left)})
-        .select("gap_id", "unit", "fiscal_year", "difference_lc", "sets", "left_lc")
+        .select("gap_id", "unit", "fiscal_year", "period", "difference_lc", "sets", "left_lc")
     )
 
 
@@ -144,18 +145,17 @@ def _with_single_lines(combinations: DataFrame, lines: DataFrame, rules: Rules)
     found = wanted.attach(lines, {"gap_id": _gap_id(), "left_lc": -F.col("amount_lc")}, "gap_id", "left_lc")
     surplus = checkpoint(
         found.where("gap_id IS NOT NULL AND suspicion IS DISTINCT FROM 'no_package'")
-        .groupBy("gap_id", "unit", F.year("period").alias("fiscal_year"), "left_lc")
+        .groupBy("gap_id", "unit", F.year("period").alias("fiscal_year"), "period", "left_lc")
         .agg(F.expr("min((coalesce(suspicion, 'misassigned') AS suspicion, line_id, gap_id)) AS here"))
     )
-    lacking = surplus.groupBy("unit", "fiscal_year", F.negative("left_lc").alias("left_lc")).agg(
-        F.min("here").alias("elsewhere")
-    )
     # A line must not count both by itself and within one of the combination's sets.
     usable = "line -> line IS NOT NULL AND NOT exists(sets, s -> split(s, ':')[0] = split(line.suspicion, ':')[0])"
+    own = combinations.join(surplus.select("gap_id", "left_lc", "here"), ["gap_id", "left_lc"], "left")
+    solved = own.where((F.abs("left_lc") <= rules.tolerance) | F.expr(f"exists(array(here), {usable})"))
+    borrowed = _matched_elsewhere(combinations.join(solved.select("gap_id"), "gap_id", "left_anti"), surplus)
     single = f"get(filter(array(here, if(elsewhere.gap_id != gap_id, elsewhere, NULL)), {usable}), 0)"
     return (
-        combinations.join(surplus, ["gap_id", "unit", "fiscal_year", "left_lc"], "left")
-        .join(lacking, ["unit", "fiscal_year", "left_lc"], "left")
+        own.join(borrowed, ["gap_id", "left_lc"], "left")
         .withColumn("single", F.expr(single))
         .withColumns(
             {
@@ -166,3 +166,16 @@ def _with_single_lines(combinations: DataFrame, lines: DataFrame, rules: Rules)
         )
         .where("n_parts = 0 OR 2 * abs(residual_lc) <= abs(difference_lc)")
     )
+
+
+def _matched_elsewhere(unsolved: DataFrame, surplus: DataFrame) -> DataFrame:
+    """For gaps that lack an amount, a line of that amount which is surplus ``elsewhere`` in the unit and year.
+
+    Both sides are queued by month and the k-th meets the k-th, so a line makes up for one shortfall at most.
+    """
+    queue = ["unit", "fiscal_year", "left_lc"]
+    offers = surplus.withColumn("left_lc", F.negative("left_lc"))
+    needs = unsolved.select(*queue, "period", "gap_id").distinct()
+    needs, offers = (rank_within(side, queue, ["period", "gap_id"], "place") for side in (needs, offers))
+    lines = offers.selectExpr(*queue, "place", "here AS elsewhere")
+    return needs.join(lines, [*queue, "place"]).select("gap_id", "left_lc", "elsewhere")

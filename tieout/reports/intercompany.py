@@ -11,6 +11,7 @@ from tieout import chart
 from tieout.functions.amounts import total
 from tieout.functions.codes import is_result, matches_code, named_partner
 from tieout.operators.components import connected_components
+from tieout.operators.frames import union_ledgers
 from tieout.operators.journals import document_lines
 from tieout.operators.lookup import Lookup
 from tieout.operators.ranking import rank_within
@@ -47,7 +48,7 @@ def intercompany_clusters(spark: SparkSession, data_dir: str, **options: Unpack[
     A cluster must be reconciled as a whole. It is named after its lowest code.
     """
     close = Close(spark, data_dir, **options)
-    figures = _between_units(close.export_lines, close.rules).where("amount != 0")
+    figures = _between_units(union_ledgers(close.export_lines, close.converted_lines), close.rules).where("amount != 0")
     links = checkpoint(
         figures.selectExpr(
             "year(period) AS fiscal_year", "least(unit, partner) AS node", "greatest(unit, partner) AS other"

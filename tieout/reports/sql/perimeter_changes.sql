@@ -1,4 +1,4 @@
--- uses: complete_scopes, monthly_group_figures
+-- uses: dated_scope_lines, complete_scopes, monthly_group_figures
 WITH carried AS (
     SELECT * REPLACE ((period + INTERVAL 1 MONTH)::DATE AS period) FROM complete_scopes
 ), moved AS (
@@ -17,4 +17,6 @@ SELECT unit, period,
     END AS change,
     earlier.scope AS from_scope, later.scope AS to_scope, coalesce(amount, 0)::DECIMAL(28, 4) AS assets_moved_eur
 FROM complete_scopes AS later FULL JOIN carried AS earlier USING (unit, period) LEFT JOIN moved USING (unit, period)
-WHERE change <> '' AND period IN (SELECT period FROM complete_scopes INTERSECT SELECT period FROM carried)
+WHERE change <> '' AND period IN (
+    SELECT period FROM dated_scope_lines INTERSECT SELECT (period + INTERVAL 1 MONTH)::DATE FROM dated_scope_lines
+)

@@ -32,7 +32,7 @@ _COLUMN_TYPES: dict[str, DataType] = {
     **dict.fromkeys(("posting_date", "document_date", "entry_date"), DateType()),
     **dict.fromkeys(("valid_from", "valid_to", "last_period"), DateType()),
     **dict.fromkeys(("received_at", "modified_at", "first_received", "last_received"), TimestampType()),
-    **dict.fromkeys(("line_id", "n_lines", "n_files"), LongType()),
+    **dict.fromkeys(("line_id", "file_no", "n_lines", "n_files"), LongType()),
     **dict.fromkeys(("fiscal_year", "version_no"), IntegerType()),
     "amount_eur": EUR,
     "is_opening": BooleanType(),
@@ -46,6 +46,9 @@ def schema_of(*names: str, **types: DataType) -> StructType:
     return StructType([StructField(name, known.get(name, StringType())) for name in names])
 
 
+# Ids are unique within one table of journal lines. Between deliveries, it takes the file to tell lines apart.
+LINE_IDENTITY = ("line_id", "file_path", "received_at")
+
 # Keys, from the coarsest to the finest.
 DOCUMENT_KEY = ("unit", "fiscal_year", "document_number")
 PACKAGE_KEY = ("unit", "account", "flow", "audit_id", "partner")
@@ -123,6 +126,7 @@ INPUT_TABLES = {
         "line_id", "file_path", "received_at", *JOURNAL_HEADERS, **dict.fromkeys(JOURNAL_HEADERS, StringType())
     ),
     "export_lines": schema_of("file_path", "line_key", "filler_1", "amount_text", "filler_2"),
+    "converted_lines": schema_of("file_path", "basis", "scope", "period", *EXPORT_KEY, "scenario", "amount"),
     "package_lines": schema_of("file_path", *PACKAGE_FIELDS),
     "scope_lines": schema_of("file_path", "unit_code", *UNIT_ATTRIBUTES, "scope_code", "currency"),
     "extra_units": schema_of("unit_code", *UNIT_ATTRIBUTES),
@@ -132,7 +136,11 @@ INPUT_TABLES = {
     "fx_rates": schema_of("scenario", "rate_period", "currency", "rate_final", "rate_avg"),
     "csv_files": DELIVERED_FILES,
     "workbook_files": DELIVERED_FILES,
+    "close_csv_files": DELIVERED_FILES,
+    "close_workbook_files": DELIVERED_FILES,
 }
+# The figures of exports that exist only in converted form. Most input folders have none.
+OPTIONAL_INPUTS = ("converted_lines",)
 
 # Journal fields that stay text when a line is typed.
 JOURNAL_TEXT_FIELDS = tuple(
@@ -142,7 +150,6 @@ JOURNAL_TYPED_FIELDS = ("posting_date", "document_date", "entry_date", "amount_l
 
 # Document detail that journal rows carry into the published ledgers; null on all other rows.
 LEDGER_DETAILS = (
-    "unit_name",
     "posting_date",
     "document_date",
     "amount_doc",
@@ -163,6 +170,7 @@ LEDGER_DETAILS = (
     "vendor_no",
     "customer_no",
     "item_no",
+    "unit_name",
 )
 
 # The main columns of the line-level tables. The published tables add the journals' detail after them.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +21,11 @@ class Folder:
         """The path with its scheme and host, as Spark reports it for the files below."""
         return self._fs.makeQualified(self._root).toString()
 
+    @property
+    def path(self) -> str:
+        """The absolute path, without scheme and host."""
+        return self._fs.makeQualified(self._root).toUri().getPath()
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._fs.exists(self._root)
@@ -58,11 +63,34 @@ class Folder:
         if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self._child(name).toString()} was written by another job")
 
-    def signature(self) -> str:
-        """A digest that changes when the file at this path, or the set of files below it, is replaced or extended."""
-        summary = self._fs.getContentSummary(self._root)
-        facts = (summary.getFileCount(), summary.getLength(), self._fs.getFileStatus(self._root).getModificationTime())
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
-
     def _child(self, name: str):
         return self._path_type(self._root, name)
+
+
+class Record:
+    """A small JSON object that changes in one step. Each version is a numbered file, which is never rewritten."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._known = 0
+
+    @property
+    def version(self) -> int:
+        """The last version; 0 before the first. Galloping finds it in few probes however many there are."""
+        known, step = self._known, 1
+        while step:
+            if self._folder.has(f"{known + step}.json"):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        self._known = known
+        return known
+
+    def read(self, version: int | None = None) -> dict:
+        """A version, by default the last. Version 0 is empty."""
+        version = self.version if version is None else version
+        return json.loads(self._folder.read_text(f"{version}.json")) if version else {}
+
+    def write(self, version: int, content: dict) -> None:
+        """Add the next version. Fails if another writer was quicker."""
+        self._folder.create_text(f"{version}.json", json.dumps(content))

@@ -1,8 +1,10 @@
-"""The CSV layouts of a delivery. Each has a function that opens and vets its files and one that reads their lines."""
+"""The CSV layouts of a delivery.
 
-from __future__ import annotations
+Each ``read_*`` function decodes its files once, into a checkpoint of their records and of a row per unreadable file.
+Take the lines from that with ``sound``, and the report with ``file_problems``.
+"""
 
-from collections.abc import Iterable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tieout.functions import paths
 from tieout.functions.amounts import parse_exact_decimal
 from tieout.functions.dates import parse_iso_date
+from tieout.runtime import checkpoint
 from tieout.schemas import JOURNAL_HEADERS, MONEY, PACKAGE_FIELDS, PERCENTAGES, RATE, REQUIRED_JOURNAL_HEADERS
 from tieout.sources.delimited import header_fields, open_files, read_records, reject_files, require_headers
 
@@ -45,26 +48,34 @@ SCOPE_HEADERS = {
 }
 
 
-def open_export_files(files: DataFrame) -> DataFrame:
-    """Vet the files under ``exports/``. A sound one is raw, with commas or semicolons, unless ``is_converted``."""
+def sound(records: DataFrame) -> DataFrame:
+    """The records of the files that could be read."""
+    return records.where("problem IS NULL").drop("problem")
+
+
+def read_export_files(files: DataFrame) -> DataFrame:
+    """The files under ``exports/``. A sound one is raw, with commas or semicolons, unless ``is_converted``."""
     has_commas = F.size(header_fields(F.lit(","))).isin(_RAW_EXPORT_WIDTH, len(CONVERTED_EXPORT_HEADERS))
     opened = open_files(files, F.when(has_commas, ",").otherwise(";"))
     converted_header = F.col("header") == F.lit(list(CONVERTED_EXPORT_HEADERS.values()))
     is_converted = converted_header & F.expr("encoding = 'UTF-8' AND delimiter = ','")
     placed = reject_files(opened, paths.export_period(paths.below("exports")).isNotNull(), "misfiled")
     known = reject_files(placed, (F.size("header") == _RAW_EXPORT_WIDTH) | is_converted, "unknown_layout")
-    return known.withColumn("is_converted", is_converted)
+    fields = _RAW_EXPORT_POSITIONS | CONVERTED_EXPORT_HEADERS
+    dialect = ["encoding", "delimiter", "is_converted"]
+    return checkpoint(read_records(known.withColumn("is_converted", is_converted), fields, keep=dialect))
 
 
-def raw_export_lines(opened: DataFrame) -> DataFrame:
+def raw_export_lines(records: DataFrame) -> DataFrame:
     """The unparsed key and amount of each filled line of the raw exports, with the file's dialect."""
-    lines = read_records(opened.where("NOT is_converted"), _RAW_EXPORT_POSITIONS, keep=["encoding", "delimiter"])
-    return lines.where("line_key IS NOT NULL OR amount_text IS NOT NULL")
+    lines = sound(records).where("NOT is_converted AND (line_key IS NOT NULL OR amount_text IS NOT NULL)")
+    return lines.select("file_path", "modified_at", "encoding", "delimiter", *_RAW_EXPORT_POSITIONS)
 
 
-def converted_export_lines(opened: DataFrame) -> DataFrame:
+def converted_export_lines(records: DataFrame) -> DataFrame:
     """The figures of the exports that were converted already, as they stand."""
-    return read_records(opened.where("is_converted"), CONVERTED_EXPORT_HEADERS).withColumns(
+    lines = sound(records).where("is_converted").select("file_path", "modified_at", *CONVERTED_EXPORT_HEADERS)
+    return lines.withColumns(
         {
             "basis": paths.export_basis(paths.below("exports")),
             "period": parse_iso_date("period"),
@@ -73,28 +84,19 @@ def converted_export_lines(opened: DataFrame) -> DataFrame:
     )
 
 
-def open_package_files(files: DataFrame) -> DataFrame:
-    """Vet the files under ``packages/``. One that is named for another month than its folder is misfiled."""
+def read_package_files(files: DataFrame) -> DataFrame:
+    """The files under ``packages/``, with column names in capitals. One named for another month is misfiled."""
     opened = open_files(files, ";").withColumn("period", paths.package_period(paths.below("packages")))
-    return reject_files(opened, F.isnotnull("period"), "misfiled")
-
+    placed = reject_files(opened, F.isnotnull("period"), "misfiled")
+    records = read_records(placed, {name: name.upper() for name in PACKAGE_FIELDS}, keep=["period"])
+    return checkpoint(records.withColumn("p_amount", parse_exact_decimal("p_amount", MONEY)))
 
-def package_lines(opened: DataFrame) -> DataFrame:
-    """The lines of the package files, whose headers are the column names in capitals."""
-    lines = read_records(opened, {name: name.upper() for name in PACKAGE_FIELDS}, keep=["period"])
-    return lines.withColumn("p_amount", parse_exact_decimal("p_amount", MONEY))
 
-
-def open_scope_files(files: DataFrame) -> DataFrame:
-    """Vet the files under ``scopes/``. One whose path names no month is misfiled."""
+def read_scope_files(files: DataFrame) -> DataFrame:
+    """The files under ``scopes/``. One whose path names no month is misfiled."""
     opened = open_files(files, ",").withColumn("period", paths.scope_period(paths.below("scopes")))
-    return reject_files(opened, F.isnotnull("period"), "misfiled")
-
-
-def scope_lines(opened: DataFrame) -> DataFrame:
-    """The lines of the scope files."""
-    lines = read_records(opened, SCOPE_HEADERS, keep=["period"])
-    return lines.withColumns({name: parse_exact_decimal(name, RATE) for name in PERCENTAGES})
+    records = read_records(reject_files(opened, F.isnotnull("period"), "misfiled"), SCOPE_HEADERS, keep=["period"])
+    return checkpoint(records.withColumns({name: parse_exact_decimal(name, RATE) for name in PERCENTAGES}))
 
 
 def journal_csv_files(files: DataFrame) -> DataFrame:
@@ -102,11 +104,7 @@ def journal_csv_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").startswith("journals/") & F.col("file_path").endswith(".csv"))
 
 
-def open_journal_files(files: DataFrame) -> DataFrame:
-    """Vet the journal CSV files. Their columns may come in any order, but the required ones must be there."""
-    return require_headers(open_files(journal_csv_files(files), ","), REQUIRED_JOURNAL_HEADERS.values())
-
-
-def journal_lines(opened: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """The lines of the journal files, with every journal field as text, and the files' columns in ``keep``."""
-    return read_records(opened, JOURNAL_HEADERS, keep)
+def read_journal_files(files: DataFrame) -> DataFrame:
+    """The journal CSV files, all fields as text. Columns come in any order; the required ones must be there."""
+    opened = require_headers(open_files(journal_csv_files(files), ","), REQUIRED_JOURNAL_HEADERS.values())
+    return checkpoint(read_records(opened, JOURNAL_HEADERS))

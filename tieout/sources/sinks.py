@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tieout.operators.frames import conform_output
+from tieout.operators.frames import conform_output, grouped_by_month
 from tieout.runtime import new_run_folder
 from tieout.schemas import PUBLISHED_TABLES
 from tieout.sources.folders import Folder
@@ -24,9 +24,8 @@ _CSV_DIALECT = {
 }
 # A file with line breaks inside fields is read by a single task, so no file may grow large.
 _MAX_ROWS_PER_CSV = 1_000_000
-# After a sum, every task holds a little of every month and would write as many small files. These tables are
-# regrouped by month first. Line-level tables come in files of about a month already, and are too large to move twice.
-_SUMMED_TABLES = ("monthly_group_figures", "monthly_packages", "lite_ledger")
+_SUMMED_TABLES = ("normalize_exports", "monthly_group_figures", "monthly_packages", "lite_ledger")
+_PROVENANCE = "_provenance"
 
 
 class Output:
@@ -40,14 +39,26 @@ class Output:
         """The subfolder of a result."""
         return f"{self.folder}/{name}"
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Write one of the close's tables, partitioned by period, and return it as read back."""
+    def publish(self, name: str, df: DataFrame, *, shuffled: bool = False) -> DataFrame:
+        """Write one of the close's tables, partitioned by period, and return it as read back.
+
+        Sums are regrouped by month first. Journal lines come in files of about a month and are too large to move
+        for nothing, so they are regrouped only if they were ``shuffled`` on their way here.
+        """
         rows = conform_output(df, PUBLISHED_TABLES[name])
-        if name in _SUMMED_TABLES:
-            rows = rows.hint("rebalance", "period")
+        if shuffled or name in _SUMMED_TABLES:
+            rows = grouped_by_month(rows)
         self._writer(name, rows).partitionBy("period").parquet(self.path(name))
         return self.read(name)
 
+    def record_provenance(self, name: str, provenance: str) -> None:
+        """Note what a table was made from. The note lies inside the table's folder, so it goes when the table does."""
+        Folder(self.spark, self.path(name)).write_text(_PROVENANCE, provenance)
+
+    def provenance(self, name: str) -> str | None:
+        """What a table was made from, if it was written to its end and that was noted."""
+        return Folder(self.spark, self.path(name)).read_text(_PROVENANCE)
+
     def read(self, name: str) -> DataFrame:
         """One of the close's tables, with its declared schema."""
         schema = PUBLISHED_TABLES[name]

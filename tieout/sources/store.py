@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,24 @@ from pyspark.sql.types import StructType
 
 from tieout.operators.frames import conform_output, no_rows
 from tieout.runtime import new_run_folder, together
-from tieout.sources.folders import Folder
+from tieout.sources.folders import Folder, Record
+
+# Only a recent batch is ever offered again, after a restart.
+_REMEMBERED_BATCHES = 1000
+
+# For each partition of a table, the writes that hold its rows, each with the number of merges behind it.
+Writes = dict[str, dict[str, int]]
 
 
 class Table(NamedTuple):
-    """A stored table. ``partition_by`` is a month or a year, so the partitions are few enough to list."""
+    """A stored table. ``partition_by`` is bounded by the calendar, so the partitions are few enough to list.
+
+    ``condense`` is applied when writes are merged, and may drop rows that later ones have made obsolete.
+    """
 
     schema: StructType
     partition_by: str | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Change(NamedTuple):
@@ -36,30 +46,31 @@ class Store:
 
     New rows always go to new folders. They count only once a numbered version file lists them, and that file is
     written last. A job that stops at any point therefore leaves the last version whole and readable, and untouched
-    partitions are never rewritten. Nothing is deleted here: see ``obsolete_folders``. One writer at a time.
+    partitions are never rewritten. Whenever a partition has ``writes_per_merge`` writes of one generation they become
+    one, so their number grows only with the logarithm of the batches. Nothing is deleted here: see
+    ``obsolete_folders``. One writer at a time.
     """
 
+    writes_per_merge = 8
+
     def __init__(self, spark: SparkSession, folder: str | None, **tables: Table) -> None:
         self.spark = spark
         self.folder = folder or new_run_folder(spark)
         self._tables = tables
-        self._versions = Folder(spark, f"{self.folder}/_versions")
-        self._known_version = 0
+        self._record = Record(spark, f"{self.folder}/_versions")
 
     @property
     def version(self) -> int:
         """The number of changes made so far."""
-        while self._versions.has(f"{self._known_version + 1}.json"):
-            self._known_version += 1
-        return self._known_version
+        return self._record.version
 
     def has_applied(self, batch: str) -> bool:
-        """Whether a change was committed under this name."""
-        return batch in self._state(self.version)["batches"]
+        """Whether one of the recent changes was committed under this name."""
+        return batch in self._record.read().get("batches", ())
 
     def partitions(self, name: str) -> list[str]:
         """The partitions in which a table has rows, in order."""
-        return sorted(self._state(self.version)["tables"].get(name, {}))
+        return sorted(self._writes(name))
 
     def partitions_of(self, name: str, rows: DataFrame) -> list[str]:
         """The partitions of a table into which ``rows`` fall."""
@@ -68,56 +79,61 @@ class Store:
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """The last complete version of a table, or of some of its partitions."""
-        stored = self._state(self.version)["tables"].get(name, {})
+        stored = self._writes(name)
         wanted = stored if partitions is None else set(partitions) & set(stored)
-        paths = [f"{self.folder}/{name}/{write}/part={part}" for part in sorted(wanted) for write in stored[part]]
-        schema = self._tables[name].schema
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return self._read(name, {part: stored[part] for part in sorted(wanted)})
 
     def commit(self, batch: str | None = None, **changes: Change) -> None:
         """Apply a change to each named table as one new version, remembering ``batch`` for ``has_applied``."""
         version = self.version
-        state = self._state(version)
-        write = f"{version + 1}-{uuid.uuid4().hex}"
-        written = together(self.spark, *(partial(self._write, name, write, c.rows) for name, c in changes.items()))
-        for (name, change), parts in zip(changes.items(), written):
-            stored = state["tables"].setdefault(name, {})
-            for part in change.replacing:
-                stored.pop(part, None)
-            for part in parts:
-                stored.setdefault(part, []).append(write)
+        state = {"batches": [], "tables": {}} | self._record.read(version)
+        steps = (partial(self._apply, name, state["tables"].get(name, {}), change) for name, change in changes.items())
+        state["tables"] |= dict(zip(changes, together(self.spark, *steps)))
         if batch is not None:
-            state["batches"].append(batch)
-        self._versions.create_text(f"{version + 1}.json", json.dumps(state))
-
-    def compact(self, name: str) -> None:
-        """Rewrite the partitions of a table that many small batches have added to, so that they read quickly again."""
-        stored = self._state(self.version)["tables"].get(name, {})
-        scattered = [part for part, writes in stored.items() if len(writes) > 1]
-        if scattered:
-            self.commit(**{name: Change(self.read(name, scattered), replacing=scattered)})
+            state["batches"] = [*state["batches"], batch][-_REMEMBERED_BATCHES:]
+        self._record.write(version + 1, state)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the last version does not use. They can be removed while no job is running on the store."""
-        tables = self._state(self.version)["tables"]
+        current = {name: self._writes(name) for name in self._tables}
         return [
             f"{self.folder}/{name}/{write}/part={part}"
-            for name in self._tables
+            for name, stored in current.items()
             for write in Folder(self.spark, f"{self.folder}/{name}").names()
             for part in self._parts_in(name, write)
-            if write not in tables.get(name, {}).get(part, ())
+            if write not in stored.get(part, ())
         ]
 
-    def _state(self, version: int) -> dict:
-        return json.loads(self._versions.read_text(f"{version}.json")) if version else {"batches": [], "tables": {}}
+    def _writes(self, name: str) -> Writes:
+        return self._record.read().get("tables", {}).get(name, {})
+
+    def _apply(self, name: str, stored: Writes, change: Change) -> Writes:
+        for part in change.replacing:
+            stored.pop(part, None)
+        rows = change.rows
+        for generation in count():
+            write, crowded = self._write(name, rows), {}
+            for part in self._parts_in(name, write):
+                stored.setdefault(part, {})[write] = generation
+                peers = [peer for peer, age in stored[part].items() if age == generation]
+                if len(peers) >= self.writes_per_merge:
+                    crowded[part] = {peer: stored[part].pop(peer) for peer in peers}
+            if not crowded:
+                return stored
+            rows, condense = self._read(name, crowded), self._tables[name].condense
+            rows = condense(rows) if condense else rows
+
+    def _read(self, name: str, writes: Mapping[str, Iterable[str]]) -> DataFrame:
+        paths = [f"{self.folder}/{name}/{write}/part={part}" for part in writes for write in writes[part]]
+        schema = self._tables[name].schema
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _write(self, name: str, write: str, rows: DataFrame) -> list[str]:
-        schema, partition_by = self._tables[name]
+    def _write(self, name: str, rows: DataFrame) -> str:
+        (schema, partition_by, _), write = self._tables[name], uuid.uuid4().hex
         placed = conform_output(rows, schema).withColumn("part", F.col(partition_by) if partition_by else F.lit("all"))
-        if partition_by:
-            placed = placed.hint("rebalance", "part")
+        placed = placed.hint("rebalance", "part") if partition_by else placed.hint("rebalance")
         placed.write.partitionBy("part").parquet(f"{self.folder}/{name}/{write}")
-        return self._parts_in(name, write)
+        return write
 
     def _parts_in(self, name: str, write: str) -> list[str]:
         entries = Folder(self.spark, f"{self.folder}/{name}/{write}").names()

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import no_rows
-from tieout.schemas import DELIVERED_FILES, INPUT_TABLES
+from tieout.schemas import INPUT_TABLES, OPTIONAL_INPUTS
 from tieout.sources.folders import Folder
 
-_FILE_NAMES = {"csv_files": "*.csv", "workbook_files": "*.{xlsx,XLSX}"}
-
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies; the path may be a single file or a folder of files."""
@@ -20,37 +18,22 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, with its declared schema."""
+    """One of the input tables, with its declared schema. An optional table that is not there is empty."""
+    if name in OPTIONAL_INPUTS and not Folder(spark, input_path(data_dir, name)).exists():
+        return no_rows(spark, INPUT_TABLES[name])
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
-def read_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several input tables by name."""
-    return {name: read_input(spark, data_dir, name) for name in names}
-
-
-def read_delivery(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
-    """The files delivered under ``folder/``, one row each, as ``file_path``, ``modified_at`` and ``file_bytes``.
+def input_signatures(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
+    """One row with a column per table: a digest of the path, length and time of each of its files.
 
-    ``table`` is ``csv_files`` or ``workbook_files``. Where the input folder has that table, the files are its rows;
-    otherwise they are the real files below ``data_dir/folder``.
+    The files are listed at once and digested when the row is asked for. No content is read.
     """
-    if Folder(spark, input_path(data_dir, table)).exists():
-        return read_input(spark, data_dir, table).where(F.col("file_path").startswith(f"{folder}/"))
-    tree = Folder(spark, f"{data_dir}/{folder}")
-    if not tree.exists():
-        if not Folder(spark, data_dir).exists():
-            raise FileNotFoundError(data_dir)
-        return no_rows(spark, DELIVERED_FILES)
-    files = spark.read.load(tree.full_path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_FILE_NAMES[table])
-    return files.select(
-        F.substr("path", F.lit(len(tree.full_path) - len(folder) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+    tables = {name: Folder(spark, input_path(data_dir, name)) for name in names}
+    paths = {name: table.full_path for name, table in tables.items()}
+    present = [paths[name] for name, table in tables.items() if table.exists()]
+    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    digest = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(
+        *(F.bit_xor(F.when(F.col("path").startswith(path), digest)).alias(name) for name, path in paths.items())
     )
-
-
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores if the scan would not. Decoding a file costs far more than moving its bytes."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files

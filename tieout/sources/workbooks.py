@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,15 +14,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.schemas import JOURNAL_HEADERS, REQUIRED_JOURNAL_HEADERS
 from tieout.sources import xlsx
-from tieout.sources.tables import spread_files
+from tieout.sources.delivery import JOURNAL_WORKBOOK, spread_files
 
 # The decoder travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 FIRST_SHEET = None
 
-# The sheets of the lookup workbooks, each with the row that holds its headers.
-LOOKUP_SHEETS = {"SAP": 2, "FX": 1, "Units": 1, "COMPANY": 1}
+
+class LookupSheets(NamedTuple):
+    """The name of the sheet that holds each lookup table."""
+
+    account_map: str = "SAP"
+    fx_rates: str = "FX"
+    extra_units: str = "Units"
+    company_currencies: str = "COMPANY"
+
+
+USUAL_SHEETS = LookupSheets()
 
 _SHEET_ROWS = pa.schema(
     {
@@ -32,6 +42,7 @@ _SHEET_ROWS = pa.schema(
         "problem": pa.string(),
     }
 )
+_MODIFIED_AT = pa.field("modified_at", pa.int64())
 _ROWS_PER_BATCH = 5_000
 
 
@@ -67,19 +78,21 @@ def scan_workbooks(
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+            for path, time, content in zip(batch["file_path"].to_pylist(), batch["modified_at"], batch["file_bytes"]):
                 try:
                     decoded = decode(path, content.as_py())
                 except xlsx.DAMAGE:
                     decoded = [rejection(path, "damaged")]
-                yield from decoded
+                yield from (rows.append_column(_MODIFIED_AT, pa.repeat(time, len(rows))) for rows in decoded)
 
-    return spread_files(files.select("file_path", "file_bytes")).mapInArrow(decode_all, from_arrow_schema(_SHEET_ROWS))
+    books = spread_files(files.selectExpr("file_path", "unix_micros(modified_at) AS modified_at", "file_bytes"))
+    sheet_rows = books.mapInArrow(decode_all, from_arrow_schema(_SHEET_ROWS.append(_MODIFIED_AT)))
+    return sheet_rows.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
 def journal_workbooks(files: DataFrame) -> DataFrame:
     """The delivered files that are journal workbooks."""
-    return files.where(F.col("file_path").rlike(r"(?s)\Ajournals/.*\.(xlsx|XLSX)\z"))
+    return files.where(F.col("file_path").startswith("journals/") & F.col("file_path").rlike(JOURNAL_WORKBOOK))
 
 
 def scan_journal_sheets(workbooks: DataFrame) -> DataFrame:
@@ -89,12 +102,12 @@ def scan_journal_sheets(workbooks: DataFrame) -> DataFrame:
 
 
 def journal_fields(sheet_rows: DataFrame) -> DataFrame:
-    """Sheet rows as journal lines: ``file_path``, ``row_no`` and the journal fields as text."""
-    return sheet_rows.where("problem IS NULL").selectExpr(
-        "file_path", "row_no", *(f"cells['{header}'] AS {name}" for name, header in JOURNAL_HEADERS.items())
-    )
+    """Sheet rows as journal lines: ``file_path``, ``modified_at``, ``row_no`` and the journal fields as text."""
+    fields = (f"cells['{header}'] AS {name}" for name, header in JOURNAL_HEADERS.items())
+    return sheet_rows.where("problem IS NULL").selectExpr("file_path", "modified_at", "row_no", *fields)
 
 
-def scan_lookup_sheets(workbooks: DataFrame) -> DataFrame:
+def scan_lookup_sheets(workbooks: DataFrame, sheets: LookupSheets = USUAL_SHEETS) -> DataFrame:
     """The rows of the sheets that hold the account map, the rates, the extra units and their currencies."""
-    return scan_workbooks(workbooks, LOOKUP_SHEETS, dates=["PERIOD"])
+    # Only the account map has a title row above its headers.
+    return scan_workbooks(workbooks, dict.fromkeys(sheets, 1) | {sheets.account_map: 2}, dates=["PERIOD"])

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tieout.functions.amounts import total
-from tieout.operators.frames import union_ledgers
+from tieout.operators.frames import conform_output, union_ledgers
 from tieout.operators.journals import classify_journals, conform_journals
 from tieout.operators.scopes import attach_scope
 from tieout.plans.close import Close
-from tieout.runtime import checkpoint
 from tieout.schemas import LEDGER_KEY, MONEY, schema_of
 from tieout.sources.store import Change, Store, Table
 from tieout.streaming.base import StreamingJob, into_store
 
 _AMOUNTS = dict.fromkeys(("package_lc", "journal_lc", "difference_lc"), MONEY)
 _PACKAGES = schema_of(*LEDGER_KEY, "package_lc", **_AMOUNTS)
+_TOTALS = schema_of(*LEDGER_KEY, "journal_lc", "n_lines", **_AMOUNTS)
 _GAPS = schema_of(*LEDGER_KEY, "package_lc", "journal_lc", "n_lines", "difference_lc", **_AMOUNTS)
 
 
@@ -25,48 +24,39 @@ class PackageGapStream(StreamingJob):
     """Keeps one row per ledger key whose journals do not add up to its package.
 
     The packages of ``close`` are fixed at the first start, when each is an open gap. The journals' running totals are
-    the stream's state; after each batch, the totals that changed are merged into the months they belong to.
+    the stream's state. A batch appends just the totals that it changed; the store drops outdated ones as it merges its
+    writes, and a reader takes each key's newest.
     """
 
     table = "journal_lines"
 
     def __init__(self, close: Close, folder: str | None = None) -> None:
         self._close = close
-        self.store = Store(close.spark, folder, packages=Table(_PACKAGES, "period"), gaps=Table(_GAPS, "period"))
+        totals = Table(_TOTALS, "period", condense=lambda rows: rows.groupBy(*LEDGER_KEY).agg(*_newest()))
+        self.store = Store(close.spark, folder, packages=Table(_PACKAGES, "period"), totals=totals)
         super().__init__(close.spark, self.store.folder)
 
     def read(self) -> DataFrame:
-        return self.store.read("gaps")
+        known = union_ledgers(self.store.read("packages"), self.store.read("totals"))
+        latest = known.groupBy(*LEDGER_KEY).agg(F.sum("package_lc").alias("package_lc"), *_newest()).fillna(0)
+        gaps = latest.withColumn("difference_lc", F.expr("package_lc - journal_lc")).where("difference_lc != 0")
+        return conform_output(gaps, _GAPS)
 
     def _sinks(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         account_map, scopes = self._close.build("account_map", "scopes")
         if self.store.version == 0:
-            packages = checkpoint(self._close.monthly_packages.withColumnRenamed("amount_lc", "package_lc"))
-            unposted = packages.withColumns(dict.fromkeys(("journal_lc", "n_lines"), F.lit(0)))
-            self.store.commit(packages=Change(packages), gaps=Change(_open_gaps(unposted)))
+            packages = self._close.monthly_packages.withColumnRenamed("amount_lc", "package_lc")
+            self.store.commit(packages=Change(packages))
         rules = self._close.rules
         totals = (
             attach_scope(classify_journals(conform_journals(lines), account_map, rules), scopes, rules)
             .groupBy(*LEDGER_KEY)
             .agg(F.sum("amount_lc").alias("journal_lc"), F.count("*").alias("n_lines"))
         )
-        return {"gaps": into_store(totals, self.store, self._changes).outputMode("update")}
-
-    def _changes(self, changed_totals: DataFrame) -> dict[str, Change]:
-        changed = checkpoint(changed_totals)
-        periods = self.store.partitions_of("gaps", changed)
-        known = union_ledgers(
-            self.store.read("packages", periods), self.store.read("gaps", periods).drop("package_lc"), changed
-        )
-        # Lines are only ever added, so the total with the most lines is the newest.
-        latest = known.groupBy(*LEDGER_KEY).agg(
-            total("package_lc").alias("package_lc"),
-            F.max_by("journal_lc", "n_lines").alias("journal_lc"),
-            F.max("n_lines").alias("n_lines"),
-        )
-        # A package without an open gap or a new total was settled earlier, and stays so.
-        return {"gaps": Change(_open_gaps(latest.where("n_lines IS NOT NULL")), replacing=periods)}
+        writer = into_store(totals, self.store, lambda changed: {"totals": Change(changed)})
+        return {"gaps": writer.outputMode("update")}
 
 
-def _open_gaps(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("difference_lc", F.expr("package_lc - journal_lc")).where("difference_lc != 0")
+def _newest() -> list[Column]:
+    """Aggregates that pick a key's latest total. Lines are only ever added, so that is the one with the most lines."""
+    return [F.max_by("journal_lc", "n_lines").alias("journal_lc"), F.max("n_lines").alias("n_lines")]

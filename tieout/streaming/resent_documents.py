@@ -16,27 +16,27 @@ from tieout.sources.store import Change, Store, Table
 from tieout.streaming.base import StreamingJob, into_store
 
 _RECEIVED = ("first_received", "last_received")
-_SIGHTINGS = schema_of(*DOCUMENT_KEY, "file_path", "n_lines", "gross_lc", *_RECEIVED, gross_lc=MONEY_TOTAL)
-_ALERTS = schema_of(*DOCUMENT_KEY, "n_files", "n_lines", *_RECEIVED, "changed", changed=BooleanType())
+_SIGHTINGS = schema_of(*DOCUMENT_KEY, "file_path", "n_lines", "gross_lc", *_RECEIVED, "bucket", gross_lc=MONEY_TOTAL)
+_ALERTS = schema_of(*DOCUMENT_KEY, "n_files", "n_lines", *_RECEIVED, "changed", "bucket", changed=BooleanType())
+_BUCKETS_PER_YEAR = 32
 
 
 class ResentDocumentStream(StreamingJob):
     """Keeps one alert per document seen in several files; ``changed`` tells a correction from a plain repeat.
 
     A repeat may come any time later, so every document must be remembered. That memory is an append-only table of
-    what each file held, which unlike stream state does not have to fit on the executors.
+    what each file held, which unlike stream state does not have to fit on the executors. Both tables are stored in
+    buckets of year and unit, and a batch reads and rewrites only the buckets of its own documents.
     """
 
     table = "journal_lines"
 
     def __init__(self, close: Close, folder: str | None = None) -> None:
-        self.store = Store(
-            close.spark, folder, sightings=Table(_SIGHTINGS, "fiscal_year"), alerts=Table(_ALERTS, "fiscal_year")
-        )
+        self.store = Store(close.spark, folder, sightings=Table(_SIGHTINGS, "bucket"), alerts=Table(_ALERTS, "bucket"))
         super().__init__(close.spark, self.store.folder)
 
     def read(self) -> DataFrame:
-        return self.store.read("alerts")
+        return self.store.read("alerts").drop("bucket")
 
     def _sinks(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         sightings = document_lines(conform_journals(lines)).selectExpr(
@@ -50,10 +50,10 @@ class ResentDocumentStream(StreamingJob):
 
     def _changes(self, sightings: DataFrame) -> dict[str, Change]:
         document = list(DOCUMENT_KEY)
-        new = checkpoint(_per_file(sightings))
-        years = self.store.partitions_of("sightings", new)
+        new = checkpoint(_bucketed(_per_file(sightings)))
+        buckets = self.store.partitions_of("sightings", new)
         arrived = Lookup.of(new.select(*document).distinct())
-        seen_before = arrived.matching(self.store.read("sightings", years), document)
+        seen_before = arrived.matching(self.store.read("sightings", buckets), document)
         raised = (
             _per_file(seen_before.unionByName(new))
             .groupBy(*document)
@@ -66,8 +66,12 @@ class ResentDocumentStream(StreamingJob):
             )
             .where("n_files > 1")
         )
-        standing = self.store.read("alerts", years).join(arrived.rows, document, "left_anti")
-        return {"sightings": Change(new), "alerts": Change(standing.unionByName(raised), replacing=years)}
+        standing = self.store.read("alerts", buckets).join(arrived.rows, document, "left_anti")
+        return {"sightings": Change(new), "alerts": Change(standing.unionByName(_bucketed(raised)), buckets)}
+
+
+def _bucketed(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("bucket", F.expr(f"concat(fiscal_year, '_', pmod(hash(unit), {_BUCKETS_PER_YEAR}))"))
 
 
 def _per_file(sightings: DataFrame) -> DataFrame:
