@@ -45,7 +45,8 @@ def test_dropping_keeps_the_winners_and_their_columns(spark, without_broadcasts)
 
 def test_repeated_rows_share_a_verdict_and_rows_without_an_id_take_no_part(spark):
     docs = with_ids(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "a ")])
-    assert sorted(row[:4] for row in exact_duplicate_groups(docs).collect()) == [(1, 1, 3, True)] * 2 + [(2, 1, 3, False)]
+    verdicts = exact_duplicate_groups(docs).drop("digest").collect()
+    assert sorted(verdicts) == [(1, 1, 3, True)] * 2 + [(2, 1, 3, False)]
     assert Counter(row.doc_id for row in drop_exact_duplicates(docs).collect()) == {1: 2, None: 1}
     assert exact_duplicate_groups(docs.limit(0)).count() == 0
 

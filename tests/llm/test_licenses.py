@@ -84,5 +84,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
 def test_repeated_rows_null_ids_clashing_columns_and_an_empty_table(spark):
     rows = [(1, "LICENSE", "MIT License")] * 2 + [(None, "a/b", None)] * 2
     files = spark.createDataFrame(rows, FILES).selectExpr("*", "1 AS license", "2 AS directory")
-    assert Counter((row.doc_id, row.license) for row in scan_licenses(files).collect()) == {(1, "MIT"): 2, (None, "MIT"): 2}
+    assert Counter((row.doc_id, row.license) for row in scan_licenses(files).collect()) == {
+        (1, "MIT"): 2,
+        (None, "MIT"): 2,
+    }
     assert scan_licenses(files.limit(0)).count() == 0

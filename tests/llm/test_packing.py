@@ -23,6 +23,7 @@ from tieout.llm.queries import packed_pieces
 from tieout.llm.tokenizing import TextEncoder
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
+TRICKY = [*"aStre'.,<|1é \n\x1c\x85\u00a0\u0301\u0338İΣ😀\x00", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name=BY_WORD):
@@ -48,14 +49,7 @@ def test_only_a_tokenizer_that_ignores_white_space_is_run_word_by_word():
 
 
 @settings(max_examples=400)
-@given(
-    st.lists(
-        st.lists(st.sampled_from([*"aStre'.,<|1é \n\x1c\x85\u00a0\u0301\u0338İΣ😀\x00", "'ll", "<|endoftext|>"]), max_size=14)
-        .map("".join) | st.text(max_size=20),
-        min_size=1,
-        max_size=5,
-    )
-)
+@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text(max_size=20), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_the_tokenizer(texts):
     assert encoder(BY_WORD).encode(pa.array(texts)) == [ids_of(text, end=()) for text in texts]
 

@@ -25,6 +25,7 @@ DISGUISED = [
     ("phone", "plus one two zero two five five five oh one four three"),
     ("phone", "+1 202 dash 555 dash 0143"),
 ]
+FRAGMENTS = [*"a_@.+- (é0", "a@b.c", "1.2", "256", "0007.", "4111111111111111", "+1 202"]
 CLEAN = [
     "look at the dot on the map, or at example.com",
     "one or two of the nine, plus three at most",
@@ -54,7 +55,7 @@ def by_plain_patterns(text):
 
 
 @settings(max_examples=1500)
-@given(st.lists(st.sampled_from([*"a_@.+- (é0", "a@b.c", "1.2", "256", "0007.", "4111111111111111", "+1 202"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_the_linear_searches_find_what_the_plain_patterns_do(text):
     assert plain_spans(text) == by_plain_patterns(text)
 

@@ -27,7 +27,9 @@ def test_held_out_documents_are_judged_well_and_their_labels_never_used(spark, s
 
     flipped = [{"doc_id": doc, "quality": 1 - label if doc in held_out else label} for doc, label in labels.items()]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    pq.write_table(
+        pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet"
+    )
     assert sorted(quality_scores(spark, str(tmp_path)).collect()) == scores
 
 

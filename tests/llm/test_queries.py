@@ -22,7 +22,10 @@ def write_corpus(spark, folder, **rows):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.repeated_lines, statements.REPEATED_LINES_SQL), (queries.exact_duplicates, statements.EXACT_DUPLICATES_SQL)],
+    [
+        (queries.repeated_lines, statements.REPEATED_LINES_SQL),
+        (queries.exact_duplicates, statements.EXACT_DUPLICATES_SQL),
+    ],
     ids=["repeated_lines", "exact_duplicates"],
 )
 def test_a_query_returns_the_rows_of_its_statement(spark, sample_dir, query, sql):

@@ -36,7 +36,10 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 def test_the_model_carries_the_rules_over_to_hosts_it_never_saw(spark, without_broadcasts):
     rng = random.Random(11)
-    topics = {"block": ["lucky", "spin", "bonus", "cash", "prize"], "allow": ["garden", "recipe", "school", "river", "book"]}
+    topics = {
+        "block": ["lucky", "spin", "bonus", "cash", "prize"],
+        "allow": ["garden", "recipe", "school", "river", "book"],
+    }
     hosts = {"".join(rng.sample(words, 3)) + ".test": verdict for verdict, words in topics.items() for _ in range(50)}
     names = sorted(hosts)
     rules = [Rule(hosts[host], host) for host in names[::2]]

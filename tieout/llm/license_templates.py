@@ -35,6 +35,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_LEAD_INS = ("", "This work is licensed under the ", "Released under the ")
 
 _TITLES = {
     "MIT": ["MIT License"],
@@ -84,7 +85,7 @@ def _wordings() -> Iterator[tuple[str, str]]:
     for name, titles in _TITLES.items():
         yield name, f"SPDX-License-Identifier: {name}"
         for title in titles:
-            yield from ((name, lead + title) for lead in ("", "This work is licensed under the ", "Released under the "))
+            yield from ((name, lead + title) for lead in _LEAD_INS)
 
 
 TEMPLATES = tuple(_wordings())

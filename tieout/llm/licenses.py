@@ -101,10 +101,11 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     rows = spark.range(1).select(F.posexplode(given).alias("template", "pair"))
     passages = rows.selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
     # Scaled so that a term of a single template weighs 1, as does a term that no template has.
-    idf = (1 + F.log(len(templates) / F.count("*").over(Window.partitionBy("term")))) / (1 + F.log(F.lit(len(templates))))
+    holders = F.count("*").over(Window.partitionBy("term"))
+    idf = (1 + F.log(len(templates) / holders)) / (1 + F.log(F.lit(len(templates))))
     weighed = _term_frequencies(passages, ["template", "license"]).withColumn("idf", idf)
     normed = weighed.withColumn("template_norm", _norm(Window.partitionBy("template")))
-    entry = F.struct("template", "license", "template_norm", F.expr("tf * idf / template_norm").alias("template_weight"))
+    entry = F.expr("struct(template, license, template_norm, tf * idf / template_norm AS template_weight)")
     return normed.groupBy("term", "idf").agg(F.collect_list(entry).alias("templates"))
 
 

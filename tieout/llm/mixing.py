@@ -70,7 +70,7 @@ def plan_mix(
 def mix_sources(docs: DataFrame, weights: Weights = (1, 2, 3), *, seed: int = 0, **options) -> DataFrame:
     """The mix itself: every row, with all its columns, as often as ``plan_mix`` says, in a shuffled order."""
     plan = plan_mix(docs, weights, seed=seed, **options).where("copies > 0")
-    places = F.transform(F.sequence(F.lit(1), "copies"), lambda copy: F.xxhash64(copy, F.lit(seed), "doc_id", "version"))
+    places = F.transform(F.sequence(F.lit(1), "copies"), lambda nth: F.xxhash64(nth, F.lit(seed), "doc_id", "version"))
     taken = broadcast_if_small(plan.select("doc_id", "version", F.explode(places).alias("place")))
     same_row = docs["doc_id"].eqNullSafe(taken["doc_id"]) & (_version() == taken["version"])
     mixed = docs.join(taken, same_row).repartition(taken["place"]).sortWithinPartitions(taken["place"])

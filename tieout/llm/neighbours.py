@@ -41,7 +41,7 @@ class _Shard(NamedTuple):
         return shard._replace(vectors=shard.vectors.reshape(len(shard.ids), -1))
 
     def footrule(self, nearest_pivots: np.ndarray) -> np.ndarray:
-        """Each vector's footrule distance to an order of pivots; a pivot that an order lacks counts as just beyond it."""
+        """Each vector's footrule distance to an order of pivots; one that an order lacks stands just beyond it."""
         depth = len(nearest_pivots)
         lengths = np.diff(self.list_offsets)[nearest_pivots]
         entries = ranges(self.list_offsets[nearest_pivots], lengths)
@@ -75,7 +75,7 @@ class PermutationIndex:
         """Index every usable row of (``vec_id``, ``embedding``). Only the pivots come from a ``sample`` of rows.
 
         Rows without an id take no part, nor do vectors that are null, zero, hold a null or a value that is not finite,
-        or differ in length from most. A repeated id is found once, at its smallest distance. Other columns are not read.
+        or differ in length from most. A repeated id is found once, where it is nearest. Other columns are not read.
         """
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -101,7 +101,7 @@ class PermutationIndex:
         return cls(chosen, depth, shards, checkpoint(dealt.groupBy("shard").applyInArrow(invert, schema)))
 
     def search(self, queries: DataFrame, k: int = 10, *, rerank: int = 20) -> DataFrame:
-        """Each query's ``k`` nearest found, as ``query_id``, ``rank``, ``vec_id`` and their Euclidean distance ``score``.
+        """Each query's ``k`` nearest found, as ``query_id``, ``rank``, ``vec_id`` and Euclidean ``score``.
 
         ``queries`` has the columns and conditions of the indexed rows, and a query never finds its own id. Ties go to
         the smaller id. In each shard at least ``rerank * k`` vectors are measured, and more while that pays. Queries

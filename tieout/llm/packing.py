@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences by the harmonic algorithm (Lee and Lee, 1985).
 
-A piece belongs to class k if k of its kind fit a sequence, and a sequence of class k is closed with its k-th piece. That
-needs one open sequence per class and no view of the other pieces, so every task packs what it reads and no token is
-ever shuffled.
+A piece belongs to class k if k of its kind fit a sequence, and a sequence of class k is closed with its k-th piece.
+That needs one open sequence per class and no view of the other pieces, so every task packs what it reads and no token
+is ever shuffled.
 """
 
 from __future__ import annotations

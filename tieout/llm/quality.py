@@ -35,7 +35,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, max_examples: int =
     def features(texts: pa.Array) -> pa.Array:
         return Ragged.of_sizes(text_features(texts).ravel(), np.full(len(texts), len(FEATURES))).to_lists()
 
-    described = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("x", features(whole_text()))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    described = labelled.withColumn("x", features(whole_text()))
     examples = described.groupBy("doc_id", "label").agg(F.min("x").alias("x")).toArrow().sort_by("doc_id")
     rows = Ragged.of_lists(examples["x"]).values.reshape(-1, len(FEATURES))
     return fit_additive_model(rows, examples["label"].to_numpy())

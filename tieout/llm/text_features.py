@@ -45,7 +45,9 @@ def _features(texts: Ragged) -> np.ndarray:
         return _ratio(np.diff(np.append(0, np.cumsum(values))[words.offsets]), words.sizes)
 
     most_uses = np.array([counts.max(initial=1) for counts in Ragged(uses, vocabulary.offsets).arrays()])
-    values = {name: _ratio(byte_counts[:, list(codes)].sum(axis=1), texts.sizes) for name, codes in _BYTE_CLASSES.items()}
+    values = {
+        name: _ratio(byte_counts[:, list(codes)].sum(axis=1), texts.sizes) for name, codes in _BYTE_CLASSES.items()
+    }
     values |= {
         "log_words": np.log1p(words.sizes),
         "word_length": per_word(lengths),

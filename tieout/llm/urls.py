@@ -52,7 +52,7 @@ def judge_urls(
     suspect_words: Sequence[str] = SUSPECT_WORDS,
     block_from: float = 0.95,
 ) -> DataFrame:
-    """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score`` and the URL's ``words``.
+    """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score`` and ``words``.
 
     The longest rule that fits decides; between equals, the longer host, then block. Without one, a page is blocked if
     the model's probability ``block_score`` reaches ``block_from``. A host counts once per verdict in training, so that
@@ -176,7 +176,7 @@ def _ruled(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _naive_bayes(mentions: DataFrame, segmented: DataFrame, suspects: DataFrame) -> tuple[Lookup, float]:
-    """Each word's ``weight``, the log of how much likelier it is in a blocked URL, and the prior log-odds of a block."""
+    """Each word's ``weight``, the log of how much likelier it is in a blocked URL, and the prior log-odds."""
     verdicts = ("block", "allow")
     by_host = checkpoint(mentions.select("host", "verdict", "name").distinct())
     tally = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts]
