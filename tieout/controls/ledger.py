@@ -26,12 +26,14 @@ def check_fixed_asset_signs(spark: SparkSession, data_dir: str, **options: Unpac
 
 def null_profile(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Count the null keys on both sides of the consolidation, before they are filled or their rows dropped."""
-    return stages.consolidation_null_profile(Close(spark, data_dir, **options))
+    close = Close(spark, data_dir, **options)
+    _, figures = close.build("translated_ledger", "group_figures_with_currency")
+    return stages.consolidation_null_profile(stages.ledger_outcomes(close), figures)
 
 
 def missing_rate_exposure(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Show the local amounts that cannot be translated and would silently become consolidation differences."""
-    return currency.missing_rate_exposure(Close(spark, data_dir, **options).translated_ledger)
+    return currency.missing_rate_exposure(stages.ledger_outcomes(Close(spark, data_dir, **options)))
 
 
 def three_way_reconciliation(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:

@@ -84,15 +84,23 @@ def localize_by_flow(rated: DataFrame) -> DataFrame:
     )
 
 
-def missing_rate_exposure(translated: DataFrame) -> DataFrame:
-    """The local amounts that have no EUR value and would end up as consolidation differences, with the reason."""
-    reason = "CASE WHEN currency IS NULL THEN 'no_currency' WHEN fx_rate IS NULL THEN 'no_rate' ELSE 'zero_rate' END"
-    return (
-        translated.where("amount_eur IS NULL AND amount_lc != 0")
-        .groupBy("unit", "period", F.expr(reason).alias("reason"), "currency")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("amount_lc").alias("net_lc"),
-            F.sum(F.abs("amount_lc")).alias("gross_lc"),
-        )
+def translation_outcomes(translated: DataFrame, *more: Column) -> DataFrame:
+    """Totals per unit, month and currency by the ``reason`` why an amount has no EUR value, which is null if it has."""
+    reason = """CASE
+        WHEN amount_eur IS NOT NULL OR coalesce(amount_lc, 0) = 0 THEN NULL
+        WHEN currency IS NULL THEN 'no_currency'
+        WHEN fx_rate IS NULL THEN 'no_rate'
+        ELSE 'zero_rate'
+    END"""
+    return translated.groupBy("unit", "period", F.expr(reason).alias("reason"), "currency").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("amount_lc").alias("net_lc"),
+        F.sum(F.abs("amount_lc")).alias("gross_lc"),
+        *more,
     )
+
+
+def missing_rate_exposure(outcomes: DataFrame) -> DataFrame:
+    """Of ``translation_outcomes``, the local amounts that would silently end up as consolidation differences."""
+    failed = outcomes.where("reason IS NOT NULL")
+    return failed.select("unit", "period", "reason", "currency", "n_rows", "net_lc", "gross_lc")

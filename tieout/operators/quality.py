@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout import chart
 from tieout.functions import paths
-from tieout.functions.amounts import debits_and_credits
+from tieout.functions.amounts import debits_and_credits, total
 from tieout.functions.dates import make_period
 from tieout.operators.accounts import map_entries
 from tieout.operators.currency import rate_quotes
@@ -25,9 +25,19 @@ ALL_LOOKUPS = (*SCOPE_LOOKUPS, "account_map", "fx_rates")
 MONTHLY_DELIVERIES = ("export_lines", "package_lines", "scope_lines")
 
 
+def null_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates ``null_<column>``."""
+    return [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in columns]
+
+
 def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with the number of rows and of nulls, from a single pass."""
-    counts = df.selectExpr("count(*) AS n_rows", *(f"count_if({name} IS NULL) AS {name}" for name in columns))
+    return summed_null_profile(df.agg(F.count("*").alias("n_rows"), *null_counts(columns)), columns)
+
+
+def summed_null_profile(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same from groups that have their ``n_rows`` and ``null_counts`` already."""
+    counts = groups.agg(total("n_rows").alias("n_rows"), *(total(f"null_{name}").alias(name) for name in columns))
     return counts.unpivot("n_rows", list(columns), "column_name", "n_null").select("column_name", "n_rows", "n_null")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tieout import chart
 from tieout.functions.codes import matches_code
 from tieout.operators import accounts, currency, exports, journals, ledger, packages, reconcile, revaluation, scopes
-from tieout.operators.frames import grouped_by_month, union_ledgers
+from tieout.operators.frames import grouped_by_month
 from tieout.operators.lookup import Lookup, MonthlyLookup
 from tieout.operators.periods import Cutoffs, checkpoint_with_cutoffs, through_month
 from tieout.rules import DEFAULT_RULES, Rules

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators import checks, quality
-from tieout.operators.currency import missing_rate_exposure
+from tieout.operators.currency import missing_rate_exposure, translation_outcomes
 from tieout.operators.exports import unreadable_export_lines
 from tieout.operators.frames import union_ledgers
 from tieout.operators.journals import unreadable_journal_lines
@@ -21,6 +21,7 @@ from tieout.schemas import LEDGER_KEY
 from tieout.sources.sinks import Output
 
 PROFIT_CENTER_HEADERS = {"unit": "D_RU", "profit_center": "Profit Center"}
+_CONSOLIDATED_BY = (*LEDGER_KEY, "currency", "amount_eur")
 _MISSING_FILES_SHOWN = 20
 
 
@@ -54,13 +55,18 @@ def quarantine_journal_lines(close: Close, out: Output) -> DataFrame:
     return out.report("rejected_journal_lines", unreadable_journal_lines(close.input("journal_lines")))
 
 
-def consolidation_null_profile(close: Close) -> DataFrame:
+def ledger_outcomes(close: Close) -> DataFrame:
+    """One small aggregate of the translated ledger, from which both its null counts and its missing rates follow."""
+    return translation_outcomes(close.translated_ledger, *quality.null_counts(_CONSOLIDATED_BY))
+
+
+def consolidation_null_profile(outcomes: DataFrame, group_figures: DataFrame) -> DataFrame:
     """Null counts on both sides of the consolidation, before placeholders and the materiality filter hide them."""
-    columns = [*LEDGER_KEY, "currency", "amount_eur"]
-    sides = zip(("unit_ledger", "group_figures"), close.build("translated_ledger", "group_figures_with_currency"))
-    return union_ledgers(
-        *(quality.null_profile(df, columns).select(F.lit(name).alias("input_name"), "*") for name, df in sides)
-    )
+    sides = {
+        "unit_ledger": quality.summed_null_profile(outcomes, _CONSOLIDATED_BY),
+        "group_figures": quality.null_profile(group_figures, _CONSOLIDATED_BY),
+    }
+    return union_ledgers(*(counts.select(F.lit(name).alias("input_name"), "*") for name, counts in sides.items()))
 
 
 def write_profit_centers(ledger: DataFrame, out: Output) -> DataFrame:
@@ -111,12 +117,13 @@ def write_flow_translated_ledger(close: Close, out: Output) -> None:
 
 def write_revalued_ledger(close: Close, out: Output) -> None:
     """The revalued ledger, and the null keys and missing rates that it no longer shows."""
-    together(
-        close.spark,
-        lambda: close.publish("revalued_ledger", out),
-        lambda: out.report("consolidation_nulls", consolidation_null_profile(close)),
-        lambda: out.report("missing_rates", missing_rate_exposure(close.translated_ledger)),
-    )
+
+    def write_reports() -> None:
+        outcomes = checkpoint(ledger_outcomes(close))
+        out.report("consolidation_nulls", consolidation_null_profile(outcomes, close.group_figures_with_currency))
+        out.report("missing_rates", missing_rate_exposure(outcomes))
+
+    together(close.spark, partial(close.publish, "revalued_ledger", out), write_reports)
 
 
 def write_lite_ledger(close: Close, out: Output) -> None:
