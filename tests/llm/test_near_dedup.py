@@ -66,6 +66,13 @@ def test_other_widths_and_thresholds_are_exact_without_broadcasts(spark, without
     assert sorted(found.collect()) == by_all_pairs(texts, 2, 0.5)
 
 
+def test_postings_arrive_whole_when_they_are_relayed_to_many_small_buckets(spark, monkeypatch):
+    monkeypatch.setattr("tieout.llm.postings._POSTINGS_PER_BUCKET", 300)
+    monkeypatch.setattr("tieout.llm.postings._MAX_DIRECT_BUCKETS", 5)
+    texts = families()
+    assert sorted(near_duplicate_groups(documents(spark, texts)).collect()) == by_all_pairs(texts)
+
+
 def test_the_query_equals_all_pairs_on_the_sample(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     assert sorted(near_duplicates(spark, sample_dir).collect()) == by_all_pairs(texts)

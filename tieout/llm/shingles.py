@@ -6,7 +6,7 @@ shares, leaves the join with a small part of the corpus, and with each set alrea
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -18,18 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Ragged, chunked, hashed_shingles, hashed_words, scramble
+from tieout.llm.batches import Ragged, chunked, hashed_shingles, hashed_words
 from tieout.llm.corpus import whole_text
-from tieout.llm.scaling import broadcast_if_small, shuffle_partitions, with_group_totals
+from tieout.llm.postings import PACKETS, Postings, changes, plan_route
+from tieout.llm.scaling import broadcast_if_small, with_group_totals
 from tieout.runtime import checkpoint, measured_checkpoint
 
-# A task holds one bucket of postings in memory, at about 100 bytes for each.
-_POSTINGS_PER_BUCKET = 1_500_000
 # The most frequent shingles are broadcast, 16 bytes each. The choice of them affects balance, never the result.
 _MAX_HOT_SHINGLES = 250_000
 _MIN_HOT_HOLDERS = 64
-
-_PACKETS = "bucket int, shingles binary, holders binary, owners binary"
 _MAX_HOLDERS = np.iinfo(np.int32).max
 
 
@@ -64,8 +61,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> ShingleSet
 
     redundant = rows.select("doc_id", "version").join(firsts, ["doc_id", "version"], "left_anti")
     originals = texts.join(broadcast_if_small(redundant), ["doc_id", "version"], "left_anti").drop("version")
-    buckets = max(shuffle_partitions(docs.sparkSession), -(-postings // _POSTINGS_PER_BUCKET))
-    shared = _shared_shingles(originals, width, threshold, _hot_shingles(profile), buckets)
+    shared = _shared_shingles(originals, width, threshold, _hot_shingles(profile), postings)
     return ShingleSets(members.drop("version"), checkpoint(shared.join(firsts.select("set_id", "copies"), "set_id")))
 
 
@@ -115,104 +111,44 @@ def _hot_shingles(profile: DataFrame) -> pd.Series:
     return pd.Series(np.minimum(found[:, 1], _MAX_HOLDERS), found[:, 0])
 
 
-class _Postings(NamedTuple):
-    """Parallel arrays: a shingle, its number of holders where known, and the id and size of a set that holds it."""
-
-    shingle: np.ndarray
-    holders: np.ndarray
-    set_id: np.ndarray
-    size: np.ndarray
-
-    def take(self, rows: np.ndarray) -> _Postings:
-        return _Postings(*(column[rows] for column in self))
-
-    def pack(self, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-        """One row per bucket of ``keys``. Once Spark has compressed it, a posting takes about nine bytes."""
-        bucket = (scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, postings = bucket[order], self.take(order)
-        edges = np.append(np.flatnonzero(_changes(bucket)), len(bucket))
-        runs = np.flatnonzero(_changes(bucket) | _changes(postings.set_id))
-        owners = np.stack([postings.set_id[runs], postings.size[runs], np.diff(runs, append=len(bucket))])
-        run_edges = np.searchsorted(runs, edges)
-        columns = {
-            "shingles": [part.tobytes() for part in Ragged(postings.shingle, edges).arrays()],
-            "holders": [_to_planes(part) for part in Ragged(postings.holders, edges).arrays()],
-            "owners": [_to_planes(part.T) for part in Ragged(owners.T, run_edges).arrays()],
-        }
-        packed = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
-        return pa.record_batch({"bucket": bucket[edges[:-1]].astype(np.int32), **packed})
-
-    @classmethod
-    def unpack(cls, batches: Iterable[pa.RecordBatch]) -> _Postings:
-        shingles, holders, owners = bytearray(), bytearray(), bytearray()
-        for batch in batches:
-            for packet in zip(batch["shingles"], batch["holders"], batch["owners"]):
-                shingles += packet[0].as_py()
-                holders += _from_planes(packet[1].as_py(), np.int32).tobytes()
-                owners += _from_planes(packet[2].as_py(), np.int64).reshape(3, -1).T.tobytes()
-        ids, sizes, runs = np.frombuffer(owners, np.int64).reshape(-1, 3).T
-        return cls(
-            np.frombuffer(shingles, np.int64), np.frombuffer(holders, np.int32), ids.repeat(runs), sizes.repeat(runs)
-        )
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Which values differ from the one before; the first does."""
-    changed = np.ones(len(values), bool)
-    changed[1:] = values[1:] != values[:-1]
-    return changed
-
-
-def _to_planes(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes, and so on, which turns small numbers into long runs."""
-    return numbers.flatten().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-
-
-def _from_planes(data: bytes, dtype: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
-
-
-def _shared_shingles(texts: DataFrame, width: int, threshold: Fraction, hot: pd.Series, buckets: int) -> DataFrame:
+def _shared_shingles(texts: DataFrame, width: int, threshold: Fraction, hot: pd.Series, total: int) -> DataFrame:
     """Deal the postings out by shingle to count them, then deal the shared ones back by set.
 
     A hot shingle is known to be shared, so it needs no count and travels by its set's id. No bucket gets all of it.
     """
-    hot_counts = texts.sparkSession.sparkContext.broadcast(hot)
+    spark = texts.sparkSession
+    hot_counts = spark.sparkContext.broadcast(hot)
+    outward = plan_route(spark, total, lambda sent: np.where(sent.holders > 0, sent.set_id, sent.shingle))
+    homeward = plan_route(spark, total, lambda sent: sent.set_id)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
             sets = _sets_of(chunk["text"], width)
             ids, known = chunk["doc_id"].to_numpy().repeat(sets.sizes), _count_of(sets.values, hot_counts.value)
-            postings = _Postings(sets.values, known, ids, sets.sizes.repeat(sets.sizes))
-            yield postings.pack(np.where(known > 0, ids, sets.values), buckets)
+            yield outward.send(Postings(sets.values, known, ids, sets.sizes.repeat(sets.sizes)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings = _Postings.unpack(batches)
+    def count(postings: Postings) -> pa.RecordBatch:
         counted = _count_of(postings.shingle, _repeated(postings.shingle))
         holders = np.where(postings.holders > 0, postings.holders, counted)
-        shared = postings._replace(holders=holders).take(np.flatnonzero(holders))
-        yield shared.pack(shared.set_id, buckets)
+        return homeward.send(postings._replace(holders=holders).take(np.flatnonzero(holders)))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings = _Postings.unpack(batches)
+    def gather(postings: Postings) -> pa.RecordBatch:
         postings = postings.take(_share_enough(postings, threshold))
         postings = postings.take(np.lexsort((postings.shingle, postings.holders, postings.set_id)))
         # A row that the input repeats has sent each of its postings more than once.
-        postings = postings.take(_changes(postings.set_id) | _changes(postings.shingle))
+        postings = postings.take(changes(postings.set_id) | changes(postings.shingle))
         postings = postings.take(_share_enough(postings, threshold))
-        starts = np.flatnonzero(_changes(postings.set_id))
+        starts = np.flatnonzero(changes(postings.set_id))
         offsets = np.append(starts, len(postings.set_id))
         lists = (Ragged(column, offsets).to_lists() for column in (postings.shingle, postings.holders))
         columns = [pa.array(postings.set_id[starts]), pa.array(postings.size[starts]), *lists]
-        yield pa.record_batch(columns, names=["set_id", "size", "shingles", "holders"])
+        return pa.record_batch(columns, names=["set_id", "size", "shingles", "holders"])
 
-    dealt = texts.mapInArrow(deal, _PACKETS).repartitionById(buckets, "bucket")
-    returned = dealt.mapInArrow(count, _PACKETS).repartitionById(buckets, "bucket")
-    return returned.mapInArrow(gather, "set_id long, size long, shingles array<long>, holders array<int>")
+    shared = outward.deliver(texts.mapInArrow(deal, PACKETS), count, PACKETS)
+    return homeward.deliver(shared, gather, "set_id long, size long, shingles array<long>, holders array<int>")
 
 
-def _share_enough(postings: _Postings, threshold: Fraction) -> np.ndarray:
+def _share_enough(postings: Postings, threshold: Fraction) -> np.ndarray:
     """Which postings belong to a set that shares at least ``threshold`` of its shingles, as any linked set must."""
     owner, _ = pd.factorize(postings.set_id)
     return np.bincount(owner)[owner] * threshold.denominator >= postings.size * threshold.numerator
