@@ -6,7 +6,6 @@ without reading earlier texts again.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,7 +23,7 @@ from tieout.llm.batches import chunked
 from tieout.llm.corpus import WHITE_SPACE, whole_text
 from tieout.llm.scaling import broadcast_if_small, shuffle_partitions
 from tieout.runtime import checkpoint, new_run_folder
-from tieout.sources.folders import Folder
+from tieout.sources.folders import Folder, Record
 
 _RUN_SCHEMA = "line_hash binary, doc_id long"
 
@@ -45,9 +44,9 @@ class LineIndex:
             raise ValueError("fan_in must be at least 2")
         self._spark, self._fan_in = spark, fan_in
         self._folder = Folder(spark, folder or new_run_folder(spark)).full_path
-        self._manifests = Folder(spark, f"{self._folder}/manifests")
-        self._version = max((int(name) for name in self._manifests.names() if name.isdigit()), default=0)
-        stored = json.loads(self._manifests.read_text(str(self._version)) or "{}")
+        self._manifest = Record(spark, f"{self._folder}/manifests")
+        self._version = self._manifest.version
+        stored = self._manifest.read(self._version)
         self._buckets: int = stored.get("buckets") or buckets or shuffle_partitions(spark)
         self.levels: list[list[str]] = stored.get("levels", [[]])
 
@@ -63,7 +62,7 @@ class LineIndex:
             fresh = fresh.join(run, F.expr("line_hash = seen_hash AND doc_id != keeper"), "left_anti")
         added = self._write(fresh)
         levels = self._compacted([[*self.levels[0], added], *self.levels[1:]])
-        self._manifests.create_text(str(self._version + 1), json.dumps({"buckets": self._buckets, "levels": levels}))
+        self._manifest.write(self._version + 1, {"buckets": self._buckets, "levels": levels})
         self._version, self.levels = self._version + 1, levels
         return self._spark.read.schema(_RUN_SCHEMA).parquet(self._path(added))
 
