@@ -50,6 +50,10 @@ def families():
         place = rng.randrange(len(base))
         texts.append(" ".join(base[:place] + random_words(rng, rng.randint(0, 2)) + base[place + 1 :]))
         texts.append(" ".join(passage + random_words(rng, rng.randint(1, 40))))
+    # Pages of a template link with each other if it is long; else only through the bare template, if that is there.
+    for length, with_bare in [(30, False), (9, True), (9, False)]:
+        template = " ".join(random_words(rng, length))
+        texts += [f"{template} page{length}{with_bare}{page % 6}" for page in range(8)] + [template] * with_bare
     rng.shuffle(texts)
     return texts
 
@@ -89,6 +93,14 @@ def test_one_of_each_group_stays_with_odd_ids_long_texts_and_clashing_columns(sp
     assert sorted((row.doc_id for row in kept.select("doc_id").collect()), key=str) == [-5, -5, 10, 11, 7, 9, None]
 
 
+def test_pages_of_one_template_are_counted_without_comparing_them(spark):
+    template = " ".join(random_words(random.Random(3), 30))
+    pages = spark.range(100_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit(f"{template} "), "id").alias("text")
+    )
+    assert near_duplicate_groups(pages).drop("doc_id").distinct().collect() == [(27, 0, 99_999)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

@@ -38,14 +38,20 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     members, contenders = shingle_sets(docs, width, threshold)
-    found = checkpoint(linked_sets(contenders, threshold, boundary, block))
+    twins = _twins(members, contenders, threshold)
+    firsts = twins.where("set_id = twin_id").selectExpr("set_id", "twin_copies AS copies")
+    delegates = checkpoint(contenders.drop("digest").join(broadcast_if_small(firsts), "set_id"))
+    linked = _components(checkpoint(linked_sets(delegates, threshold, boundary, block)))
 
-    ties = found.where("set_id != other").selectExpr("other AS node", "set_id AS other")
-    pieces = checkpoint(connected_components(ties, within=[]))
-    named = with_group_totals(pieces, ["component"], "node", component_id=(F.min, "node"))
-    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = Lookup.of(named.selectExpr("node AS set_id", "component_id").join(links, "set_id"))
-    return linked.attach(members, ["set_id"], "component_id", "links").selectExpr(
+    # Twins that do not link with each other are still connected if their delegate has any partner, as each links to it.
+    outcomes = linked.attach(twins, {"set_id": "twin_id"}, "component_id", "links").where("mutual OR links > 0")
+    by_set = outcomes.selectExpr(
+        "set_id",
+        "coalesce(component_id, twin_id) AS component_id",
+        "coalesce(links, 0) + if(mutual, twin_copies - copies, 0) AS links",
+    )
+    documents = Lookup.of(by_set).attach(members, ["set_id"], "component_id", "links")
+    return documents.selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, set_id) AS component_id",
@@ -60,3 +66,26 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     later = near_duplicate_groups(docs, **options).where("doc_id != component_id").select("doc_id")
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(docs["*"])
+
+
+def _twins(members: DataFrame, contenders: DataFrame, threshold: Fraction) -> DataFrame:
+    """Group the sets of equal size that differ only in shingles that no other set has, such as pages of one template.
+
+    Twins overlap alike with every other set, so one delegate, ``twin_id``, enters the join for all ``twin_copies`` of
+    them. ``mutual`` says whether they link with each other. A template thus costs the same however many pages it has.
+    """
+    shared = F.size("shingles").cast("long")
+    mutual = shared * threshold.denominator >= (2 * F.col("size") - shared) * threshold.numerator
+    sets = contenders.select("set_id", "size", "digest", mutual.alias("mutual"))
+    counted = sets.join(members.where("doc_id = set_id").select("set_id", "copies"), "set_id")
+    totals = {"twin_id": (F.min, "set_id"), "twin_copies": (F.sum, "copies")}
+    return checkpoint(with_group_totals(checkpoint(counted), ["size", "digest"], "set_id", **totals))
+
+
+def _components(found: DataFrame) -> Lookup:
+    """For each ``set_id`` with a link: the smallest id that it is connected to, and its number of ``links``."""
+    ties = found.where("set_id != other").selectExpr("other AS node", "set_id AS other")
+    pieces = checkpoint(connected_components(ties, within=[]))
+    named = with_group_totals(pieces, ["component"], "node", component_id=(F.min, "node"))
+    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    return Lookup.of(named.selectExpr("node AS set_id", "component_id").join(links, "set_id"))

@@ -53,7 +53,7 @@ def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
 def linked_sets(
     sets: DataFrame, threshold: Fraction, boundary: int | None = None, block: int = SETS_PER_BLOCK
 ) -> DataFrame:
-    """Find every pair of ``sets`` (see ``ShingleSets.contenders``) whose Jaccard similarity reaches the threshold.
+    """Find every pair of ``sets``, which are ``ShingleSets.contenders`` with their ``copies``, that is similar enough.
 
     Returns a row per tile and set with a link in it: ``set_id``, ``links`` (the copies of its partners there) and
     ``other``, a set that it is connected to. Every link is counted in exactly one tile, and the ``other`` column

@@ -35,8 +35,8 @@ class ShingleSets(NamedTuple):
 
     ``members`` has a row per document: ``doc_id``, ``size``, ``set_id`` (the smallest id with the same set) and
     ``copies`` (how many have it). An empty set is nobody's copy. ``contenders`` has a row per distinct set that shares
-    enough to reach the threshold: ``set_id``, ``size``, ``copies``, its shared ``shingles`` in one corpus-wide order
-    from rare to common, and the number of ``holders`` of each.
+    enough to reach the threshold: ``set_id``, ``size``, its shared ``shingles`` in one corpus-wide order from rare
+    to common, a ``digest`` of those, and the number of ``holders`` of each.
     """
 
     members: DataFrame
@@ -62,7 +62,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> ShingleSet
     redundant = rows.select("doc_id", "version").join(firsts, ["doc_id", "version"], "left_anti")
     originals = texts.join(broadcast_if_small(redundant), ["doc_id", "version"], "left_anti").drop("version")
     shared = _shared_shingles(originals, width, threshold, _hot_shingles(profile), postings)
-    return ShingleSets(members.drop("version"), checkpoint(shared.join(firsts.select("set_id", "copies"), "set_id")))
+    return ShingleSets(members.drop("version"), checkpoint(shared))
 
 
 def _sets_of(texts: pa.Array, width: int) -> Ragged:
@@ -140,12 +140,20 @@ def _shared_shingles(texts: DataFrame, width: int, threshold: Fraction, hot: pd.
         postings = postings.take(_share_enough(postings, threshold))
         starts = np.flatnonzero(changes(postings.set_id))
         offsets = np.append(starts, len(postings.set_id))
-        lists = (Ragged(column, offsets).to_lists() for column in (postings.shingle, postings.holders))
-        columns = [pa.array(postings.set_id[starts]), pa.array(postings.size[starts]), *lists]
-        return pa.record_batch(columns, names=["set_id", "size", "shingles", "holders"])
+        sets = Ragged(postings.shingle, offsets)
+        return pa.record_batch(
+            {
+                "set_id": postings.set_id[starts],
+                "size": postings.size[starts],
+                "shingles": sets.to_lists(),
+                "digest": pa.array(list(map(xxhash.xxh3_128_digest, sets.arrays())), pa.binary()),
+                "holders": Ragged(postings.holders, offsets).to_lists(),
+            }
+        )
 
     shared = outward.deliver(texts.mapInArrow(deal, PACKETS), count, PACKETS)
-    return homeward.deliver(shared, gather, "set_id long, size long, shingles array<long>, holders array<int>")
+    schema = "set_id long, size long, shingles array<long>, digest binary, holders array<int>"
+    return homeward.deliver(shared, gather, schema)
 
 
 def _share_enough(postings: Postings, threshold: Fraction) -> np.ndarray:
