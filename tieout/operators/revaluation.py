@@ -24,7 +24,6 @@ from tieout.schemas import EUR, EUR_TOTAL, MONEY_TOTAL, PACKAGE_KEY
 
 ALL_MONTHS = range(1, 13)
 
-_RATES = ("closing_rate", "average_rate", "opening_rate")
 _POSITION = (*PACKAGE_KEY, "scope", "currency")
 _DOCUMENT_POSITION = ("source", *_POSITION, "gl_account", "document_number", "line_text")
 # A EUR amount is carried as two longs: its whole hundreds, and the rest in millionths.
@@ -90,24 +89,25 @@ def _document_changes(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months
 def _with_rate_curves(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, by_flow: bool = False) -> DataFrame:
     """Add the months in which a row is on the books, its twelve rates as ``curve``, and its amount as ``units``."""
     on = {"currency": "currency", "fiscal_year": F.year("period")}
-    curves = rates.reshape(_yearly_curves)
-    rated = curves.attach(cutoffs.apply(ledger), on, *_RATES, "first_move")
+    needed = ("opening_rate" if by_flow else "closing_rate", "average_rate")
+    curves = rates.reshape(lambda rows: _yearly_curves(rows, needed))
+    rated = curves.attach(cutoffs.apply(ledger), on, *needed, "first_move")
     return rated.withColumn("curve", quoted_rate_by_flow() if by_flow else rate_by_account()).selectExpr(
         "*", "month(period) AS first_month", "month(cutoff) AS last_month", "bigint(amount_lc * 10000) AS units"
     )
 
 
-def _yearly_curves(rates: DataFrame) -> DataFrame:
+def _yearly_curves(rates: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each currency's year as arrays of twelve rates in millionths, and the first month in which a rate moves."""
     years = rates.groupBy("currency", F.year("period").alias("fiscal_year")).agg(
-        F.expr(f"map_from_entries(collect_list((month(period), ({', '.join(_RATES)})))) AS by_month")
+        F.expr(f"map_from_entries(collect_list((month(period), ({', '.join(names)})))) AS by_month")
     )
     return years.selectExpr(
         "currency",
         "fiscal_year",
         *(
             f"transform(sequence(1, 12), m -> nullif(bigint(by_month[m].{rate} * 1000000), 0)) AS {rate}"
-            for rate in _RATES
+            for rate in names
         ),
         "array_min(filter(sequence(2, 12), m -> by_month[m] IS DISTINCT FROM by_month[1])) AS first_move",
     )
