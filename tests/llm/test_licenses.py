@@ -38,7 +38,7 @@ def test_notices_are_found_anywhere_in_other_words_and_prose_is_left_alone(spark
         "     GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n": "GPL-2.0",
         "Copyright (c) 2019 Example Works and others. All rights reserved.": "LicenseRef-Proprietary",
         f"Copyright (c) 2019 Example Works\nAll rights reserved.\n\n{textwrap.fill(bsd)}": "BSD-3-Clause",
-        "The driver lost a license under the bridge, in version 2 of the story.": None,
+        "The pilot lost a license under the bridge, in version 2 of the story.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
     assert [row.license for row in scan(spark, [("a.txt", text) for text in cases])] == list(cases.values())
