@@ -31,6 +31,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

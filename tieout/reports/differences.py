@@ -44,7 +44,8 @@ def difference_ageing(spark: SparkSession, data_dir: str, **options: Unpack[Clos
     which that gap is material, up to the year's last package.
     """
     close = Close(spark, data_dir, **options)
-    differences, cutoffs = together(spark, lambda: close.package_differences, lambda: Cutoffs.of(close.clean_packages))
+    differences, reported = together(spark, lambda: close.package_differences, lambda: Cutoffs.of(close.clean_packages))
+    cutoffs = reported.through(close.last_month)
     changes = sum_by(differences.where("amount_lc != 0"), [*PACKAGE_KEY, "period"], amount_lc=MONEY)
     months = within_year(*PACKAGE_KEY)
     # The open gap stands still between two changes, so each change stands for all months up to the next.
