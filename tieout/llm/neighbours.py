@@ -9,6 +9,7 @@ The index is cut into shards by id, not by content, so shards are even however t
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,11 +35,16 @@ class _Shard(NamedTuple):
     rows: np.ndarray
     closeness: np.ndarray
 
+    def to_row(self) -> dict[str, list[bytes]]:
+        """Each array in NumPy's own format, which keeps its shape and its type."""
+        buffers = {name: io.BytesIO() for name in self._fields}
+        for buffer, array in zip(buffers.values(), self):
+            np.save(buffer, array)
+        return {name: [buffer.getvalue()] for name, buffer in buffers.items()}
+
     @classmethod
     def of_row(cls, file: pa.Table) -> _Shard:
-        types = (np.int64, np.float64, np.int64, np.int32, np.int16)
-        shard = cls(*(np.frombuffer(file[name][0].as_buffer(), dtype) for name, dtype in zip(cls._fields, types)))
-        return shard._replace(vectors=shard.vectors.reshape(len(shard.ids), -1))
+        return cls(*(np.load(io.BytesIO(file[name][0].as_py())) for name in cls._fields))
 
     def footrule(self, nearest_pivots: np.ndarray) -> np.ndarray:
         """Each vector's footrule distance to an order of pivots; one that an order lacks stands just beyond it."""
@@ -82,21 +88,18 @@ class PermutationIndex:
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == dimensions)
         drawn = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample).toArrow()
-        chosen = _spread_out(_matrix(drawn, dimensions), pivots)
+        chosen = _spread_out(_matrix(drawn, dimensions).astype(np.float64), pivots)
         depth, shards = min(depth, -(-len(chosen) // 2)), max(1, -(-count // shard_size))
 
         def invert(members: pa.Table) -> pa.Table:
-            members = members.sort_by("vec_id")
-            matrix = _matrix(members, dimensions)
+            ids, matrix = _distinct_rows(members["vec_id"].to_numpy(), _matrix(members, dimensions))
             posted = _nearest_pivots(matrix, chosen, depth).ravel()
             rows, position = np.divmod(np.argsort(posted, kind="stable"), depth)
-            lists = Ragged.of_sizes(rows.astype(np.int32), np.bincount(posted, minlength=len(chosen)))
-            closeness = (depth - position).astype(np.int16)
-            shard = _Shard(members["vec_id"].to_numpy(), matrix, lists.offsets, lists.values, closeness)
-            parts = {name: [part.tobytes()] for name, part in shard._asdict().items()}
-            return pa.table({"shard": members["shard"][:1], **parts})
+            lists = Ragged.of_sizes(_narrowed(rows), np.bincount(posted, minlength=len(chosen)))
+            shard = _Shard(ids, matrix, lists.offsets, lists.values, _narrowed(depth - position))
+            return pa.table({"shard": members["shard"][:1], **shard.to_row()})
 
-        dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).distinct()
+        dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
         schema = ", ".join(["shard int", *(f"`{name}` binary" for name in _Shard._fields)])
         return cls(chosen, depth, shards, checkpoint(dealt.groupBy("shard").applyInArrow(invert, schema)))
 
@@ -113,7 +116,7 @@ class PermutationIndex:
         blocks = max(1, -(-count // _QUERIES_PER_BLOCK))
 
         def answers(shard: _Shard, block: pa.Table) -> Iterator[pa.RecordBatch]:
-            matrix = _matrix(block, pivots.shape[1])
+            matrix = _matrix(block, pivots.shape[1]).astype(np.float64)
             orders = _nearest_pivots(matrix, pivots, depth)
             for query_id, query, order in zip(block["vec_id"].to_numpy(), matrix, orders):
                 ranking = np.argsort(shard.footrule(order), kind="stable")
@@ -136,7 +139,8 @@ class PermutationIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    """Vectors are stored and moved in their own precision. Distances are always worked out in double."""
+    typed = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding")
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
     return typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
 
@@ -145,6 +149,17 @@ def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
     return Ragged.of_lists(rows["embedding"]).values.reshape(-1, dimensions)
 
 
+def _distinct_rows(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In order of id, with repeated rows once."""
+    first = {(vec_id, vector.tobytes()): row for row, (vec_id, vector) in enumerate(zip(ids.tolist(), vectors))}
+    rows = [first[key] for key in sorted(first)]
+    return ids[rows], vectors[rows]
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
     """Farthest-first traversal, so that a crowd of near copies yields one pivot and not a third of them."""
     chosen: list[int] = []
