@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.corpus import whole_text
 from tieout.llm.license_templates import CUES, TEMPLATES
+from tieout.llm.scaling import shuffle_partitions
 from tieout.operators.frames import compute_once
 from tieout.operators.lookup import Lookup
 from tieout.runtime import checkpoint
@@ -51,12 +54,11 @@ def scan_licenses(
     inherits nothing. Rows with a null or repeated id or path are returned like any other. Other columns are not read.
     """
     texts = files.select("doc_id", "path", whole_text().alias("text"))
-    cue = "|".join(rf"\Q{word}\E" for word in cues)
     described = texts.select(
         "doc_id",
         "path",
         F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
-        F.when(F.lower("text").rlike(cue), _notices(F.split("text", "\n"), cue)).alias("notices"),
+        F.when(_has_cue(F.col("text"), cues), _notices(F.split("text", "\n"), cues)).alias("notices"),
     )
     # Most files of a project carry the same header, which is scored once for all of them.
     listed = checkpoint(described.withColumn("header", F.unhex(F.md5(F.to_json("notices")))))
@@ -67,7 +69,12 @@ def scan_licenses(
     return _inherit(stated)
 
 
-def _notices(lines: Column, cue: str) -> Column:
+def _has_cue(text: Column, cues: Sequence[str]) -> Column:
+    """Plain searches of the text, lower-cased once, are several times faster than one pattern of alternatives."""
+    return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, map(lowered.contains, cues)))
+
+
+def _notices(lines: Column, cues: Sequence[str]) -> Column:
     """Each line with a cue, alone and with the wrapped lines that follow it."""
 
     def from_line(all_lines: Column, number: Column) -> Column:
@@ -78,7 +85,7 @@ def _notices(lines: Column, cue: str) -> Column:
         return F.array(*map(first, _NOTICE_LINES))
 
     def in_text(all_lines: Column) -> Column:
-        numbers = F.array_compact(F.transform(all_lines, lambda line, i: F.when(F.lower(line).rlike(cue), i)))
+        numbers = F.array_compact(F.transform(all_lines, lambda line, i: F.when(_has_cue(line, cues), i)))
         return F.array_distinct(F.flatten(F.transform(numbers, lambda number: from_line(all_lines, number))))
 
     # Passing the lines as an argument has them split once, not once for each use.
@@ -122,7 +129,9 @@ def _best_matches(headers: DataFrame, vectors: DataFrame, min_similarity: float)
     """The ``license`` and ``similarity`` of each header that matches a template."""
     notice = ["header", "notice"]
     passages = headers.select("header", F.posexplode("notices").alias("notice", "passage"))
-    terms = _term_frequencies(passages, notice).join(F.broadcast(vectors), "term", "left").fillna({"idf": 1.0})
+    # Notices are few bytes for the work that they cause, so Spark is kept from gathering them in fewer tasks.
+    spread = passages.repartition(shuffle_partitions(headers.sparkSession), *notice)
+    terms = _term_frequencies(spread, notice).join(F.broadcast(vectors), "term", "left").fillna({"idf": 1.0})
     weighed = terms.withColumn("weight", F.col("tf") * F.col("idf") / _norm(Window.partitionBy(*notice)))
     products = weighed.select(*notice, "weight", F.inline("templates"))
     cosine = F.round(F.sum(_exact(F.col("weight") * F.col("template_weight"))), 6).cast("double").alias("similarity")
