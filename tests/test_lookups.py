@@ -69,6 +69,16 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows_and_splits_a_hot_ke
     assert hot_rows_per_task.agg(F.max("count")).first()[0] <= 1000
 
 
+def test_a_key_that_was_counted_as_hot_is_split_in_proportion_to_its_facts(spark, configure):
+    many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    configure({BROADCAST_LIMIT_SETTING: "0"} | many_tasks)
+    facts = spark.range(3000).selectExpr("id AS line_id", "if(id < 2000, 'hot', nullif(string(id % 20), '0')) AS unit")
+    lookup = Lookup.of(frame(spark, "unit currency", [("hot", "USD"), ("1", "GBP")]))
+    joined = lookup.salted_for("unit", facts.select("unit")).attach(facts, ["unit"], "currency")
+    assert bag(joined, "currency") == Counter({("USD",): 2000, ("GBP",): 50, (None,): 950})
+    assert len(bag(joined.where("unit = 'hot'").select(F.spark_partition_id()))) > 20
+
+
 def test_adaptive_execution_splits_even_identical_facts_of_a_hot_key(spark, configure):
     tiny = dict.fromkeys(("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"), "1k")
     configure({BROADCAST_LIMIT_SETTING: "0", **{f"spark.sql.adaptive.{name}": size for name, size in tiny.items()}})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from operator import and_
 from typing import Self
@@ -19,7 +19,7 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH_TYPES = ("string", "binary", "array", "map", "struct")
 
-# Facts of one key are spread over this many tasks, by whichever of these columns they have.
+# Facts of one key are spread over at least this many tasks, by whichever of these columns they have.
 _SALTS = 8
 _SALT_COLUMNS = ("line_id", "document_number", "account", "amount_lc")
 
@@ -50,6 +50,7 @@ class Lookup:
     rows: DataFrame
     column_bytes: Mapping[str, int]
     limit: int
+    hot_salts: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
@@ -76,6 +77,18 @@ class Lookup:
         rows = change(self.rows)
         return Lookup(rows, dict.fromkeys(rows.columns, 0), 0 if self.fits_broadcast else -1)
 
+    def salted_for(self, key: str, values: DataFrame) -> Lookup:
+        """The same lookup, splitting each hot value of ``key`` over as many tasks as its share of the facts deserves.
+
+        ``values`` is the facts' column for that key. Only values that need more than the usual salts are collected,
+        and there are fewer of those than shuffle partitions.
+        """
+        counts, rows = measured_checkpoint(values.toDF("value").groupBy("value").count(), F.sum("count"))
+        tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        needs = counts.dropna().select("value", F.ceil(F.col("count") * (tasks / (rows or 1))).alias("salts"))
+        hot = [F.lit(part) for entry in needs.where(F.col("salts") > _SALTS).collect() for part in entry]
+        return Lookup(self.rows, self.column_bytes, self.limit, {key: F.create_map(*hot)} if hot else {})
+
     def attach(
         self, facts: DataFrame, on: Sequence[str] | Mapping[str, Column | str], *columns: str, **renamed: str
     ) -> DataFrame:
@@ -98,8 +111,9 @@ class Lookup:
             varied = [name for name in facts.columns if name in _SALT_COLUMNS] or facts.columns
             # Rows with a null key match nothing and can go to any task at all.
             can_match = reduce(and_, map(F.isnotnull, keys.values()))
-            keys["_salt"] = F.when(can_match, F.pmod(F.hash(*varied), F.lit(_SALTS))).otherwise(F.hash(*varied))
-            table = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt").hint("merge")
+            copies = self._salts({name: f"_key_{name}" for name in on})
+            keys["_salt"] = F.when(can_match, F.pmod(F.hash(*varied), self._salts(on))).otherwise(F.hash(*varied))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).hint("merge")
         joined = facts.join(table, [value == F.col(name) for name, value in keys.items()], "left").drop(*keys, *wanted)
         return joined.withColumnsRenamed({f"_new_{name}": name for name in wanted})
 
@@ -107,6 +121,10 @@ class Lookup:
         """The facts whose key the lookup has."""
         return self.attach(facts, on, _match=next(iter(on))).where("_match IS NOT NULL").drop("_match")
 
+    def _salts(self, key: Mapping[str, Column | str]) -> Column:
+        counted = (F.try_element_at(salts, key[name]) for name, salts in self.hot_salts.items())
+        return F.coalesce(*counted, F.lit(_SALTS))
+
 
 class MonthlyLookup(Lookup):
     """A lookup by ``unit`` and ``period`` whose values seldom change from one month to the next.

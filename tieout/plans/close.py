@@ -276,15 +276,22 @@ class Close:
         """The mapped journals without anything from the unit dimension."""
         return journals.classify_journals(*self.build("journal_lines", "account_map"), self.rules)
 
+    @_result
+    def _scopes_for_lines(self) -> Lookup:
+        """The unit dimension. If the lines must be shuffled to meet it, they are first counted by unit."""
+        if not self.scopes.shuffles_facts:
+            return self.scopes
+        return self.scopes.salted_for("unit", self.input("journal_lines").select("company_code"))
+
     @_result
     def scoped_journals(self) -> DataFrame:
         """The mapped journals without the partner's method, which costs a join and which no ledger shows."""
-        return scopes.attach_unit_attributes(*self.build("classified_journals", "scopes"), self.rules)
+        return scopes.attach_unit_attributes(*self.build("classified_journals", "_scopes_for_lines"), self.rules)
 
     @_result
     def mapped_journals(self) -> DataFrame:
         """The journal lines in the group's dimensions."""
-        return scopes.attach_partner_method(self.scoped_journals, self.scopes)
+        return scopes.attach_partner_method(self.scoped_journals, self._scopes_for_lines)
 
     @_result
     def postings(self) -> DataFrame:
