@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.runtime import checkpoint
+from tieout.runtime import checkpoint, measured_checkpoint
 
 # The task code travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, within: Sequence[str], *, chunk_size:
     Each task joins up the links that it holds, a bounded chunk at a time. A node that several chunks saw ties their
     pieces together, and those ties form a smaller graph, which is solved the same way. Links are sliced by range, so
     neighbours mostly meet in the first pass, while a node with very many links is spread over many tasks. Pieces are
-    named after a random member, so even the longest chain needs only a logarithmic number of passes.
+    named after a random member, so even the longest chain needs only a logarithmic number of passes. They end as
+    soon as the remaining ties fit one chunk.
     """
     node = [*within, "node"]
     links = links.select(*node, "other")
@@ -38,11 +39,13 @@ def connected_components(links: DataFrame, within: Sequence[str], *, chunk_size:
         labels = pieces.groupBy(*node).agg(F.min("other").alias("component"))
         passes.append(labels)
         ties = pieces.join(labels, node).where("other != component")
-        links = checkpoint(ties.selectExpr(*within, "component AS node", "other").distinct())
-        if links.isEmpty():
+        smaller_graph = ties.selectExpr(*within, "component AS node", "other").distinct()
+        links, remaining = measured_checkpoint(smaller_graph, F.count("*"))
+        if remaining <= chunk_size:
             break
 
-    result = passes.pop()
+    last_pieces = links.coalesce(1).mapInPandas(joiner, links.schema)
+    result = checkpoint(last_pieces.withColumnRenamed("other", "component"))
     for labels in reversed(passes):
         merged = result.selectExpr(*within, "node AS component", "component AS merged")
         result = labels.join(merged, [*within, "component"], "left").selectExpr(
