@@ -15,7 +15,7 @@ from tests.llm.texts import ODD_TEXTS, ascii_lower, documents, random_words, wit
 from tieout.llm.batches import Ragged, hashed_shingles, hashed_words
 from tieout.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tieout.llm.queries import near_duplicates
-from tieout.llm.set_join import choose_boundary
+from tieout.llm.set_join import choose_boundary, linked_sets
 
 
 def shingles_of(text, width):
@@ -101,6 +101,30 @@ def test_pages_of_one_template_are_counted_without_comparing_them(spark):
     assert near_duplicate_groups(pages).drop("doc_id").distinct().collect() == [(27, 0, 99_999)]
 
 
+def test_crowds_with_a_core_and_a_fringe_are_counted_exactly(spark):
+    rng = random.Random(4)
+    first = random_words(rng, 150)
+    texts = []
+    for original in (first, first[:138] + random_words(rng, 12)):
+        for _ in range(150):
+            words = list(original)
+            for place in rng.sample(range(len(words)), rng.choice([1, 1, 2, 3, 5])):
+                words[place] = rng.choice(["this", "that", f"edit{len(texts)}"])
+            texts += [" ".join(words)] * rng.randint(1, 2)
+    assert sorted(near_duplicate_groups(documents(spark, texts), block=24).collect()) == by_all_pairs(texts)
+
+
+def test_a_family_edited_in_different_places_yields_one_row_per_member(spark):
+    sets = spark.range(20_000).selectExpr(
+        "id AS set_id",
+        "100L AS size",
+        "2L AS copies",
+        "array_except(sequence(0L, 99L), array(id % 100, id DIV 100 % 100, id DIV 10000)) AS shingles",
+    )
+    found = linked_sets(sets, Fraction(4, 5), boundary=0)
+    assert found.groupBy("other", "links").count().collect() == [(0, 2 * 19_999, 20_000)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

@@ -9,6 +9,9 @@ two similar sets must share one of their rarest few elements, and two of their r
 Either way a set has *keys*, and the sets under one key form a list. Lists with the same first set make up a *cell*, so
 that a family of similar sets travels together once rather than once per key. A large cell is cut into blocks, and each
 pair of blocks is a *tile* of bounded size. Pairs exist only inside a tile, which reports one row per linked set.
+
+The near copies that crowd a large cell mostly form a clique (see ``cliques``). They get blocks of their own, which face
+only the cell's other sets, so such a family costs in proportion to its size and not to its pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import Ragged, ranges, spans
+from tieout.llm.cliques import clique_links, find_cliques
 from tieout.llm.scaling import with_group_totals
 from tieout.operators.components import lowest_connected
 from tieout.runtime import checkpoint
@@ -55,8 +59,8 @@ def linked_sets(
 ) -> DataFrame:
     """Find every pair of ``sets``, which are ``ShingleSets.contenders`` with their ``copies``, that is similar enough.
 
-    Returns a row per tile and set with a link in it: ``set_id``, ``links`` (the copies of its partners there) and
-    ``other``, a set that it is connected to. Every link is counted in exactly one tile, and the ``other`` column
+    Returns a row per tile or clique and set with a link in it: ``set_id``, ``links`` (the copies of its partners there)
+    and ``other``, a set that it is connected to. Every link is counted in exactly one place, and the ``other`` column
     connects the same sets as all links would. Neither ``boundary`` nor ``block`` changes those totals.
     """
     boundary = choose_boundary(sets, threshold) if boundary is None else boundary
@@ -69,18 +73,52 @@ def linked_sets(
         f"{_keys(threshold, threshold, boundary)} AS probed",
         f"{_keys(2 * threshold / (1 + threshold), threshold, boundary)} AS posted",
     )
-    members = with_group_totals(
-        checkpoint(_cell_members(keyed)), ["cell"], "set_id", sets=(F.sum, F.lit(1)), elements=(F.sum, "size")
-    )
-    blocks = f"int(ceil(greatest(sets / {block}, elements / {_ELEMENTS_PER_BLOCK})))"
-    placed = members.selectExpr(
-        "cell", "set_id", "cell_keys", f"{blocks} AS blocks", f"int(pmod(xxhash64(set_id, cell), {blocks})) AS block"
-    )
-    tiles = placed.join(keyed, "set_id").selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
+    # A set takes up at least its share of a block, so one total bounds both a block's sets and its elements.
+    load = F.greatest("size", F.lit(_ELEMENTS_PER_BLOCK // block))
+    members = checkpoint(_cell_members(keyed).withColumn("load", load))
+    cliques = find_cliques(sets, _crowds(members), threshold)
+    tiles = _seats(members, cliques).join(keyed, "set_id").selectExpr("*", "explode(sequence(0, faced - 1)) AS facing")
     tiles = tiles.selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
-    return tiles.groupBy("cell", "low", "high").applyInArrow(
+    compared = tiles.groupBy("cell", "low", "high").applyInArrow(
         lambda tile: _join_tile(tile, threshold), "set_id long, other long, links long"
     )
+    return compared.unionByName(clique_links(cliques))
+
+
+def _blocks_for(load: str) -> str:
+    return f"int(ceil({load} / {_ELEMENTS_PER_BLOCK}))"
+
+
+def _one_of(blocks: str) -> str:
+    return f"int(pmod(xxhash64(set_id, cell), greatest({blocks}, 1)))"
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """The members of the cells that need several ``blocks``, each dealt to a ``block``."""
+    loads = with_group_totals(members.select("cell", "set_id", "load"), ["cell"], "set_id", total=(F.sum, "load"))
+    crowded = loads.selectExpr("cell", "set_id", f"{_blocks_for('total')} AS blocks").where("blocks > 1")
+    return crowded.selectExpr("*", f"{_one_of('blocks')} AS block")
+
+
+def _seats(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each member's ``clique``, its ``block`` in the cell, and the number of the cell's first blocks ``faced`` by it.
+
+    The blocks of the cell's own clique come last, and do not face each other.
+    """
+    marked = members.join(cliques, "set_id", "left").selectExpr(
+        "cell", "set_id", "cell_keys", "load", "clique", "coalesce(array_contains(home_cells, cell), false) AS at_home"
+    )
+    loads = {"homes": (F.sum, F.expr("if(at_home, load, 0)")), "guests": (F.sum, F.expr("if(at_home, 0, load)"))}
+    homes, guests = map(_blocks_for, loads)
+    seats = with_group_totals(marked, ["cell"], "set_id", **loads).selectExpr(
+        "cell",
+        "set_id",
+        "cell_keys",
+        "clique",
+        f"if(at_home, {guests} + {_one_of(homes)}, {_one_of(guests)}) AS block",
+        f"if(at_home, {guests}, {guests} + {homes}) AS faced",
+    )
+    return seats.where("faced > 0")
 
 
 def _prefix_length(overlap: Fraction) -> str:
@@ -123,6 +161,8 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     ids, sizes, copies, block = (tile[name].to_numpy() for name in ("set_id", "size", "copies", "block"))
     smaller, larger = _candidates(*(Ragged.of_lists(tile[name]) for name in ("posted", "probed", "cell_keys")))
     due = sizes[smaller] * threshold.denominator >= sizes[larger] * threshold.numerator
+    in_clique, clique = tile["clique"].is_valid().to_numpy(), tile["clique"].fill_null(0).to_numpy()
+    due &= ~(in_clique[smaller] & in_clique[larger] & (clique[smaller] == clique[larger]))
     if tile["low"][0] != tile["high"][0]:
         due &= block[smaller] != block[larger]
     smaller, larger = smaller[due], larger[due]
