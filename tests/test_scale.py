@@ -80,6 +80,15 @@ def test_a_job_scans_only_the_journal_columns_it_needs(spark, awkward_dir):
     assert set(re.findall(r"(\w+)#", scanned)) == needed
 
 
+@pytest.mark.parametrize("year", [2024, 2025])
+def test_the_close_of_one_year_leaves_other_years_in_the_scan_and_loses_no_line(spark, awkward_dir, sample_dir, year):
+    for folder in (awkward_dir, sample_dir):
+        whole = Close(spark, folder)
+        lines = whole.of_years([year]).journal_lines
+        assert re.search(rf"PushedFilters: \[[^]]*StringContains\(posting_date,{year}\)", plan_of(lines))
+        assert bag(lines, "line_id") == bag(whole.journal_lines.where(F.year("period") == year), "line_id")
+
+
 def test_a_group_ranked_across_many_tasks_gets_the_ranks_of_one_window(spark, configure):
     configure(MANY_TASKS)
     random = Random(1)

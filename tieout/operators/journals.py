@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +44,15 @@ def conform_journals(raw: DataFrame, path: Column | str = "file_path") -> DataFr
     )
 
 
+def lines_naming_years(raw: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Raw lines among which are all those posted in ``years``, found by a filter that the scan itself can apply.
+
+    Every form of date spells its year out, and an opening balance takes its year from its path.
+    """
+    mentions = (F.col(name).contains(f"{year:04d}") for year in years for name in ("posting_date", "file_path"))
+    return raw.where(reduce(or_, mentions, F.lit(False)))
+
+
 def unreadable_journal_lines(raw: DataFrame, path: Column | str = "file_path") -> DataFrame:
     """The lines that cannot be typed, unchanged, with the ``reason`` and the ``raw_value`` at fault."""
     return (

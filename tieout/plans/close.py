@@ -269,7 +269,9 @@ class Close:
     @_result
     def journal_lines(self) -> DataFrame:
         """The readable journal lines, typed."""
-        return self._due(journals.conform_journals(self.input("journal_lines")))
+        raw = self.input("journal_lines")
+        candidates = raw if self._years is None else journals.lines_naming_years(raw, self._years)
+        return self._due(journals.conform_journals(candidates))
 
     @_result
     def classified_journals(self) -> DataFrame:
