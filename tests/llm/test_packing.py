@@ -36,8 +36,8 @@ def tokenizer(name):
 
 
 @cache
-def encoder(name):
-    return TextEncoder(Path(tokenizer_file(name)).read_text("utf-8"))
+def encoder(name, **options):
+    return TextEncoder(Path(tokenizer_file(name)).read_text("utf-8"), **options)
 
 
 def ids_of(text, name=BY_WORD, end=(1,)):
@@ -54,6 +54,22 @@ def test_encoding_by_word_gives_the_ids_of_the_tokenizer(texts):
     assert encoder(BY_WORD).encode(pa.array(texts)) == [ids_of(text, end=()) for text in texts]
 
 
+def test_words_that_share_a_slot_or_were_forgotten_keep_their_ids():
+    rng, cramped = random.Random(5), encoder(BY_WORD, memo_bytes=2000)
+    for text in (prose(rng, 1) for _ in range(300)):
+        assert cramped.encode(pa.array([text, ""])) == [ids_of(text, end=()), b""]
+    assert cramped.by_word
+
+
+def test_texts_without_spaces_do_not_pile_up_in_memory():
+    rng, limit = random.Random(6), 50_000
+    bounded = encoder(BY_WORD, memo_bytes=limit)
+    # Random ideographs, made up for the test.
+    for text in ("".join(map(chr, rng.choices(range(0x4E00, 0x5000), k=300))) for _ in range(100)):
+        assert bounded.encode(pa.array([text])) == [ids_of(text, end=())]
+        assert bounded.remembered_bytes <= limit
+
+
 @pytest.mark.parametrize("name", [BY_WORD, BY_BYTE])
 def test_every_id_lies_in_exactly_one_piece(spark, name):
     rng = random.Random(7)

@@ -65,6 +65,16 @@ class Ragged(NamedTuple):
         places = np.flatnonzero(fresh)
         return Ragged(ordered.values[places[:-1]], np.searchsorted(places, self.offsets)), np.diff(places)
 
+    def followed_by(self, more: Ragged) -> Ragged:
+        """These arrays, and then those of ``more``."""
+        offsets = np.concatenate([self.offsets, self.offsets[-1] + more.offsets[1:]])
+        return Ragged(np.concatenate([self.values, more.values]), offsets)
+
+    def to_binary(self) -> pa.Array:
+        """Arrays of bytes as a binary column, without a copy."""
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
+
     def to_lists(self) -> pa.ListArray:
         """The arrays as a list column."""
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from itertools import batched
 
 import numpy as np
@@ -11,37 +12,76 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tieout.llm.batches import Ragged, is_white_space, ranges
+from tieout.llm.batches import Ragged, hashed_words, is_white_space, ranges, text_chunks
 
-# About 130 bytes each.
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+# An everyday word takes about 40 bytes with its ids; in a script without spaces, a word can be a whole paragraph.
+_MEMO_BYTES = 24 << 20
+_MEMO_BYTES_PER_SLOT = 12
+_TEXT_BYTES_PER_STEP = 1 << 19
+_WORDS_PER_CALL = 1024
 _PROBE = "  It's A test,\tisn't it?!\nRe-run: x86_64 (École) tokenizers.\r\n\n the THE  the end "
 
 
+class _Memo:
+    """Words and their ids, laid end to end. A word's hash leads to the one entry that it is compared with in full."""
+
+    def __init__(self, slots: int) -> None:
+        # Unused slots lead to the first entry, which is empty and so equals no word.
+        self._entry_at = np.zeros(slots, np.int32)
+        self._words = self.ids = Ragged.of_texts(pa.array([b""]))
+
+    @property
+    def nbytes(self) -> int:
+        """The size of all entries."""
+        return sum(part.nbytes for part in (*self._words, *self.ids))
+
+    def entries_of(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> np.ndarray:
+        """The entry of each of these distinct words. Those not found are encoded and entered."""
+        slots = hashed_words(Ragged.of_texts(words))[0].values % np.uint64(len(self._entry_at))
+        entries = self._entry_at[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.to_binary().take(entries), words).to_numpy(False))
+        if len(unknown):
+            new = words.take(unknown)
+            calls = batched(new.cast(pa.large_string()).to_numpy(False), _WORDS_PER_CALL)
+            encoded = pa.array([ids for call in calls for ids in encode(list(call))], pa.large_binary())
+            entries[unknown] = len(self._words.offsets) - 1 + np.arange(len(unknown))
+            self._words = self._words.followed_by(Ragged.of_texts(new))
+            self.ids = self.ids.followed_by(Ragged.of_texts(encoded))
+            self._entry_at[slots[unknown]] = entries[unknown]
+        return entries
+
+
 class TextEncoder:
     """Gives exactly the ids of the tokenizer, without added special tokens, truncation or padding.
 
     Running a tokenizer costs far more than looking a word up. Where it ignores white space and the case of A-Z, and
     never joins a letter with the punctuation after it, texts are cut at those places and each distinct word is encoded
     once. A probe text tells whether that holds; other tokenizers get whole texts.
+
+    Words are forgotten once they and their ids take more than ``memo_bytes``, which changes no result.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memo_bytes: int = _MEMO_BYTES) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._remembered: dict[bytes, bytes] = {}
+        self._memo_bytes = memo_bytes
+        self._forget()
         self.by_word = self._by_word(pa.array([_PROBE])) == self._whole([_PROBE])
 
+    @property
+    def remembered_bytes(self) -> int:
+        """The size of the words and ids that are kept for later texts."""
+        return self._memo.nbytes
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
             return self._whole(texts.to_pylist())
-        encoded = self._by_word(texts)
+        encoded = [ids for part in text_chunks(texts, _TEXT_BYTES_PER_STEP) for ids in self._by_word(texts[part])]
         # The tokenizer finds the strings of its added tokens before it looks for words.
         for token in self._added:
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, rf"\Q{token}\E")).to_pylist():
@@ -55,20 +95,16 @@ class TextEncoder:
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words, first_word = _words(Ragged.of_texts(pc.ascii_lower(texts)))
         numbered = words.dictionary_encode()
-        known = Ragged.of_texts(pa.array(self._ids_of(numbered.dictionary.to_numpy(False).tolist()), pa.binary()))
-        word = numbered.indices.to_numpy()
-        starts, counts = (known.offsets[:-1] // 4)[word], (known.sizes // 4)[word]
-        by_word = Ragged.of_sizes(known.values.view("<u4")[ranges(starts, counts)], counts)
+        entries = self._memo.entries_of(numbered.dictionary, self._whole)
+        known, word = self._memo.ids, numbered.indices.to_numpy()
+        if self._memo.nbytes > self._memo_bytes:
+            self._forget()
+        starts, ends = (known.offsets[entries] // 4)[word], (known.offsets[entries + 1] // 4)[word]
+        by_word = Ragged.of_sizes(known.values.view("<u4")[ranges(starts, ends - starts)], ends - starts)
         return [ids.tobytes() for ids in Ragged(by_word.values, by_word.offsets[first_word]).arrays()]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            for place, ids in zip(places, self._whole([words[place].decode() for place in places])):
-                found[place] = self._remembered[words[place]] = ids
-        return found
+    def _forget(self) -> None:
+        self._memo = _Memo(max(1, self._memo_bytes // _MEMO_BYTES_PER_SLOT))
 
 
 def _words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
@@ -81,6 +117,4 @@ def _words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
     inside = ~space
     starts = np.flatnonzero(begins[:-1] & inside)
     ends = np.flatnonzero(inside & (begins[1:] | np.append(space[1:], True))) + 1
-    packed = Ragged.of_sizes(data[inside], ends - starts)
-    buffers = [None, pa.py_buffer(packed.offsets), pa.py_buffer(packed.values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), np.searchsorted(starts, texts.offsets)
+    return Ragged.of_sizes(data[inside], ends - starts).to_binary(), np.searchsorted(starts, texts.offsets)
