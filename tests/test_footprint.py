@@ -1,8 +1,16 @@
 """What the jobs sort, shuffle and store on their way. All rows here are made up for the tests."""
 
 import gzip
+import re
 
+from pyspark.sql import functions as F
+
+from tests.compare import assert_matches_sql
+from tieout.operators import spread
 from tieout.plans import handover
+from tieout.plans.close import Close
+from tieout.schemas import REVALUED_LEDGER_COLUMNS
+from tieout.statements import statement
 
 
 def test_the_full_ledger_is_handed_over_compressed(spark, sample_dir, sample_close, tmp_path):
@@ -12,3 +20,23 @@ def test_the_full_ledger_is_handed_over_compressed(spark, sample_dir, sample_clo
     texts = [gzip.decompress(file.read_bytes()) for file in files]
     assert all(text.startswith(b"Source,D_RV,line_id,") for text in texts)
     assert 4 * sum(file.stat().st_size for file in files) < sum(map(len, texts))
+
+
+def test_lines_are_shuffled_once_and_before_they_are_revalued(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spread, "_MAX_ROWS_PER_TASK", 100)
+    close = Close(spark, awkward_dir)
+    plan = close.revaluations._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((source|unit)#\d+, (\w+)#", plan) == [("unit", "slice")]
+    assert spread.Spread.of(close.posted_ledger).slices
+    ledger = close.revalued_ledger.select(*REVALUED_LEDGER_COLUMNS)
+    assert assert_matches_sql(ledger, statement("revalued_ledger"), awkward_dir) > 0
+
+
+def test_a_large_or_null_unit_is_cut_up_between_its_documents(spark, monkeypatch):
+    monkeypatch.setattr(spread, "_MAX_ROWS_PER_TASK", 1000)
+    unit = "CASE WHEN id < 6000 THEN 'large' WHEN id < 8000 THEN string(id DIV 40) END AS unit"
+    lines = spark.range(12_000).selectExpr(unit, "id DIV 4 AS document")
+    plan = spread.Spread.of(lines)
+    dealt = plan.deal(plan.sliced(lines, "document")).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(dealt) == 12_000 and dealt.groupby("task").size().max() < 3000
+    assert dealt.groupby("document").task.nunique().max() == 1

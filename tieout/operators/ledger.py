@@ -59,8 +59,10 @@ def revalued_ledger(
     translated: DataFrame, revaluations: DataFrame, consolidation_gaps: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The EUR ledger that adds up to the group figures, but for the immaterial rows that it drops."""
-    sums = (grouped_by_month(material_rows(part, rules)) for part in (revaluations, consolidation_gaps))
-    return fill_document_defaults(assemble_entries(material_rows(translated, rules), *sums))
+    # The revaluations come in tasks sized by their lines, and are too many to move again.
+    by_document = (material_rows(part, rules) for part in (translated, revaluations))
+    gaps = grouped_by_month(material_rows(consolidation_gaps, rules))
+    return fill_document_defaults(assemble_entries(*by_document, gaps))
 
 
 def material_rows(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -4,7 +4,8 @@ A row's value in a month is its local amount at that month's rate, or zero if th
 by row before they are subtracted, so a row's original amount and its revaluations add up exactly to its latest value.
 
 The twelve months travel side by side, as columns, and become rows only after the last sum. A shuffle thus carries
-each key once instead of once per month. Every ``ledger`` here has local amounts and their currency.
+each key once instead of once per month. Sums by document hardly shrink the lines, so there the lines are shuffled
+first and valued afterwards. Every ``ledger`` here has local amounts and their currency.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tieout.operators.currency import attach_rates, quoted_rate_by_flow, rate_by
 from tieout.operators.ledger import fill_document_defaults
 from tieout.operators.lookup import Lookup
 from tieout.operators.periods import Cutoffs, repeat_until
+from tieout.operators.spread import Spread
 from tieout.schemas import EUR, EUR_TOTAL, MONEY_TOTAL, PACKAGE_KEY
 
 ALL_MONTHS = range(1, 13)
@@ -83,7 +85,11 @@ def cumulative_snapshots(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs) ->
 
 def _document_changes(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, months: Sequence[int]) -> DataFrame:
     exposed = _with_rate_curves(ledger, rates, cutoffs).where("first_month < last_month AND first_move <= last_month")
-    return _changes(fill_document_defaults(exposed), _DOCUMENT_POSITION, months, from_month="first_month + 1")
+    lines = fill_document_defaults(exposed).select(*_DOCUMENT_POSITION, "period", "amount_lc")
+    spread = Spread.of(ledger)
+    dealt = spread.deal(spread.sliced(lines, "period", "document_number", "line_text"))
+    keys = (*_DOCUMENT_POSITION, "slice")
+    return _changes(_with_rate_curves(dealt, rates, cutoffs), keys, months, from_month="first_month + 1")
 
 
 def _with_rate_curves(ledger: DataFrame, rates: Lookup, cutoffs: Cutoffs, by_flow: bool = False) -> DataFrame:
