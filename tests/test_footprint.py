@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
@@ -10,9 +11,32 @@ from tieout.operators import spread
 from tieout.plans import handover
 from tieout.plans.close import Close
 from tieout.schemas import REVALUED_LEDGER_COLUMNS
+from tieout.sources.sinks import Output
 from tieout.statements import statement
 
 
+@contextmanager
+def steps(spark):
+    """Gives a list that, after the block, describes every step of every plan that ran in it."""
+    history, described = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    first = last_execution()
+    yield described
+    for execution in range(first, last_execution()):
+        if history.execution(execution).isDefined():
+            nodes = history.planGraph(execution).allNodes()
+            described += [nodes.apply(number).desc() for number in range(nodes.size())]
+
+
+def count(described: list[str], pattern: str) -> int:
+    return sum(bool(re.search(pattern, step)) for step in described)
+
+
 def test_the_full_ledger_is_handed_over_compressed(spark, sample_dir, sample_close, tmp_path):
     handover.revalued_ledger_csv_handover(spark, sample_dir, str(tmp_path), stages_dir=sample_close)
     files = list(tmp_path.glob("revalued_ledger_csv/*/part-*"))
@@ -40,3 +64,10 @@ def test_a_large_or_null_unit_is_cut_up_between_its_documents(spark, monkeypatch
     dealt = plan.deal(plan.sliced(lines, "document")).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(dealt) == 12_000 and dealt.groupby("task").size().max() < 3000
     assert dealt.groupby("document").task.nunique().max() == 1
+
+
+def test_the_lite_ledger_is_summed_and_written_in_one_shuffle(spark, sample_dir, sample_close, tmp_path):
+    close = Close(spark, sample_dir, stages_dir=sample_close)
+    with steps(spark) as ran:
+        close.publish("lite_ledger", Output(spark, str(tmp_path)))
+    assert count(ran, "^Exchange hashpartitioning") == 1
