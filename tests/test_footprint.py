@@ -3,7 +3,9 @@
 import gzip
 import re
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
@@ -71,3 +73,8 @@ def test_the_lite_ledger_is_summed_and_written_in_one_shuffle(spark, sample_dir,
     with steps(spark) as ran:
         close.publish("lite_ledger", Output(spark, str(tmp_path)))
     assert count(ran, "^Exchange hashpartitioning") == 1
+
+
+def test_the_revalued_ledger_is_stored_with_zstd(sample_close):
+    files = Path(sample_close, "revalued_ledger").glob("*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
