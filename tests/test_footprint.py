@@ -8,13 +8,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.builders import bag
 from tests.compare import assert_matches_sql
 from tieout.operators import spread
+from tieout.operators.lookup import BROADCAST_LIMIT_SETTING
 from tieout.plans import handover
 from tieout.plans.close import Close
 from tieout.schemas import REVALUED_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
 from tieout.statements import statement
+from tieout.streaming.resent_documents import ResentDocumentStream
+
+NOTHING_FITS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager
@@ -78,3 +83,15 @@ def test_the_lite_ledger_is_summed_and_written_in_one_shuffle(spark, sample_dir,
 def test_the_revalued_ledger_is_stored_with_zstd(sample_close):
     files = Path(sample_close, "revalued_ledger").glob("*/*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_large_batches_raise_the_alerts_of_small_ones_without_a_join(spark, configure, sample_dir, tmp_path):
+    close, landing = Close(spark, sample_dir), str(tmp_path / "landing")
+    close.input("journal_lines").repartition(3, "line_id").write.parquet(landing)
+    small, large = (ResentDocumentStream(close, str(tmp_path / name)) for name in ("small", "large"))
+    small.catch_up(landing, files_per_batch=1)
+    configure(NOTHING_FITS)
+    with steps(spark) as ran:
+        large.catch_up(landing, files_per_batch=1)
+    assert count(ran, "HashAggregate") and not count(ran, r"^\w+Join")
+    assert bag(large.read()) == bag(small.read()) and not large.read().isEmpty()

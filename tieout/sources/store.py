@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.frames import conform_output, no_rows
-from tieout.runtime import new_run_folder, together
+from tieout.runtime import PARQUET_OPTIONS, new_run_folder, together, unsorted_writer
 from tieout.sources.folders import Folder, Record
 
 # Only a recent batch is ever offered again, after a restart.
@@ -132,7 +132,7 @@ class Store:
         (schema, partition_by, _), write = self._tables[name], uuid.uuid4().hex
         placed = conform_output(rows, schema).withColumn("part", F.col(partition_by) if partition_by else F.lit("all"))
         placed = placed.hint("rebalance", "part") if partition_by else placed.hint("rebalance")
-        placed.write.partitionBy("part").parquet(f"{self.folder}/{name}/{write}")
+        unsorted_writer(placed).options(**PARQUET_OPTIONS).partitionBy("part").parquet(f"{self.folder}/{name}/{write}")
         return write
 
     def _parts_in(self, name: str, write: str) -> list[str]:

@@ -9,8 +9,8 @@ from pyspark.sql.types import BooleanType
 
 from tieout.operators.journals import conform_journals, document_lines
 from tieout.operators.lookup import Lookup
+from tieout.operators.spread import tasks_for
 from tieout.plans.close import Close
-from tieout.runtime import checkpoint
 from tieout.schemas import DOCUMENT_KEY, MONEY_TOTAL, schema_of
 from tieout.sources.store import Change, Store, Table
 from tieout.streaming.base import StreamingJob, into_store
@@ -26,7 +26,8 @@ class ResentDocumentStream(StreamingJob):
 
     A repeat may come any time later, so every document must be remembered. That memory is an append-only table of
     what each file held, which unlike stream state does not have to fit on the executors. Both tables are stored in
-    buckets of year and unit, and a batch reads and rewrites only the buckets of its own documents.
+    buckets of year and unit, and a batch reads and rewrites only the buckets of its own documents. A small batch
+    picks its documents out of them by a broadcast; a large one works their alerts out afresh, which takes no join.
     """
 
     table = "journal_lines"
@@ -50,24 +51,31 @@ class ResentDocumentStream(StreamingJob):
 
     def _changes(self, sightings: DataFrame) -> dict[str, Change]:
         document = list(DOCUMENT_KEY)
-        new = checkpoint(_bucketed(_per_file(sightings)))
-        buckets = self.store.partitions_of("sightings", new)
-        arrived = Lookup.of(new.select(*document).distinct())
-        seen_before = arrived.matching(self.store.read("sightings", buckets), document)
-        raised = (
-            _per_file(seen_before.unionByName(new))
-            .groupBy(*document)
-            .agg(
-                F.count("*").alias("n_files"),
-                F.sum("n_lines").alias("n_lines"),
-                F.min("first_received").alias("first_received"),
-                F.max("last_received").alias("last_received"),
-                F.expr("min(n_lines) != max(n_lines) OR min(gross_lc) != max(gross_lc) AS changed"),
-            )
-            .where("n_files > 1")
-        )
-        standing = self.store.read("alerts", buckets).join(arrived.rows, document, "left_anti")
-        return {"sightings": Change(new), "alerts": Change(standing.unionByName(_bucketed(raised)), buckets)}
+        new = Lookup.of(_bucketed(_per_file(sightings)))
+        buckets = self.store.partitions_of("sightings", new.rows)
+        seen_before = self.store.read("sightings", buckets)
+        if new.fits(document):
+            arrived = F.broadcast(new.rows.select(*document))
+            standing = self.store.read("alerts", buckets).join(arrived, document, "left_anti")
+            touched = seen_before.join(arrived, document, "left_semi").unionByName(new.rows)
+            alerts = standing.unionByName(_alerts(touched, new.rows.count()))
+        else:
+            touched = seen_before.unionByName(new.rows)
+            alerts = _alerts(touched, touched.count())
+        return {"sightings": Change(new.rows), "alerts": Change(alerts, buckets)}
+
+
+def _alerts(sightings: DataFrame, expected_rows: int) -> DataFrame:
+    """The documents seen in several files. One shuffle serves the sums by file and those by document."""
+    by_document = sightings.repartition(tasks_for(sightings.sparkSession, expected_rows), *DOCUMENT_KEY)
+    documents = _per_file(by_document).groupBy(*DOCUMENT_KEY).agg(
+        F.count("*").alias("n_files"),
+        F.sum("n_lines").alias("n_lines"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        F.expr("min(n_lines) != max(n_lines) OR min(gross_lc) != max(gross_lc) AS changed"),
+    )
+    return _bucketed(documents.where("n_files > 1"))
 
 
 def _bucketed(documents: DataFrame) -> DataFrame:
