@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bag
 from tests.compare import assert_matches_sql
+from tieout.learning.anomalies import journal_anomaly_scores
 from tieout.operators import spread
 from tieout.operators.lookup import BROADCAST_LIMIT_SETTING
 from tieout.plans import handover
@@ -95,3 +96,13 @@ def test_large_batches_raise_the_alerts_of_small_ones_without_a_join(spark, conf
         large.catch_up(landing, files_per_batch=1)
     assert count(ran, "HashAggregate") and not count(ran, r"^\w+Join")
     assert bag(large.read()) == bag(small.read()) and not large.read().isEmpty()
+
+
+def test_documents_are_scored_where_their_lines_lie_however_units_are_cut(spark, configure, awkward_dir, monkeypatch):
+    whole = bag(journal_anomaly_scores(spark, awkward_dir))
+    configure(NOTHING_FITS)
+    monkeypatch.setattr(spread, "_MAX_ROWS_PER_TASK", 100)
+    assert spread.Spread.of(Close(spark, awkward_dir).journal_lines).slices
+    with steps(spark) as ran:
+        assert whole and bag(journal_anomaly_scores(spark, awkward_dir)) == whole
+    assert not count(ran, r"^Exchange hashpartitioning\(unit#\d+, fiscal_year#\d+, document_number")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.operators.frames import union_ledgers
 from tieout.operators.journals import document_lines
 from tieout.operators.lookup import Lookup
+from tieout.operators.spread import Spread
 from tieout.plans.close import Close, CloseOptions
 from tieout.runtime import checkpoint
 from tieout.schemas import DOCUMENT_KEY
@@ -23,12 +25,17 @@ _TRAITS = {
 }
 # A variance of log amounts that every account is granted, so that a tiny step off a fixed amount is no alarm.
 _MIN_VARIANCE = 0.25
+_HABIT_KEY = ["unit", "trait", "value"]
+_LEARNED = ("mean", "variance", "surprise")
+# With a narrow row for each trait, a line takes about twice the memory of a ledger line.
+_LINE_WEIGHT = 2
 
 
 def journal_anomaly_scores(spark: SparkSession, data_dir: str, **options: Unpack[CloseOptions]) -> DataFrame:
     """Learn each unit's usual accounts, amounts, users, timing and texts, and score every document against them."""
-    lines = Close(spark, data_dir, **options).classified_journals
-    return score_documents(lines, learn_habits(lines))
+    close = Close(spark, data_dir, **options)
+    lines, units = close.classified_journals, close.input("journal_lines").selectExpr("company_code AS unit")
+    return score_documents(lines, learn_habits(lines), units)
 
 
 def learn_habits(lines: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def learn_habits(lines: DataFrame) -> DataFrame:
     every line differently is thus not surprised by a new text, while one with two users is by a third.
     """
     seen = checkpoint(
-        _observations(lines)
+        _observations(_described(lines))
         .groupBy("unit", "trait", "value")
         .agg(F.count("*").alias("n"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance"))
     )
@@ -48,17 +55,22 @@ def learn_habits(lines: DataFrame) -> DataFrame:
     )
 
 
-def score_documents(lines: DataFrame, habits: DataFrame) -> DataFrame:
+def score_documents(lines: DataFrame, habits: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """One row per document: a score per trait, set by its oddest line, their sum, and the trait that weighs most.
 
     Zero is a thoroughly ordinary document. Scores compare across units, so sort by ``anomaly_score`` to pick a sample.
+    ``units`` only sizes the tasks: it stands in for the lines' ``unit`` column where that is costly to work out.
     """
-    on = ("unit", "trait", "value")
-    rated = Lookup.of(habits).attach(_observations(lines), on, "mean", "variance", "surprise")
+    described, learned = _described(lines), Lookup.of(habits)
+    if learned.fits([*_HABIT_KEY, *_LEARNED]):
+        by_document = learned.attach(_observations(described), _HABIT_KEY, *_LEARNED).groupBy(*DOCUMENT_KEY)
+    else:
+        spread = Spread.of(lines if units is None else units, weight=_LINE_WEIGHT)
+        by_document = _rated_in_place(described, learned.rows, spread).groupBy(*DOCUMENT_KEY, "slice")
     # The same measure for a normal distribution: half the squared deviation, less its average of one half.
     outlying = f"greatest(pow(size - mean, 2) / (variance + {_MIN_VARIANCE}D) - 1, 0) / 2"
     measures = dict.fromkeys(_TRAITS, "surprise") | {"amount": outlying}
-    documents = rated.groupBy(*DOCUMENT_KEY).agg(
+    documents = by_document.agg(
         F.min("posting_date").alias("posting_date"),
         F.expr("count_if(trait = 0) AS n_lines"),
         *(
@@ -69,15 +81,41 @@ def score_documents(lines: DataFrame, habits: DataFrame) -> DataFrame:
     scores = [f"{name}_score" for name in _TRAITS]
     highest = F.greatest(*scores)
     reasons = (F.when((highest > 0) & (F.col(score) == highest), name) for name, score in zip(_TRAITS, scores))
-    return documents.withColumns(
+    return documents.drop("slice").withColumns(
         {"anomaly_score": F.round(F.expr(" + ".join(scores)), 4), "main_reason": F.coalesce(*reasons)}
     )
 
 
-def _observations(lines: DataFrame) -> DataFrame:
-    """One row per line and trait. Values are hashed, which keeps the rows narrow however long a text is."""
+def _rated_in_place(described: DataFrame, habits: DataFrame, spread: Spread) -> DataFrame:
+    """One row per line and trait, with what was learned of its value.
+
+    A join would shuffle each line once per trait, and again to gather its document. Here lines and habits are dealt
+    out together, and meet in a window within their task. A slice of a large unit gets only the habits that it shows.
+    """
+    sliced, is_large = spread.sliced(described, *DOCUMENT_KEY), spread.slice_count > 1
+    shown = _observations(sliced.where(is_large)).select(*_HABIT_KEY, "slice").distinct()
+    placed = union_ledgers(
+        habits.where(~is_large).withColumn("slice", F.lit(0)), habits.where(is_large).join(shown, _HABIT_KEY)
+    ).selectExpr("unit", "slice", "trait AS habit_of", "array(value) AS shown", *_LEARNED)
+    rows = _observations(spread.deal(union_ledgers(sliced, placed)))
+    # The value leads because it tells rows apart soonest in the sort.
+    alike = Window.partitionBy("value", "trait", "unit", "slice")
+    return (
+        rows.withColumn("trait", F.coalesce("habit_of", "trait"))
+        .withColumns({name: F.max(name).over(alike) for name in _LEARNED})
+        .where("habit_of IS NULL")
+    )
+
+
+def _observations(described: DataFrame) -> DataFrame:
+    """One row per line and trait. For an inner explode, Spark would work the values out twice, once for a filter."""
+    return described.selectExpr("*", "posexplode_outer(shown) AS (trait, value)").drop("shown")
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    """Each line with the values that it shows. They are hashed, which keeps the rows narrow however long a text is."""
     values = ", ".join(f"xxhash64({shown})" for shown in _TRAITS.values())
     described = document_lines(lines).withColumns(
         {"size": F.log1p(F.abs("amount_lc")), "entry_lag": F.datediff("entry_date", "posting_date")}
     )
-    return described.selectExpr(*DOCUMENT_KEY, "posting_date", "size", f"posexplode(array({values})) AS (trait, value)")
+    return described.selectExpr(*DOCUMENT_KEY, "posting_date", "size", f"array({values}) AS shown")

@@ -34,10 +34,10 @@ class Spread:
     slices: Mapping[int, int]
 
     @classmethod
-    def of(cls, lines: DataFrame, unit: str = "unit") -> Spread:
-        """Count the lines by unit. Only the large units are collected, at most a few for each task."""
-        counts, rows = measured_checkpoint(lines.groupBy(F.hash(unit).alias("key")).count(), F.sum("count"))
-        tasks = tasks_for(lines.sparkSession, rows or 0)
+    def of(cls, lines: DataFrame, weight: int = 1) -> Spread:
+        """Count the lines by unit, each as ``weight`` rows. Only large units are collected, at most a few a task."""
+        counts, rows = measured_checkpoint(lines.groupBy(F.hash("unit").alias("key")).count(), F.sum("count"))
+        tasks = tasks_for(lines.sparkSession, weight * (rows or 0))
         if tasks == 1:
             return cls(tasks, {})
         needs = counts.select("key", F.ceil(F.col("count") * (tasks * _SLICES_PER_TASK / rows)).alias("slices"))
@@ -56,5 +56,5 @@ class Spread:
         return lines.withColumn("slice", F.pmod(F.xxhash64(*keys), self.slice_count))
 
     def deal(self, sliced: DataFrame) -> DataFrame:
-        """Bring the rows of each unit and slice together."""
-        return sliced.repartition(self.tasks, "unit", "slice")
+        """Bring the rows of each unit and slice together. The few lines of a single task need no shuffle for that."""
+        return sliced.repartition(self.tasks, "unit", "slice") if self.tasks > 1 else sliced.coalesce(1)
