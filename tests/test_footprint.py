@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql
 from tieout.learning.anomalies import journal_anomaly_scores
 from tieout.operators import spread
 from tieout.operators.lookup import BROADCAST_LIMIT_SETTING
-from tieout.plans import handover
+from tieout.plans import handover, jobs
 from tieout.plans.close import Close
 from tieout.schemas import REVALUED_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
@@ -106,3 +106,9 @@ def test_documents_are_scored_where_their_lines_lie_however_units_are_cut(spark,
     with steps(spark) as ran:
         assert whole and bag(journal_anomaly_scores(spark, awkward_dir)) == whole
     assert not count(ran, r"^Exchange hashpartitioning\(unit#\d+, fiscal_year#\d+, document_number")
+
+
+def test_the_unit_ledger_and_its_journals_are_written_without_sorting_them(spark, awkward_dir):
+    with steps(spark) as ran:
+        jobs.unit_ledger(spark, awkward_dir)
+    assert count(ran, "^WriteFiles") and not count(ran, r"^Sort \[period")
