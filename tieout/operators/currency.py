@@ -9,6 +9,7 @@ from tieout import chart
 from tieout.functions.amounts import to_eur, to_local
 from tieout.functions.codes import is_result
 from tieout.functions.dates import to_period
+from tieout.operators.frames import compute_once
 from tieout.operators.lookup import Lookup, agreed_rows
 from tieout.operators.scopes import attach_currency
 from tieout.rules import DEFAULT_RULES, Rules
@@ -67,7 +68,7 @@ def rate_by_flow() -> Column:
 
 def translate_by_account(rated: DataFrame) -> DataFrame:
     """Add ``fx_rate`` and ``amount_eur`` to rows that have their rates, choosing the rate by account."""
-    return rated.withColumn("fx_rate", rate_by_account()).withColumn("amount_eur", to_eur("amount_lc", "fx_rate"))
+    return compute_once(rated.withColumn("fx_rate", rate_by_account()), amount_eur=to_eur("amount_lc", "fx_rate"))
 
 
 def translate_by_flow(rated: DataFrame) -> DataFrame:
