@@ -118,3 +118,9 @@ def test_the_lite_ledger_divides_each_amount_by_its_rate_once(spark, awkward_dir
     plan = Close(spark, awkward_dir).lite_ledger._jdf.queryExecution().optimizedPlan().toString()
     dividing = [step for step in plan.splitlines() if re.search(r"try_divide\(amount_lc|amount_lc#\d+ / ", step)]
     assert dividing and not count(dividing, "Filter ")
+
+
+def test_the_flow_ledger_is_written_without_sorting_its_lines(spark, sample_dir, sample_close):
+    with steps(spark) as ran:
+        jobs.flow_translated_ledger(spark, sample_dir, stages_dir=sample_close)
+    assert count(ran, "^WriteFiles") and not count(ran, r"^Sort \[period")
