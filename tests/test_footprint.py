@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql
 from tieout.learning.anomalies import journal_anomaly_scores
 from tieout.operators import spread
 from tieout.operators.lookup import BROADCAST_LIMIT_SETTING
-from tieout.plans import handover, jobs
+from tieout.plans import handover, jobs, stages
 from tieout.plans.close import Close
 from tieout.schemas import REVALUED_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
@@ -124,3 +124,11 @@ def test_the_flow_ledger_is_written_without_sorting_its_lines(spark, sample_dir,
     with steps(spark) as ran:
         jobs.flow_translated_ledger(spark, sample_dir, stages_dir=sample_close)
     assert count(ran, "^WriteFiles") and not count(ran, r"^Sort \[period")
+
+
+def test_the_checks_neither_regroup_nor_sort_the_lite_ledger_that_they_build(spark, awkward_dir, tmp_path):
+    close, out = Close(spark, awkward_dir), Output(spark, str(tmp_path))
+    close.build("lite_ledger")
+    with steps(spark) as ran:
+        stages.require_tables(close, out, "lite_ledger")
+    assert count(ran, "^WriteFiles") and not count(ran, r"^Sort \[period|^Exchange.*REBALANCE")
