@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bag
 from tests.compare import assert_matches_sql
+from tieout.incremental.next_month import ClosedMonths
 from tieout.learning.anomalies import journal_anomaly_scores
 from tieout.operators import spread
 from tieout.operators.lookup import BROADCAST_LIMIT_SETTING
@@ -17,6 +18,7 @@ from tieout.plans import handover, jobs, stages
 from tieout.plans.close import Close
 from tieout.schemas import REVALUED_LEDGER_COLUMNS
 from tieout.sources.sinks import Output
+from tieout.sources.store import Change
 from tieout.statements import statement
 from tieout.streaming.resent_documents import ResentDocumentStream
 
@@ -132,3 +134,11 @@ def test_the_checks_neither_regroup_nor_sort_the_lite_ledger_that_they_build(spa
     with steps(spark) as ran:
         stages.require_tables(close, out, "lite_ledger")
     assert count(ran, "^WriteFiles") and not count(ran, r"^Sort \[period|^Exchange.*REBALANCE")
+
+
+def test_closed_months_are_stored_without_sorting_them(spark, sample_close):
+    months, lite = ClosedMonths(spark), Output(spark, sample_close).read("lite_ledger")
+    with steps(spark) as ran:
+        months.store.commit(lite_ledger=Change(lite))
+    assert count(ran, "^WriteFiles") and not count(ran, "^Sort ")
+    assert months.read().count() == lite.count()
