@@ -142,3 +142,9 @@ def test_closed_months_are_stored_without_sorting_them(spark, sample_close):
         months.store.commit(lite_ledger=Change(lite))
     assert count(ran, "^WriteFiles") and not count(ran, "^Sort ")
     assert months.read().count() == lite.count()
+
+
+def test_the_unit_ledger_goes_to_csv_without_being_held_in_memory(spark, sample_dir, sample_close):
+    with steps(spark) as ran:
+        handover.ledger_csv_handover(spark, sample_dir, stages_dir=sample_close)
+    assert count(ran, "^WriteFiles") and not count(ran, "^Sort ")
