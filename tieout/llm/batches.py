@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -100,6 +102,13 @@ def chunked(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) -> Ite
     return (batch[rows] for batch in batches for rows in text_chunks(batch["text"], budget))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its tasks, and its allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges ``start, start + 1, ...`` of the given sizes, one range after another."""
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.batches import chunked
 from tieout.llm.corpus import WHITE_SPACE, whole_text
-from tieout.llm.scaling import broadcast_if_small, shuffle_partitions
+from tieout.llm.scaling import broadcast_if_small, map_batches, shuffle_partitions
 from tieout.runtime import checkpoint, new_run_folder
 from tieout.sources.folders import Folder, Record
 
@@ -167,4 +167,4 @@ def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), whole_text().alias("text")
     )
-    return texts.mapInArrow(hash_lines, "doc_id long, version long, line_no int, line_hash binary")
+    return map_batches(texts, hash_lines, "doc_id long, version long, line_no int, line_hash binary")

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.llm.batches import chunked
 from tieout.llm.corpus import whole_text
+from tieout.llm.scaling import map_batches
 from tieout.llm.tokenizing import TextEncoder
 
 ID_BYTES = 4
@@ -119,7 +120,7 @@ def pack_sequences(
         yield pa.RecordBatch.from_pylist([as_row(pieces) for pieces in packer.finish()], _SEQUENCES)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    packed = texts.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
+    packed = map_batches(texts, pack, from_arrow_schema(_SEQUENCES))
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

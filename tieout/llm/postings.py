@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm.batches import Ragged, scramble
-from tieout.llm.scaling import shuffle_partitions
+from tieout.llm.scaling import map_batches, shuffle_partitions
 
 PACKETS = "bucket int, shingles binary, holders binary, owners binary"
 
@@ -69,8 +69,8 @@ class Route(NamedTuple):
             return rows.repartitionById(self.tasks, "bucket").sortWithinPartitions("bucket")
 
         if self.lanes > 1:
-            packets = shuffled(packets).mapInArrow(pass_on, PACKETS)
-        return shuffled(packets).mapInArrow(lambda batches: map(handle, _unpack(batches)), schema)
+            packets = map_batches(shuffled(packets), pass_on, PACKETS)
+        return map_batches(shuffled(packets), lambda batches: map(handle, _unpack(batches)), schema)
 
     def _bucket_of(self, postings: Postings) -> np.ndarray:
         return (scramble(self.key(postings)) % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tieout.llm.additive_model import AdditiveModel, fit_additive_model
 from tieout.llm.batches import Ragged
 from tieout.llm.corpus import whole_text
+from tieout.llm.scaling import use_small_batches
 from tieout.llm.text_features import FEATURES, text_features
 
 ACCEPT_FROM = 0.3
@@ -27,6 +28,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, max_examples: int =
     are worked out on the executors, and only those are collected. Labels other than 0 and 1, without an id or without
     a document are ignored. An id counts once, with its lowest label.
     """
+    use_small_batches(docs.sparkSession)
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     by_id = usable.groupBy("doc_id").agg(F.min("quality").alias("label"))
     chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -54,9 +56,11 @@ def quality_score(model: AdditiveModel) -> Column:
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score`` to every row, replacing a column of that name. Rows are judged alone, and nothing is shuffled."""
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("score", quality_score(model))
 
 
 def drop_low_quality(docs: DataFrame, model: AdditiveModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """The rows, with all their columns, whose score reaches ``accept_from``."""
+    use_small_batches(docs.sparkSession)
     return docs.where(quality_score(model) >= accept_from)

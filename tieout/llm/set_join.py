@@ -32,7 +32,8 @@ from tieout.runtime import checkpoint
 
 SETS_PER_BLOCK = 512
 _ELEMENTS_PER_BLOCK = 500_000
-_ENTRIES_PER_STEP = 1 << 21
+# A step holds some 40 bytes an entry, and only the tiles of a large family of near copies fill it.
+_ENTRIES_PER_STEP = 1 << 18
 
 # The cost model, in list entries scanned: a key passes through several shuffles, an entry is one step in an array.
 _KEY_COST = 300

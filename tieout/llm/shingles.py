@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.llm.batches import Ragged, chunked, hashed_shingles, hashed_words
 from tieout.llm.corpus import whole_text
 from tieout.llm.postings import PACKETS, Postings, changes, plan_route
-from tieout.llm.scaling import broadcast_if_small, with_group_totals
+from tieout.llm.scaling import broadcast_if_small, map_batches, with_group_totals
 from tieout.runtime import checkpoint, measured_checkpoint
 
 # The most frequent shingles are broadcast, 16 bytes each. The choice of them affects balance, never the result.
@@ -100,7 +101,7 @@ def _profile(texts: DataFrame, width: int) -> DataFrame:
             recurring = recurring[recurring > 2]
             yield padded(shingle=recurring.index.to_numpy(), holders=recurring.to_numpy())
 
-    return texts.mapInArrow(describe, "doc_id long, version long, size long, digest binary, shingle long, holders long")
+    return map_batches(texts, describe, from_arrow_schema(schema))
 
 
 def _hot_shingles(profile: DataFrame) -> pd.Series:
@@ -151,7 +152,7 @@ def _shared_shingles(texts: DataFrame, width: int, threshold: Fraction, hot: pd.
             }
         )
 
-    shared = outward.deliver(texts.mapInArrow(deal, PACKETS), count, PACKETS)
+    shared = outward.deliver(map_batches(texts, deal, PACKETS), count, PACKETS)
     schema = "set_id long, size long, shingles array<long>, digest binary, holders array<int>"
     return homeward.deliver(shared, gather, schema)
 

@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from tieout.llm.batches import Ragged, hashed_shingles, hashed_words, text_chunks
+from tieout.llm.batches import Ragged, hashed_shingles, hashed_words, release_memory, text_chunks
 
 _SENTENCE_MARKS = ".,;:?'\"()-"
 _BYTE_CLASSES = {
@@ -32,6 +32,7 @@ FEATURES = (
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of ``FEATURES`` for each text. Byte classes are shares of the text's bytes; an empty text is all zeros."""
     rows = [_features(Ragged.of_texts(texts[part])) for part in text_chunks(texts)]
+    release_memory()
     return np.concatenate([np.empty((0, len(FEATURES))), *rows])
 
 
