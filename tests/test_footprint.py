@@ -148,3 +148,17 @@ def test_the_unit_ledger_goes_to_csv_without_being_held_in_memory(spark, sample_
     with steps(spark) as ran:
         handover.ledger_csv_handover(spark, sample_dir, stages_dir=sample_close)
     assert count(ran, "^WriteFiles") and not count(ran, "^Sort ")
+
+
+def limited_to(spark, configure, data_dir: str, bytes_per_unit_and_year: int) -> None:
+    """Lower the broadcast limit, so that the unit dimension stands to it as that of a far larger group would."""
+    years = Close(spark, data_dir).scopes.rows.select("unit", F.year("period")).distinct().count()
+    configure(NOTHING_FITS | {BROADCAST_LIMIT_SETTING: str(years * bytes_per_unit_and_year)})
+
+
+def test_journal_lines_stay_in_place_when_even_the_folded_unit_dimension_is_too_large(spark, configure, sample_dir):
+    limited_to(spark, configure, sample_dir, 100)
+    with steps(spark) as ran:
+        ledger = jobs.unit_ledger(spark, sample_dir)
+    assert count(ran, "^BroadcastHashJoin.*_key_unit") and not count(ran, "_key_unit.*_salt")
+    assert assert_matches_sql(ledger, statement("unit_ledger"), sample_dir) > 0
