@@ -162,3 +162,12 @@ def test_journal_lines_stay_in_place_when_even_the_folded_unit_dimension_is_too_
         ledger = jobs.unit_ledger(spark, sample_dir)
     assert count(ran, "^BroadcastHashJoin.*_key_unit") and not count(ran, "_key_unit.*_salt")
     assert assert_matches_sql(ledger, statement("unit_ledger"), sample_dir) > 0
+
+
+def test_group_figures_get_their_currency_in_place_when_unit_names_outgrow_a_broadcast(spark, configure, sample_dir):
+    limited_to(spark, configure, sample_dir, 64)
+    close = Close(spark, sample_dir)
+    plan = close.group_figures_with_currency._jdf.queryExecution().executedPlan().toString()
+    assert close.scopes.shuffles_facts and not re.search(r"(?<!Broadcast)Exchange", plan)
+    ledger = jobs.flow_translated_ledger(spark, sample_dir)
+    assert assert_matches_sql(ledger, statement("flow_translated_ledger"), sample_dir) > 0
