@@ -171,3 +171,11 @@ def test_group_figures_get_their_currency_in_place_when_unit_names_outgrow_a_bro
     assert close.scopes.shuffles_facts and not re.search(r"(?<!Broadcast)Exchange", plan)
     ledger = jobs.flow_translated_ledger(spark, sample_dir)
     assert assert_matches_sql(ledger, statement("flow_translated_ledger"), sample_dir) > 0
+
+
+def test_the_checks_read_the_texts_of_the_parsed_lines_only_to_revalue_them(spark, awkward_dir):
+    with steps(spark) as ran:
+        totals = jobs.run_checks(spark, awkward_dir)
+    parsed = r"^FileScan parquet \[unit#"
+    assert count(ran, parsed + r"[^]]*line_text#") == 1 and not count(ran, r"^Scan ExistingRDD.*line_text#")
+    assert assert_matches_sql(totals, statement("run_checks"), awkward_dir) > 0

@@ -28,7 +28,7 @@ from tieout.operators.frames import grouped_by_month
 from tieout.operators.lookup import Lookup, MonthlyLookup
 from tieout.operators.periods import Cutoffs, checkpoint_with_cutoffs, through_month
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.runtime import checkpoint, together
+from tieout.runtime import checkpoint, columnar_checkpoint, together
 from tieout.schemas import LEDGER_KEY, POSTING_ATTRIBUTES
 from tieout.sources.sinks import Output
 from tieout.sources.tables import input_signatures, read_input
@@ -299,7 +299,7 @@ class Close:
     def postings(self) -> DataFrame:
         """The mapped journals without their document detail, parsed once for results that read them several times."""
         columns = ("line_id", *LEDGER_KEY, "amount_lc", "currency", *POSTING_ATTRIBUTES)
-        return checkpoint(self.scoped_journals.select(*columns))
+        return columnar_checkpoint(self.scoped_journals.select(*columns))
 
     @_result
     def journal_amounts(self) -> DataFrame:
