@@ -179,3 +179,11 @@ def test_the_checks_read_the_texts_of_the_parsed_lines_only_to_revalue_them(spar
     parsed = r"^FileScan parquet \[unit#"
     assert count(ran, parsed + r"[^]]*line_text#") == 1 and not count(ran, r"^Scan ExistingRDD.*line_text#")
     assert assert_matches_sql(totals, statement("run_checks"), awkward_dir) > 0
+
+
+def test_closed_months_are_written_by_the_tasks_that_sum_them(spark, awkward_dir):
+    months = ClosedMonths(spark)
+    with steps(spark) as ran:
+        months.close_month(Close(spark, awkward_dir))
+    assert count(ran, "^WriteFiles") and not count(ran, r"^Exchange hashpartitioning\(part#")
+    assert assert_matches_sql(months.read(), statement("close_next_month"), awkward_dir) > 0

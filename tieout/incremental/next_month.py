@@ -29,16 +29,18 @@ class ClosedMonths:
     def close_month(self, close: Close, month: date | None = None) -> None:
         """Add or replace one month, by default the latest with group figures, after any before it that are lacking.
 
-        Unless there is catching up to do, only the month's own year is worked out.
+        Unless there is catching up to do, only the month's own year is worked out. The tasks that sum the ledger
+        also write it.
         """
         month, year = (month.replace(day=1), close.of_years([month.year])) if month else _latest_month(close)
         if month is None:
             return
         period, closed = F.col("period"), list(map(date.fromisoformat, self.store.partitions("lite_ledger")))
         if month_before(month) not in closed:
-            self.store.commit(lite_ledger=Change(close.lite_ledger.where((period < month) & ~period.isin(closed))))
+            lacking = close.lite_ledger.where((period < month) & ~period.isin(closed))
+            self.store.commit(lite_ledger=Change(lacking, regroup=False))
         rows = year.eur_rows(months=[month.month]).where(period == month)
-        self.store.commit(lite_ledger=Change(lite_ledger(rows), replacing=[str(month)]))
+        self.store.commit(lite_ledger=Change(lite_ledger(rows), replacing=[str(month)], regroup=False))
 
 
 def _latest_month(close: Close) -> tuple[date | None, Close]:

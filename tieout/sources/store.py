@@ -35,10 +35,14 @@ class Table(NamedTuple):
 
 
 class Change(NamedTuple):
-    """Rows to add to a table, after emptying the partitions in ``replacing``."""
+    """Rows to add to a table, after emptying the partitions in ``replacing``.
+
+    Rows are regrouped by partition to keep the files few. Without ``regroup``, the tasks that hold them write them.
+    """
 
     rows: DataFrame
     replacing: Iterable[str] = ()
+    regroup: bool = True
 
 
 class Store:
@@ -112,7 +116,7 @@ class Store:
             stored.pop(part, None)
         rows = change.rows
         for generation in count():
-            write, crowded = self._write(name, rows), {}
+            write, crowded = self._write(name, rows, change.regroup or generation > 0), {}
             for part in self._parts_in(name, write):
                 stored.setdefault(part, {})[write] = generation
                 peers = [peer for peer, age in stored[part].items() if age == generation]
@@ -128,10 +132,11 @@ class Store:
         schema = self._tables[name].schema
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, regroup: bool) -> str:
         (schema, partition_by, _), write = self._tables[name], uuid.uuid4().hex
         placed = conform_output(rows, schema).withColumn("part", F.col(partition_by) if partition_by else F.lit("all"))
-        placed = placed.hint("rebalance", "part") if partition_by else placed.hint("rebalance")
+        if regroup:
+            placed = placed.hint("rebalance", "part") if partition_by else placed.hint("rebalance")
         unsorted_writer(placed).options(**PARQUET_OPTIONS).partitionBy("part").parquet(f"{self.folder}/{name}/{write}")
         return write
 
