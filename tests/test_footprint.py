@@ -187,3 +187,12 @@ def test_closed_months_are_written_by_the_tasks_that_sum_them(spark, awkward_dir
         months.close_month(Close(spark, awkward_dir))
     assert count(ran, "^WriteFiles") and not count(ran, r"^Exchange hashpartitioning\(part#")
     assert assert_matches_sql(months.read(), statement("close_next_month"), awkward_dir) > 0
+
+
+def test_lines_that_must_be_shuffled_to_their_units_still_go_to_csv_unsorted(spark, configure, sample_dir):
+    limited_to(spark, configure, sample_dir, 64)
+    configure({"spark.sql.shuffle.partitions": "256"})
+    with steps(spark) as ran:
+        ledger = handover.ledger_csv_handover(spark, sample_dir)
+    assert count(ran, "^ShuffledHashJoin.*_key_unit") and not count(ran, "^SortMergeJoin.*_salt")
+    assert assert_matches_sql(ledger, statement("ledger_csv_handover"), sample_dir) > 0
